@@ -1,0 +1,58 @@
+"""Working space in the cluster's shared checkpoint folder, where results outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in `spark.checkpoint.dir`.
+
+    Only a single-machine session may go without one; it is given a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vehiclepaths-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut a plan's lineage by writing its rows to the shared folder and reading them back.
+
+    Unlike a checkpoint, a written table tells the planner its true size and lets each reader
+    prune columns.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, or of those for which `counted` holds."""
+    written = materialize(rows)
+    return written, (written if counted is None else written.where(counted)).count()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached while several outputs are written from them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
