@@ -11,12 +11,11 @@ footprints. One partner per path is evidence enough, which lets the search avoid
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays, geo
 from vehiclepaths.functions.geo import DISTRICT_GRID
-from vehiclepaths.operators.graphs import grid_node
 from vehiclepaths.operators.joins import salted_join
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources.workspace import materialize
@@ -30,11 +29,8 @@ _HASHES_PER_BAND = 3
 
 
 def _footprints(paths: DataFrame) -> DataFrame:
-    def cell_id(point):
-        cell = geo.cell(point, DISTRICT_GRID)
-        return grid_node(cell.cell_x, cell.cell_y)
-
-    cells = F.sort_array(F.array_distinct(F.transform(F.filter("coordinates", geo.is_plausible), cell_id)))
+    visited = F.transform(F.filter("coordinates", geo.is_plausible), lambda point: geo.cell_id(point, DISTRICT_GRID))
+    cells = F.sort_array(F.array_distinct(visited))
     return paths.select("path_id", *ROUTE_KEY, arrays.once(cells).alias("cells")).where(F.size("cells") >= MIN_CELLS)
 
 
@@ -45,7 +41,7 @@ def _delegate_candidates(shapes: DataFrame) -> DataFrame:
     bucket to bucket. One of the two is foreign to any shape, unless the bucket has only one route.
     """
 
-    def bucket(band):
+    def bucket(band: Column) -> Column:
         seeds = F.sequence(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND - 1)
         minima = F.transform(seeds, lambda seed: F.array_min(F.transform("cells", lambda cell: F.xxhash64(seed, cell))))
         return F.xxhash64(minima)

@@ -57,7 +57,7 @@ def frames(paths: DataFrame, frame_s: int = MINUTE_S, timeout_s: int = PATH_TIME
 
     values = {"lng": coordinate("lng"), "lat": coordinate("lat"), "interpolated": interpolated}
     return (
-        tracks.track_pairs(paths, "path_id", *VEHICLE_KEY)
+        tracks.track_pairs(tracks.with_track(paths), "path_id", *VEHICLE_KEY)
         .withColumn("frame_ts", F.explode(covered))
         .groupBy(*VEHICLE_KEY, "frame_ts")
         .agg(

@@ -120,16 +120,17 @@ def speed_by_hour(paths: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def _lonely_cells(track_cells: DataFrame, min_vehicles: int) -> DataFrame:
     """The cells of well-served routes in and around which only one vehicle was ever seen."""
-    visits = materialize(track_cells.select(*ROUTE_KEY, *CELL, "vehicle_id").distinct())
+    visits = materialize(track_cells.select(*ROUTE_KEY, "cell", "vehicle_id").distinct())
     judged = visits.groupBy(*ROUTE_KEY).agg(F.count_distinct("vehicle_id").alias("vehicles"))
 
     # The least and the greatest id are enough to tell one vehicle from several.
-    cells = visits.groupBy(*CELL, *ROUTE_KEY).agg(F.min("vehicle_id").alias("low"), F.max("vehicle_id").alias("high"))
+    cells = visits.groupBy("cell", *ROUTE_KEY).agg(F.min("vehicle_id").alias("low"), F.max("vehicle_id").alias("high"))
     alone = cells.where(F.col("low") == F.col("high"))
+    around = F.explode(geo.surrounding_ids(F.col("cell")))
     return (
-        alone.select(*ROUTE_KEY, F.struct(*CELL).alias("center"), F.inline(geo.surrounding_cells()))
-        .join(cells, [*CELL, *ROUTE_KEY])
-        .groupBy(*ROUTE_KEY, "center.cell_x", "center.cell_y")
+        alone.select(*ROUTE_KEY, F.col("cell").alias("center"), around.alias("cell"))
+        .join(cells, ["cell", *ROUTE_KEY])
+        .groupBy(F.col("center").alias("cell"), *ROUTE_KEY)
         .agg((F.min("low") == F.max("high")).alias("is_lonely"))
         .where("is_lonely")
         .join(judged.where(F.col("vehicles") >= min_vehicles), list(ROUTE_KEY), "left_semi")
@@ -147,15 +148,14 @@ def off_route_paths(paths: DataFrame, min_vehicles: int = 3, min_stretch: int =
             F.size("track").cast("bigint").alias("point_count"),
             F.posexplode("track").alias("position", "point"),
         )
-        .withColumn("cell", geo.cell(F.col("point"), STREET_GRID))
-        .select("*", "cell.*")
+        .withColumn("cell", geo.cell_id(F.col("point"), STREET_GRID))
     )
     lonely = materialize(_lonely_cells(track_cells, min_vehicles))
     path = ("path_id", *ROUTE_KEY, "point_count")
     # Along a run of consecutive points, position and rank rise together.
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("path_id").orderBy("position"))
     return (
-        track_cells.join(lonely, [*ROUTE_KEY, *CELL], "left_semi")
+        track_cells.join(lonely, ["cell", *ROUTE_KEY], "left_semi")
         .withColumn("stretch", stretch)
         .groupBy(*path, "stretch")
         .agg(F.count("*").alias("points"), F.min("point.ts").alias("ts"))

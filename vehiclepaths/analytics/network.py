@@ -23,40 +23,41 @@ def several_vehicles() -> Column:
     return F.min("vehicle_id") != F.max("vehicle_id")
 
 
-def halts(paths: DataFrame, *columns: str) -> DataFrame:
-    """The track points at which a vehicle stood until its next report, with their curb cell."""
+def halts(tracked: DataFrame, *columns: str) -> DataFrame:
+    """The track points at which a vehicle stood until its next report, with their curb cell as `node`."""
     start = F.col("start")
     return (
-        tracks.track_pairs(paths, *columns)
+        tracks.track_pairs(tracked, *columns)
         .where(points.is_still(start, F.col("end")))
-        .withColumn("cell", geo.cell(start, CURB_GRID))
-        .select(*columns, "start.lng", "start.lat", "cell.*")
+        .select(*columns, "start.lng", "start.lat", "start.ts", geo.cell_id(start, CURB_GRID).alias("node"))
     )
 
 
+def stop_cells(halted: DataFrame, edges_per_task: int = graphs.EDGES_PER_TASK) -> DataFrame:
+    """The curb cells (`node`) in which several vehicles halted. Touching ones share a `component`."""
+    at_cell = ["node", "agency_id"]
+    dense = halted.groupBy(at_cell).agg(several_vehicles().alias("is_dense")).where("is_dense")
+    touching = (
+        dense.select("agency_id", F.col("node").alias("a"), F.explode(geo.surrounding_ids(F.col("node"))).alias("node"))
+        .where(F.col("a") <= F.col("node"))
+        .join(dense, at_cell, "left_semi")
+        .withColumnRenamed("node", "b")
+    )
+    return graphs.connected_components(touching, edges_per_task)
+
+
 def stop_clusters(paths: DataFrame, edges_per_task: int = graphs.EDGES_PER_TASK) -> DataFrame:
     """Stops and terminals: chains of touching curb cells in which several vehicles have halted."""
-    at_cell = ["agency_id", *CELL]
     tallies = materialize(
-        halts(paths, *VEHICLE_KEY, "route_id")
-        .groupBy(*at_cell, "route_id", "vehicle_id")
+        halts(tracks.with_track(paths), *VEHICLE_KEY, "route_id")
+        .groupBy("node", *VEHICLE_KEY, "route_id")
         .agg(F.count("*").alias("halts"), F.sum("lng").alias("lng_sum"), F.sum("lat").alias("lat_sum"))
     )
-    node = graphs.grid_node(F.col("cell_x"), F.col("cell_y"))
-    dense = tallies.groupBy(at_cell).agg(several_vehicles().alias("is_dense")).where("is_dense")
-    touching = (
-        dense.withColumn("a", node)
-        .select("agency_id", "a", F.inline(geo.surrounding_cells()))
-        .join(dense, at_cell, "left_semi")
-        .withColumn("b", node)
-        .where(F.col("a") <= F.col("b"))
-    )
     return (
-        tallies.withColumn("node", node)
-        .join(graphs.connected_components(touching, edges_per_task), ["agency_id", "node"])
+        tallies.join(stop_cells(tallies, edges_per_task), ["agency_id", "node"])
         .groupBy("agency_id", "component")
         .agg(
-            *[axis.alias(name) for axis, name in zip(graphs.grid_place(F.min("node")), CELL)],
+            *geo.unpack_cell(F.min("node")),
             F.count_distinct("node").alias("cell_count"),
             F.sum("halts").alias("halt_count"),
             F.count_distinct("route_id").alias("route_count"),
@@ -183,15 +184,11 @@ def transfer_hops(paths: DataFrame) -> DataFrame:
 
 def _ride_links(paths: DataFrame) -> DataFrame:
     """Directed links (`a`, `b`) between district cells that several vehicles drove, at their median `cost`."""
-
-    def node(end: str) -> Column:
-        cell = geo.cell(F.col(end), DISTRICT_GRID)
-        return graphs.grid_node(cell.cell_x, cell.cell_y)
-
+    a, b = (geo.cell_id(F.col(end), DISTRICT_GRID) for end in ("start", "end"))
     link = ["a", "b", "agency_id"]
     moves = materialize(
         tracks.steps(paths, *VEHICLE_KEY)
-        .select(*VEHICLE_KEY, node("start").alias("a"), node("end").alias("b"), "seconds")
+        .select(*VEHICLE_KEY, a.alias("a"), b.alias("b"), "seconds")
         .where(F.col("a") != F.col("b"))
     )
     confirmed = moves.groupBy(link).agg(several_vehicles().alias("is_confirmed")).where("is_confirmed")
@@ -211,13 +208,10 @@ def travel_time_reach(paths: DataFrame, region_cells: int = REGION_CELLS) -> Dat
 
     def region(node: str) -> Column:
         # Regions are centered on the hub, so a city that fits in one is settled in a single pass.
-        axes = zip(graphs.grid_place(F.col(node)), graphs.grid_place(F.col("hub")))
-        return graphs.grid_node(*[F.floor((own - hub) / region_cells + 0.5) for own, hub in axes])
+        axes = zip(geo.unpack_cell(F.col(node)), geo.unpack_cell(F.col("hub")))
+        return geo.pack_cell(*[F.floor((own - hub) / region_cells + 0.5) for own, hub in axes])
 
     edges = links.join(hubs, "agency_id").withColumns({"region_a": region("a"), "region_b": region("b")})
     sources = hubs.select("agency_id", F.col("hub").alias("node"), region("hub").alias("region"))
-    return graphs.shortest_costs(edges, sources).select(
-        "agency_id",
-        *[axis.alias(name) for axis, name in zip(graphs.grid_place(F.col("node")), CELL)],
-        F.col("total").alias("travel_s"),
-    )
+    reached = graphs.shortest_costs(edges, sources)
+    return reached.select("agency_id", *geo.unpack_cell(F.col("node")), F.col("total").alias("travel_s"))

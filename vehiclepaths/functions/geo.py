@@ -22,6 +22,7 @@ CURB_GRID = 5000
 MAX_TILE_LAT = 85
 
 CELL = ("cell_x", "cell_y")
+_COLUMN = 2**32
 
 
 def row_place() -> Column:
@@ -72,11 +73,25 @@ def cell(place: Column, grid: int) -> Column:
     )
 
 
-def surrounding_cells() -> Column:
-    """The cell of a row that has `cell_x` and `cell_y` columns, and the eight that touch it."""
-    xs = [(F.col("cell_x") + step).alias("cell_x") for step in (-1, 0, 1)]
-    ys = [(F.col("cell_y") + step).alias("cell_y") for step in (-1, 0, 1)]
-    return F.array(*[F.struct(x, y) for x in xs for y in ys])
+def pack_cell(x: Column, y: Column) -> Column:
+    """A cell as one bigint, which is cheaper to join and sorts by x, then y."""
+    return x.cast("bigint") * _COLUMN + y + _COLUMN // 2
+
+
+def unpack_cell(packed: Column) -> tuple[Column, Column]:
+    """The `cell_x` and `cell_y` of a packed cell."""
+    x, y = F.shiftright(packed, 32), packed.bitwiseAND(_COLUMN - 1) - _COLUMN // 2
+    return x.cast("int").alias("cell_x"), y.cast("int").alias("cell_y")
+
+
+def cell_id(place: Column, grid: int) -> Column:
+    """The packed cell of a place."""
+    return pack_cell(F.floor(place.lng * grid), F.floor(place.lat * grid))
+
+
+def surrounding_ids(packed: Column) -> Column:
+    """A packed cell and the eight that touch it."""
+    return F.array(*[packed + (east * _COLUMN + north) for east in (-1, 0, 1) for north in (-1, 0, 1)])
 
 
 def tile(place: Column, zoom: int) -> Column:

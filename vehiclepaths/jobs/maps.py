@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vehiclepaths.models.shapes import center_lines
+from vehiclepaths.models.trips import usable_trips
 from vehiclepaths.operators import features, lookup
 from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources import geojson_files
 from vehiclepaths.sources.folders import FolderTable
+from vehiclepaths.sources.workspace import materialize
 
 
 def answer_requests(requests: DataFrame, open_paths: DataFrame, archive: DataFrame, routes: DataFrame) -> DataFrame:
@@ -121,3 +124,11 @@ def write_feature_lines(paths: DataFrame, output_dir: str) -> DataFrame:
     schema = "feature string, agency_id string, local_date date"
     FolderTable(paths.sparkSession, output_dir, schema, file_format="text").replace(rendered)
     return rendered
+
+
+def write_route_shapes(paths: DataFrame, output_dir: str) -> DataFrame:
+    """Learn a center line per route and run, and write them as `<agency>_shapes.geojson`."""
+    lines = materialize(center_lines(usable_trips(paths)))
+    name = geojson_files.stored_name(F.col("agency_id"), F.lit("shapes"))
+    geojson_files.write_collections(lines.select("agency_id").distinct(), lines, name, output_dir)
+    return lines

@@ -23,18 +23,18 @@ def with_span(paths: DataFrame) -> DataFrame:
     return paths.withColumns({"start_ts": F.array_min(times), "end_ts": F.array_max(times)})
 
 
-def track_pairs(paths: DataFrame, *columns: str) -> DataFrame:
-    """One row per track point, as `start`, with the next as `end`, which is null for the last."""
+def track_pairs(tracked: DataFrame, *columns: str) -> DataFrame:
+    """One row per point of `track`, as `start`, with the next as `end`, which is null for the last."""
     track = F.col("track")
     pairs = F.arrays_zip(track.alias("start"), arrays.without_first(track).alias("end"))
-    return with_track(paths).select(*columns, F.inline(pairs))
+    return tracked.select(*columns, F.inline(pairs))
 
 
 def steps(paths: DataFrame, *columns: str) -> DataFrame:
     """One row per step between track points that spans no silence, with `seconds` and `meters`."""
     start, end = F.col("start"), F.col("end")
     return (
-        track_pairs(paths, *columns)
+        track_pairs(with_track(paths), *columns)
         .withColumns({"seconds": end.ts - start.ts, "meters": geo.distance_m(start, end)})
         .where(F.col("seconds") <= PATH_TIMEOUT_S)
     )

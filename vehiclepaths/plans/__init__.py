@@ -3,3 +3,22 @@
 Queries that stand for a job run it in full against a new folder in the shared working space.
 To choose the location, call the job itself or use the command line.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vehiclepaths.plans import ingest, learning, maps, paths, quality, reports, streams
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    return {
+        name: query
+        for module in (ingest, paths, maps, streams, quality, reports, learning)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

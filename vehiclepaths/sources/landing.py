@@ -16,6 +16,7 @@ from vehiclepaths.sources.feeds import NUMBER_FIELDS, TEXT_FIELDS
 from vehiclepaths.sources.folders import FolderTable, with_folder_agency
 
 ORIGIN = "_origin"
+ORIGIN_FIELDS = ("fetched_micros", "source_id", "seq")
 
 _FOLDERS = "agency_id string, local_date date"
 _LINE_FIELDS = (
@@ -25,9 +26,8 @@ _LINE_FIELDS = (
 
 
 def _origin(source_id: str, seq: Column) -> Column:
-    return F.struct(
-        F.unix_micros("fetched_ts").alias("fetched_micros"), F.col(source_id).alias("source_id"), seq.alias("seq")
-    )
+    values = (F.unix_micros("fetched_ts"), F.col(source_id), seq)
+    return F.struct(*[value.alias(name) for name, value in zip(ORIGIN_FIELDS, values)])
 
 
 def lines_from_items(items: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import LOCAL_ZONE, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
@@ -90,6 +93,10 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def sent_date() -> Column:
+    return clock.utc_date(F.unix_seconds("sent_ts"))
+
+
 class MessageTable:
     """Messages in folders by the UTC day on which they were sent."""
 
@@ -97,15 +104,16 @@ class MessageTable:
         schema = f"message_id {_MESSAGE_ID}, {MESSAGE_CONTENT}, sent_date date"
         self._table = FolderTable(spark, path, schema, ("sent_date",), cluster_by=("group_id", "sent_ts"))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self._table.read(days)
+
+    def append(self, messages: DataFrame) -> None:
+        self._table.append(self._filed(messages))
 
     def send(self, messages: DataFrame) -> None:
         """Append the messages whose `message_id` has not been sent before."""
-        filed = messages.withColumns(
-            {
-                "message_id": F.col("message_id").cast(_MESSAGE_ID),
-                "sent_date": clock.utc_date(F.unix_seconds("sent_ts")),
-            }
-        )
-        self._table.append_missing(filed, ["message_id"])
+        self._table.append_missing(self._filed(messages), ["message_id"])
+
+    @staticmethod
+    def _filed(messages: DataFrame) -> DataFrame:
+        return messages.withColumns({"message_id": F.col("message_id").cast(_MESSAGE_ID), "sent_date": sent_date()})

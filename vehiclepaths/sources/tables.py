@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vehiclepaths.schemas import INPUT_TABLES
 
@@ -21,4 +22,4 @@ def stream_as(spark: SparkSession, folder: str, table: str, files_per_batch: int
     reader = spark.readStream.schema(INPUT_TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(StructType.fromDDL(INPUT_TABLES[table]).names)
