@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import PATH_TIMEOUT_S
+from vehiclepaths.defaults import MICROS_PER_S, PATH_TIMEOUT_S
 from vehiclepaths.functions import arrays, clock, geo, json_values
+from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.operators.ordered import with_neighbors
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.workspace import materialize
@@ -18,7 +19,7 @@ OUTAGE_S = 150
 def validate_responses(snapshots: DataFrame, agencies: DataFrame) -> DataFrame:
     """Each response's status and its counts of usable, zeroed, runless and repeated items.
 
-    Items are counted inside their response's row, so nothing is shuffled.
+    Items are counted inside their response's row, so none is shuffled.
     """
     items = F.when(F.col("problem").isNull(), F.col("items")).otherwise(F.array())
     usable = F.filter(F.transform(items, feeds.item_fields), lambda fields: feeds.item_problem(fields).isNull())
@@ -56,12 +57,12 @@ def outages(snapshots: DataFrame, outage_s: int = OUTAGE_S, timeout_s: int = PAT
         .groupBy("agency_id", F.col("previous").alias("last_good_ts"))
         .agg(
             F.max(good_ts).alias("next_good_ts"),
-            F.sum(F.when(F.col("is_good"), 0).otherwise(F.col("responses"))).alias("failed_responses"),
+            sum_where(~F.col("is_good"), "responses").alias("failed_responses"),
         )
     )
 
     def longer_than(seconds: int) -> Column:
-        return F.unix_micros("next_good_ts") - F.unix_micros("last_good_ts") > clock.to_micros(F.lit(float(seconds)))
+        return F.unix_micros("next_good_ts") - F.unix_micros("last_good_ts") > seconds * MICROS_PER_S
 
     return gaps.where(longer_than(outage_s)).withColumn("splits_paths", longer_than(timeout_s))
 

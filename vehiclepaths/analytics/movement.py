@@ -1,6 +1,6 @@
 """How vehicles moved: distances, speeds, halts and departures from their routes.
 
-What concerns one path at a time is computed inside its row, without a shuffle.
+What concerns one path at a time is computed where the path is read, so its points are not shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from vehiclepaths.defaults import LOCAL_ZONE
 from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import CELL, STREET_GRID
 from vehiclepaths.operators import tracks
+from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources.workspace import materialize
 
@@ -45,23 +46,21 @@ def path_points(paths: DataFrame) -> DataFrame:
 
 def path_metrics(paths: DataFrame) -> DataFrame:
     """Each trip's duration, length, average speed and bounding box. Jumps are counted, not measured."""
-    track, driven = F.col("track"), F.col("driven")
+    driven = F.col("is_drivable")
     return (
-        tracks.with_track(paths)
-        .withColumn("driven", arrays.once(F.filter(points.steps(track), points.is_drivable)))
-        .withColumn("length_m", arrays.total(driven.meters))
-        .select(
-            "path_id",
-            F.size(track).cast("bigint").alias("point_count"),
-            F.get(track, 0).ts.alias("start_ts"),
-            points.duration_s(track).alias("duration_s"),
-            (F.greatest(F.size(track) - 1, F.lit(0)) - F.size(driven)).cast("bigint").alias("jump_count"),
-            "length_m",
-            F.try_divide("length_m", arrays.total(driven.seconds)).alias("speed_mps"),
-            F.array_min(track.lng).alias("min_lng"),
-            F.array_min(track.lat).alias("min_lat"),
-            F.array_max(track.lng).alias("max_lng"),
-            F.array_max(track.lat).alias("max_lat"),
+        tracks.measured_pairs(tracks.with_track(paths), "path_id")
+        .groupBy("path_id")
+        .agg(
+            F.count("start").alias("point_count"),
+            F.min("start.ts").alias("start_ts"),
+            (F.max("start.ts") - F.min("start.ts")).alias("duration_s"),
+            F.count_if(~driven).alias("jump_count"),
+            sum_where(driven, "meters").alias("length_m"),
+            F.try_divide(sum_where(driven, "meters"), sum_where(driven, "seconds")).alias("speed_mps"),
+            F.min("start.lng").alias("min_lng"),
+            F.min("start.lat").alias("min_lat"),
+            F.max("start.lng").alias("max_lng"),
+            F.max("start.lat").alias("max_lat"),
         )
     )
 
@@ -88,7 +87,8 @@ def slow_cells(paths: DataFrame, top: int = 10, min_steps: int = 20) -> DataFram
     """Each agency's `top` slowest street cells, among those with enough steps to judge."""
     slowest_first = Window.partitionBy("agency_id").orderBy("speed_mps", *CELL)
     return (
-        tracks.driven_steps(paths, "agency_id")
+        tracks.steps(paths, "agency_id")
+        .where("is_drivable")
         .withColumn("cell", geo.cell(F.col("start"), STREET_GRID))
         .groupBy("agency_id", "cell.cell_x", "cell.cell_y")
         .agg(F.count("*").alias("step_count"), _mean_speed().alias("speed_mps"))
@@ -106,7 +106,8 @@ def speed_by_hour(paths: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     speed = F.col("meters") / F.col("seconds")
     overall = F.sum("meters").over(hours_of_route) / F.sum("seconds").over(hours_of_route)
     return (
-        tracks.driven_steps(paths, *ROUTE_KEY)
+        tracks.steps(paths, *ROUTE_KEY)
+        .where("is_drivable")
         .groupBy(
             *ROUTE_KEY,
             clock.is_weekend(started, zone).alias("is_weekend"),

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import DAY_S, MAX_SPEED_MPS, MIN_DRAWABLE_POINTS, PATH_TIMEOUT_S
-from vehiclepaths.functions import arrays, clock, geo
+from vehiclepaths.functions import geo
 from vehiclepaths.operators import paths
 from vehiclepaths.operators import pings as ping_rules
+from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.operators.ordered import number_segments, with_neighbors
 from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, VEHICLE_KEY
+from vehiclepaths.sources.workspace import materialize
 
 CANDIDATE_TIMEOUTS_S = (120, 300, 600, 1200, 1800)
 
@@ -46,33 +48,18 @@ def daily_quality(pings: DataFrame) -> DataFrame:
 def timeout_sweep(pings: DataFrame, timeouts_s: Sequence[int] = CANDIDATE_TIMEOUTS_S) -> DataFrame:
     """How many paths, and how many too short to draw, each agency gets under each timeout.
 
-    Pings are first merged into bursts that even the shortest timeout keeps together. Only the
-    bursts, far fewer than the pings, are then repeated for each timeout.
+    Pings are first merged into pieces that even the shortest timeout keeps together. Only the
+    pieces, far fewer than the pings, are then repeated for each timeout.
     """
-    burst = F.col("burst")
-    bursts = (
-        paths.clean_points(pings)
-        .groupBy(*PATH_KEY, clock.bucket(F.col("ts"), DAY_S))
-        .agg(F.sort_array(F.collect_list("ts")).alias("times"))
-        .select(
-            *PATH_KEY,
-            F.explode(arrays.split_runs(F.col("times"), lambda a, b: b - a <= min(timeouts_s))).alias("burst"),
-        )
-        .select(
-            *PATH_KEY,
-            burst[0].alias("first_ts"),
-            arrays.last(burst).alias("last_ts"),
-            F.size(burst).alias("points"),
-            F.explode(F.lit(list(timeouts_s))).alias("timeout_s"),
-        )
-    )
+    pieces = paths.daily_pieces(paths.clean_points(pings), min(timeouts_s))
+    spans = materialize(pieces.select(*PATH_KEY, "first_ts", "latest_ts", F.size("coordinates").alias("points")))
     segments = number_segments(
-        bursts,
+        spans.withColumn("timeout_s", F.explode(F.lit(list(timeouts_s)))),
         (*PATH_KEY, "timeout_s"),
         order=["first_ts"],
         time=F.col("first_ts"),
-        value=F.struct("first_ts", "last_ts", "timeout_s"),
-        breaks=lambda earlier, later: later.first_ts - earlier.last_ts > later.timeout_s,
+        value=F.struct("first_ts", "latest_ts", "timeout_s"),
+        breaks=lambda earlier, later: later.first_ts - earlier.latest_ts > later.timeout_s,
         block_s=DAY_S,
     )
     drawable = F.col("points") >= MIN_DRAWABLE_POINTS
@@ -83,7 +70,7 @@ def timeout_sweep(pings: DataFrame, timeouts_s: Sequence[int] = CANDIDATE_TIMEOU
         .agg(
             F.count("*").alias("path_count"),
             F.count_if(drawable).alias("drawable_paths"),
-            F.sum(F.when(drawable, 0).otherwise(F.col("points"))).alias("hidden_points"),
+            sum_where(~drawable, "points").alias("hidden_points"),
             F.max("duration_s").alias("longest_s"),
         )
     )

@@ -8,28 +8,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import DAY_S, HOUR_S, LOCAL_ZONE, MINUTE_S
+from vehiclepaths.defaults import HOUR_S, LOCAL_ZONE, MINUTE_S
 from vehiclepaths.functions import arrays, clock, geo, points
-from vehiclepaths.functions.geo import CELL, DISTRICT_GRID, STREET_GRID
+from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators import tracks
-from vehiclepaths.operators.groups import exact_percentiles, grain, last_per
-from vehiclepaths.operators.ordered import with_neighbors
-from vehiclepaths.schemas import ROUTE_KEY, RUN_KEY, VEHICLE_KEY
+from vehiclepaths.operators.groups import exact_percentiles, first_per, grain, sum_where
+from vehiclepaths.operators.ordered import with_neighbors, with_recent_previous
+from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL, ROUTE_KEY, RUN_KEY, VEHICLE_KEY
 from vehiclepaths.sources.workspace import materialize
 
 # Paths with fewer points are fragments and say nothing about a whole trip.
 MIN_TRIP_POINTS = 3
 
+_AXES = ("x", "y", "z")
+
 
 def service_rollup(paths: DataFrame) -> DataFrame:
     """Trips, vehicles, hours and distance per route and day, with route, agency and overall totals."""
-    track = F.col("track")
-    trips = tracks.without_copies(
-        tracks.with_track(paths),
-        F.coalesce(points.duration_s(track), F.lit(0)).alias("seconds"),
-        arrays.total(F.filter(points.steps(track), points.is_drivable).meters).alias("meters"),
+    measured = (
+        tracks.measured_pairs(tracks.with_track(tracks.with_fingerprint(paths)), "path_id", *tracks.CONTENT)
+        .groupBy("path_id", *tracks.CONTENT)
+        .agg(
+            sum_where(F.col("end").isNotNull(), "seconds").alias("seconds"),
+            sum_where(F.col("is_drivable"), "meters").alias("meters"),
+        )
     )
+    trips = tracks.without_copies(measured, "seconds", "meters")
     measures = {
         "path_count": F.count("*"),
         "vehicle_count": F.count_distinct("vehicle"),
@@ -117,7 +122,7 @@ def peak_vehicles(paths: DataFrame) -> DataFrame:
 def run_time_percentiles(paths: DataFrame, band_hours: int = 3, zone: str = LOCAL_ZONE) -> DataFrame:
     """The exact 10th, 50th and 90th percentile of each run's running time, by time of day."""
     trips = tracks.without_copies(
-        tracks.with_span(paths.where(F.size("coordinates") >= MIN_TRIP_POINTS)),
+        tracks.with_span(tracks.with_fingerprint(paths)).where(F.size("coordinates") >= MIN_TRIP_POINTS),
         clock.local_hour(F.col("start_ts"), zone, band_hours).alias("band_hour"),
         (F.col("end_ts") - F.col("start_ts")).alias("seconds"),
     )
@@ -130,20 +135,22 @@ def headways(paths: DataFrame, longest_s: int = HOUR_S, short_s: int = 120) -> D
 
     Headways are taken in every street cell. Those over `longest_s` are breaks in service.
     """
-    place = (*RUN_KEY, *CELL)
-    cells = F.col("cells")
+    visits = F.col("visits")
+    by_cell = F.sort_array(
+        F.transform("track", lambda point: F.struct(geo.cell_id(point, STREET_GRID).alias("cell"), point.ts.alias("ts")))
+    )
+    earlier_cells = F.concat(F.array(F.lit(None)), visits.cell)
     passages = (
         tracks.with_track(paths.where(F.col("run_id").isNotNull()))
-        .select("path_id", *RUN_KEY, "vehicle_id", F.explode("track").alias("point"))
-        .withColumn("cells", geo.cell(F.col("point"), STREET_GRID))
-        .groupBy("path_id", *RUN_KEY, "vehicle_id", cells.cell_x.alias("cell_x"), cells.cell_y.alias("cell_y"))
-        .agg(F.min("point.ts").alias("ts"))
-        .select(*place, "ts", "vehicle_id")
+        .withColumn("visits", arrays.once(by_cell))
+        .select(*RUN_KEY, "vehicle_id", F.inline(F.arrays_zip(visits.alias("visit"), earlier_cells.alias("earlier"))))
+        .where(F.col("visit").isNotNull() & ~F.col("visit.cell").eqNullSafe(F.col("earlier")))
+        .select(*RUN_KEY, "vehicle_id", "visit.*")
         .distinct()
     )
-    gap = F.col("ts") - F.col("previous.ts")
+    order, gap = ("ts", "vehicle_id"), F.col("ts") - F.col("previous.ts")
     return (
-        with_neighbors(passages, place, ["ts", "vehicle_id"], F.col("ts"), F.struct("ts", "vehicle_id"), DAY_S)
+        with_recent_previous(passages, ("cell", *RUN_KEY), order, F.col("ts"), F.struct(*order), longest_s)
         .where((F.col("vehicle_id") != F.col("previous.vehicle_id")) & (gap <= longest_s))
         .groupBy(*RUN_KEY)
         .agg(
@@ -155,59 +162,72 @@ def headways(paths: DataFrame, longest_s: int = HOUR_S, short_s: int = 120) -> D
     )
 
 
+def _may_have_neighbor(within_m: float) -> Column:
+    """False for the many sightings that have nobody of their run and minute near their latitude."""
+    lat, reach = F.col("lat"), 1.001 * within_m / geo.METERS_PER_DEGREE
+    band_degrees = 100 * reach
+    northward = Window.partitionBy("minute", *RUN_KEY, F.floor(lat / band_degrees)).orderBy(lat)
+    at_band_edge = F.floor((lat - reach) / band_degrees) != F.floor((lat + reach) / band_degrees)
+    nearest = F.least(lat - F.lag(lat).over(northward), F.lead(lat).over(northward) - lat, F.lit(math.inf))
+    return at_band_edge | (nearest <= reach)
+
+
 def _bunched_sightings(sightings: DataFrame, within_m: float) -> DataFrame:
-    """The `ping_id` of sightings with another of their `group` at most `within_m` away.
+    """The sightings with another of their run and minute at most `within_m` away.
 
     Space is cut into cubes whose diagonal is `within_m`, so all who share a cube are bunched
     without a comparison. Only those alone in theirs search the zones around them. A zone has room
     for a fixed number of such loners, so the work stays linear however dense a crowd is.
     """
     cube_m, zone_m = within_m / math.sqrt(3) * 0.999, within_m * 8
-    located = sightings.select("ping_id", "group", "lng", "lat").withColumns(
-        dict(zip("xyz", geo.earth_centered_m(geo.row_place())))
-    )
-    cubes = located.withColumn("cube", F.struct(*[F.floor(F.col(axis) / cube_m) for axis in "xyz"]))
-    crowded = cubes.groupBy("group", "cube").count().where(F.col("count") > 1)
+    box = ["minute", *RUN_KEY, *_AXES]
+
+    def in_boxes(side_m: float) -> DataFrame:
+        indexes = {axis: F.floor(F.col("space")[axis] / side_m) for axis in _AXES}
+        return sightings.withColumns(indexes)
 
-    searches = cubes.join(crowded, ["group", "cube"], "left_anti")
-    for axis in "xyz":
-        reach = [F.floor((F.col(axis) + offset) / zone_m) for offset in (-within_m, within_m)]
+    cubes = in_boxes(cube_m)
+    crowded = cubes.groupBy(box).count().where(F.col("count") > 1)
+    searches = cubes.join(crowded, box, "left_anti")
+    for axis in _AXES:
+        reach = [F.floor((F.col("space")[axis] + offset) / zone_m) for offset in (-within_m, within_m)]
         searches = searches.withColumn(axis, F.explode(F.sequence(*reach)))
-    others = located.select(
-        "group",
-        *[F.floor(F.col(axis) / zone_m).alias(axis) for axis in "xyz"],
-        F.struct("ping_id", "lng", "lat").alias("other"),
+    others = in_boxes(zone_m).select(*box, F.struct("vehicle_id", "lng", "lat").alias("other"))
+    near = searches.join(others, box).where(
+        (F.col("vehicle_id") != F.col("other.vehicle_id")) & geo.is_within(geo.row_place(), F.col("other"), within_m)
     )
-    near = searches.join(others, ["group", *"xyz"]).where(
-        (F.col("ping_id") != F.col("other.ping_id")) & (geo.distance_m(geo.row_place(), F.col("other")) <= within_m)
-    )
-    together = cubes.join(crowded, ["group", "cube"], "left_semi")
-    return together.select("ping_id").union(near.select("ping_id")).distinct()
+    sighting = ("minute", *ROUTE_KEY, "vehicle_id")
+    return cubes.join(crowded, box, "left_semi").select(*sighting).union(near.select(*sighting)).distinct()
 
 
 def bunching(pings: DataFrame, within_m: float = 200) -> DataFrame:
-    """Per route and hour, how often vehicles of one run were within `within_m` in the same minute."""
-    reports = ping_rules.reports(pings, ("route_id", "run_id", "lng", "lat"))
+    """Per route and hour, how often vehicles of one run were within `within_m` in the same minute.
+
+    A vehicle's *sighting* is its latest report in a clock minute.
+    """
+    seconds = F.unix_seconds("event_ts")
+    minute = clock.bucket_start(seconds, MINUTE_S).alias("minute")
+    located = ping_rules.locatable(pings).select(minute, (-seconds).alias("age"), *PING_ARRIVAL, *PATH_KEY, "lng", "lat")
     sightings = materialize(
-        last_per(reports.withColumn("minute", clock.bucket(F.col("ts"), MINUTE_S)), ("minute", *VEHICLE_KEY), ["ts"])
+        first_per(located, ("minute", *VEHICLE_KEY), ("age", *PING_ARRIVAL))
         .where(F.col("run_id").isNotNull())
-        .drop("fetched_ts")
-    ).withColumn("group", F.struct("minute", *RUN_KEY))
-    bunched = _bunched_sightings(sightings, within_m).withColumn("is_bunched", F.lit(True))
-    return (
-        sightings.join(bunched, "ping_id", "left")
-        .groupBy(*ROUTE_KEY, clock.bucket_start(F.col("ts"), HOUR_S).alias("hour_ts"))
-        .agg(
-            F.count("*").alias("sightings"),
-            F.count("is_bunched").alias("bunched_sightings"),
-            F.count_distinct(F.when(F.col("is_bunched"), F.col("vehicle_id"))).alias("bunched_vehicles"),
-        )
+        .select("minute", *PATH_KEY, "lng", "lat", _may_have_neighbor(within_m).alias("is_candidate"))
+    )
+    candidates = sightings.where("is_candidate").withColumn("space", geo.earth_centered_m(geo.row_place()))
+
+    route_hour = (*ROUTE_KEY, clock.bucket_start(F.col("minute"), HOUR_S).alias("hour_ts"))
+    seen = sightings.groupBy(*route_hour).agg(F.count("*").alias("sightings"))
+    bunched = (
+        _bunched_sightings(candidates, within_m)
+        .groupBy(*route_hour)
+        .agg(F.count("*").alias("bunched_sightings"), F.count_distinct("vehicle_id").alias("bunched_vehicles"))
     )
+    return seen.join(bunched, [*ROUTE_KEY, "hour_ts"], "left").fillna(0)
 
 
 def changeovers(paths: DataFrame, longest_pause_s: int = HOUR_S) -> DataFrame:
     """How often vehicles pass from one route's trip to the next trip, and how long they pause."""
-    trips = tracks.without_copies(tracks.with_span(paths), "start_ts", "end_ts")
+    trips = tracks.without_copies(tracks.with_span(tracks.with_fingerprint(paths)), "start_ts", "end_ts")
     order = ("start_ts", "end_ts", "path_id")
     pause = F.col("start_ts") - F.col("previous.end_ts")
     return (
@@ -227,10 +247,9 @@ def endpoint_flows(paths: DataFrame) -> DataFrame:
     track = F.col("track")
     origin, destination = geo.cell(track[0], DISTRICT_GRID), geo.cell(arrays.last(track), DISTRICT_GRID)
     ends = {"from_x": origin.cell_x, "from_y": origin.cell_y, "to_x": destination.cell_x, "to_y": destination.cell_y}
+    trips = tracks.with_track(tracks.with_fingerprint(paths), MIN_TRIP_POINTS).withColumns(ends)
     flows = materialize(
-        tracks.without_copies(
-            tracks.with_track(paths, MIN_TRIP_POINTS).withColumns(ends), *ends, points.duration_s(track).alias("seconds")
-        )
+        tracks.without_copies(trips, *ends, points.duration_s(track).alias("seconds"))
         .groupBy(*ROUTE_KEY, *ends)
         .agg(F.count("*").alias("path_count"), F.avg("seconds").alias("mean_duration_s"))
     )

@@ -41,7 +41,7 @@ def is_origin(place: Column) -> Column:
 
 
 def is_out_of_range(place: Column) -> Column:
-    return ~(place.lng.between(-180, 180) & place.lat.between(-90, 90))
+    return (F.abs(place.lng) > 180) | (F.abs(place.lat) > 90)
 
 
 def is_plausible(place: Column) -> Column:
@@ -58,11 +58,16 @@ def distance_m(a: Column, b: Column) -> Column:
     return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_M)
 
 
-def earth_centered_m(place: Column) -> list[Column]:
-    """Cartesian x, y and z. Unlike degrees they have no seam at the poles or the date line."""
+def is_within(a: Column, b: Column, meters: float) -> Column:
+    """Whether two places are at most `meters` apart. Latitude alone rules out most pairs cheaply."""
+    return (F.abs(b.lat - a.lat) <= 1.001 * meters / METERS_PER_DEGREE) & (distance_m(a, b) <= meters)
+
+
+def earth_centered_m(place: Column) -> Column:
+    """The Cartesian struct (`x`, `y`, `z`). Unlike degrees it has no seam at the poles or the date line."""
     lng, lat = F.radians(place.lng), F.radians(place.lat)
-    axes = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
-    return [axis * EARTH_RADIUS_M for axis in axes]
+    axes = {"x": F.cos(lat) * F.cos(lng), "y": F.cos(lat) * F.sin(lng), "z": F.sin(lat)}
+    return F.struct(*[(share * EARTH_RADIUS_M).alias(axis) for axis, share in axes.items()])
 
 
 def cell(place: Column, grid: int) -> Column:

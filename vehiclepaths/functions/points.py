@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,25 +16,38 @@ def row_point() -> Column:
     return F.struct("lng", "lat", F.lit(0.0).alias("alt"), "ts")
 
 
+def zipped(lng: Column, lat: Column, ts: Column) -> Column:
+    """Points from one array per field."""
+    ground = F.array_repeat(F.lit(0.0), F.size(ts))
+    return F.arrays_zip(lng.alias("lng"), lat.alias("lat"), ground.alias("alt"), ts.alias("ts"))
+
+
+def _unless_rising(points: Column, repair: Callable[[Column], Column]) -> Column:
+    """Apply `repair` only to the few paths whose times do not rise strictly, which is cheap to test."""
+
+    def checked(stored: Column) -> Column:
+        return F.when(stored.ts == F.array_distinct(F.sort_array(stored.ts)), stored).otherwise(repair(stored))
+
+    return arrays.bind(points, checked)
+
+
+def _sorted_by_time(points: Column) -> Column:
+    numbered = F.transform(points, lambda point, i: F.struct(point.ts.alias("ts"), i.alias("i"), point.alias("point")))
+    return F.sort_array(numbered).point
+
+
 def in_time_order(points: Column) -> Column:
     """Sort points by `ts`. Points of equal time keep their order."""
-    numbered = F.transform(
-        points, lambda point, i: F.struct(point.ts.alias("ts"), i.alias("i"), point.alias("point"))
-    )
-    return F.sort_array(numbered).point
+    return _unless_rising(points, _sorted_by_time)
 
 
 def one_per_instant(points: Column) -> Column:
-    """The first stored point of each `ts`, in time order. Tidy paths skip the sort."""
+    """The first stored point of each `ts`, in time order."""
 
     def drop_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda point, i: ~point.ts.eqNullSafe(F.get(ordered, i - 1).ts))
 
-    def tidy(stored: Column) -> Column:
-        rising = stored.ts == F.array_distinct(F.sort_array(stored.ts))
-        return F.when(rising, stored).otherwise(arrays.bind(in_time_order(stored), drop_repeats))
-
-    return arrays.bind(points, tidy)
+    return _unless_rising(points, lambda stored: arrays.bind(_sorted_by_time(stored), drop_repeats))
 
 
 def track(points: Column) -> Column:
@@ -67,7 +82,7 @@ def is_drivable(step: Column) -> Column:
 
 def is_still(start: Column, end: Column) -> Column:
     """The vehicle stood between two consecutive points and did not fall silent."""
-    return (end.ts - start.ts <= PATH_TIMEOUT_S) & (geo.distance_m(start, end) <= STILL_M)
+    return geo.is_within(start, end, STILL_M) & (end.ts - start.ts <= PATH_TIMEOUT_S)
 
 
 def duration_s(ordered: Column) -> Column:

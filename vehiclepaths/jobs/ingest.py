@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import LOCAL_ZONE
 from vehiclepaths.operators import pings as ping_rules
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds, folders, messages
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.quarantine import Quarantine
-from vehiclepaths.sources.workspace import cached
+from vehiclepaths.sources.workspace import cached, materialize
 
 
 def land_feed(snapshots: DataFrame, agencies: DataFrame, output_dir: str, needs_ping: bool = False) -> LandingArea:
@@ -20,10 +21,9 @@ def land_feed(snapshots: DataFrame, agencies: DataFrame, output_dir: str, needs_
     `needs_ping`, items that lack vehicle, route or position are rejected too.
     """
     spark = snapshots.sparkSession
-    landing = LandingArea(spark, f"{output_dir}/pings")
+    landing, quarantine = LandingArea(spark, f"{output_dir}/pings"), Quarantine(spark, f"{output_dir}/quarantine")
     with cached(feeds.vehicle_items(snapshots, agencies, needs_header=True, needs_ping=needs_ping)) as items:
-        Quarantine(spark, f"{output_dir}/quarantine").add_vehicle_items(items)
-        landing.land(feeds.accepted(items))
+        in_parallel(spark, lambda: quarantine.add_vehicle_items(items), lambda: landing.land(feeds.accepted(items)))
     return landing
 
 
@@ -42,10 +42,11 @@ def enqueue_feed(
     spark = snapshots.sparkSession
     if agency_id is not None:
         snapshots = snapshots.where(F.col("agency_id") == agency_id)
-    with cached(feeds.vehicle_items(snapshots, agencies).drop("item", "header_s")) as items:
-        Quarantine(spark, f"{output_dir}/quarantine").add_vehicle_items(items)
-        encoded = messages.encode(feeds.accepted(items), zone)
-        messages.MessageTable(spark, f"{output_dir}/messages").send(encoded)
+    queue = messages.MessageTable(spark, f"{output_dir}/messages")
+    quarantine = Quarantine(spark, f"{output_dir}/quarantine")
+    items = materialize(feeds.vehicle_items(snapshots, agencies).drop("item", "header_s"))
+    encoded = messages.encode(feeds.accepted(items), zone)
+    in_parallel(spark, lambda: quarantine.add_vehicle_items(items), lambda: queue.send(encoded))
     return encoded
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vehiclepaths.jobs.routes import stored_catalog
 from vehiclepaths.models.shapes import center_lines
 from vehiclepaths.models.trips import usable_trips
 from vehiclepaths.operators import features, lookup
 from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources import geojson_files
 from vehiclepaths.sources.folders import FolderTable
+from vehiclepaths.sources.path_store import PathStore
 from vehiclepaths.sources.workspace import materialize
 
 
@@ -43,6 +47,24 @@ def requested_features(
     return features.map_features(selected)
 
 
+def write_map(
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str,
+    agency_id: str,
+    day: date | None = None,
+    route_id: str | None = None,
+) -> str:
+    """Answer one map request from a store with a FeatureCollection file, and return the file's name."""
+    store, iso_date = PathStore(spark, store_dir), day and day.isoformat()
+    tables = store.open_paths.read(), store.archive.read([day] if day else []), stored_catalog(spark, store_dir).read()
+    parts = [agency_id, iso_date, route_id or None] if day else [agency_id]
+    name = geojson_files.stored_name(*map(F.lit, parts))
+    answer = requested_features(*tables, agency_id, iso_date, route_id)
+    geojson_files.write_collections(spark.range(1), answer, name, output_dir)
+    return spark.range(1).select(name).first()[0]
+
+
 def _export_parts() -> list[Column]:
     return [F.col(f"selection.{name}") for name in lookup.EXPORT_SELECTION]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.operators import catalog
 from vehiclepaths.schemas import INPUT_TABLES, RESPONSE_ARRIVAL
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.agency_tables import AgencyTable, progress
 from vehiclepaths.sources.quarantine import Quarantine
@@ -36,7 +37,10 @@ def refresh_catalog(snapshots: DataFrame, store_dir: str, agency_id: str | None
     table = stored_catalog(spark, store_dir)
     place = progress(*RESPONSE_ARRIVAL)
     with cached(feeds.route_responses(snapshots)) as responses:
-        Quarantine(spark, f"{store_dir}/quarantine").add_route_responses(responses)
-        newest = materialize(table.unapplied(catalog.newest_responses(feeds.accepted(responses)), place))
+        newest, _ = in_parallel(
+            spark,
+            lambda: materialize(table.unapplied(catalog.newest_responses(feeds.accepted(responses)), place)),
+            lambda: Quarantine(spark, f"{store_dir}/quarantine").add_route_responses(responses),
+        )
     table.replace(catalog.listed_routes(newest), newest.select("agency_id", place.alias("progress")))
     return table.read()

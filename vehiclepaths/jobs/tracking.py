@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.operators import tracker
 from vehiclepaths.schemas import MESSAGE_ARRIVAL
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources.agency_tables import progress
 from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
@@ -23,13 +24,17 @@ from vehiclepaths.sources.workspace import materialize
 
 
 def _apply(messages: DataFrame, store: PathStore, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    spark = messages.sparkSession
     decoded = materialize(decode(messages.select(*MESSAGE_ARRIVAL, "group_id", "message_attributes", "body")))
-    Quarantine(messages.sparkSession, f"{store.path}/quarantine").add_messages(decoded)
-
     place = progress(*MESSAGE_ARRIVAL)
     pings = store.open_paths.unapplied(accepted(decoded), place)
-    merged = materialize(merge(store.open_paths.read(), pings))
-    store.commit(merged, pings.groupBy("agency_id").agg(F.max(place).alias("progress")))
+    merged, agencies, _ = in_parallel(
+        spark,
+        lambda: materialize(merge(store.open_paths.read(), pings)),
+        lambda: materialize(pings.groupBy("agency_id").agg(F.max(place).alias("progress"))),
+        lambda: Quarantine(spark, f"{store.path}/quarantine").add_messages(decoded),
+    )
+    store.commit(merged, agencies)
     return merged
 
 

@@ -39,6 +39,11 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _pick(rows, keys, order, F.max, None)
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of `column` over the rows that meet `condition`, 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count_as: str
 ) -> DataFrame:

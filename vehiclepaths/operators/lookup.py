@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from vehiclepaths.functions import clock
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, ROUTE_KEY
 
-MAP_SELECTION = ("agency_id", "iso_date", "route_id")
 EXPORT_SELECTION = (*AGENCY_DAY, "vehicle_id", "route_id")
 
 

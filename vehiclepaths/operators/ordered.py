@@ -20,6 +20,8 @@ from vehiclepaths.defaults import HOUR_S
 # struct, whose equality holds for null fields too, so joins reuse the window's partitioning.
 _BLOCK = ["_block_hash", "_block"]
 
+_REACHES_PER_BLOCK = 12
+
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], time: Column, block_s: int) -> DataFrame:
     block = F.struct(*keys, F.floor(time / block_s).alias("block_no"))
@@ -67,6 +69,20 @@ def with_neighbors(
     )
 
 
+def with_recent_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, value: Column, reach_s: int
+) -> DataFrame:
+    """Add `previous`, the `value` of the key's previous row. It may be null if that is over `reach_s` old.
+
+    With a bounded reach no summary is needed: the rows near the end of a block are lent to the next.
+    """
+    block_s = _REACHES_PER_BLOCK * reach_s
+    own_block = F.floor(time / block_s)
+    lent = rows.withColumn("_block", F.explode(F.sequence(own_block, F.floor((time + reach_s) / block_s))))
+    inside = Window.partitionBy(F.xxhash64(*keys, "_block"), *keys, "_block").orderBy(*order)
+    return lent.withColumn("previous", F.lag(value).over(inside)).where(F.col("_block") == own_block).drop("_block")
+
+
 def number_segments(
     rows: DataFrame,
     keys: Sequence[str],

@@ -34,20 +34,44 @@ def clean_points(pings: DataFrame, arrival: Sequence[str] = PING_ARRIVAL) -> Dat
     return ping_rules.with_seconds(cleaned).select(*kept, "ts")
 
 
-def segment_by_gap(rows: DataFrame, timeout_s: int = PATH_TIMEOUT_S, time: str = "ts") -> DataFrame:
-    """Give clean pings their `path_no` and `is_last` under the gap rule.
+def _number_by_gap(rows: DataFrame, start: Column, end: Column, order: str, timeout_s: int) -> DataFrame:
+    segments = number_segments(
+        rows,
+        PATH_KEY,
+        order=[order],
+        time=F.col(order),
+        value=F.struct(start.alias("start"), end.alias("end")),
+        breaks=lambda earlier, later: later.start - earlier.end > timeout_s,
+        block_s=DAY_S,
+    )
+    return _as_path_no(segments)
+
+
+def segment_by_gap(cleaned: DataFrame, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
+    """Give each of the `clean_points` its `path_no` and `is_last` under the gap rule."""
+    return _number_by_gap(cleaned, F.col("ts"), F.col("ts"), "ts", timeout_s)
+
 
-    Clean pings are at most one per key and second, so a day of them is a small block.
+def daily_pieces(cleaned: DataFrame, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
+    """Build paths from `clean_points` within each UTC day, leaving those across midnight in pieces.
+
+    A key has at most one clean ping per second, so its day fits in a row however many raw pings
+    it had. The steps that follow handle one row per piece instead of one per ping.
     """
-    return _as_path_no(
-        number_segments(
-            rows,
-            PATH_KEY,
-            order=[time],
-            time=F.col(time),
-            value=F.col(time),
-            breaks=lambda earlier, later: later - earlier > timeout_s,
-            block_s=DAY_S,
+    day = clock.bucket(F.col("ts"), DAY_S)
+    ping = F.struct("ts", "lng", "lat", "local_date")
+    piece = F.col("piece")
+    return (
+        # The hash leads because Spark sorts fastest on a distinctive number.
+        cleaned.groupBy(F.xxhash64(*PATH_KEY, day), *PATH_KEY, day)
+        .agg(F.sort_array(F.collect_list(ping)).alias("pings"))
+        .withColumn("piece", F.explode(arrays.split_runs(F.col("pings"), lambda a, b: b.ts - a.ts <= timeout_s)))
+        .select(
+            *PATH_KEY,
+            piece[0].ts.alias("first_ts"),
+            arrays.last(piece).ts.alias("latest_ts"),
+            piece[0].local_date.alias("local_date"),
+            points.zipped(piece.lng, piece.lat, piece.ts).alias("coordinates"),
         )
     )
 
@@ -91,13 +115,27 @@ def assemble(segments: DataFrame, order: Sequence[str] = ("ts",)) -> DataFrame:
     )
 
 
+def join_pieces(order: str, column: str = "coordinates") -> Column:
+    """Aggregate the point arrays of a path's pieces into one, in `order`."""
+    return F.flatten(F.array_compact(F.sort_array(F.collect_list(F.struct(order, column)))[column]))
+
+
 def gap_paths(
     pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, arrival: Sequence[str] = PING_ARRIVAL
 ) -> DataFrame:
     """All paths of landed pings under the gap rule. Each key's last path `is_open`."""
-    paths = assemble(segment_by_gap(clean_points(pings, arrival), timeout_s))
-    return paths.select(
-        *PATH_KEY, "first_ts", "latest_ts", "local_date", F.col("is_last").alias("is_open"), "coordinates"
+    pieces = daily_pieces(clean_points(pings, arrival), timeout_s)
+    return (
+        _number_by_gap(pieces, F.col("first_ts"), F.col("latest_ts"), "first_ts", timeout_s)
+        .groupBy(*PATH_KEY, "path_no")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("latest_ts").alias("latest_ts"),
+            F.min_by("local_date", "first_ts").alias("local_date"),
+            F.bool_or("is_last").alias("is_open"),
+            join_pieces("first_ts").alias("coordinates"),
+        )
+        .drop("path_no")
     )
 
 
@@ -165,22 +203,19 @@ def carry_forward(
     Returns every stored and every new path. A ping from before a stored path's end joins that
     path however old it is.
     """
-    # A stored path takes part as one row at its end time, and older pings are moved up to it.
-    new = _with_stored_end(clean_points(pings), open_paths, "left").select(
-        *PATH_KEY,
-        "local_date",
-        F.greatest("ts", "stored_end").alias("latest_ts"),
-        F.struct("ts", points.row_point().alias("point")).alias("ping"),
-    )
-    rows = open_paths.unionByName(new, allowMissingColumns=True)
+    new = daily_pieces(clean_points(pings), timeout_s).withColumnRenamed("coordinates", "new")
+    reach = F.greatest("latest_ts", "stored_end")
+    pieces = _with_stored_end(new, open_paths, "left").withColumn("latest_ts", reach)
+    # A stored path has no `first_ts`, and null sorts first.
+    rows = open_paths.unionByName(pieces, allowMissingColumns=True)
     paths = (
-        segment_by_gap(rows, timeout_s, time="latest_ts")
+        _number_by_gap(rows, F.col("first_ts"), F.col("latest_ts"), "first_ts", timeout_s)
         .groupBy(*PATH_KEY, "path_no", F.col("is_last").alias("is_open"))
         .agg(
             F.max("latest_ts").alias("latest_ts"),
-            F.min_by("local_date", F.struct("ping.ts")).alias("local_date"),
-            F.flatten(F.collect_list("coordinates")).alias("coordinates"),
-            F.sort_array(F.collect_list("ping")).point.alias("new"),
+            F.min_by("local_date", F.struct("first_ts")).alias("local_date"),
+            join_pieces("first_ts").alias("coordinates"),
+            join_pieces("first_ts", "new").alias("new"),
         )
     )
     return _merge_points(paths, zone).drop("new").withColumn("first_ts", F.col("coordinates")[0].ts)

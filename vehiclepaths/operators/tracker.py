@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import MINUTE_S, PATH_TIMEOUT_S
 from vehiclepaths.functions import arrays, clock, points
 from vehiclepaths.operators.groups import last_per
-from vehiclepaths.operators.paths import segment_by_assignment
+from vehiclepaths.operators.paths import join_pieces, segment_by_assignment
 from vehiclepaths.operators.pings import drop_zero_positions
 from vehiclepaths.schemas import MESSAGE_ARRIVAL, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
 
@@ -108,9 +108,7 @@ def run_ticks(open_paths: DataFrame, pings: DataFrame, timeout_s: int = PATH_TIM
             F.max("now").alias("extended_at"),
             F.min_by("local_date", F.struct("now")).alias("local_date"),
             F.max("latest_ts").alias("latest_ts"),
-            F.flatten(F.sort_array(F.collect_list(F.struct("now", "coordinates"))).coordinates).alias(
-                "coordinates"
-            ),
+            join_pieces("now").alias("coordinates"),
         )
     )
     swept = ~F.col("is_alive") & ~F.col("extended_at").eqNullSafe(F.col("last_now"))

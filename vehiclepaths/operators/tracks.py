@@ -9,6 +9,9 @@ from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.functions import arrays, geo, points
 from vehiclepaths.schemas import PATH_KEY
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+CONTENT = (*PATH_KEY, "local_date", "latest_ts", *FINGERPRINT)
+
 
 def with_track(paths: DataFrame, min_points: int = 0) -> DataFrame:
     """Add each path's `track` (see `points.track`), and keep those with at least `min_points`."""
@@ -24,34 +27,41 @@ def with_span(paths: DataFrame) -> DataFrame:
 
 
 def track_pairs(tracked: DataFrame, *columns: str) -> DataFrame:
-    """One row per point of `track`, as `start`, with the next as `end`, which is null for the last."""
+    """One row per point of `track`, as `start`, with the next as `end`, which is null for the last.
+
+    An empty track gives one row with neither, so that its path is not lost.
+    """
     track = F.col("track")
     pairs = F.arrays_zip(track.alias("start"), arrays.without_first(track).alias("end"))
-    return tracked.select(*columns, F.inline(pairs))
+    return tracked.select(*columns, F.inline_outer(pairs))
 
 
-def steps(paths: DataFrame, *columns: str) -> DataFrame:
-    """One row per step between track points that spans no silence, with `seconds` and `meters`."""
+def measured_pairs(tracked: DataFrame, *columns: str) -> DataFrame:
+    """`track_pairs` with the step's `seconds` and `meters`, and whether it `is_drivable` or a jump."""
     start, end = F.col("start"), F.col("end")
     return (
-        track_pairs(with_track(paths), *columns)
-        .withColumns({"seconds": end.ts - start.ts, "meters": geo.distance_m(start, end)})
-        .where(F.col("seconds") <= PATH_TIMEOUT_S)
+        track_pairs(tracked, *columns)
+        .withColumn("seconds", end.ts - start.ts)
+        .withColumn("meters", arrays.once(geo.distance_m(start, end)))
+        .withColumn("is_drivable", points.is_drivable(F.struct("meters", "seconds")))
     )
 
 
-def driven_steps(paths: DataFrame, *columns: str) -> DataFrame:
-    """The `steps` that are no jumps. Standstills are among them."""
-    return steps(paths, *columns).where(points.is_drivable(F.struct("meters", "seconds")))
+def steps(paths: DataFrame, *columns: str) -> DataFrame:
+    """The `measured_pairs` of two points with no silence between them."""
+    return measured_pairs(with_track(paths), *columns).where(F.col("seconds") <= PATH_TIMEOUT_S)
+
+
+def with_fingerprint(paths: DataFrame) -> DataFrame:
+    """Add the 128 bits of `FINGERPRINT`, which stand for the points when paths are compared."""
+    return paths.withColumns({name: F.xxhash64(F.lit(seed), "coordinates") for seed, name in enumerate(FINGERPRINT)})
 
 
-def without_copies(paths: DataFrame, *measures: Column | str) -> DataFrame:
+def without_copies(fingerprinted: DataFrame, *measures: Column | str) -> DataFrame:
     """One row per set of paths that differ only in `path_id`, with the lowest id and `measures`.
 
-    Retried writes leave such copies. The measures are taken first and the points compared by a
-    128-bit fingerprint, so no point enters the shuffle.
+    Retried writes leave such copies. The measures are taken first and the points compared by
+    fingerprint, so no point enters the shuffle.
     """
-    identity = (*PATH_KEY, "local_date", "latest_ts")
-    fingerprint = {f"_half_{seed}": F.xxhash64(F.lit(seed), "coordinates") for seed in (1, 2)}
-    measured = paths.withColumns(fingerprint).select("path_id", *identity, *fingerprint, *measures)
-    return measured.groupBy(measured.columns[1:]).agg(F.min("path_id").alias("path_id")).drop(*fingerprint)
+    measured = fingerprinted.select("path_id", *CONTENT, *measures)
+    return measured.groupBy(measured.columns[1:]).agg(F.min("path_id").alias("path_id")).drop(*FINGERPRINT)

@@ -9,7 +9,7 @@ from vehiclepaths.functions import geojson
 from vehiclepaths.jobs import chains, maps
 from vehiclepaths.operators import features, lookup, paths
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
-from vehiclepaths.sources.path_store import path_folders
+from vehiclepaths.sources.path_store import path_folders, read_paths
 from vehiclepaths.sources.tables import load
 from vehiclepaths.sources.workspace import new_folder
 
@@ -21,7 +21,7 @@ def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
 def _filed_archive(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     history = path_folders(spark, new_folder(spark, "paths"), file_format)
     history.append(load(spark, data_dir, "archived_paths"))
-    return history.read()
+    return read_paths(spark, history.path, file_format).select(*PATH_COLUMNS)
 
 
 def _labels() -> list[Column]:

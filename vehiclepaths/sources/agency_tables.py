@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import versions
 from vehiclepaths.sources.folders import no_rows
 
@@ -64,18 +65,21 @@ class AgencyTable:
         columns = no_rows(self.spark, self.schema).columns
         with versions.publishing(self.spark, self.path) as version:
             folder = versions.folder(self.path, version)
-            (
+            new_rows = (
                 rows.join(agencies, "agency_id", "left_semi")
                 .select(*columns, F.lit(version).alias("version"))
                 .hint("rebalance", "agency_id")
                 .sortWithinPartitions("agency_id")
-                .write.parquet(f"{folder}/rows")
             )
-            (
+            new_index = (
                 self.index()
                 .join(agencies, "agency_id", "left_anti")
                 .unionByName(agencies.withColumn("version", F.lit(version)), allowMissingColumns=True)
-                .write.parquet(f"{folder}/index")
+            )
+            in_parallel(
+                self.spark,
+                lambda: new_rows.write.parquet(f"{folder}/rows"),
+                lambda: new_index.hint("rebalance").write.parquet(f"{folder}/index"),
             )
 
     def initialize(self, rows: DataFrame) -> None:

@@ -22,6 +22,14 @@ def _with_document(snapshots: DataFrame, fields: str) -> DataFrame:
     return snapshots.withColumn("document", arrays.once(json_values.parse_object(F.col("body"), fields)))
 
 
+def _on_all_cores(snapshots: DataFrame) -> DataFrame:
+    """Bodies compress so well that a file of one split can hold minutes of parsing. Spread such input."""
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.isStreaming or snapshots.rdd.getNumPartitions() * 2 > cores:
+        return snapshots
+    return snapshots.repartition(cores, "snapshot_id")
+
+
 def with_admission(snapshots: DataFrame, agencies: DataFrame | None) -> DataFrame:
     """Add `admitted`: whether the agency is one of `agencies`, by exact text. None admits all."""
     if agencies is None:
@@ -36,15 +44,14 @@ def vehicle_responses(snapshots: DataFrame, agencies: DataFrame | None = None) -
     The problem is `unknown_agency` (only if `agencies` are given), `bad_body` for anything but a
     JSON object, `no_items` for one without an items array, and otherwise null.
     """
+    checked = with_admission(_on_all_cores(snapshots), agencies)
     items = F.col("document.items")
     problem = (
         F.when(~F.col("admitted"), "unknown_agency")
         .when(F.col("document").isNull(), "bad_body")
         .when(items.isNull(), "no_items")
     )
-    return _with_document(with_admission(snapshots, agencies), "items:array<variant>").select(
-        *snapshots.columns, items, problem.alias("problem")
-    )
+    return _with_document(checked, "items:array<variant>").select(*snapshots.columns, items, problem.alias("problem"))
 
 
 def item_fields(item: Column) -> Column:

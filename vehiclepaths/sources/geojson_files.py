@@ -7,7 +7,6 @@ copy in constant memory, and renamed into place so that readers never see half o
 
 from __future__ import annotations
 
-import hashlib
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import MATCH_ALL
+from vehiclepaths.functions import arrays
 from vehiclepaths.functions.geojson import COLLECTION_CLOSING, COLLECTION_OPENING
 from vehiclepaths.sources import filesystem, workspace
 
@@ -38,7 +38,7 @@ def stored_name(*parts: Column) -> Column:
     """`file_name` made safe and unique on disk by percent-encoding.
 
     That covers slashes and other unsafe characters, underscores inside an id, and an id that
-    itself reads ALL.
+    itself reads ALL. A name that is too long for file systems is cut and ends in its hash.
     """
 
     def escape(part: Column) -> Column:
@@ -47,21 +47,17 @@ def stored_name(*parts: Column) -> Column:
             text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):X}"))
         return F.regexp_replace(text, rf"\A{MATCH_ALL}\z", f"%{ord(MATCH_ALL[0]):X}{MATCH_ALL[1:]}")
 
-    return file_name(*map(escape, parts))
+    def shorten(name: Column) -> Column:
+        hashed = F.concat(F.left(name, F.lit(_LONGEST_NAME // 2)), F.lit("~"), F.sha2(name, 256), F.lit(EXTENSION))
+        return F.when(F.length(name) > _LONGEST_NAME, hashed).otherwise(name)
+
+    return arrays.bind(file_name(*map(escape, parts)), shorten)
 
 
 def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _shortened(name: str) -> str:
-    """Fit a name into file system limits, ending an overlong one with its hash."""
-    if len(name) <= _LONGEST_NAME:
-        return name
-    ending = f"~{hashlib.sha256(name.encode()).hexdigest()}{EXTENSION}"
-    return name[: _LONGEST_NAME - len(ending)] + ending
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -91,7 +87,7 @@ def _splice_files(pieces_uri: str, output_uri: str, batches: Iterator[pa.RecordB
                 with sources.open_input_stream(f"{pieces_folder}/{piece}") as source:
                     shutil.copyfileobj(source, sink)
             sink.write(COLLECTION_CLOSING.encode())
-        files.move(unfinished, f"{folder}/{_shortened(name)}")
+        files.move(unfinished, f"{folder}/{name}")
         yield pa.record_batch({"name": [name]})
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +22,20 @@ def path_folders(spark: SparkSession, path: str, file_format: str = "parquet") -
     return FolderTable(spark, path, PATHS, cluster_by=BY_ROUTE, file_format=file_format)
 
 
-def path_archive(spark: SparkSession, path: str) -> FolderTable:
-    """Paths with a `path_id`, in folders by agency and date."""
-    return FolderTable(spark, path, ARCHIVED_PATHS, cluster_by=BY_ROUTE)
+def read_paths(
+    spark: SparkSession, path: str, file_format: str = "parquet", days: Iterable[date] | None = None
+) -> DataFrame:
+    """Read the path folders of any job as an archive.
+
+    Paths stored without a `path_id` get a hash of their content. Histories that call the vehicle
+    `id`, as feeds and exported files do, are understood too.
+    """
+    stored = FolderTable(spark, path, f"id string, {ARCHIVED_PATHS}", file_format=file_format).read(days)
+    return (
+        stored.withColumn("vehicle_id", F.coalesce("vehicle_id", "id"))
+        .withColumn("path_id", F.coalesce("path_id", F.xxhash64(*PATH_KEY, "coordinates")))
+        .drop("id")
+    )
 
 
 class PathStore:
@@ -29,7 +43,7 @@ class PathStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.archive = path_archive(spark, f"{path}/archive")
+        self.archive = FolderTable(spark, f"{path}/archive", ARCHIVED_PATHS, cluster_by=BY_ROUTE)
         self.open_paths = AgencyTable(spark, f"{path}/open_paths", PATHS)
 
     def add_to_archive(self, paths: DataFrame) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from vehiclepaths.functions import points
+
 Columns = dict[str, np.ndarray]
 
 # A path's points as state functions keep and emit them.
@@ -27,7 +29,7 @@ def take(columns: Columns, rows: np.ndarray | slice) -> Columns:
 
 def zipped_points() -> Column:
     """The coordinates of a row that has the `POINT_ARRAYS` columns."""
-    return F.arrays_zip("lng", "lat", F.array_repeat(F.lit(0.0), F.size("ts")).alias("alt"), "ts")
+    return points.zipped(F.col("lng"), F.col("lat"), F.col("ts"))
 
 
 def unpack_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

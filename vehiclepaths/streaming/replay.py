@@ -19,6 +19,8 @@ from vehiclepaths.sources import filesystem, workspace
 MIN_LOADS = 3
 ROWS_PER_CORE = 2_000_000
 
+_RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Run a stream over all input that has arrived so far, then stop it."""
@@ -76,10 +78,13 @@ class Replay:
         return queries
 
     def _settings(self, is_last: bool) -> dict[str, str]:
-        partitions = "spark.sql.shuffle.partitions"
+        # Streams cannot coalesce partitions, so where none are configured use one per core.
+        fallbacks = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
+        if filesystem.uri(self._spark, self.checkpoint).startswith("file:"):
+            # On a mounted folder, the default manager starts several processes for every rename.
+            fallbacks["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
         return {
-            # Streams cannot coalesce partitions, so where none are configured use one per core.
-            partitions: self._spark.conf.get(partitions, str(self._spark.sparkContext.defaultParallelism)),
+            **{name: self._spark.conf.get(name, value) for name, value in fallbacks.items()},
             # Only after the last load does the watermark need an empty batch to take effect.
             "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
         }
