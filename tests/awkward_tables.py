@@ -12,11 +12,9 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tests.rows import arrow_table
 from vehiclepaths.schemas import INPUT_TABLES
 
 # Half an hour before Pacific midnight, on the night when daylight time ends.
@@ -237,9 +235,8 @@ class _Maker:
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write all input tables. Those not given are empty."""
-    for name, schema in INPUT_TABLES.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(rows, folder / f"{name}.parquet")
+    for name in INPUT_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
