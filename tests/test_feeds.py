@@ -81,6 +81,14 @@ def test_landing_files_by_response_date_and_lands_nothing_twice(spark, agencies,
     assert values(Quarantine(spark, f"{tmp_path}/quarantine").read(), "source_id", "problem") == [("2", "bad_body")]
 
 
+@pytest.mark.parametrize("job", [ingest.land_feed, ingest.enqueue_feed])
+def test_strict_intake_stops_before_writing(spark, agencies, tmp_path, job):
+    snapshots = table(spark, "vehicle_snapshots", response(0, item()), response(0, item(), agency_id="ferry"))
+    with pytest.raises(ValueError, match="'ferry': unknown_agency"):
+        job(snapshots, agencies, str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+
+
 def test_decoding_undoes_encoding(spark):
     items = item(age=12.9, id='é"', run_id=""), item(age=0.0000004, longitude=1e-7, latitude=0)
     encoded = messages.encode(feeds.vehicle_items(table(spark, "vehicle_snapshots", response(100, *items))))

@@ -65,6 +65,15 @@ def test_overtaken_writer_does_not_publish(spark, tmp_path):
     assert versions.current(spark, str(tmp_path)) == winner
 
 
+def test_version_is_obsolete_only_when_no_agency_needs_it(spark, tmp_path):
+    open_paths = PathStore(spark, str(tmp_path)).open_paths
+    open_paths.initialize(table(spark, "open_paths", path(0), path(1, agency_id="rail")))
+    for seconds in (2, 3):
+        open_paths.replace(table(spark, "open_paths", path(seconds)), table(spark, "agencies", {"agency_id": "bus"}))
+    assert times(open_paths.read()) == [[1], [3]]
+    assert [int(Path(folder).name.split("-")[0]) for folder in open_paths.obsolete_folders()] == [2]
+
+
 def test_compaction_in_place(spark, tmp_path, monkeypatch):
     store = PathStore(spark, str(tmp_path))
     store.add_to_archive(table(spark, "archived_paths", path(60, 0), path(60, 0), path(900)))

@@ -77,7 +77,7 @@ def test_path_stream_orders_dedups_and_holds_the_last_path(spark, stream):
     stream.build_paths(lateness_s=160)
     stream.forget_last_commit()
     stream.build_paths(lateness_s=160)
-    assert times(finished.read()) == [[50, 100, 150, 200, 800]]
+    assert times(finished.read()) == times(finished.read([DAY])) == [[50, 100, 150, 200, 800]]
     assert times(paths.held_paths(spark, stream.checkpoint)) == [[1401]]
     state = spark.read.format("statestore").load(stream.checkpoint)
     assert values(state, "value.groupState.remembered") == [[T0 + 1401]]

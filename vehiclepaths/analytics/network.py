@@ -104,7 +104,7 @@ def interlined_groups(paths: DataFrame, edges_per_task: int = graphs.EDGES_PER_T
         .agg(F.bit_or(bitsets.bit(route_no)).alias("bits"))
     )
     links = (
-        served.join(duty_words, duty)
+        salted_join(served, duty_words, duty)
         .groupBy(*ROUTE_KEY, "word")
         .agg(F.bit_count(F.bit_or("bits")).alias("routes"))
         .groupBy(*ROUTE_KEY)

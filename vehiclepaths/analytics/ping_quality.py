@@ -65,7 +65,7 @@ def timeout_sweep(pings: DataFrame, timeouts_s: Sequence[int] = CANDIDATE_TIMEOU
     drawable = F.col("points") >= MIN_DRAWABLE_POINTS
     return (
         segments.groupBy(*PATH_KEY, "timeout_s", "segment_no")
-        .agg(F.sum("points").alias("points"), (F.max("last_ts") - F.min("first_ts")).alias("duration_s"))
+        .agg(F.sum("points").alias("points"), (F.max("latest_ts") - F.min("first_ts")).alias("duration_s"))
         .groupBy("agency_id", "timeout_s")
         .agg(
             F.count("*").alias("path_count"),

@@ -62,6 +62,7 @@ ADMITTED = (
     _optional("--agencies", "Parquet table of admitted agencies"),
     _optional("--admit", "admitted agency ids, instead of or besides the table", nargs="+"),
 )
+STRICT = _optional("--strict", "fail on bad input instead of quarantining it", action="store_true")
 ONE_AGENCY = _optional("--agency", "work on this agency only")
 AGENCY = _required("--agency", "agency id")
 ROUTE = _optional("--route", "route id")
@@ -98,17 +99,17 @@ def _report_quarantine(spark: SparkSession, folder: str) -> None:
     Quarantine(spark, f"{folder}/quarantine").read().groupBy("source", "problem").count().show(truncate=False)
 
 
-@_command(RESPONSES, OUTPUT, *ADMITTED)
+@_command(RESPONSES, OUTPUT, *ADMITTED, STRICT)
 def land(spark: SparkSession, args: Arguments) -> None:
     """Land vehicle feed items as JSON lines by agency and date."""
-    ingest.land_feed(*_feed(spark, args), args.output)
+    ingest.land_feed(*_feed(spark, args), args.output, strict=args.strict)
     _report_quarantine(spark, args.output)
 
 
-@_command(RESPONSES, OUTPUT, *ADMITTED, ONE_AGENCY, ZONE)
+@_command(RESPONSES, OUTPUT, *ADMITTED, ONE_AGENCY, ZONE, STRICT)
 def enqueue(spark: SparkSession, args: Arguments) -> None:
     """Append vehicle feed items to a message table."""
-    ingest.enqueue_feed(*_feed(spark, args), args.output, args.agency, args.zone)
+    ingest.enqueue_feed(*_feed(spark, args), args.output, args.agency, args.zone, args.strict)
     _report_quarantine(spark, args.output)
 
 
@@ -150,6 +151,15 @@ def draw_map(spark: SparkSession, args: Arguments) -> None:
     print(maps.write_map(spark, args.store, args.output, args.agency, args.date, args.route))
 
 
+@_command(STORE)
+def list_obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the version folders that a store no longer needs, for a retention policy to expire."""
+    store = PathStore(spark, args.store)
+    for table in (store.archive, store.open_paths, routes.stored_catalog(spark, args.store)):
+        for folder in table.obsolete_folders():
+            print(folder)
+
+
 @_command(LANDING, OUTPUT, TIMEOUT)
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the path history from all landed pings."""

@@ -14,15 +14,20 @@ from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.sources.workspace import cached, materialize
 
 
-def land_feed(snapshots: DataFrame, agencies: DataFrame, output_dir: str, needs_ping: bool = False) -> LandingArea:
+def land_feed(
+    snapshots: DataFrame, agencies: DataFrame, output_dir: str, needs_ping: bool = False, strict: bool = False
+) -> LandingArea:
     """Land the items of admitted agencies in `<output_dir>/pings` and the rest in `quarantine`.
 
     Any item with an event time lands, so that later jobs can decide what they need. With
-    `needs_ping`, items that lack vehicle, route or position are rejected too.
+    `needs_ping`, items that lack vehicle, route or position are rejected too. With `strict`, any
+    rejection raises before anything is written.
     """
     spark = snapshots.sparkSession
     landing, quarantine = LandingArea(spark, f"{output_dir}/pings"), Quarantine(spark, f"{output_dir}/quarantine")
     with cached(feeds.vehicle_items(snapshots, agencies, needs_header=True, needs_ping=needs_ping)) as items:
+        if strict:
+            feeds.require_no_problem(items)
         in_parallel(spark, lambda: quarantine.add_vehicle_items(items), lambda: landing.land(feeds.accepted(items)))
     return landing
 
@@ -33,11 +38,12 @@ def enqueue_feed(
     output_dir: str,
     agency_id: str | None = None,
     zone: str = LOCAL_ZONE,
+    strict: bool = False,
 ) -> DataFrame:
     """Send a message per usable item to `<output_dir>/messages`, for one agency or all.
 
-    Unknown agencies, unreadable bodies and incomplete items go to `<output_dir>/quarantine`.
-    Returns the messages of these responses, whether this run or an earlier one sent them.
+    Unknown agencies, unreadable bodies and incomplete items go to `<output_dir>/quarantine`, or
+    raise if `strict`. Returns the messages of these responses, whichever run sent them.
     """
     spark = snapshots.sparkSession
     if agency_id is not None:
@@ -45,6 +51,8 @@ def enqueue_feed(
     queue = messages.MessageTable(spark, f"{output_dir}/messages")
     quarantine = Quarantine(spark, f"{output_dir}/quarantine")
     items = materialize(feeds.vehicle_items(snapshots, agencies).drop("item", "header_s"))
+    if strict:
+        feeds.require_no_problem(items)
     encoded = messages.encode(feeds.accepted(items), zone)
     in_parallel(spark, lambda: quarantine.add_vehicle_items(items), lambda: queue.send(encoded))
     return encoded

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays
+from vehiclepaths.operators.joins import spread
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources.workspace import materialize
 
@@ -84,13 +85,13 @@ def _boxed_profiles(trips: DataFrame) -> DataFrame:
 def cluster_variants(trips: DataFrame) -> DataFrame:
     """Each trip's `variant_no` within its route, from 1 by falling size. Reruns agree."""
     profiles = _boxed_profiles(trips)
+    summaries = profiles.groupBy(*ROUTE_KEY, "box").agg(
+        F.count("*").alias("trips"),
+        F.min("path_id").alias("first_path_id"),
+        *[F.sum(axis).alias(axis) for axis in _AXES],
+    )
     variants = (
-        profiles.groupBy(*ROUTE_KEY, "box")
-        .agg(
-            F.count("*").alias("trips"),
-            F.min("path_id").alias("first_path_id"),
-            *[F.sum(axis).alias(axis) for axis in _AXES],
-        )
+        spread(summaries, *ROUTE_KEY)
         .groupBy(*ROUTE_KEY)
         .applyInPandas(_cluster_route, "agency_id string, route_id string, box int, variant_no int")
     )

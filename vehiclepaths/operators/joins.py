@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 PAIRS_PER_SHARD = 1_000_000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for work that is heavy although the rows are small.
+
+    Adaptive execution judges by bytes and would merge such partitions. An explicit count stops it.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -44,7 +52,5 @@ def salted_join(
     repeated = right.join(hot, keys, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias("_shard")
     )
-    # An explicit partition count stops adaptive execution from merging the small shards again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     on = [*keys, "_shard"]
-    return salted.repartition(partitions, *on).join(repeated.hint("shuffle_hash"), on).drop("_shard")
+    return spread(salted, *on).join(repeated.hint("merge"), on).drop("_shard")

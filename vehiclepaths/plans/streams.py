@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -107,9 +108,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
             pings.withColumn("load", block),
             lambda: ingest.drop_late_pings(stream_as(spark, replay.inbox, "pings"), replay.output, replay.checkpoint),
         )
-    watermarks = spark.createDataFrame(
-        [(batch_ts, _watermark_s(query)) for batch_ts, query in queries.items()], "batch_ts bigint, watermark_ts bigint"
-    )
+    by_batch = pa.table({"batch_ts": list(queries), "watermark_ts": list(map(_watermark_s, queries.values()))})
+    watermarks = spark.createDataFrame(by_batch, "batch_ts bigint, watermark_ts bigint")
     written = ingest.timely_pings(spark, replay.output).read().withColumn("is_written", F.lit(True))
     accepted = F.count_if("is_written")
     return (

@@ -21,6 +21,10 @@ def progress(time: Column | str | None, number: Column | str) -> Column:
     return F.struct(micros, number).cast(_PROGRESS)
 
 
+def _versions_in(index: DataFrame) -> list[str]:
+    return index.agg(F.collect_set("version")).first()[0]
+
+
 @dataclass(frozen=True)
 class AgencyTable:
     """Each replacement writes only its own agencies' rows, plus an index with a row per agency.
@@ -42,7 +46,7 @@ class AgencyTable:
 
     def read(self) -> DataFrame:
         index = self.index()
-        in_use = index.agg(F.collect_set("version")).first()[0]
+        in_use = _versions_in(index)
         if not in_use:
             return no_rows(self.spark, self.schema)
         folders = [f"{versions.folder(self.path, version)}/rows" for version in in_use]
@@ -82,6 +86,11 @@ class AgencyTable:
                 lambda: new_index.hint("rebalance").write.parquet(f"{folder}/index"),
             )
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of older versions that hold no agency's current rows."""
+        unused = set(versions.older(self.spark, self.path)) - set(_versions_in(self.index()))
+        return [versions.folder(self.path, name) for name in sorted(unused)]
+
     def initialize(self, rows: DataFrame) -> None:
         """Fill a table that has never been written, and leave any other alone."""
         if versions.current(self.spark, self.path) is None:

@@ -1,6 +1,6 @@
 """Parse the raw responses of vehicle and route feeds, in batch or on a stream.
 
-Bad input never stops a job. It comes out as a row with a `problem` and its `raw` text.
+Bad input comes out as a row with a `problem` and its `raw` text, so a job can set it aside and go on.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import LOCAL_ZONE
 from vehiclepaths.functions import arrays, clock, json_values
+from vehiclepaths.operators.joins import spread
 
 # The fields of a vehicle item, and the columns that they become.
 TEXT_FIELDS = {"id": "vehicle_id", "route_id": "route_id", "run_id": "run_id"}
@@ -27,7 +28,7 @@ def _on_all_cores(snapshots: DataFrame) -> DataFrame:
     cores = snapshots.sparkSession.sparkContext.defaultParallelism
     if snapshots.isStreaming or snapshots.rdd.getNumPartitions() * 2 > cores:
         return snapshots
-    return snapshots.repartition(cores, "snapshot_id")
+    return spread(snapshots, "snapshot_id")
 
 
 def with_admission(snapshots: DataFrame, agencies: DataFrame | None) -> DataFrame:
@@ -131,6 +132,13 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("problem").isNull()).drop("problem", "raw")
 
 
+def require_no_problem(rows: DataFrame) -> None:
+    """Raise on the first rejected row of a parsed feed, for jobs that would rather stop than skip it."""
+    rejected = rows.where(F.col("problem").isNotNull()).select("snapshot_id", "agency_id", "problem").first()
+    if rejected:
+        raise ValueError(f"Response {rejected.snapshot_id} of agency {rejected.agency_id!r}: {rejected.problem}")
+
+
 def with_event_time(items: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the whole-second `event_ts` and its `local_date`; rejected rows get the response's time.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -10,17 +12,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern, sorted."""
+def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a Hadoop glob pattern, from the greatest name down."""
     files, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
+    for status in reversed(files.globStatus(path) or []):
+        yield status.getPath().toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The greatest path that matches a Hadoop glob pattern, None if none does."""
-    files, path = _resolve(spark, pattern)
-    matches = files.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return any(matches(spark, pattern))
 
 
 def uri(spark: SparkSession, path: str) -> str:

@@ -53,15 +53,17 @@ class FolderTable:
         `days` applies to the innermost folder. A table that was never written is empty.
         """
         location = source = self.location()
-        levels = [f"{name}=*" for name in self.folders]
-        if days is None:
-            probe = f"{location}/{levels[0]}"
-        else:
-            levels[-1] = f"{self.folders[-1]}={{{','.join(map(str, days))}}}"
-            probe = source = "/".join([location, *levels])
-        if not filesystem.last_match(self.spark, probe):
+        days = None if days is None else list(map(str, days))
+        # A stream's output must be read through its log, or the files of failed batches would count.
+        if days is not None and not filesystem.exists(self.spark, f"{location}/_spark_metadata"):
+            outer = "".join(f"{name}=*/" for name in self.folders[:-1])
+            source = f"{location}/{outer}{self.folders[-1]}={{{','.join(days)}}}"
+        if not self._has_folders(location) or not filesystem.exists(self.spark, source):
             return no_rows(self.spark, self.schema)
+
         rows = self.spark.read.load(source, self.file_format, self.schema, basePath=location).select(self.columns)
+        if days is not None:
+            rows = rows.where(F.col(self.folders[-1]).isin(days))
         return with_folder_agency(rows) if "agency_id" in self.folders else rows
 
     def append(self, rows: DataFrame) -> None:
@@ -69,7 +71,7 @@ class FolderTable:
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose `key` the table lacks. Only the key columns of their own days are read."""
-        if not filesystem.last_match(self.spark, f"{self.location()}/{self.folders[0]}=*"):
+        if not self._has_folders(self.location()):
             return rows
         days = rows.agg(F.collect_set(F.col(self.folders[-1]).cast("string"))).first()[0]
         stored = self.read(days).select(F.struct(*key).alias("_stored_key"))
@@ -93,6 +95,13 @@ class FolderTable:
             .options(path=self.path, checkpointLocation=checkpoint_dir)
         )
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced versions."""
+        return [versions.folder(self.path, name) for name in versions.older(self.spark, self.path)]
+
+    def _has_folders(self, location: str) -> bool:
+        return filesystem.exists(self.spark, f"{location}/{self.folders[0]}=*")
+
     def _write(self, rows: DataFrame, location: str) -> None:
         # Rebalancing gives a small folder one file and splits a huge one over many tasks.
         filed = rows.select(self.columns).hint("rebalance", *self.folders)
@@ -104,7 +113,7 @@ class FolderTable:
 
     def _unused_attempt(self, location: str) -> int:
         """Hadoop commits all it finds under a write's attempt number, a killed job's files too."""
-        abandoned = filesystem.glob(self.spark, f"{location}/_temporary/[0-9]*")
+        abandoned = filesystem.matches(self.spark, f"{location}/_temporary/[0-9]*")
         return max((int(path.rsplit("/", 1)[1]) + 1 for path in abandoned), default=0)
 
 

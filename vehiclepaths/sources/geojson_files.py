@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import MATCH_ALL
 from vehiclepaths.functions import arrays
 from vehiclepaths.functions.geojson import COLLECTION_CLOSING, COLLECTION_OPENING
+from vehiclepaths.operators.joins import spread
 from vehiclepaths.sources import filesystem, workspace
 
 EXTENSION = ".geojson"
@@ -110,9 +111,7 @@ def write_collections(selections: DataFrame, features: DataFrame, name: Column,
         .mapInArrow(partial(_write_pieces, pieces_uri), "name string, piece string")
     )
     return (
-        pieces.unionByName(selections.select(name.alias("name")), allowMissingColumns=True)
-        # The rows are tiny but each stands for a file, so they are spread by count and not by size.
-        .repartition(spark.sparkContext.defaultParallelism, "name")
+        spread(pieces.unionByName(selections.select(name.alias("name")), allowMissingColumns=True), "name")
         .groupBy("name")
         .agg(F.collect_list("piece"))
         .mapInArrow(partial(_splice_files, pieces_uri, output_uri), "name string")

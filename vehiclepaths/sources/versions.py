@@ -24,18 +24,31 @@ def folder(root: str, name: str) -> str:
     return f"{root}/_versions/{name}"
 
 
+def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
+    return map(posixpath.basename, filesystem.matches(spark, folder(root, "*")))
+
+
 def current(spark: SparkSession, root: str) -> str | None:
     """The name of the newest published version, None if there is none."""
-    marker = filesystem.last_match(spark, f"{folder(root, '*')}/{MARKER}")
-    return marker and posixpath.basename(posixpath.dirname(marker))
+    names = _newest_first(spark, root)
+    return next((name for name in names if filesystem.exists(spark, f"{folder(root, name)}/{MARKER}")), None)
+
+
+def older(spark: SparkSession, root: str) -> list[str]:
+    """The names of the versions before the current one. A write in progress is never among them."""
+    newest = current(spark, root)
+    return [name for name in _newest_first(spark, root) if _number(name) < _number(newest)]
+
+
+def _number(name: str | None) -> int:
+    return int(name.split("-")[0]) if name else 0
 
 
 @contextmanager
 def publishing(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield the name of the next version, and publish it if the block ends without an error."""
     replaced = current(spark, root)
-    number = int(replaced.split("-")[0]) + 1 if replaced else 1
-    name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    name = f"{_number(replaced) + 1:010d}-{uuid.uuid4().hex[:12]}"
     yield name
     if current(spark, root) != replaced:
         raise RuntimeError(f"Another job changed {root} during this write; run again")

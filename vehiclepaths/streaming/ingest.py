@@ -41,7 +41,10 @@ def parse_feed(
     Pings and rejects share one sink under separate folders, so each response is parsed once and
     both are committed together.
     """
-    items = feeds.with_event_time(feeds.vehicle_items(snapshots, agencies), zone)
+    # A batch is a few dense files. Ranges use all cores, yet keep a small agency in one output file.
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
+    balanced = snapshots.repartitionByRange(cores, "agency_id", "snapshot_id")
+    items = feeds.with_event_time(feeds.vehicle_items(balanced, agencies), zone)
     outcome = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantined")
     table = parsed_feed(snapshots.sparkSession, output_dir)
     return table.stream_writer(items.withColumn("outcome", outcome), checkpoint_dir)

@@ -67,7 +67,8 @@ class Replay:
         """
         filed = rows.hint("rebalance", "load", *folders) if folders else rows
         filed.write.save(self._waiting, file_format, partitionBy=["load", *folders])
-        loads = sorted(int(path.rsplit("=", 1)[1]) for path in filesystem.glob(self._spark, f"{self._waiting}/load=*"))
+        waiting = filesystem.matches(self._spark, f"{self._waiting}/load=*")
+        loads = sorted(int(path.rsplit("=", 1)[1]) for path in waiting)
         filesystem.make_folder(self._spark, self.inbox)
 
         queries = {}
