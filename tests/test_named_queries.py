@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
 from vehiclepaths.plans import named_queries, sql
+from vehiclepaths.streaming import replay
 
 pytestmark = pytest.mark.whole_tables
 
@@ -50,6 +51,13 @@ def test_query(checks, name, tables):
     checks[tables, name].result()
 
 
+def test_streams_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_LOADS", 30)
+    names = [name for name in QUERIES if name.startswith("stream_")]
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(lambda name: check(spark, awkward_dir, name), names))
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(DEFINED) <= set(QUERIES)
 

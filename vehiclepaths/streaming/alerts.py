@@ -14,19 +14,18 @@ from vehiclepaths.defaults import LATENESS_S, PATH_TIMEOUT_S
 from vehiclepaths.functions import clock
 from vehiclepaths.schemas import VEHICLE_KEY
 from vehiclepaths.sources.folders import FolderTable
-from vehiclepaths.streaming.keyed_state import Columns, apply_with_state, is_due
+from vehiclepaths.streaming.keyed_state import apply_with_state, is_due
 
 _LAST_SIGHTING = "seen_s bigint, route_id string, is_raised boolean"
 _EVENT = "seen_s bigint, route_id string, returned_s bigint"
 
 
-def _watch_vehicle(silence_s: int, pings: Columns | None, state: GroupState) -> list[tuple]:
+def _watch_vehicle(silence_s: int, pings: np.ndarray | None, state: GroupState) -> list[tuple]:
     """Return an event for each silence that has ended, and one when a silence reaches `silence_s`."""
     seen_s, route_id, is_raised = state.get if state.exists else (None, None, False)
     events = []
     if pings is not None:
-        last_of_poll = np.append(np.diff(pings["seen_s"]) > 0, True)
-        for now_s, now_route in zip(pings["seen_s"][last_of_poll].tolist(), pings["route_id"][last_of_poll]):
+        for now_s, now_route in zip(pings["seen_s"].tolist(), pings["route_id"]):
             if seen_s is not None and now_s - seen_s >= silence_s:
                 events.append((seen_s, route_id, now_s))
             if seen_s is None or now_s > seen_s:
@@ -54,14 +53,19 @@ def watch_for_silence(
     silence_s: int = PATH_TIMEOUT_S,
 ) -> DataStreamWriter:
     """Log an event when a vehicle has not been fetched for `silence_s`, and another when it returns."""
-    rows = (
-        pings.where(F.col("vehicle_id").isNotNull())
-        .select(*VEHICLE_KEY, "fetched_ts", F.unix_seconds("fetched_ts").alias("seen_s"), "ping_id", "route_id")
-        .withWatermark("fetched_ts", f"{lateness_s} seconds")
+    rows = pings.where(F.col("vehicle_id").isNotNull()).select(
+        *VEHICLE_KEY, F.unix_seconds("fetched_ts").alias("seen_s"), (-F.col("ping_id")).alias("last_first"), "route_id"
     )
-    watch = partial(_watch_vehicle, silence_s)
     events = apply_with_state(
-        rows, VEHICLE_KEY, ("seen_s", "ping_id"), watch, _LAST_SIGHTING, _EVENT, GroupStateTimeout.EventTimeTimeout
+        rows,
+        VEHICLE_KEY,
+        ("seen_s", "last_first"),
+        partial(_watch_vehicle, silence_s),
+        state_schema=_LAST_SIGHTING,
+        output_schema=_EVENT,
+        lateness_s=lateness_s,
+        one_per_instant=True,
+        timeout=GroupStateTimeout.EventTimeTimeout,
     ).withColumns(
         {
             "last_seen_ts": F.timestamp_seconds("seen_s"),

@@ -1,35 +1,40 @@
-"""A lean way to call `applyInPandasWithState` for many keys with few rows each.
+"""`applyInPandasWithState` with a combining step before its shuffle.
 
-Spark builds a pandas frame per key and column, which costs more than the state logic does. The key
-therefore crosses to Python as one column and the numbers as two, and the logic gets numpy arrays.
+Streams have no partial aggregation for custom state, so every row of a hot key would travel to one
+task. Here each input task first packs a key's rows into a single value, dropping repeats where the
+job allows. Packing also spares Spark most of the pandas columns that it builds per key, which cost
+more than the state logic does.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from vehiclepaths.functions import points
 
-Columns = dict[str, np.ndarray]
-
 # A path's points as state functions keep and emit them.
+POINT_FIELDS = ("lng", "lat", "ts")
 POINT_ARRAYS = "lng array<double>, lat array<double>, ts array<bigint>"
 
 
-def take(columns: Columns, rows: np.ndarray | slice) -> Columns:
-    return {name: values[rows] for name, values in columns.items()}
+def point_arrays(pings: np.ndarray) -> tuple[list, ...]:
+    """The `POINT_ARRAYS` of some pings."""
+    return tuple(pings[name].tolist() for name in POINT_FIELDS)
 
 
 def zipped_points() -> Column:
     """The coordinates of a row that has the `POINT_ARRAYS` columns."""
-    return points.zipped(F.col("lng"), F.col("lat"), F.col("ts"))
+    return points.zipped(*map(F.col, POINT_FIELDS))
 
 
 def unpack_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,48 +48,90 @@ def is_due(state: GroupState, deadline_s: int) -> bool:
     if deadline_s * 1000 <= state.getCurrentWatermarkMs():
         return True
     # A timeout fires only once the watermark is past it.
-    state.setTimeoutTimestamp(int(deadline_s) * 1000 - 1)
+    state.setTimeoutTimestamp(deadline_s * 1000 - 1)
     return False
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
+
+
+@dataclass(frozen=True)
+class _Packing:
+    order: Sequence[str]
+    one_per_instant: bool
+
+    def _arrangement(self, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The positions of the rows to keep, by key and then in order."""
+        places = np.lexsort([*(rows[name] for name in reversed(self.order)), keys])
+        if self.one_per_instant:
+            return places[_changes(keys[places]) | _changes(rows[self.order[0]][places])]
+        return places
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded, values = batch["key"].dictionary_encode(), batch.drop_columns("key")
+            rows = np.asarray(np.rec.fromarrays(list(map(np.asarray, values.columns)), names=values.column_names))
+            places = self._arrangement(rows, coded.indices.to_numpy())
+            keys = coded.indices.to_numpy()[places]
+            starts = np.flatnonzero(_changes(keys))
+            groups = np.split(rows[places], starts[1:])
+            yield pa.record_batch(
+                {
+                    "key": coded.dictionary.take(keys[starts]),
+                    "newest": [group[self.order[0]][-1] for group in groups],
+                    "rows": list(map(pickle.dumps, groups)),
+                }
+            )
+
+    def unpack(self, frames: Iterator[pd.DataFrame], watermark_ms: int) -> np.ndarray:
+        """One key's rows that are ahead of the watermark, which is 0 until there is one."""
+        parts = []
+        for frame in frames:
+            parts += map(pickle.loads, frame["rows"].values)
+            if len(parts) > 1:
+                rows = np.concatenate(parts)
+                parts = [rows[self._arrangement(rows, np.zeros(len(rows)))]]
+        (rows,) = parts
+        return rows[rows[self.order[0]] * 1000 > watermark_ms] if watermark_ms else rows
+
+
 def apply_with_state(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    update: Callable[[Columns | None, GroupState], list[tuple]],
+    update: Callable[[np.ndarray | None, GroupState], list[tuple]],
+    *,
     state_schema: str,
     output_schema: str,
-    timeout: str = GroupStateTimeout.NoTimeout,
+    lateness_s: int,
+    one_per_instant: bool,
+    timeout: str,
 ) -> DataFrame:
     """Call `update` per text key and micro-batch, and return the key with the rows that it gives.
 
-    `update` gets the key's bigint, double and string columns sorted by `order`, or None on a
-    timeout. A timestamp column only carries the watermark.
+    The first of `order` is the event time in epoch seconds. `update` gets a key's rows in `order` as
+    a structured numpy array, without late ones and, if `one_per_instant`, with only the first of
+    each event time. On a timeout it gets None.
     """
-    whole, real, text, watermarked = (
-        [name for name, data_type in rows.dtypes if data_type == kind and name not in keys]
-        for kind in ("bigint", "double", "string", "timestamp")
-    )
-    packs = {pack: names for pack, names in (("whole", whole), ("real", real)) if names}
+    packing = _Packing(order, one_per_instant)
     output = StructType.fromDDL(f"key string, {output_schema}")
     output_names = pd.Index(output.names)
 
     def per_key(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        columns = None
-        if not state.hasTimedOut:
-            frames = list(frames)
-            columns = {name: np.concatenate([frame[name].values for frame in frames]) for name in (*text, *packs)}
-            for pack, names in packs.items():
-                columns.update(zip(names, np.concatenate(columns.pop(pack)).reshape(-1, len(names)).T))
-            columns = take(columns, np.lexsort([columns[name] for name in reversed(order)]))
-        if emitted := update(columns, state):
+        arrived = None if state.hasTimedOut else packing.unpack(frames, state.getCurrentWatermarkMs())
+        if (arrived is None or len(arrived)) and (emitted := update(arrived, state)):
             yield pd.DataFrame([key + row for row in emitted], columns=output_names, dtype=object)
 
-    packed = rows.select(
-        F.to_json(F.struct(*keys)).alias("key"),
-        *watermarked,
-        *text,
-        *[F.array(*names).alias(pack) for pack, names in packs.items()],
+    updated = (
+        rows.withColumn("key", F.to_json(F.struct(*keys)))
+        .drop(*keys)
+        .mapInArrow(packing.pack, "key string, newest bigint, rows binary")
+        .withColumn("newest", F.timestamp_seconds("newest"))
+        .withWatermark("newest", f"{lateness_s} seconds")
+        # A window carries the watermark just as well, and pandas converts it faster than a timestamp.
+        .select("key", F.window("newest", "1 second"), "rows")
+        .groupBy("key")
+        .applyInPandasWithState(per_key, output, state_schema, "append", timeout)
     )
-    updated = packed.groupBy("key").applyInPandasWithState(per_key, output, state_schema, "append", timeout)
     return unpack_key(updated, keys)

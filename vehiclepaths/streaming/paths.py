@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, PATH_TIMEOUT_S
 from vehiclepaths.operators import pings as ping_rules
@@ -21,48 +21,39 @@ from vehiclepaths.operators.paths import collect_points
 from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL
 from vehiclepaths.sources.landing import ORIGIN, ORIGIN_FIELDS, LandingArea
 from vehiclepaths.sources.path_store import path_folders
-from vehiclepaths.streaming.keyed_state import (
-    POINT_ARRAYS,
-    Columns,
-    apply_with_state,
-    take,
-    unpack_key,
-    zipped_points,
-)
+from vehiclepaths.streaming.keyed_state import POINT_ARRAYS, apply_with_state, point_arrays, unpack_key, zipped_points
 
 MAX_REPORT_AGE_S = 1800
 
 _PATH = f"first_day bigint, {POINT_ARRAYS}"
 
 
-def _extend_path(timeout_s: int, lateness_s: int, pings: Columns, state: GroupState) -> list[tuple]:
+def _extend_path(timeout_s: int, lateness_s: int, pings: np.ndarray, state: GroupState) -> list[tuple]:
     """Merge a key's new pings into its open path, and return the paths that they finish.
 
     Repeats are dropped here because `dropDuplicates` would keep an arbitrary copy, not the first.
     """
     day, lng, lat, ts, remembered = state.get if state.exists else (0, [], [], [], [])
-    times, first_copies = np.unique(pings["ts"], return_index=True)
-    is_new = (times * 1000 > state.getCurrentWatermarkMs()) & ~np.isin(times, remembered)
-    pings = take(pings, first_copies[is_new])
-    pings = take(pings, (pings["lng"] != 0) & (pings["lat"] != 0))
+    if remembered:
+        pings = pings[~np.isin(pings["ts"], remembered)]
+    seen = np.append(np.array(remembered, np.int64), pings["ts"])
     # Anything older than this will be behind the next batch's watermark.
-    seen = np.append(np.array(remembered, np.int64), times[is_new])
-    remembered = seen[seen > times[-1] - lateness_s].tolist()
-
-    stored = {"day": [day] * len(ts), "lng": lng, "lat": lat, "ts": ts}
-    merged = {name: np.append(np.array(values, pings[name].dtype), pings[name]) for name, values in stored.items()}
-    merged = take(merged, np.argsort(merged["ts"], kind="stable"))
-    if not len(merged["ts"]):
+    remembered = seen[seen > seen.max() - lateness_s].tolist()
+    pings = pings[(pings["lng"] != 0) & (pings["lat"] != 0)]
+    if not len(pings):
         state.update((day, lng, lat, ts, remembered))
         return []
 
+    merged = np.zeros(len(ts) + len(pings), pings.dtype)
+    merged[len(ts) :] = pings
+    for name, stored in (("day", day), ("lng", lng), ("lat", lat), ("ts", ts)):
+        merged[name][: len(ts)] = stored
+    merged = merged[np.argsort(merged["ts"])]
+
     # Pings from before the open path's end join it however old they are.
     reach = np.maximum(merged["ts"], ts[-1]) if ts else merged["ts"]
-    starts = [0, *(np.flatnonzero(np.diff(reach) > timeout_s) + 1), len(reach)]
-    *finished, still_open = (
-        (int(merged["day"][start]), *(merged[name][start:stop].tolist() for name in ("lng", "lat", "ts")))
-        for start, stop in zip(starts, starts[1:])
-    )
+    pieces = np.split(merged, np.flatnonzero(np.diff(reach) > timeout_s) + 1)
+    *finished, still_open = ((int(piece["day"][0]), *point_arrays(piece)) for piece in pieces)
     state.update((*still_open, remembered))
     return finished
 
@@ -81,23 +72,27 @@ def finished_paths(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, lateness_s
 
     Pings at or behind the watermark, which all agencies share, are dropped.
     """
-    rows = (
-        ping_rules.with_seconds(pings.where(ping_rules.is_complete() & F.col("event_ts").isNotNull()))
-        .select(
-            *PATH_KEY,
-            "event_ts",
-            "ts",
-            # Lines that another tool landed have no origin, and count as simultaneous.
-            *[F.coalesce(f"{ORIGIN}.{name}", F.lit(0)).cast("bigint").alias(name) for name in ORIGIN_FIELDS],
-            F.unix_date("local_date").cast("bigint").alias("day"),
-            "lng",
-            "lat",
-        )
-        .withWatermark("event_ts", f"{lateness_s} seconds")
+    rows = ping_rules.with_seconds(pings.where(ping_rules.is_complete() & F.col("event_ts").isNotNull())).select(
+        *PATH_KEY,
+        "ts",
+        # Lines that another tool landed have no origin, and count as simultaneous.
+        *[F.coalesce(f"{ORIGIN}.{name}", F.lit(0)).cast("bigint").alias(name) for name in ORIGIN_FIELDS],
+        F.unix_date("local_date").cast("bigint").alias("day"),
+        "lng",
+        "lat",
+    )
+    finished = apply_with_state(
+        rows,
+        PATH_KEY,
+        ("ts", *ORIGIN_FIELDS),
+        partial(_extend_path, timeout_s, lateness_s),
+        state_schema=f"{_PATH}, remembered array<bigint>",
+        output_schema=_PATH,
+        lateness_s=lateness_s,
+        one_per_instant=True,
+        timeout=GroupStateTimeout.NoTimeout,
     )
-    extend = partial(_extend_path, timeout_s, lateness_s)
-    state_schema = f"{_PATH}, remembered array<bigint>"
-    return _as_paths(apply_with_state(rows, PATH_KEY, ("ts", *ORIGIN_FIELDS), extend, state_schema, _PATH))
+    return _as_paths(finished)
 
 
 def build_paths(

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vehiclepaths.session import temporary_settings
 from vehiclepaths.sources import filesystem, workspace
 
-MIN_LOADS = 3
+# Even a small table is cut once, so that a replay always carries state over a restart.
+MIN_LOADS = 2
 ROWS_PER_CORE = 2_000_000
 
 _RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -15,20 +15,23 @@ from vehiclepaths.functions import arrays, clock
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.schemas import PATHS, VEHICLE_KEY
 from vehiclepaths.sources.folders import FolderTable
-from vehiclepaths.streaming.keyed_state import POINT_ARRAYS, Columns, apply_with_state, is_due, zipped_points
+from vehiclepaths.streaming.keyed_state import (
+    POINT_ARRAYS,
+    POINT_FIELDS,
+    apply_with_state,
+    is_due,
+    point_arrays,
+    zipped_points,
+)
 
 _PATH = f"first_ping_id bigint, assignment string, {POINT_ARRAYS}"
-_POINT_FIELDS = ("lng", "lat", "ts")
 
 
-def _cut_into_paths(pings: Columns, timeout_s: int) -> list[tuple]:
+def _cut_into_paths(pings: np.ndarray, timeout_s: int) -> list[tuple]:
     assignment = pings["assignment"]
     breaks = (assignment[1:] != assignment[:-1]) | (np.diff(pings["ts"]) >= timeout_s)
-    starts = [0, *(np.flatnonzero(breaks) + 1), len(assignment)]
-    return [
-        (int(pings["ping_id"][start]), assignment[start], *(pings[name][start:stop].tolist() for name in _POINT_FIELDS))
-        for start, stop in zip(starts, starts[1:])
-    ]
+    pieces = np.split(pings, np.flatnonzero(breaks) + 1)
+    return [(int(piece["ping_id"][0]), piece["assignment"][0], *point_arrays(piece)) for piece in pieces]
 
 
 def _linked(stored: tuple, new: tuple, timeout_s: int) -> list[tuple]:
@@ -40,7 +43,7 @@ def _linked(stored: tuple, new: tuple, timeout_s: int) -> list[tuple]:
     return [(first_ping_id, assignment, lng + new_lng, lat + new_lat, ts + new_ts)]
 
 
-def _track_vehicle(timeout_s: int, pings: Columns | None, state: GroupState) -> list[tuple]:
+def _track_vehicle(timeout_s: int, pings: np.ndarray | None, state: GroupState) -> list[tuple]:
     paths = [] if pings is None else _cut_into_paths(pings, timeout_s)
     if state.exists:
         paths[:1] = _linked(state.get, paths[0], timeout_s) if paths else [state.get]
@@ -59,30 +62,32 @@ def finished_paths(
 
     The watermark is the clock, so a silent vehicle is finished and forgotten without its next ping.
     """
-    rows = (
-        ping_rules.with_seconds(ping_rules.drop_zero_positions(pings.where(ping_rules.is_complete()), "both"))
-        .select(
-            *VEHICLE_KEY,
-            "event_ts",
-            F.unix_micros("fetched_ts").alias("fetched_micros"),
-            "ping_id",
-            F.to_json(F.struct("route_id", "run_id")).alias("assignment"),
-            *_POINT_FIELDS,
-        )
-        .withWatermark("event_ts", f"{lateness_s} seconds")
+    usable = ping_rules.drop_zero_positions(pings.where(ping_rules.is_complete()), "both")
+    rows = ping_rules.with_seconds(usable).select(
+        *VEHICLE_KEY,
+        F.unix_micros("fetched_ts").alias("fetched_micros"),
+        "ping_id",
+        F.to_json(F.struct("route_id", "run_id")).alias("assignment"),
+        *POINT_FIELDS,
     )
-    order, track = ("ts", "fetched_micros", "ping_id"), partial(_track_vehicle, timeout_s)
-    return (
-        apply_with_state(rows, VEHICLE_KEY, order, track, _PATH, _PATH, GroupStateTimeout.EventTimeTimeout)
-        .withColumn("assignment", F.from_json("assignment", "route_id string, run_id string"))
-        .select(
-            "first_ping_id",
-            *VEHICLE_KEY,
-            "assignment.*",
-            clock.local_date(F.col("ts")[0], zone).alias("local_date"),
-            arrays.last(F.col("ts")).alias("latest_ts"),
-            zipped_points().alias("coordinates"),
-        )
+    finished = apply_with_state(
+        rows,
+        VEHICLE_KEY,
+        ("ts", "fetched_micros", "ping_id"),
+        partial(_track_vehicle, timeout_s),
+        state_schema=_PATH,
+        output_schema=_PATH,
+        lateness_s=lateness_s,
+        one_per_instant=False,
+        timeout=GroupStateTimeout.EventTimeTimeout,
+    )
+    return finished.withColumn("assignment", F.from_json("assignment", "route_id string, run_id string")).select(
+        "first_ping_id",
+        *VEHICLE_KEY,
+        "assignment.*",
+        clock.local_date(F.col("ts")[0], zone).alias("local_date"),
+        arrays.last(F.col("ts")).alias("latest_ts"),
+        zipped_points().alias("coordinates"),
     )
 
 
