@@ -20,13 +20,20 @@ from vehiclepaths.schemas import INPUT_TABLES
 # Half an hour before Pacific midnight, on the night when daylight time ends.
 START_S = int(datetime(2024, 11, 3, 6, 30, tzinfo=UTC).timestamp())
 
-TOWNS = {"bus": (-118.25, 34.05), "Bus ": (179.99, -16.8), "0042": (15.6, 84.99), "": (-0.01, 0.01), "é/x=1": (2.1, 41.4)}
+TOWNS = {
+    "bus": (-118.25, 34.05),
+    "Bus ": (179.99, -16.8),
+    "0042": (15.6, 84.99),
+    "": (-0.01, 0.01),
+    "é/x=1": (2.1, 41.4),
+}
 ADMITTED = ["bus", "0042", "", "é/x=1", "idle"]
 VEHICLES = ["0000", "0000", "0", "7", "7 ", "a_b", 'q"\\', "ALL", ""]
 ROUTES = ["700", "700", "10/40", "Línea 7", "línea 7", "ｚ", "😀", ""]
 RUNS = ["a", "a", "a", "b", None, None, "", "NONE"]
 GAPS_S = [0, 1, 30, 59, 60, 60, 60, 60, 60, 61, 120, 121, 300, 599, 600, 601, 1800, 3600]
 AGES_S = [0, 0, 3, 12, 12, 40, 59, 540, 599, 600, 1799, 1800, 9000, -7, -1800]
+BROKEN_MESSAGES = ["", "[1, 2", "[1, 2]", "[1, 2, 3, 4]", '["1", 2, 3]', "[null, 2, 3]", "[true, 2, 3]", "{}"]
 BROKEN_BODIES = [
     None, "", "<html>busy</html>", '{"items": [{"id": "7"', "[]", "7", "null", "{}",
     '{"items": null}', '{"items": "[]"}', '{"items": {}}', '{"items": []}', '{"items": []} trailing',
@@ -57,7 +64,7 @@ class _Maker:
         lng = round((lng + 0.004 * stop * east + self.pick([0, 0, 1e-4, 2e-4]) + 180) % 360 - 180, 5)
         lat = round(lat + 0.004 * stop * north + self.pick([0, 0, 1e-4, 2e-3]), 5)
         if self.chance(0.08):
-            return self.pick([(0.0, 0.0), (0.0, lat), (lng, 0.0), (lat, lng), (lng, lat + 1), (181.0, lat), (180.0, lat)])
+            return self.pick([(0, 0), (0, lat), (lng, 0), (lat, lng), (lng, lat + 1), (181, lat), (180, lat)])
         return lng, lat
 
     def drive(self, agency: str, ts: int, length: int):
@@ -135,11 +142,11 @@ class _Maker:
                 continue
             if (agency, vehicle) in stored and self.chance(0.8):
                 route, run = stored[agency, vehicle]["route_id"], stored[agency, vehicle]["run_id"]
-            attributes = dict(agency_id=agency, route_id=route, vehicle_id=vehicle, local_iso_date=str(_instant(ts).date()))
-            attributes["run_id"] = "NONE" if run is None else run
+            attributes = dict(agency_id=agency, route_id=route, vehicle_id=vehicle)
+            attributes.update(run_id="NONE" if run is None else run, local_iso_date=str(_instant(ts).date()))
             body = json.dumps([lng, lat, ts + self.pick([0, 0.5, 0.999999])])
             if self.chance(0.08):
-                body = self.pick(["", "[1, 2", "[1, 2]", "[1, 2, 3, 4]", '["1", 2, 3]', "[null, 2, 3]", "[true, 2, 3]", "{}"])
+                body = self.pick(BROKEN_MESSAGES)
             if self.chance(0.08):
                 attributes["local_iso_date"] = self.pick([None, "2024-11-31", "2024-11-3", "2024-11-03 ", "today"])
             rows.append(

@@ -7,12 +7,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import path, point, read_rows, table, times, track_of
 from vehiclepaths.analytics import estimates, lookalikes
 from vehiclepaths.analytics.simplify import simplify_paths
 from vehiclepaths.plans import quality, reports
+from vehiclepaths.sources.folders import no_rows
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -60,9 +60,8 @@ def test_report_age_quantiles(spark, data_dir):
 @pytest.mark.parametrize("with_delegates", [True, False])
 def test_lookalikes_are_true_partners_and_miss_no_strong_one(spark, data_dir, monkeypatch, with_delegates):
     if not with_delegates:
-        monkeypatch.setattr(
-            lookalikes, "_delegate_candidates", lambda shapes: shapes.select("shape", F.lit(0).alias("partner")).limit(0)
-        )
+        nobody = no_rows(spark, "shape bigint, partner bigint")
+        monkeypatch.setattr(lookalikes, "_delegate_candidates", lambda _: nobody)
     paths = read_rows(data_dir, "archived_paths")
     for each in paths:
         plausible = [p for p in each["coordinates"] if 0 < abs(p["lng"]) <= 180 and 0 < abs(p["lat"]) <= 90]

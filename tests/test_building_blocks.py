@@ -35,9 +35,8 @@ def events(spark, per_key: list[list[int]]):
 @few_examples
 @given(timelines, st.sampled_from([1, 7, 1000]))
 def test_segments_do_not_depend_on_the_block_size(spark, per_key, block_s):
-    ts = F.col("ts")
-    numbered = number_segments(events(spark, per_key), ["key"], ["ts", "place"], ts, ts, lambda a, b: b - a > 9, block_s)
-    rows = numbered.collect()
+    timeline, ts = events(spark, per_key), F.col("ts")
+    rows = number_segments(timeline, ["key"], ["ts", "place"], ts, ts, lambda a, b: b - a > 9, block_s).collect()
     assert len(rows) == sum(map(len, per_key))
     for row in rows:
         ordered = sorted(per_key[row.key or 0])
@@ -48,8 +47,8 @@ def test_segments_do_not_depend_on_the_block_size(spark, per_key, block_s):
 @few_examples
 @given(timelines, st.sampled_from([1, 7, 1000]))
 def test_neighbors_skip_nulls_across_blocks(spark, per_key, block_s):
-    ts = F.col("ts")
-    rows = with_neighbors(events(spark, per_key), ["key"], ["ts", "place"], ts, F.when(ts % 3 == 0, ts), block_s).collect()
+    timeline, ts = events(spark, per_key), F.col("ts")
+    rows = with_neighbors(timeline, ["key"], ["ts", "place"], ts, F.when(ts % 3 == 0, ts), block_s).collect()
     assert len(rows) == sum(map(len, per_key))
     for row in rows:
         ordered = sorted(per_key[row.key or 0])

@@ -44,7 +44,8 @@ def test_each_rejection_has_its_reason_and_raw_text(spark, agencies):
 
 def test_repeated_key_takes_its_last_value(spark):
     body = json.dumps({"items": [item()]}).replace('"id": "42"', '"id": "41", "id": 42')
-    assert values(feeds.vehicle_items(table(spark, "vehicle_snapshots", response(0, body=body))), "vehicle_id") == ["42"]
+    parsed = feeds.vehicle_items(table(spark, "vehicle_snapshots", response(0, body=body)))
+    assert values(parsed, "vehicle_id") == ["42"]
 
 
 def test_event_time_truncates_the_age_and_prefers_the_header(spark):
@@ -114,13 +115,15 @@ def test_first_problem_of_a_message_is_reported(spark):
 
 
 def test_enqueueing_one_agency_then_all_sends_each_message_once(spark, agencies, tmp_path):
-    snapshots = table(spark, "vehicle_snapshots", *[response(0, item(), agency_id=name) for name in ("bus", "rail", "x")])
+    polls = [response(0, item(), agency_id=name) for name in ("bus", "rail", "ferry")]
+    snapshots = table(spark, "vehicle_snapshots", *polls)
     queue = messages.MessageTable(spark, f"{tmp_path}/messages")
     ingest.enqueue_feed(snapshots, agencies, str(tmp_path), agency_id="rail")
     assert values(queue.read(), "group_id") == ["rail"]
     ingest.enqueue_feed(snapshots, agencies, str(tmp_path))
     assert values(queue.read(), "group_id") == ["bus", "rail"]
-    assert values(Quarantine(spark, f"{tmp_path}/quarantine").read(), "agency_id", "problem") == [("x", "unknown_agency")]
+    rejected = Quarantine(spark, f"{tmp_path}/quarantine").read()
+    assert values(rejected, "agency_id", "problem") == [("ferry", "unknown_agency")]
 
 
 def test_catalog_refresh_replaces_whole_agencies(spark, tmp_path, monkeypatch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import DAY, T0, item, path, point, response, table, times, values
 from vehiclepaths.jobs import chains, history, maps
-from vehiclepaths.session import temporary_settings
+from vehiclepaths.session import derived_session
 from vehiclepaths.sources import geojson_files
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import PathStore
@@ -76,7 +76,8 @@ def test_export_cleans_nothing_and_overwrites(spark, tmp_path):
 
 
 def test_orders_that_look_alike_get_their_own_files(spark, tmp_path):
-    parts = [("ALL", None), (None, None), ("a_b", "c"), ("a", "b_c"), ("../x", None), ("é" * 300, "1"), ("é" * 300, "2")]
+    parts = [("ALL", None), (None, None), ("a_b", "c"), ("a", "b_c"), ("../x", None)]
+    parts += [("é" * 300, "1"), ("é" * 300, "2")]
     orders = [{"agency_id": "bus", "local_date": DAY, "vehicle_id": each[0], "route_id": each[1]} for each in parts]
     output = tmp_path / "my maps"
     maps.export(table(spark, "export_requests", *orders), table(spark, "archived_paths", path(0)), str(output))
@@ -94,10 +95,10 @@ def test_export_result_describes_the_files(spark, awkward_dir, tmp_path):
 
 
 def test_large_file_is_spliced_from_several_tasks(spark, tmp_path, monkeypatch):
-    features = spark.range(20_000, numPartitions=6).select(F.to_json(F.struct("id")).alias("feature"))
+    session = derived_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    features = session.range(20_000, numPartitions=6).select(F.to_json(F.struct("id")).alias("feature"))
     monkeypatch.setattr(geojson_files.workspace, "new_folder", lambda *_: str(tmp_path / "pieces"))
-    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
-        geojson_files.write_collections(spark.range(1), features, F.lit("all.geojson"), str(tmp_path / "maps"))
+    geojson_files.write_collections(session.range(1), features, F.lit("all.geojson"), str(tmp_path / "maps"))
     assert len(list((tmp_path / "pieces").iterdir())) > 1
     assert sorted(each["id"] for each in files_in(tmp_path / "maps")["all.geojson"]["features"]) == list(range(20_000))
 

@@ -9,7 +9,6 @@ from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import path, point, read_rows, table, track_of, values
 from vehiclepaths.jobs.maps import write_route_shapes
@@ -52,7 +51,7 @@ def test_arrivals_beat_the_overall_median(spark, sample_dir):
     assert error <= 0.5 * mean(abs(naive - row.actual_s) for row in rows)
 
 
-def test_routes_are_recognized_and_confidence_means_something(spark, sample_dir):
+def test_routes_are_recognized(spark, sample_dir):
     rows = learning.route_from_trace(spark, sample_dir).collect()
     assert sorted(row.path_id for row in rows) == sorted(t["path_id"] for t in long_trips(sample_dir) if t["held_out"])
     assert mean(row.predicted_route_id == row.route_id for row in rows) >= 0.9
@@ -111,7 +110,7 @@ def test_estimates_fall_back_and_ignore_how_the_trip_went_on(spark):
     assert values(travel_times.predict_durations(training, asked), "predicted_s") == [1200] * 3
     assert values(travel_times.predict_durations(training.limit(0), asked), "predicted_s") == [None] * 3
     arrivals = travel_times.predict_arrivals(training, asked.where("path_id < 3"))
-    assert values(arrivals.groupBy("ts").agg(F.count_distinct("predicted_s").alias("estimates")), "estimates") == [1] * 20
+    assert (arrivals.count(), len(set(values(arrivals, "ts", "predicted_s")))) == (20 + 11, 20)
 
 
 def test_classifiers_tell_direction_and_admit_ignorance(spark):
@@ -128,7 +127,8 @@ def test_classifiers_tell_direction_and_admit_ignorance(spark):
 
 def test_center_line_follows_the_street_despite_bad_trips(spark, tmp_path):
     noise = random.Random(1)
-    rows = [trip(steps=[0, 0, *np.arange(noise.uniform(0.2, 0.8), 20), 20], north=noise.gauss(0, 5e-5)) for _ in range(15)]
+    phases = [noise.uniform(0.2, 0.8) for _ in range(15)]
+    rows = [trip(steps=[0, 0, *np.arange(phase, 20), 20], north=noise.gauss(0, 5e-5)) for phase in phases]
     rows[0]["coordinates"][7]["lat"] += 1
     rows += [trip(north=0.05), trip(steps=range(10)), trip(run_id=None), trip(steps=[3] * 12, run_id="parked")]
     (line,) = write_route_shapes(table(spark, "archived_paths", *rows), str(tmp_path)).collect()

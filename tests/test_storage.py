@@ -1,22 +1,27 @@
 from __future__ import annotations
 
+from contextlib import redirect_stdout
 from datetime import timedelta
+from io import StringIO
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import DAY, arrow_table, path, table, times, values
+from vehiclepaths import workspace
 from vehiclepaths.jobs import maintenance
 from vehiclepaths.operators import lookup
-from vehiclepaths.session import in_parallel, temporary_settings
-from vehiclepaths.sources import filesystem, versions, workspace
+from vehiclepaths.session import in_parallel
+from vehiclepaths.sources import filesystem, versions
 from vehiclepaths.sources.path_store import PathStore, path_folders, read_paths
 
 
 def physical_plan(rows) -> str:
-    with temporary_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+    """The plan in Spark's formatted layout, which does not abbreviate filters."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import DAY, T0, arrow_table, item, message, ping, response, table, times, values
+from vehiclepaths.session import derived_session
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import path_folders
 from vehiclepaths.sources.tables import stream_as
@@ -57,9 +58,7 @@ class Harness:
 
 @pytest.fixture
 def stream(spark, tmp_path) -> Harness:
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return Harness(session, tmp_path)
+    return Harness(derived_session(spark, {"spark.sql.shuffle.partitions": "2"}), tmp_path)
 
 
 def test_path_stream_orders_dedups_and_holds_the_last_path(spark, stream):
@@ -176,8 +175,8 @@ def test_older_report_never_overwrites_a_position(spark, stream):
     stream.feed(boards.keep_latest_positions, ping(600, ping_id=1), ping(0, ping_id=2, agency_id="rail"), routes=routes)
     stream.forget_last_commit()
     stream.feed(boards.keep_latest_positions, ping(599, ping_id=3), ping(1, ping_id=4, vehicle_id="43"), routes=routes)
-    positions = boards.read_positions(spark, stream.output)
-    assert values(positions, "ping_id", "route_name", "is_live") == [(1, "Blue", True), (2, None, False), (4, "Blue", True)]
+    positions = values(boards.read_positions(spark, stream.output), "ping_id", "route_name", "is_live")
+    assert positions == [(1, "Blue", True), (2, None, False), (4, "Blue", True)]
 
 
 def test_late_ping_corrects_written_windows(spark, stream):

@@ -10,7 +10,7 @@ from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.operators import tracks
 from vehiclepaths.operators.groups import first_per
 from vehiclepaths.schemas import PATH_KEY, ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 
 def _differences(times: Column) -> Column:

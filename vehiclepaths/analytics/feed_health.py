@@ -10,7 +10,7 @@ from vehiclepaths.functions import arrays, clock, geo, json_values
 from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.operators.ordered import with_neighbors
 from vehiclepaths.sources import feeds
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # Feeds are polled once a minute, so this much silence means at least two missed polls.
 OUTAGE_S = 150

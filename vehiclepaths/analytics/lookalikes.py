@@ -18,7 +18,7 @@ from vehiclepaths.functions import arrays, geo
 from vehiclepaths.functions.geo import DISTRICT_GRID
 from vehiclepaths.operators.joins import salted_join
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 MIN_CELLS = 5
 MIN_SIMILARITY = 0.6
@@ -101,8 +101,9 @@ def _best_partners(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
     """Measure candidate pairs exactly and keep each shape's most similar partner."""
     common = F.col("common")
     similarity = common / (F.size("cells") + F.size("partner_cells") - common)
+    partners = shapes.select(F.col("shape").alias("partner"), F.col("cells").alias("partner_cells"))
     return (
-        candidates.join(shapes.select(F.col("shape").alias("partner"), F.col("cells").alias("partner_cells")), "partner")
+        candidates.join(partners, "partner")
         .join(shapes, "shape")
         .withColumn("common", arrays.once(F.size(F.array_intersect("cells", "partner_cells"))))
         .where(similarity >= MIN_SIMILARITY)

@@ -14,7 +14,7 @@ from vehiclepaths.functions.geo import CELL, STREET_GRID
 from vehiclepaths.operators import tracks
 from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 
 def _mean_speed() -> Column:

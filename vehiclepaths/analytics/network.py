@@ -11,7 +11,7 @@ from vehiclepaths.operators import graphs, tracks
 from vehiclepaths.operators.groups import exact_percentiles
 from vehiclepaths.operators.joins import salted_join
 from vehiclepaths.schemas import ROUTE_KEY, VEHICLE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # The side, in district cells, of the regions that one task searches for shortest rides.
 REGION_CELLS = 128
@@ -74,9 +74,8 @@ def _numbered_routes(rows: DataFrame) -> DataFrame:
     up_to_shard = F.sum("count").over(Window.partitionBy("agency_id").orderBy("shard"))
     offsets = routes.groupBy("agency_id", "shard").count().withColumn("offset", up_to_shard - F.col("count"))
     in_shard = F.row_number().over(Window.partitionBy("agency_id", "shard").orderBy("route_id"))
-    return materialize(
-        routes.join(offsets, ["agency_id", "shard"]).select(*ROUTE_KEY, (F.col("offset") + in_shard - 1).alias("route_no"))
-    )
+    route_no = (F.col("offset") + in_shard - 1).alias("route_no")
+    return materialize(routes.join(offsets, ["agency_id", "shard"]).select(*ROUTE_KEY, route_no))
 
 
 def interlined_groups(paths: DataFrame, edges_per_task: int = graphs.EDGES_PER_TASK) -> DataFrame:

@@ -14,7 +14,7 @@ from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.groups import sum_where
 from vehiclepaths.operators.ordered import number_segments, with_neighbors
 from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, VEHICLE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 CANDIDATE_TIMEOUTS_S = (120, 300, 600, 1200, 1800)
 

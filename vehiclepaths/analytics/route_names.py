@@ -12,7 +12,7 @@ from vehiclepaths.operators.groups import last_per
 from vehiclepaths.operators.ordered import number_segments, with_neighbors
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources import feeds
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # Route feeds are polled about daily, so blocks of a week are still small.
 _BLOCK_S = 7 * DAY_S

@@ -1,28 +1,24 @@
-"""Reports on delivered service: volumes, fleet needs, running times, headways and bunching."""
+"""Reports on delivered service: volumes, fleet needs, running times and the flow of trips."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import HOUR_S, LOCAL_ZONE, MINUTE_S
+from vehiclepaths.defaults import HOUR_S, LOCAL_ZONE
 from vehiclepaths.functions import arrays, clock, geo, points
-from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
-from vehiclepaths.operators import pings as ping_rules
+from vehiclepaths.functions.geo import DISTRICT_GRID
 from vehiclepaths.operators import tracks
-from vehiclepaths.operators.groups import exact_percentiles, first_per, grain, sum_where
-from vehiclepaths.operators.ordered import with_neighbors, with_recent_previous
-from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL, ROUTE_KEY, RUN_KEY, VEHICLE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.operators.groups import exact_percentiles, grain, sum_where
+from vehiclepaths.operators.ordered import with_neighbors
+from vehiclepaths.schemas import ROUTE_KEY, RUN_KEY, VEHICLE_KEY
+from vehiclepaths.workspace import materialize
 
 # Paths with fewer points are fragments and say nothing about a whole trip.
 MIN_TRIP_POINTS = 3
 
-_AXES = ("x", "y", "z")
-
 
 def service_rollup(paths: DataFrame) -> DataFrame:
     """Trips, vehicles, hours and distance per route and day, with route, agency and overall totals."""
@@ -130,101 +126,6 @@ def run_time_percentiles(paths: DataFrame, band_hours: int = 3, zone: str = LOCA
     return exact_percentiles(trips, (*RUN_KEY, "band_hour"), "seconds", percents, count_as="path_count")
 
 
-def headways(paths: DataFrame, longest_s: int = HOUR_S, short_s: int = 120) -> DataFrame:
-    """The time between successive vehicles along each run, and the wait that riders can expect.
-
-    Headways are taken in every street cell. Those over `longest_s` are breaks in service.
-    """
-    visits = F.col("visits")
-    by_cell = F.sort_array(
-        F.transform("track", lambda point: F.struct(geo.cell_id(point, STREET_GRID).alias("cell"), point.ts.alias("ts")))
-    )
-    earlier_cells = F.concat(F.array(F.lit(None)), visits.cell)
-    passages = (
-        tracks.with_track(paths.where(F.col("run_id").isNotNull()))
-        .withColumn("visits", arrays.once(by_cell))
-        .select(*RUN_KEY, "vehicle_id", F.inline(F.arrays_zip(visits.alias("visit"), earlier_cells.alias("earlier"))))
-        .where(F.col("visit").isNotNull() & ~F.col("visit.cell").eqNullSafe(F.col("earlier")))
-        .select(*RUN_KEY, "vehicle_id", "visit.*")
-        .distinct()
-    )
-    order, gap = ("ts", "vehicle_id"), F.col("ts") - F.col("previous.ts")
-    return (
-        with_recent_previous(passages, ("cell", *RUN_KEY), order, F.col("ts"), F.struct(*order), longest_s)
-        .where((F.col("vehicle_id") != F.col("previous.vehicle_id")) & (gap <= longest_s))
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.count("*").alias("headway_count"),
-            F.avg(gap).alias("mean_headway_s"),
-            F.count_if(gap < short_s).alias("short_headways"),
-            F.try_divide(F.sum(gap * gap), 2 * F.sum(gap)).alias("expected_wait_s"),
-        )
-    )
-
-
-def _may_have_neighbor(within_m: float) -> Column:
-    """False for the many sightings that have nobody of their run and minute near their latitude."""
-    lat, reach = F.col("lat"), 1.001 * within_m / geo.METERS_PER_DEGREE
-    band_degrees = 100 * reach
-    northward = Window.partitionBy("minute", *RUN_KEY, F.floor(lat / band_degrees)).orderBy(lat)
-    at_band_edge = F.floor((lat - reach) / band_degrees) != F.floor((lat + reach) / band_degrees)
-    nearest = F.least(lat - F.lag(lat).over(northward), F.lead(lat).over(northward) - lat, F.lit(math.inf))
-    return at_band_edge | (nearest <= reach)
-
-
-def _bunched_sightings(sightings: DataFrame, within_m: float) -> DataFrame:
-    """The sightings with another of their run and minute at most `within_m` away.
-
-    Space is cut into cubes whose diagonal is `within_m`, so all who share a cube are bunched
-    without a comparison. Only those alone in theirs search the zones around them. A zone has room
-    for a fixed number of such loners, so the work stays linear however dense a crowd is.
-    """
-    cube_m, zone_m = within_m / math.sqrt(3) * 0.999, within_m * 8
-    box = ["minute", *RUN_KEY, *_AXES]
-
-    def in_boxes(side_m: float) -> DataFrame:
-        indexes = {axis: F.floor(F.col("space")[axis] / side_m) for axis in _AXES}
-        return sightings.withColumns(indexes)
-
-    cubes = in_boxes(cube_m)
-    crowded = cubes.groupBy(box).count().where(F.col("count") > 1)
-    searches = cubes.join(crowded, box, "left_anti")
-    for axis in _AXES:
-        reach = [F.floor((F.col("space")[axis] + offset) / zone_m) for offset in (-within_m, within_m)]
-        searches = searches.withColumn(axis, F.explode(F.sequence(*reach)))
-    others = in_boxes(zone_m).select(*box, F.struct("vehicle_id", "lng", "lat").alias("other"))
-    near = searches.join(others, box).where(
-        (F.col("vehicle_id") != F.col("other.vehicle_id")) & geo.is_within(geo.row_place(), F.col("other"), within_m)
-    )
-    sighting = ("minute", *ROUTE_KEY, "vehicle_id")
-    return cubes.join(crowded, box, "left_semi").select(*sighting).union(near.select(*sighting)).distinct()
-
-
-def bunching(pings: DataFrame, within_m: float = 200) -> DataFrame:
-    """Per route and hour, how often vehicles of one run were within `within_m` in the same minute.
-
-    A vehicle's *sighting* is its latest report in a clock minute.
-    """
-    seconds = F.unix_seconds("event_ts")
-    minute = clock.bucket_start(seconds, MINUTE_S).alias("minute")
-    located = ping_rules.locatable(pings).select(minute, (-seconds).alias("age"), *PING_ARRIVAL, *PATH_KEY, "lng", "lat")
-    sightings = materialize(
-        first_per(located, ("minute", *VEHICLE_KEY), ("age", *PING_ARRIVAL))
-        .where(F.col("run_id").isNotNull())
-        .select("minute", *PATH_KEY, "lng", "lat", _may_have_neighbor(within_m).alias("is_candidate"))
-    )
-    candidates = sightings.where("is_candidate").withColumn("space", geo.earth_centered_m(geo.row_place()))
-
-    route_hour = (*ROUTE_KEY, clock.bucket_start(F.col("minute"), HOUR_S).alias("hour_ts"))
-    seen = sightings.groupBy(*route_hour).agg(F.count("*").alias("sightings"))
-    bunched = (
-        _bunched_sightings(candidates, within_m)
-        .groupBy(*route_hour)
-        .agg(F.count("*").alias("bunched_sightings"), F.count_distinct("vehicle_id").alias("bunched_vehicles"))
-    )
-    return seen.join(bunched, [*ROUTE_KEY, "hour_ts"], "left").fillna(0)
-
-
 def changeovers(paths: DataFrame, longest_pause_s: int = HOUR_S) -> DataFrame:
     """How often vehicles pass from one route's trip to the next trip, and how long they pause."""
     trips = tracks.without_copies(tracks.with_span(tracks.with_fingerprint(paths)), "start_ts", "end_ts")

@@ -38,8 +38,8 @@ def feed_to_live_maps(
     Returns the paths on the maps.
     """
     spark = snapshots.sparkSession
-    ingest.enqueue_feed(snapshots, agencies, output_dir)
-    queued = MessageTable(spark, f"{output_dir}/messages").read()
+    sent = ingest.enqueue_feed(snapshots, agencies, output_dir)
+    queued = MessageTable(spark, f"{output_dir}/messages").read_around(sent)
 
     store = PathStore(spark, output_dir)
     tracking.track(first_per(queued, ("dedup_id", "group_id"), MESSAGE_ARRIVAL), store, timeout_s)

@@ -14,7 +14,7 @@ from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL
 from vehiclepaths.sources import folders
 from vehiclepaths.sources.agency_tables import progress
 from vehiclepaths.sources.path_store import BY_ROUTE, PathStore
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 
 def backfill(

@@ -11,7 +11,7 @@ from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds, folders, messages
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.quarantine import Quarantine
-from vehiclepaths.sources.workspace import cached, materialize
+from vehiclepaths.workspace import cached, materialize
 
 
 def land_feed(

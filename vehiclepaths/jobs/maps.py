@@ -15,7 +15,7 @@ from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources import geojson_files
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.path_store import PathStore
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 
 def answer_requests(requests: DataFrame, open_paths: DataFrame, archive: DataFrame, routes: DataFrame) -> DataFrame:

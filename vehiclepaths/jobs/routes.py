@@ -11,7 +11,7 @@ from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.agency_tables import AgencyTable, progress
 from vehiclepaths.sources.quarantine import Quarantine
-from vehiclepaths.sources.workspace import cached, materialize
+from vehiclepaths.workspace import cached, materialize
 
 
 def stored_catalog(spark: SparkSession, store_dir: str) -> AgencyTable:

@@ -20,14 +20,15 @@ from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
 from vehiclepaths.sources.path_store import PathStore
 from vehiclepaths.sources.quarantine import Quarantine
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 
 def _apply(messages: DataFrame, store: PathStore, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     spark = messages.sparkSession
-    decoded = materialize(decode(messages.select(*MESSAGE_ARRIVAL, "group_id", "message_attributes", "body")))
     place = progress(*MESSAGE_ARRIVAL)
-    pings = store.open_paths.unapplied(accepted(decoded), place)
+    fresh = store.open_paths.unapplied(messages.withColumn("agency_id", F.col("message_attributes.agency_id")), place)
+    decoded = materialize(decode(fresh.select(*MESSAGE_ARRIVAL, "group_id", "message_attributes", "body")))
+    pings = accepted(decoded)
     merged, agencies, _ = in_parallel(
         spark,
         lambda: materialize(merge(store.open_paths.read(), pings)),

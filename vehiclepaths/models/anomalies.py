@@ -9,7 +9,7 @@ from vehiclepaths.defaults import LOCAL_ZONE, STILL_M
 from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import STREET_GRID
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # A time band with fewer trips is judged against its route's whole day.
 MIN_PEERS = 20

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.functions import arrays, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # The likelihood given to a token that a label was never seen with.
 _UNSEEN = 1e-3
@@ -53,7 +53,10 @@ def _classify(
             (F.count("*") / F.col("size")).alias("explained"),
         )
         .groupBy("path_id")
-        .agg(F.max(F.struct("score", output, "likelihood", "explained")).alias("best"), F.sum("likelihood").alias("all"))
+        .agg(
+            F.max(F.struct("score", output, "likelihood", "explained")).alias("best"),
+            F.sum("likelihood").alias("all"),
+        )
     )
     best = F.col("best")
     confidence = F.coalesce(best.likelihood / F.col("all") * best.explained, F.lit(0.0))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.operators.groups import exact_percentiles
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 Contexts = Sequence[Sequence[str]]
 

@@ -9,7 +9,7 @@ from vehiclepaths.defaults import STILL_M
 from vehiclepaths.functions import arrays, geojson, points
 from vehiclepaths.operators.groups import exact_percentiles
 from vehiclepaths.schemas import RUN_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 SEGMENTS = 64
 
@@ -22,10 +22,10 @@ _MEDIAN_ACCURACY = 200
 def _without_spikes(track: Column) -> Column:
     """Drop the points that no neighbor could have been driven to or from."""
 
-    def connected(steps: Column) -> Column:
-        return F.filter(track, lambda _, i: points.is_drivable(F.get(steps, i - 1)) | points.is_drivable(F.get(steps, i)))
+    def connected(drivable: Column) -> Column:
+        return F.filter(track, lambda _, i: F.get(drivable, i - 1) | F.get(drivable, i))
 
-    return arrays.bind(points.steps(track), connected)
+    return arrays.bind(F.transform(points.steps(track), points.is_drivable), connected)
 
 
 def _whole_trips(trips: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def _whole_trips(trips: DataFrame) -> DataFrame:
         .where(F.col("length") > 0)
     )
     usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, count_as="trips").drop("trips")
-    return measured.join(usual, list(RUN_KEY)).where(F.abs(F.col("length") / F.col("length_m") - 1) <= _LENGTH_TOLERANCE)
+    is_whole = F.abs(F.col("length") / F.col("length_m") - 1) <= _LENGTH_TOLERANCE
+    return measured.join(usual, list(RUN_KEY)).where(is_whole)
 
 
 def _stations(whole: DataFrame, segments: int) -> DataFrame:

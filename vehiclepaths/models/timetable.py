@@ -10,7 +10,7 @@ from vehiclepaths.defaults import DAY_S, LOCAL_ZONE, MINUTE_S
 from vehiclepaths.functions import clock, geo
 from vehiclepaths.operators.groups import exact_percentiles
 from vehiclepaths.schemas import RUN_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 # A stop needs halts of this many trips, and a departure time this many days.
 MIN_TRIPS = 2

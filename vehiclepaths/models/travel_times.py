@@ -10,7 +10,7 @@ from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
 from vehiclepaths.models.medians import BackoffMedians
 from vehiclepaths.schemas import ROUTE_KEY, RUN_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 _START_CONTEXTS = ((*RUN_KEY, "district"), RUN_KEY, ROUTE_KEY, ("agency_id",))
 _TRAFFIC_CONTEXTS = (("agency_id", "is_weekend", "hour"), ("hour",))
@@ -46,7 +46,8 @@ def predict_durations(training: DataFrame, trips: DataFrame) -> DataFrame:
     examples = materialize(_starts(training))
     usual = BackoffMedians.fit(examples, _START_CONTEXTS, F.col("actual_s"), min_examples=3)
     percent_of_usual = F.round(100 * F.col("actual_s") / F.col("usual_s"))
-    traffic = BackoffMedians.fit(usual.predict(examples, "usual_s"), _TRAFFIC_CONTEXTS, percent_of_usual, min_examples=20)
+    compared = usual.predict(examples, "usual_s")
+    traffic = BackoffMedians.fit(compared, _TRAFFIC_CONTEXTS, percent_of_usual, min_examples=20)
     return traffic.predict(usual.predict(_starts(trips), "usual_s"), "percent").select(
         "path_id", "actual_s", (F.col("usual_s") * F.col("percent") / 100).alias("predicted_s")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.functions import arrays
 from vehiclepaths.operators.joins import spread
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.sources.workspace import materialize
+from vehiclepaths.workspace import materialize
 
 MAX_VARIANTS = 6
 
@@ -50,10 +50,11 @@ def _cluster_route(summary: pd.DataFrame) -> pd.DataFrame:
     while len(centers) < MAX_VARIANTS:
         errors = ((boxes - centers[nearest]) ** 2).sum(axis=1)
         seeds = sorted({errors.argmax(), (errors * weights).argmax()})
-        trial = min((_lloyd(boxes, weights, np.vstack([centers, boxes[seed]])) for seed in seeds), key=lambda fit: fit[0])
-        if spread - trial[0] <= worthwhile:
+        trials = [_lloyd(boxes, weights, np.vstack([centers, boxes[seed]])) for seed in seeds]
+        best = min(trials, key=lambda trial: trial[0])
+        if spread - best[0] <= worthwhile:
             break
-        spread, centers, nearest = trial
+        spread, centers, nearest = best
 
     first_ids = [summary.first_path_id[nearest == cluster].min() for cluster in range(len(centers))]
     by_size = np.lexsort((first_ids, -np.bincount(nearest, weights)))

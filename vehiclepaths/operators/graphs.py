@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import bitsets
-from vehiclepaths.sources.workspace import materialize, materialize_counted
+from vehiclepaths.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
 

@@ -12,7 +12,7 @@ from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, PATH_KEY, ROUTE_KEY, VEHICL
 from vehiclepaths.sources import feeds, messages
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import materialize, new_folder
+from vehiclepaths.workspace import materialize, new_folder
 
 _ITEM_KEY = ("snapshot_id", "seq")
 

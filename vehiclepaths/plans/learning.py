@@ -9,7 +9,7 @@ from vehiclepaths.jobs import maps
 from vehiclepaths.models import anomalies, assignments, timetable, travel_times, variants
 from vehiclepaths.models.trips import is_held_out, usable_trips
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import new_folder
+from vehiclepaths.workspace import new_folder
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from vehiclepaths.operators import features, lookup, paths
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
 from vehiclepaths.sources.path_store import path_folders, read_paths
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import new_folder
+from vehiclepaths.workspace import new_folder
 
 
 def _requested(spark: SparkSession, data_dir: str) -> DataFrame:

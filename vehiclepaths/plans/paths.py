@@ -12,7 +12,7 @@ from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
 from vehiclepaths.sources.path_store import PathStore
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import new_folder
+from vehiclepaths.workspace import new_folder
 
 
 def _store_with_open_paths(spark: SparkSession, data_dir: str) -> PathStore:

@@ -8,7 +8,7 @@ from vehiclepaths.analytics import archive, estimates, feed_health, ping_quality
 from vehiclepaths.analytics.lookalikes import lookalike_paths
 from vehiclepaths.jobs import maintenance
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import new_folder
+from vehiclepaths.workspace import new_folder
 
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:

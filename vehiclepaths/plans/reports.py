@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vehiclepaths.analytics import estimates, map_layers, movement, network, service
+from vehiclepaths.analytics import estimates, map_layers, movement, network, service, spacing
 from vehiclepaths.analytics.simplify import simplify_paths
 from vehiclepaths.jobs import maintenance
 from vehiclepaths.sources.tables import load
-from vehiclepaths.sources.workspace import new_folder
+from vehiclepaths.workspace import new_folder
 
 
 def path_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def run_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time between successive vehicles of each run, and the wait that riders can expect."""
-    return service.headways(load(spark, data_dir, "archived_paths"))
+    return spacing.headways(load(spark, data_dir, "archived_paths"))
 
 
 def vehicle_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often vehicles of one run travel right next to each other, per route and hour."""
-    return service.bunching(load(spark, data_dir, "pings"))
+    return spacing.bunching(load(spark, data_dir, "pings"))
 
 
 def route_changeovers(spark: SparkSession, data_dir: str) -> DataFrame:

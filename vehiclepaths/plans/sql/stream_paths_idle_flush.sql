@@ -7,8 +7,9 @@ WITH timely AS (
 clean_pings AS (
     SELECT *, {'lng': lng, 'lat': lat, 'alt': 0::DOUBLE, 'ts': ts} AS point
     FROM timely
-    QUALIFY lng <> 0 AND lat <> 0
-        AND row_number() OVER (PARTITION BY agency_id, vehicle_id, route_id, run_id, ts ORDER BY fetched_ts, ping_id) = 1
+    QUALIFY lng <> 0 AND lat <> 0 AND 1 = row_number() OVER (
+        PARTITION BY agency_id, vehicle_id, route_id, run_id, ts ORDER BY fetched_ts, ping_id
+    )
 ),
 {{paths_by_gap}}
 SELECT * EXCLUDE (path_no, is_last) FROM paths_by_gap WHERE latest_ts + 600 <= (SELECT max(ts) - 3600 FROM timely)

@@ -14,12 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vehiclepaths.defaults import HOUR_S
 from vehiclepaths.functions import clock
 from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, PATHS
-from vehiclepaths.session import temporary_settings
 from vehiclepaths.sources import landing
 from vehiclepaths.sources.folders import no_rows
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import path_folders
-from vehiclepaths.sources.tables import load, stream_as
+from vehiclepaths.sources.tables import load
 from vehiclepaths.streaming import alerts, boards, ingest, paths, tracker
 from vehiclepaths.streaming.replay import Replay, time_loads
 
@@ -29,10 +28,7 @@ LATENESS_BLOCK_S = 6 * HOUR_S
 def _replay(spark: SparkSession, data_dir: str, table: str, time: str, job: Callable[..., DataStreamWriter]) -> str:
     """Replay a table in order of `time` through a job, and return the job's output folder."""
     rows, replay = load(spark, data_dir, table), Replay(spark, table)
-    replay.run(
-        rows.withColumn("load", time_loads(rows, time)),
-        lambda: job(stream_as(spark, replay.inbox, table), output_dir=replay.output, checkpoint_dir=replay.checkpoint),
-    )
+    replay.run_table(rows.withColumn("load", time_loads(rows, time)), table, job)
     return replay.output
 
 
@@ -40,7 +36,7 @@ def _replay_landed(spark: SparkSession, data_dir: str, job: Callable[..., DataSt
     """Replay the pings by event time, as landed JSON lines. Returns None if there are no pings."""
     pings, replay = load(spark, data_dir, "pings"), Replay(spark, "landed-pings")
     lines = pings.select(time_loads(pings, "event_ts").alias("load"), *AGENCY_DAY, landing.ping_line())
-    start = partial(job, spark, replay.inbox, replay.output, replay.checkpoint, files_per_batch=None)
+    start = partial(job, replay.spark, replay.inbox, replay.output, replay.checkpoint, files_per_batch=None)
     return replay if replay.run(lines, start, "text", AGENCY_DAY) else None
 
 
@@ -103,11 +99,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     pings, replay = load(spark, data_dir, "pings"), Replay(spark, "late-pings")
     block = clock.bucket_start(F.unix_seconds("fetched_ts"), LATENESS_BLOCK_S)
     # Unless told that a stream has one stateful step, Spark applies each watermark a batch later.
-    with temporary_settings(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
-        queries = replay.run(
-            pings.withColumn("load", block),
-            lambda: ingest.drop_late_pings(stream_as(spark, replay.inbox, "pings"), replay.output, replay.checkpoint),
-        )
+    replay.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", False)
+    queries = replay.run_table(pings.withColumn("load", block), "pings", ingest.drop_late_pings)
     by_batch = pa.table({"batch_ts": list(queries), "watermark_ts": list(map(_watermark_s, queries.values()))})
     watermarks = spark.createDataFrame(by_batch, "batch_ts bigint, watermark_ts bigint")
     written = ingest.timely_pings(spark, replay.output).read().withColumn("is_written", F.lit(True))

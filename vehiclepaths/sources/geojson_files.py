@@ -19,11 +19,12 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vehiclepaths import workspace
 from vehiclepaths.defaults import MATCH_ALL
 from vehiclepaths.functions import arrays
 from vehiclepaths.functions.geojson import COLLECTION_CLOSING, COLLECTION_OPENING
 from vehiclepaths.operators.joins import spread
-from vehiclepaths.sources import filesystem, workspace
+from vehiclepaths.sources import filesystem
 
 EXTENSION = ".geojson"
 _LONGEST_NAME = 200

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import LOCAL_ZONE, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
+from vehiclepaths.defaults import LOCAL_ZONE, MESSAGE_MEMORY_DAYS, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
 from vehiclepaths.functions import arrays, clock, geojson
 from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, MESSAGE_CONTENT
 from vehiclepaths.sources.folders import FolderTable
@@ -93,7 +92,7 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
-def sent_date() -> Column:
+def _sent_date() -> Column:
     return clock.utc_date(F.unix_seconds("sent_ts"))
 
 
@@ -104,8 +103,13 @@ class MessageTable:
         schema = f"message_id {_MESSAGE_ID}, {MESSAGE_CONTENT}, sent_date date"
         self._table = FolderTable(spark, path, schema, ("sent_date",), cluster_by=("group_id", "sent_ts"))
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        return self._table.read(days)
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def read_around(self, messages: DataFrame, days_back: int = MESSAGE_MEMORY_DAYS) -> DataFrame:
+        """Only what was sent on the same days as `messages`, or up to `days_back` days before."""
+        sent_on = messages.agg(F.collect_set(_sent_date())).first()[0]
+        return self._table.read({day - timedelta(back) for day in sent_on for back in range(days_back + 1)})
 
     def append(self, messages: DataFrame) -> None:
         self._table.append(self._filed(messages))
@@ -116,4 +120,4 @@ class MessageTable:
 
     @staticmethod
     def _filed(messages: DataFrame) -> DataFrame:
-        return messages.withColumns({"message_id": F.col("message_id").cast(_MESSAGE_ID), "sent_date": sent_date()})
+        return messages.withColumns({"message_id": F.col("message_id").cast(_MESSAGE_ID), "sent_date": _sent_date()})

@@ -13,7 +13,7 @@ from vehiclepaths.operators.groups import first_per
 from vehiclepaths.schemas import PING_ARRIVAL, ROUTE_KEY, VEHICLE_KEY
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.folders import FolderTable
-from vehiclepaths.sources.workspace import cached
+from vehiclepaths.workspace import cached
 
 WINDOW_S = 600
 SLIDE_S = 300
@@ -27,7 +27,9 @@ def _positions(spark: SparkSession, output_dir: str) -> AgencyTable:
     return AgencyTable(spark, output_dir, schema)
 
 
-def keep_latest_positions(pings: DataFrame, routes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+def keep_latest_positions(
+    pings: DataFrame, routes: DataFrame, output_dir: str, checkpoint_dir: str
+) -> DataStreamWriter:
     """After every batch, upsert each vehicle's newest plausible position with its route name.
 
     The newest of the stored and the new pings wins, so neither their order nor a replay matters.
@@ -85,7 +87,8 @@ def count_route_activity(
     """Log the new counts of every window that a batch touches, which lets late pings correct it."""
 
     def log(batch: DataFrame, _batch_id: int) -> None:
-        _activity_log(batch.sparkSession, output_dir).append(batch.withColumn("day", clock.utc_date(F.col("window_ts"))))
+        dated = batch.withColumn("day", clock.utc_date(F.col("window_ts")))
+        _activity_log(batch.sparkSession, output_dir).append(dated)
 
     updates = route_activity(pings, lateness_s).writeStream.outputMode("update")
     return updates.foreachBatch(log).option("checkpointLocation", checkpoint_dir)

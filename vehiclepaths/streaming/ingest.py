@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE
+from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE, MESSAGE_MEMORY_DAYS
 from vehiclepaths.functions import geo
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.groups import first_per
@@ -16,10 +14,8 @@ from vehiclepaths.schemas import AGENCY_DAY, MESSAGE_ARRIVAL, PATH_KEY, PINGS
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.landing import LandingArea
-from vehiclepaths.sources.messages import MessageTable, sent_date
-from vehiclepaths.sources.workspace import cached
-
-MESSAGE_MEMORY_DAYS = 7
+from vehiclepaths.sources.messages import MessageTable
+from vehiclepaths.workspace import cached
 
 CONVERTED_PINGS = (
     "agency_id string, vehicle_id string, route_id string, run_id string, lng double, lat double, "
@@ -114,10 +110,7 @@ def drop_repeated_messages(
     def pass_on(batch: DataFrame, _batch_id: int) -> None:
         table = MessageTable(batch.sparkSession, output_dir)
         with cached(first_per(batch, ["dedup_id"], MESSAGE_ARRIVAL)) as firsts:
-            days = None
-            if memory_days is not None:
-                sent_on = firsts.agg(F.collect_set(sent_date())).first()[0]
-                days = {day - timedelta(back) for day in sent_on for back in range(memory_days + 1)}
-            table.append(firsts.join(table.read(days), "dedup_id", "left_anti"))
+            passed = table.read() if memory_days is None else table.read_around(firsts, memory_days)
+            table.append(firsts.join(passed, "dedup_id", "left_anti"))
 
     return messages.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint_dir)

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vehiclepaths.session import temporary_settings
-from vehiclepaths.sources import filesystem, workspace
+from vehiclepaths import workspace
+from vehiclepaths.session import derived_session
+from vehiclepaths.sources import filesystem
+from vehiclepaths.sources.tables import stream_as
 
 # Even a small table is cut once, so that a replay always carries state over a restart.
 MIN_LOADS = 2
@@ -45,16 +47,22 @@ def time_loads(rows: DataFrame, time: str) -> Column:
 
 
 class Replay:
-    """The `inbox`, `output` and `checkpoint` folders of one replay, in the shared working space."""
+    """One replay: its own `spark` session, and `inbox`, `output` and `checkpoint` folders in the working space."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
         folder = workspace.new_folder(spark, label)
         self._waiting = f"{folder}/waiting"
         self.inbox = f"{folder}/inbox"
         self.output = f"{folder}/output"
         self.checkpoint = f"{folder}/checkpoint"
 
+        # Streams cannot coalesce partitions, so where none are configured use one per core.
+        fallbacks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if filesystem.uri(spark, folder).startswith("file:"):
+            # On a mounted folder, the default manager starts several processes for every rename.
+            fallbacks["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
+        self.spark = derived_session(spark, {name: spark.conf.get(name, value) for name, value in fallbacks.items()})
+
     def run(
         self,
         rows: DataFrame,
@@ -68,25 +76,19 @@ class Replay:
         """
         filed = rows.hint("rebalance", "load", *folders) if folders else rows
         filed.write.save(self._waiting, file_format, partitionBy=["load", *folders])
-        waiting = filesystem.matches(self._spark, f"{self._waiting}/load=*")
+        waiting = filesystem.matches(self.spark, f"{self._waiting}/load=*")
         loads = sorted(int(path.rsplit("=", 1)[1]) for path in waiting)
-        filesystem.make_folder(self._spark, self.inbox)
+        filesystem.make_folder(self.spark, self.inbox)
 
         queries = {}
         for load in loads:
-            filesystem.move(self._spark, f"{self._waiting}/load={load}", f"{self.inbox}/load={load}")
-            with temporary_settings(self._spark, self._settings(is_last=load == loads[-1])):
-                queries[load] = run_available(job())
+            filesystem.move(self.spark, f"{self._waiting}/load={load}", f"{self.inbox}/load={load}")
+            # Only after the last load does the watermark need an empty batch to take effect.
+            self.spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", load == loads[-1])
+            queries[load] = run_available(job())
         return queries
 
-    def _settings(self, is_last: bool) -> dict[str, str]:
-        # Streams cannot coalesce partitions, so where none are configured use one per core.
-        fallbacks = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
-        if filesystem.uri(self._spark, self.checkpoint).startswith("file:"):
-            # On a mounted folder, the default manager starts several processes for every rename.
-            fallbacks["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
-        return {
-            **{name: self._spark.conf.get(name, value) for name, value in fallbacks.items()},
-            # Only after the last load does the watermark need an empty batch to take effect.
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last).lower(),
-        }
+    def run_table(self, rows: DataFrame, table: str, job: Callable[..., DataStreamWriter]) -> dict[int, StreamingQuery]:
+        """`run` for rows of an input table and a job that takes their stream and its two folders."""
+        folders = {"output_dir": self.output, "checkpoint_dir": self.checkpoint}
+        return self.run(rows, lambda: job(stream_as(self.spark, self.inbox, table), **folders))
