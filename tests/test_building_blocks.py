@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -33,10 +34,11 @@ def events(spark, per_key: list[list[int]]):
 
 
 @few_examples
-@given(timelines, st.sampled_from([1, 7, 1000]))
-def test_segments_do_not_depend_on_the_block_size(spark, per_key, block_s):
+@given(timelines, st.sampled_from([1, 7]))
+def test_segments(spark, per_key, rows_per_window):
     timeline, ts = events(spark, per_key), F.col("ts")
-    rows = number_segments(timeline, ["key"], ["ts", "place"], ts, ts, lambda a, b: b - a > 9, block_s).collect()
+    with patch("vehiclepaths.operators.ordered.ROWS_PER_WINDOW", rows_per_window):
+        rows = number_segments(timeline, ["key"], ["ts", "place"], ts * 600, ts, lambda a, b: b - a > 9).collect()
     assert len(rows) == sum(map(len, per_key))
     for row in rows:
         ordered = sorted(per_key[row.key or 0])
@@ -45,10 +47,11 @@ def test_segments_do_not_depend_on_the_block_size(spark, per_key, block_s):
 
 
 @few_examples
-@given(timelines, st.sampled_from([1, 7, 1000]))
-def test_neighbors_skip_nulls_across_blocks(spark, per_key, block_s):
+@given(timelines, st.sampled_from([1, 7]))
+def test_neighbors_skip_nulls(spark, per_key, rows_per_window):
     timeline, ts = events(spark, per_key), F.col("ts")
-    rows = with_neighbors(timeline, ["key"], ["ts", "place"], ts, F.when(ts % 3 == 0, ts), block_s).collect()
+    with patch("vehiclepaths.operators.ordered.ROWS_PER_WINDOW", rows_per_window):
+        rows = with_neighbors(timeline, ["key"], ["ts", "place"], ts * 600, F.when(ts % 3 == 0, ts)).collect()
     assert len(rows) == sum(map(len, per_key))
     for row in rows:
         ordered = sorted(per_key[row.key or 0])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
+from vehiclepaths.operators import ordered
 from vehiclepaths.plans import named_queries, sql
 from vehiclepaths.streaming import replay
 
@@ -51,11 +52,21 @@ def test_query(checks, name, tables):
     checks[tables, name].result()
 
 
+def check_all(spark, data_dir: str, names: list[str]) -> None:
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(lambda name: check(spark, data_dir, name), names))
+
+
 def test_streams_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(replay, "MIN_LOADS", 30)
-    names = [name for name in QUERIES if name.startswith("stream_")]
-    with ThreadPoolExecutor(5) as pool:
-        list(pool.map(lambda name: check(spark, awkward_dir, name), names))
+    check_all(spark, awkward_dir, [name for name in QUERIES if name.startswith("stream_")])
+
+
+def test_results_stay_the_same_when_keys_count_as_hot(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 2)
+    names = ["gap_paths", "assignment_paths", "incremental_paths", "track_vehicle_paths", "path_timeout_sweep"]
+    names += ["position_jumps", "feed_outages", "route_history", "paths_with_route_names", "route_changeovers"]
+    check_all(spark, awkward_dir, names)
 
 
 def test_every_statement_belongs_to_a_query():

@@ -46,7 +46,7 @@ def validate_responses(snapshots: DataFrame, agencies: DataFrame) -> DataFrame:
 def outages(snapshots: DataFrame, outage_s: int = OUTAGE_S, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
     """The gaps of more than `outage_s` between an agency's good responses, with the failures in them."""
     good = F.col("problem").isNull()
-    instants = (
+    instants = materialize(
         feeds.vehicle_responses(snapshots)
         .groupBy("agency_id", "fetched_ts")
         .agg(F.bool_or(good).alias("is_good"), F.count("*").alias("responses"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import DAY_S, MAX_SPEED_MPS, MIN_DRAWABLE_POINTS, PATH_TIMEOUT_S
+from vehiclepaths.defaults import MAX_SPEED_MPS, MIN_DRAWABLE_POINTS, PATH_TIMEOUT_S
 from vehiclepaths.functions import geo
 from vehiclepaths.operators import paths
 from vehiclepaths.operators import pings as ping_rules
@@ -60,7 +60,6 @@ def timeout_sweep(pings: DataFrame, timeouts_s: Sequence[int] = CANDIDATE_TIMEOU
         time=F.col("first_ts"),
         value=F.struct("first_ts", "latest_ts", "timeout_s"),
         breaks=lambda earlier, later: later.first_ts - earlier.latest_ts > later.timeout_s,
-        block_s=DAY_S,
     )
     drawable = F.col("points") >= MIN_DRAWABLE_POINTS
     return (
@@ -83,9 +82,9 @@ def position_jumps(pings: DataFrame, max_speed_mps: float = MAX_SPEED_MPS) -> Da
         return geo.distance_m(start, end) / (end.ts - start.ts)
 
     here, before, after = F.struct("lng", "lat", "ts"), F.col("previous"), F.col("following")
-    reports = ping_rules.reports(pings, ("lng", "lat"))
+    reports = materialize(ping_rules.reports(pings, ("lng", "lat")).drop("fetched_ts"))
     return (
-        with_neighbors(reports, VEHICLE_KEY, ["ts"], F.col("ts"), here, block_s=DAY_S)
+        with_neighbors(reports, VEHICLE_KEY, ["ts"], F.col("ts"), here)
         .withColumns({"speed_in_mps": speed(before, here), "speed_out_mps": speed(here, after)})
         .where(
             (F.col("speed_in_mps") > max_speed_mps)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import DAY_S, MICROS_PER_S, MIN_DRAWABLE_POINTS
+from vehiclepaths.defaults import MICROS_PER_S, MIN_DRAWABLE_POINTS
 from vehiclepaths.functions import points
 from vehiclepaths.operators import catalog
 from vehiclepaths.operators.groups import last_per
@@ -14,9 +14,6 @@ from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources import feeds
 from vehiclepaths.workspace import materialize
 
-# Route feeds are polled about daily, so blocks of a week are still small.
-_BLOCK_S = 7 * DAY_S
-
 
 def _catalog_versions(snapshots: DataFrame) -> DataFrame:
     """The readable responses, one per agency and instant."""
@@ -28,17 +25,15 @@ def route_history(snapshots: DataFrame) -> DataFrame:
     """One row per stretch of responses that listed a route under one name, and what ended it."""
     versions = _catalog_versions(snapshots)
     seconds = F.unix_seconds("fetched_ts")
-    successors = with_neighbors(
-        versions.drop("routes"), ["agency_id"], ["fetched_ts"], seconds, F.col("fetched_ts"), _BLOCK_S
-    ).select("snapshot_id", F.col("following").alias("next_ts"))
-    listings = materialize(catalog.listed_routes(versions).join(successors, "snapshot_id"))
+    in_turn = with_neighbors(versions, ["agency_id"], ["fetched_ts"], seconds, F.col("fetched_ts"))
+    listings = materialize(catalog.listed_routes(in_turn.drop("previous").withColumnRenamed("following", "next_ts")))
 
     def breaks(earlier: Column, later: Column) -> Column:
         return (earlier.next_ts != later.fetched_ts) | ~earlier.route_name.eqNullSafe(later.route_name)
 
     state = F.struct("fetched_ts", "next_ts", "route_name")
     stretches = (
-        number_segments(listings, ROUTE_KEY, ["fetched_ts"], seconds, state, breaks, _BLOCK_S)
+        number_segments(listings, ROUTE_KEY, ["fetched_ts"], seconds, state, breaks)
         .groupBy(*ROUTE_KEY, "segment_no", "route_name")
         .agg(F.min("fetched_ts").alias("valid_from"), F.max_by("next_ts", "fetched_ts").alias("valid_to"))
     )
@@ -69,7 +64,7 @@ def names_at_path_end(paths: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     seconds = F.col("micros") / MICROS_PER_S
     in_force = (
-        with_neighbors(timeline, ["agency_id"], ["micros", "is_end"], seconds, F.col("snapshot_id"), DAY_S)
+        with_neighbors(timeline, ["agency_id"], ["micros", "is_end"], seconds, F.col("snapshot_id"))
         .where("is_end")
         .select("agency_id", "micros", F.col("previous").alias("snapshot_id"))
     )

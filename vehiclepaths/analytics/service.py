@@ -128,7 +128,7 @@ def run_time_percentiles(paths: DataFrame, band_hours: int = 3, zone: str = LOCA
 
 def changeovers(paths: DataFrame, longest_pause_s: int = HOUR_S) -> DataFrame:
     """How often vehicles pass from one route's trip to the next trip, and how long they pause."""
-    trips = tracks.without_copies(tracks.with_span(tracks.with_fingerprint(paths)), "start_ts", "end_ts")
+    trips = materialize(tracks.without_copies(tracks.with_span(tracks.with_fingerprint(paths)), "start_ts", "end_ts"))
     order = ("start_ts", "end_ts", "path_id")
     pause = F.col("start_ts") - F.col("previous.end_ts")
     return (

@@ -1,10 +1,12 @@
 """Order-dependent computations per key that stay parallel when one key is huge.
 
 A window partitioned by vehicle would send a placeholder id, which whole fleets share, through one
-task. Here each key's rows are cut into *blocks* of time and the window runs inside a block. What
-must cross a block's edge travels in a second window over one summary row per block.
+task. Here the keys are counted first, and only those of bounded size get a plain window. A *hot*
+key is cut into blocks of time, shorter the busier it is. Its window runs inside each block, and
+what must cross a block's edge travels in a second window over one summary row per block.
 
-`time` is in epoch seconds and must not fall as `order` rises. Null key values are ordinary values.
+Rows are read more than once, so materialize them if they are costly. `time` is in epoch seconds
+and must not fall as `order` rises. Null key values are ordinary values.
 """
 
 from __future__ import annotations
@@ -15,72 +17,85 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import HOUR_S
+from vehiclepaths.operators.joins import null_safe_join
+from vehiclepaths.workspace import materialize
 
-# The hash leads because Spark sorts fastest on a distinctive number. Key and block number share a
-# struct, whose equality holds for null fields too, so joins reuse the window's partitioning.
-_BLOCK = ["_block_hash", "_block"]
+ROWS_PER_WINDOW = 250_000
 
 _REACHES_PER_BLOCK = 12
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], time: Column, block_s: int) -> DataFrame:
-    block = F.struct(*keys, F.floor(time / block_s).alias("block_no"))
-    return rows.withColumns({"_block_hash": F.xxhash64(block), "_block": block}).drop(*keys)
+def _window(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """A window over rows from `_partitioned`."""
+    return Window.partitionBy("_hash", *keys).orderBy(*order)
 
 
-def _original_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [f"_block.{name}" if name in keys else name for name in rows.columns]
+def _partitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys` and add their `_hash`, since Spark sorts fastest on a distinctive number."""
+    return rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
 
 
 def _across_blocks(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*[f"_block.{key}" for key in keys]).orderBy("_block.block_no")
 
 
-def _nearest(name: str, window: WindowSpec, direction: str) -> Column:
-    return F.expr(f"{direction}({name}) ignore nulls").over(window)
-
-
-def with_neighbors(
+def _by_key_size(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
     time: Column,
-    value: Column,
-    block_s: int = HOUR_S,
+    for_small_keys: Callable[[DataFrame], DataFrame],
+    for_hot_keys: Callable[[DataFrame], DataFrame],
+    added: Sequence[str],
 ) -> DataFrame:
-    """Add `previous` and `following`: the key's nearest non-null `value` before and after each row."""
-    blocks = _in_blocks(rows.withColumn("_value", value), keys, time, block_s)
-    rank = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    across = _across_blocks(keys)
-    carried = (
-        blocks.groupBy(_BLOCK)
-        .agg(F.min_by("_value", rank).alias("_first"), F.max_by("_value", rank).alias("_last"))
-        .select(
-            *_BLOCK,
-            _nearest("_last", across, "lag").alias("_before"),
-            _nearest("_first", across, "lead").alias("_after"),
-        )
-    )
-    inside = Window.partitionBy(_BLOCK).orderBy(*order)
-    return blocks.join(carried, _BLOCK).select(
-        *_original_columns(rows, keys),
-        F.coalesce(_nearest("_value", inside, "lag"), "_before").alias("previous"),
-        F.coalesce(_nearest("_value", inside, "lead"), "_after").alias("following"),
+    """Compute the `added` columns over whole small keys, and over hot keys cut by `_block`."""
+    output = [*rows.columns, *added]
+    if rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
+        return for_small_keys(_partitioned(rows, keys)).select(output)
+
+    widths = materialize(
+        rows.groupBy(*keys, F.floor(time / HOUR_S))
+        .count()
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("_rows"), F.ceil(HOUR_S * ROWS_PER_WINDOW / F.max("count")).alias("_width_s"))
+        .where(F.col("_rows") > ROWS_PER_WINDOW)
     )
+    # Structs are equal even where fields are null, so blocks can be joined on this one column.
+    block = F.struct(*keys, F.floor(time / F.col("_width_s")).alias("block_no"))
+    hot = _partitioned(null_safe_join(rows, widths, keys).withColumn("_block", block), ["_block"])
+    small = _partitioned(null_safe_join(rows, widths, keys, "left_anti"), keys)
+    return for_small_keys(small).select(output).unionByName(for_hot_keys(hot).select(output))
 
 
-def with_recent_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, value: Column, reach_s: int
+def with_neighbors(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, value: Column
 ) -> DataFrame:
-    """Add `previous`, the `value` of the key's previous row. It may be null if that is over `reach_s` old.
+    """Add `previous` and `following`: the key's nearest non-null `value` before and after each row."""
 
-    With a bounded reach no summary is needed: the rows near the end of a block are lent to the next.
-    """
-    block_s = _REACHES_PER_BLOCK * reach_s
-    own_block = F.floor(time / block_s)
-    lent = rows.withColumn("_block", F.explode(F.sequence(own_block, F.floor((time + reach_s) / block_s))))
-    inside = Window.partitionBy(F.xxhash64(*keys, "_block"), *keys, "_block").orderBy(*order)
-    return lent.withColumn("previous", F.lag(value).over(inside)).where(F.col("_block") == own_block).drop("_block")
+    def nearest(window: WindowSpec, before: str = "_value", after: str = "_value") -> tuple[Column, Column]:
+        return F.expr(f"lag({before}) ignore nulls").over(window), F.expr(f"lead({after}) ignore nulls").over(window)
+
+    def within(partitioned: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
+        previous, following = nearest(_window(partition, order))
+        return partitioned.withColumn("_value", value).withColumns({"previous": previous, "following": following})
+
+    def across(blocks: DataFrame) -> DataFrame:
+        rank = F.when(value.isNotNull(), F.struct(*order))
+        before, after = nearest(_across_blocks(keys), "_last", "_first")
+        carried = (
+            blocks.groupBy("_block")
+            .agg(F.min_by(value, rank).alias("_first"), F.max_by(value, rank).alias("_last"))
+            .select("_block", before.alias("_before"), after.alias("_after"))
+        )
+        return (
+            within(blocks, ["_block"])
+            .join(carried, "_block")
+            .withColumn("previous", F.coalesce("previous", "_before"))
+            .withColumn("following", F.coalesce("following", "_after"))
+        )
+
+    return _by_key_size(rows, keys, time, within, across, ["previous", "following"])
 
 
 def number_segments(
@@ -90,45 +105,61 @@ def number_segments(
     time: Column,
     value: Column,
     breaks: Callable[[Column, Column], Column],
-    block_s: int = HOUR_S,
 ) -> DataFrame:
-    """Cut each key's rows wherever `breaks(previous value, value)` holds.
+    """Cut each key's rows wherever `breaks(previous value, value)` holds. `value` must not be null.
 
     Adds `segment_no`, counted from 1 per key, and `is_last` for the key's final segment.
-    `value` must not be null.
     """
-    inside = Window.partitionBy(_BLOCK).orderBy(*order)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    cut = F.col("_previous").isNotNull() & breaks(F.col("_previous"), F.col("_value"))
-    numbered = (
-        _in_blocks(rows.withColumn("_value", value), keys, time, block_s)
-        .withColumn("_previous", F.lag("_value").over(inside))
-        .withColumn("_cuts", F.count_if(cut).over(inside.rowsBetween(*so_far)))
-    )
-
-    across = _across_blocks(keys)
-    opens = F.col("_before").isNull() | breaks(F.col("_before"), F.col("_first"))
-    segments = F.sum(opens.cast("int") + F.col("_cuts"))
-    offsets = (
-        numbered.groupBy(_BLOCK)
-        .agg(
-            F.min_by("_value", F.struct(*order)).alias("_first"),
-            F.max_by("_value", F.struct(*order)).alias("_last"),
-            F.max("_cuts").alias("_cuts"),
+    segment_no = F.col("segment_no")
+
+    def within(partitioned: DataFrame, partition: Sequence[str] = keys) -> DataFrame:
+        window = _window(partition, order)
+        opened = F.count_if(F.col("_previous").isNull() | breaks(F.col("_previous"), value))
+        return partitioned.withColumn("_previous", F.lag(value).over(window)).withColumns(
+            {
+                "segment_no": opened.over(window.rowsBetween(*_SO_FAR)),
+                "_last_no": opened.over(window.rowsBetween(*_WHOLE)),
+            }
         )
-        .withColumn("_before", F.lag("_last").over(across))
-        .select(
-            *_BLOCK,
-            (segments.over(across.rowsBetween(*so_far)) - F.col("_cuts")).alias("_first_no"),
-            segments.over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(
-                "_last_no"
-            ),
+
+    def across(blocks: DataFrame) -> DataFrame:
+        numbered, window = within(blocks, ["_block"]).drop("_last_no"), _across_blocks(keys)
+        continues = F.col("_before").isNotNull() & ~breaks(F.col("_before"), F.col("_first"))
+        opened = F.sum(F.col("_segments") - continues.cast("int"))
+        offsets = (
+            numbered.groupBy("_block")
+            .agg(
+                F.min_by(value, F.struct(*order)).alias("_first"),
+                F.max_by(value, F.struct(*order)).alias("_last"),
+                F.max(segment_no).alias("_segments"),
+            )
+            .withColumn("_before", F.lag("_last").over(window))
+            .select(
+                "_block",
+                (opened.over(window.rowsBetween(*_SO_FAR)) - F.col("_segments")).alias("_offset"),
+                opened.over(window.rowsBetween(*_WHOLE)).alias("_last_no"),
+            )
         )
-    )
+        return numbered.join(offsets, "_block").withColumn("segment_no", segment_no + F.col("_offset"))
+
+    segments = _by_key_size(rows, keys, time, within, across, ["segment_no", "_last_no"])
+    return segments.withColumn("is_last", segment_no == F.col("_last_no")).drop("_last_no")
 
-    segment_no = F.col("_first_no") + F.col("_cuts")
-    return numbered.join(offsets, _BLOCK).select(
-        *_original_columns(rows, keys),
-        segment_no.alias("segment_no"),
-        (segment_no == F.col("_last_no")).alias("is_last"),
+
+def with_recent_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], time: Column, value: Column, reach_s: int
+) -> DataFrame:
+    """Add `previous`, the `value` of the key's previous row. It may be null if that is over `reach_s` old.
+
+    A bounded reach needs neither counts nor summaries. All keys are cut into blocks, and the rows
+    near the end of a block are lent to the next.
+    """
+    block_s = _REACHES_PER_BLOCK * reach_s
+    own_block, block = F.floor(time / block_s), [*keys, "_block_no"]
+    lent = rows.withColumn("_block_no", F.explode(F.sequence(own_block, F.floor((time + reach_s) / block_s))))
+    return (
+        _partitioned(lent, block)
+        .withColumn("previous", F.lag(value).over(_window(block, order)))
+        .where(F.col("_block_no") == own_block)
+        .select(*rows.columns, "previous")
     )

@@ -21,6 +21,7 @@ from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.joins import null_safe_join
 from vehiclepaths.operators.ordered import number_segments
 from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL, VEHICLE_KEY
+from vehiclepaths.workspace import materialize
 
 
 def _as_path_no(segments: DataFrame) -> DataFrame:
@@ -34,22 +35,21 @@ def clean_points(pings: DataFrame, arrival: Sequence[str] = PING_ARRIVAL) -> Dat
     return ping_rules.with_seconds(cleaned).select(*kept, "ts")
 
 
-def _number_by_gap(rows: DataFrame, start: Column, end: Column, order: str, timeout_s: int) -> DataFrame:
+def _number_by_gap(rows: DataFrame, timeout_s: int, start: str = "first_ts", end: str = "latest_ts") -> DataFrame:
     segments = number_segments(
-        rows,
+        materialize(rows),
         PATH_KEY,
-        order=[order],
-        time=F.col(order),
-        value=F.struct(start.alias("start"), end.alias("end")),
+        order=[start],
+        time=F.col(start),
+        value=F.struct(F.col(start).alias("start"), F.col(end).alias("end")),
         breaks=lambda earlier, later: later.start - earlier.end > timeout_s,
-        block_s=DAY_S,
     )
     return _as_path_no(segments)
 
 
 def segment_by_gap(cleaned: DataFrame, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
     """Give each of the `clean_points` its `path_no` and `is_last` under the gap rule."""
-    return _number_by_gap(cleaned, F.col("ts"), F.col("ts"), "ts", timeout_s)
+    return _number_by_gap(cleaned, timeout_s, start="ts", end="ts")
 
 
 def daily_pieces(cleaned: DataFrame, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
@@ -126,7 +126,7 @@ def gap_paths(
     """All paths of landed pings under the gap rule. Each key's last path `is_open`."""
     pieces = daily_pieces(clean_points(pings, arrival), timeout_s)
     return (
-        _number_by_gap(pieces, F.col("first_ts"), F.col("latest_ts"), "first_ts", timeout_s)
+        _number_by_gap(pieces, timeout_s)
         .groupBy(*PATH_KEY, "path_no")
         .agg(
             F.min("first_ts").alias("first_ts"),
@@ -209,7 +209,7 @@ def carry_forward(
     # A stored path has no `first_ts`, and null sorts first.
     rows = open_paths.unionByName(pieces, allowMissingColumns=True)
     paths = (
-        _number_by_gap(rows, F.col("first_ts"), F.col("latest_ts"), "first_ts", timeout_s)
+        _number_by_gap(rows, timeout_s)
         .groupBy(*PATH_KEY, "path_no", F.col("is_last").alias("is_open"))
         .agg(
             F.max("latest_ts").alias("latest_ts"),
