@@ -45,6 +45,14 @@ def test_search_prunes_folders_and_pushes_the_route_down(spark, tmp_path):
     assert times(found) == [[0]]
 
 
+def test_rows_of_a_folder_are_clustered_by_route(spark, tmp_path):
+    paths = table(spark, "archived_paths", *[path(n, route_id=str(n * 7 % 10)) for n in range(40)])
+    maintenance.file_by_route_day(paths, str(tmp_path))
+    (file,) = tmp_path.glob("**/part-*")
+    routes = pq.ParquetFile(file).read()["route_id"].to_pylist()
+    assert len(routes) == 40 and routes == sorted(routes)
+
+
 def test_files_of_a_killed_write_are_not_committed_by_the_next(spark, tmp_path):
     abandoned = tmp_path / f"_temporary/0/task_202008170000_0001_m_000000/agency_id=bus/local_date={DAY}"
     abandoned.mkdir(parents=True)

@@ -7,8 +7,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import T0, message, path, read_rows, table, times, values
+from tests.rows import T0, message, path, ping, read_rows, table, times, values
 from vehiclepaths.jobs import tracking
+from vehiclepaths.jobs.history import insert_late_pings
 from vehiclepaths.operators import tracker
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.feeds import accepted
@@ -64,17 +65,17 @@ def test_backlog_equals_applying_tick_after_tick(spark, awkward_dir):
         is_open[vehicle] = True
 
     ticks = defaultdict(dict)
-    for ping in pings.withColumn("sent_s", F.unix_seconds("sent_ts")).orderBy("sent_ts", "message_id").collect():
-        ticks[ping.agency_id, ping.sent_s // 60 * 60 + 60][ping.agency_id, ping.vehicle_id] = ping
+    for row in pings.withColumn("sent_s", F.unix_seconds("sent_ts")).orderBy("sent_ts", "message_id").collect():
+        ticks[row.agency_id, row.sent_s // 60 * 60 + 60][row.agency_id, row.vehicle_id] = row
     for (agency, now), latest in ticks.items():
         for vehicle in {vehicle for vehicle in [*history, *latest] if vehicle[0] == agency}:
             alive = is_open.get(vehicle, False) and history[vehicle][-1][2][-1] + 600 > now
-            ping = latest.get(vehicle)
-            counts = ping is not None and (ping.lng, ping.lat) != (0, 0)
-            if counts and alive and history[vehicle][-1][:2] == (ping.route_id, ping.run_id):
-                history[vehicle][-1][2].append(ping.ts)
+            row = latest.get(vehicle)
+            counts = row is not None and (row.lng, row.lat) != (0, 0)
+            if counts and alive and history[vehicle][-1][:2] == (row.route_id, row.run_id):
+                history[vehicle][-1][2].append(row.ts)
             elif counts:
-                history[vehicle].append((ping.route_id, ping.run_id, [ping.ts]))
+                history[vehicle].append((row.route_id, row.run_id, [row.ts]))
             is_open[vehicle] = counts or alive
 
     found = tracker.run_ticks(load(spark, awkward_dir, "open_paths"), pings)
@@ -120,6 +121,14 @@ def test_tick_can_leave_an_agency_without_open_paths(spark, store):
     assert values(store.open_paths.read(), "agency_id") == ["rail"]
 
 
+def test_late_inserts_and_ticks_keep_separate_progress(spark, store):
+    queued = table(spark, "ping_messages", message(60))
+    tracking.tick(queued, store)
+    insert_late_pings(table(spark, "pings", ping(30)), store, load_no=1)
+    tracking.tick(queued, store)
+    assert times(store.open_paths.read()) == [[0, 30, 60], [7]]
+
+
 def test_equal_paths_of_different_ticks_are_all_archived(spark, store):
     for sent in (900, 960, 1020):
         tracking.track(table(spark, "ping_messages", message(0, sent=sent)), store)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.operators import paths
 from vehiclepaths.operators.joins import null_safe_join
 from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import folders
-from vehiclepaths.sources.agency_tables import progress
+from vehiclepaths.sources.agency_tables import InputOrder
 from vehiclepaths.sources.path_store import BY_ROUTE, PathStore
 from vehiclepaths.workspace import materialize
 
@@ -24,11 +26,12 @@ def backfill(
     return folders.publish(paths.gap_paths(pings, timeout_s, arrival), output_dir, cluster_by=BY_ROUTE)
 
 
-def _unapplied_load(store: PathStore, pings: DataFrame, load_no: int) -> tuple[DataFrame, DataFrame]:
-    """The pings of agencies that have not had this load yet, and those agencies."""
-    place = progress(None, F.lit(load_no))
-    fresh = store.open_paths.unapplied(pings, place)
-    return fresh, materialize(fresh.select("agency_id").distinct().withColumn("progress", place))
+def _merge_load(
+    pings: DataFrame, store: PathStore, order: InputOrder, merge: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """Merge the pings of the agencies that have not had this load yet. Returns the paths and those agencies."""
+    fresh = store.open_paths.unapplied(pings, order)
+    return in_parallel(pings.sparkSession, lambda: materialize(merge(fresh)), lambda: materialize(order.reached(fresh)))
 
 
 def add_load(pings: DataFrame, store: PathStore, load_no: int, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
@@ -37,8 +40,8 @@ def add_load(pings: DataFrame, store: PathStore, load_no: int, timeout_s: int =
     Finished paths are archived and each key's last path stays open. Loads are numbered in rising
     order, and one that was applied before changes nothing. Returns all stored and new paths.
     """
-    fresh, agencies = _unapplied_load(store, pings, load_no)
-    carried = materialize(paths.carry_forward(store.open_paths.read(), fresh, timeout_s))
+    carry = partial(paths.carry_forward, store.open_paths.read(), timeout_s=timeout_s)
+    carried, agencies = _merge_load(pings, store, InputOrder("loads", None, F.lit(load_no)), carry)
     store.commit(carried, agencies)
     return carried
 
@@ -48,11 +51,12 @@ def insert_late_pings(
 ) -> DataFrame:
     """Merge a load of late pings into the open paths that they belong to, and store the changes.
 
-    `load_no` works as in `add_load`. Returns every open path with its number of `added` points.
+    `load_no` works as in `add_load` but counts on its own. Returns every open path with its number
+    of `added` points.
     """
-    fresh, agencies = _unapplied_load(store, pings, load_no)
     stored = store.open_paths.read()
-    merged = materialize(paths.insert_in_order(stored, fresh, timeout_s))
+    insert = partial(paths.insert_in_order, stored, timeout_s=timeout_s)
+    merged, agencies = _merge_load(pings, store, InputOrder("late loads", None, F.lit(load_no)), insert)
     changed = merged.where(F.col("added") > 0).select(stored.columns)
     unchanged = null_safe_join(stored, changed, PATH_KEY, "left_anti")
     store.open_paths.replace(changed.unionByName(unchanged), agencies)

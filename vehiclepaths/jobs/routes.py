@@ -9,10 +9,12 @@ from vehiclepaths.operators import catalog
 from vehiclepaths.schemas import INPUT_TABLES, RESPONSE_ARRIVAL
 from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds
-from vehiclepaths.sources.agency_tables import AgencyTable, progress
+from vehiclepaths.sources.agency_tables import AgencyTable, InputOrder
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.workspace import cached, materialize
 
+_FETCH_ORDER = InputOrder("responses", *RESPONSE_ARRIVAL)
+
 
 def stored_catalog(spark: SparkSession, store_dir: str) -> AgencyTable:
     """The catalog of a store. `snapshot_id` names the response that a row came from."""
@@ -35,12 +37,11 @@ def refresh_catalog(snapshots: DataFrame, store_dir: str, agency_id: str | None
     if agency_id is not None:
         snapshots = snapshots.where(F.col("agency_id") == agency_id)
     table = stored_catalog(spark, store_dir)
-    place = progress(*RESPONSE_ARRIVAL)
     with cached(feeds.route_responses(snapshots)) as responses:
         newest, _ = in_parallel(
             spark,
-            lambda: materialize(table.unapplied(catalog.newest_responses(feeds.accepted(responses)), place)),
+            lambda: materialize(table.unapplied(catalog.newest_responses(feeds.accepted(responses)), _FETCH_ORDER)),
             lambda: Quarantine(spark, f"{store_dir}/quarantine").add_route_responses(responses),
         )
-    table.replace(catalog.listed_routes(newest), newest.select("agency_id", place.alias("progress")))
+    table.replace(catalog.listed_routes(newest), _FETCH_ORDER.reached(newest))
     return table.read()

@@ -15,24 +15,26 @@ from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.operators import tracker
 from vehiclepaths.schemas import MESSAGE_ARRIVAL
 from vehiclepaths.session import in_parallel
-from vehiclepaths.sources.agency_tables import progress
+from vehiclepaths.sources.agency_tables import InputOrder
 from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
 from vehiclepaths.sources.path_store import PathStore
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.workspace import materialize
 
+_SENDING_ORDER = InputOrder("messages", *MESSAGE_ARRIVAL)
+
 
 def _apply(messages: DataFrame, store: PathStore, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     spark = messages.sparkSession
-    place = progress(*MESSAGE_ARRIVAL)
-    fresh = store.open_paths.unapplied(messages.withColumn("agency_id", F.col("message_attributes.agency_id")), place)
+    addressed = messages.withColumn("agency_id", F.col("message_attributes.agency_id"))
+    fresh = store.open_paths.unapplied(addressed, _SENDING_ORDER)
     decoded = materialize(decode(fresh.select(*MESSAGE_ARRIVAL, "group_id", "message_attributes", "body")))
     pings = accepted(decoded)
     merged, agencies, _ = in_parallel(
         spark,
         lambda: materialize(merge(store.open_paths.read(), pings)),
-        lambda: materialize(pings.groupBy("agency_id").agg(F.max(place).alias("progress"))),
+        lambda: materialize(_SENDING_ORDER.reached(pings)),
         lambda: Quarantine(spark, f"{store.path}/quarantine").add_messages(decoded),
     )
     store.commit(merged, agencies)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.jobs import history, tracking
 from vehiclepaths.operators import paths, tracker
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
 from vehiclepaths.sources.path_store import PathStore
@@ -21,6 +22,16 @@ def _store_with_open_paths(spark: SparkSession, data_dir: str) -> PathStore:
     return store
 
 
+def _full_store(spark: SparkSession, data_dir: str) -> PathStore:
+    store = PathStore(spark, new_folder(spark, "path-store"))
+    in_parallel(
+        spark,
+        lambda: store.open_paths.initialize(load(spark, data_dir, "open_paths")),
+        lambda: store.add_to_archive(load(spark, data_dir, "archived_paths")),
+    )
+    return store
+
+
 def _queued_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(decode(load(spark, data_dir, "ping_messages")))
 
@@ -105,8 +116,7 @@ def active_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each route-day of the stored archive after one tick has added to it."""
-    store = _store_with_open_paths(spark, data_dir)
-    store.add_to_archive(load(spark, data_dir, "archived_paths"))
+    store = _full_store(spark, data_dir)
     tracking.tick(load(spark, data_dir, "ping_messages"), store)
     return (
         store.archive.read()
@@ -117,7 +127,6 @@ def path_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_vehicle_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the queue minute by minute against a stored copy of archive and open paths."""
-    store = _store_with_open_paths(spark, data_dir)
-    store.add_to_archive(load(spark, data_dir, "archived_paths"))
+    store = _full_store(spark, data_dir)
     tracked = _with_status(tracking.track(load(spark, data_dir, "ping_messages"), store))
     return tracked.select(*VEHICLE_KEY, "path_no", "route_id", "run_id", "local_date", "status", "coordinates")

@@ -11,14 +11,26 @@ from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import versions
 from vehiclepaths.sources.folders import no_rows
 
-_PROGRESS = "struct<micros:bigint,number:decimal(38,0)>"
+_PLACE = "struct<micros:bigint,number:decimal(38,0)>"
+_PROGRESS = f"map<string,{_PLACE}>"
 _INDEX = f"agency_id string, version string, progress {_PROGRESS}"
 
 
-def progress(time: Column | str | None, number: Column | str) -> Column:
-    """A place in an agency's input, ordered by a timestamp, if there is one, and then a number."""
-    micros = F.lit(0) if time is None else F.unix_micros(time)
-    return F.struct(micros, number).cast(_PROGRESS)
+@dataclass(frozen=True)
+class InputOrder:
+    """The order in which one named input of a table arrives: by `time`, if any, and then by `number`."""
+
+    name: str
+    time: str | None
+    number: Column | str
+
+    def place(self) -> Column:
+        micros = F.lit(0) if self.time is None else F.unix_micros(self.time)
+        return F.struct(micros, self.number).cast(_PLACE)
+
+    def reached(self, inputs: DataFrame) -> DataFrame:
+        """The agencies of `inputs`, each with its `progress` once they are applied."""
+        return inputs.groupBy("agency_id").agg(F.create_map(F.lit(self.name), F.max(self.place())).alias("progress"))
 
 
 def _versions_in(index: DataFrame) -> list[str]:
@@ -29,7 +41,7 @@ def _versions_in(index: DataFrame) -> list[str]:
 class AgencyTable:
     """Each replacement writes only its own agencies' rows, plus an index with a row per agency.
 
-    The index says which version holds an agency's rows and how far its input has been applied.
+    The index says which version holds an agency's rows and how far each input has been applied.
     Rows and index become visible together, so a retry can tell whether its work is already done.
     """
 
@@ -55,16 +67,16 @@ class AgencyTable:
             rows = rows.join(index, ["agency_id", "version"], "left_semi").select(rows.columns)
         return rows.drop("version")
 
-    def unapplied(self, inputs: DataFrame, place: Column) -> DataFrame:
-        """The input rows whose `place` (see `progress`) lies beyond their agency's progress."""
-        applied = self.index().select("agency_id", F.col("progress").alias("_applied"))
-        beyond = F.col("_applied").isNull() | (place > F.col("_applied"))
+    def unapplied(self, inputs: DataFrame, order: InputOrder) -> DataFrame:
+        """The input rows that lie beyond their agency's progress."""
+        applied = self.index().select("agency_id", F.col("progress")[order.name].alias("_applied"))
+        beyond = F.col("_applied").isNull() | (order.place() > F.col("_applied"))
         return inputs.join(applied, "agency_id", "left").where(beyond).select(inputs.columns)
 
     def replace(self, rows: DataFrame, agencies: DataFrame) -> None:
         """Give each of the distinct `agencies` its share of `rows`, even if that is none.
 
-        `agencies` may carry a `progress` column. Other agencies stay as they are.
+        `agencies` may carry `progress` (see `InputOrder.reached`). Other agencies stay as they are.
         """
         columns = no_rows(self.spark, self.schema).columns
         with versions.publishing(self.spark, self.path) as version:
@@ -75,15 +87,11 @@ class AgencyTable:
                 .hint("rebalance", "agency_id")
                 .sortWithinPartitions("agency_id")
             )
-            new_index = (
-                self.index()
-                .join(agencies, "agency_id", "left_anti")
-                .unionByName(agencies.withColumn("version", F.lit(version)), allowMissingColumns=True)
-            )
+            new_index = self._updated_index(agencies.withColumn("version", F.lit(version)))
             in_parallel(
                 self.spark,
                 lambda: new_rows.write.parquet(f"{folder}/rows"),
-                lambda: new_index.hint("rebalance").write.parquet(f"{folder}/index"),
+                lambda: new_index.write.parquet(f"{folder}/index"),
             )
 
     def obsolete_folders(self) -> list[str]:
@@ -95,3 +103,15 @@ class AgencyTable:
         """Fill a table that has never been written, and leave any other alone."""
         if versions.current(self.spark, self.path) is None:
             self.replace(rows, rows.select("agency_id").distinct())
+
+    def _updated_index(self, changes: DataFrame) -> DataFrame:
+        def further(so_far: Column, other: Column) -> Column:
+            return F.map_zip_with(so_far, other, lambda _, one, another: F.greatest(one, another))
+
+        progress = F.aggregate(F.collect_list("progress"), F.create_map().cast(_PROGRESS), further)
+        return (
+            self.index()
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy("agency_id")
+            .agg(F.max("version").alias("version"), progress.alias("progress"))
+        )

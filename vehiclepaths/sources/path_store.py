@@ -39,7 +39,11 @@ def read_paths(
 
 
 class PathStore:
-    """The `archive` and the `open_paths` under one folder."""
+    """The `archive` and the `open_paths` under one folder.
+
+    A store follows one rule for life: the tracker keeps one open path per vehicle, and loads of
+    pings one per vehicle, route and run.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path

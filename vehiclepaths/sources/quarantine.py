@@ -9,20 +9,22 @@ from vehiclepaths.functions import clock
 from vehiclepaths.sources.folders import FolderTable
 
 _SCHEMA = (
-    "source string, source_id string, seq int, agency_id string, received_ts timestamp, "
-    "problem string, raw string, received_date date"
+    "source_id string, seq int, agency_id string, received_ts timestamp, problem string, raw string, received_date date"
 )
 
 
 class Quarantine:
-    """Each `add` method takes a parser's rows, keeps those with a `problem`, and may be retried."""
+    """Each `add` method takes a parser's rows, keeps those with a `problem`, and may be retried.
+
+    Every `source` has a table of its own under the folder, so their jobs can run side by side.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = FolderTable(spark, path, _SCHEMA, folders=("source", "received_date"))
+        self._spark, self._path = spark, path
 
     def read(self) -> DataFrame:
         """The rejected inputs. `seq` is an item's position, null for a whole response or message."""
-        return self._table.read()
+        return FolderTable(self._spark, self._path, f"source string, {_SCHEMA}", ("source", "received_date")).read()
 
     def add_vehicle_items(self, items: DataFrame) -> None:
         self._add(items, "vehicle_feed", "snapshot_id", "agency_id", "fetched_ts", F.col("seq"))
@@ -35,7 +37,6 @@ class Quarantine:
 
     def _add(self, rows: DataFrame, source: str, source_id: str, agency: str, time: str, seq: Column) -> None:
         rejected = rows.where(F.col("problem").isNotNull()).select(
-            F.lit(source).alias("source"),
             F.col(source_id).cast("string").alias("source_id"),
             seq.cast("int").alias("seq"),
             F.col(agency).alias("agency_id"),
@@ -44,4 +45,5 @@ class Quarantine:
             "raw",
             clock.utc_date(F.unix_seconds(time)).alias("received_date"),
         )
-        self._table.append_missing(rejected.distinct(), ("source", "source_id", "seq"))
+        table = FolderTable(self._spark, f"{self._path}/source={source}", _SCHEMA, ["received_date"])
+        table.append_missing(rejected.distinct(), ("source_id", "seq"))
