@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
+from vehiclepaths.analytics import network
 from vehiclepaths.operators import ordered
 from vehiclepaths.plans import named_queries, sql
+from vehiclepaths.sources.tables import load
 from vehiclepaths.streaming import replay
 
 pytestmark = pytest.mark.whole_tables
@@ -69,6 +71,17 @@ def test_results_stay_the_same_when_keys_count_as_hot(spark, awkward_dir, monkey
     check_all(spark, awkward_dir, names)
 
 
+def test_graph_results_stay_the_same_when_agencies_are_split(spark, awkward_dir):
+    archive = load(spark, awkward_dir, "archived_paths")
+    split = {
+        "stop_clusters": network.stop_clusters(archive, edges_per_task=20),
+        "interlined_route_groups": network.interlined_groups(archive, edges_per_task=5),
+        "travel_time_reach": network.travel_time_reach(archive, region_cells=4),
+    }
+    for name, result in split.items():
+        assert_same_table(result, run_sql(awkward_dir, sql.definition(name)))
+
+
 def test_every_statement_belongs_to_a_query():
     assert set(DEFINED) <= set(QUERIES)
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vehiclepaths.functions import arrays, geo
+from vehiclepaths.functions import arrays, bitsets, geo
 from vehiclepaths.functions.geo import DISTRICT_GRID
 from vehiclepaths.operators.joins import salted_join
 from vehiclepaths.schemas import ROUTE_KEY
@@ -26,6 +26,7 @@ STRONG_PERCENT = 80
 
 _BANDS = 6
 _HASHES_PER_BAND = 3
+_AT_CELL = ["cell", "agency_id"]
 
 
 def _footprints(paths: DataFrame) -> DataFrame:
@@ -34,6 +35,19 @@ def _footprints(paths: DataFrame) -> DataFrame:
     return paths.select("path_id", *ROUTE_KEY, arrays.once(cells).alias("cells")).where(F.size("cells") >= MIN_CELLS)
 
 
+def _shapes(footprints: DataFrame) -> DataFrame:
+    """Each route's distinct footprints, named by their least path id and hashed to a 64-bit `signature`."""
+
+    def mark(signature: Column, cell: Column) -> Column:
+        return signature.bitwiseXOR(bitsets.bit(F.pmod(F.xxhash64(cell), F.lit(bitsets.WORD_BITS))))
+
+    return (
+        footprints.groupBy(*ROUTE_KEY, "cells")
+        .agg(F.min("path_id").alias("shape"))
+        .withColumns({"size": F.size("cells"), "signature": F.aggregate("cells", F.lit(0).cast("bigint"), mark)})
+    )
+
+
 def _delegate_candidates(shapes: DataFrame) -> DataFrame:
     """For each of a shape's MinHash buckets, one member that belongs to another route.
 
@@ -60,38 +74,47 @@ def _delegate_candidates(shapes: DataFrame) -> DataFrame:
     return members.join(delegates, ["bucket", "agency_id"]).select("shape", foreign.alias("partner")).distinct()
 
 
-def _exact_candidates(unmatched: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Every shape of another route that could be a strong partner, by prefix filtering.
+def _by_cell(shapes: DataFrame) -> DataFrame:
+    return shapes.select("shape", *ROUTE_KEY, "size", "signature", F.explode("cells").alias("cell"))
 
-    A strong partner lacks at most a fifth of a shape's cells, so it holds one of any larger
-    selection of them. Each shape selects the cells that other routes use least, and usually
-    finds that they use none of those.
-    """
-    at_cell = ["agency_id", "cell"]
 
-    def by_cell(rows: DataFrame) -> DataFrame:
-        return rows.select("shape", *ROUTE_KEY, F.size("cells").alias("size"), F.explode("cells").alias("cell"))
+def _probes(unmatched: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Where a shape's strong partners must be, as (`cell`, `other_route`), by prefix filtering.
 
-    postings = by_cell(shapes)
-    of_route = postings.groupBy(*at_cell, "route_id").agg(F.count("*").alias("own"))
-    usage = of_route.join(of_route.groupBy(at_cell).agg(F.sum("own").alias("all")), at_cell).select(
-        *at_cell, "route_id", (F.col("all") - F.col("own")).alias("foreign")
+    A strong partner lacks at most a fifth of a shape's cells, so it holds one of any larger
+    selection of them. Each shape selects the cells that other routes use least, and often finds
+    that they use none of those.
+    """
+    of_route = _by_cell(shapes).groupBy(*_AT_CELL, "route_id").agg(F.count("*").alias("own"))
+    usage = of_route.join(of_route.groupBy(_AT_CELL).agg(F.sum("own").alias("all")), _AT_CELL).select(
+        *_AT_CELL, "route_id", (F.col("all") - F.col("own")).alias("foreign")
     )
     rarest_first = F.row_number().over(Window.partitionBy("shape").orderBy("foreign", "cell"))
-    probes = materialize(
-        by_cell(unmatched)
-        .join(usage, [*at_cell, "route_id"])
+    return materialize(
+        _by_cell(unmatched)
+        .join(usage, [*_AT_CELL, "route_id"])
         .withColumn("place", rarest_first)
         .where(((F.col("place") - 1) * 100 <= F.col("size") * (100 - STRONG_PERCENT)) & (F.col("foreign") > 0))
         # Naming the other route in the join key keeps a shape from meeting its own route's shapes.
-        .join(of_route.select(*at_cell, F.col("route_id").alias("other_route")), at_cell)
+        .join(of_route.select(*_AT_CELL, F.col("route_id").alias("other_route")), _AT_CELL)
         .where(F.col("route_id") != F.col("other_route"))
-        .select(*at_cell, "other_route", "shape", "size")
+        .select(*_AT_CELL, "other_route", "shape", "size", "signature")
+    )
+
+
+def _exact_candidates(unmatched: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Every shape of another route that could be a strong partner.
+
+    Each bit in which two signatures differ stands for a cell that only one shape has (Sandes,
+    Teodoro and Melo, 2017). That rules out nearly all other pairs inside the join.
+    """
+    others = _by_cell(shapes).withColumnsRenamed(
+        {"shape": "partner", "route_id": "other_route", "size": "other_size", "signature": "other_signature"}
     )
-    others = postings.withColumnsRenamed({"shape": "partner", "route_id": "other_route", "size": "partner_size"})
+    differing = F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))
     return (
-        salted_join(probes, others, [*at_cell, "other_route"])
-        .where(F.least("size", "partner_size") * 100 >= F.greatest("size", "partner_size") * STRONG_PERCENT)
+        salted_join(_probes(unmatched, shapes), others, [*_AT_CELL, "other_route"])
+        .where(differing * (100 + STRONG_PERCENT) <= (F.col("size") + F.col("other_size")) * (100 - STRONG_PERCENT))
         .select("shape", "partner")
         .distinct()
     )
@@ -119,7 +142,7 @@ def lookalike_paths(paths: DataFrame) -> DataFrame:
     weaker, down to `MIN_SIMILARITY`, may get one.
     """
     footprints = materialize(_footprints(paths))
-    shapes = materialize(footprints.groupBy(*ROUTE_KEY, "cells").agg(F.min("path_id").alias("shape")))
+    shapes = materialize(_shapes(footprints))
     settled = materialize(_best_partners(_delegate_candidates(shapes), shapes))
     searched = _best_partners(_exact_candidates(shapes.join(settled, "shape", "left_anti"), shapes), shapes)
     matched = shapes.join(settled.unionByName(searched), "shape")

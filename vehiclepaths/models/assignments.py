@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
+from vehiclepaths.operators.joins import spread
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -31,7 +32,7 @@ def _classify(
     scope = list(scope)
     examples = materialize(training.select(*scope, F.col(label).alias(output), tokens.alias("tokens")))
     labels = examples.groupBy(*scope, output).agg(F.count("*").alias("trips"), F.sum(F.size("tokens")).alias("all"))
-    weights = (
+    weights = materialize(
         examples.select(*scope, output, F.explode("tokens").alias("token"))
         .groupBy("token", *scope, output)
         .count()
@@ -44,7 +45,8 @@ def _classify(
     # Whole numbers add up alike in any order, so reruns break ties alike.
     evidence = F.sum((F.col("weight") * 1e6).cast("bigint")) / 1e6
     winners = (
-        asked.select("path_id", *scope, F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        spread(asked, "path_id")
+        .select("path_id", *scope, F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
         .join(weights, ["token", *scope])
         .groupBy("path_id", "size", output, "trips")
         .agg(

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vehiclepaths.session import fixed_partitions
+
 PAIRS_PER_SHARD = 1_000_000
 
 
@@ -19,7 +21,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution judges by bytes and would merge such partitions. An explicit count stops it.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

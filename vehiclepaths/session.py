@@ -29,6 +29,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that is never coalesced: as configured, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results once all have ended.
 

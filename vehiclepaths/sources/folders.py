@@ -52,16 +52,18 @@ class FolderTable:
 
         `days` applies to the innermost folder. A table that was never written is empty.
         """
-        location = source = self.location()
+        location = self.location()
+        sources = [location] if self._has_folders(location) else []
         days = None if days is None else list(map(str, days))
         # A stream's output must be read through its log, or the files of failed batches would count.
         if days is not None and not filesystem.exists(self.spark, f"{location}/_spark_metadata"):
             outer = "".join(f"{name}=*/" for name in self.folders[:-1])
-            source = f"{location}/{outer}{self.folders[-1]}={{{','.join(days)}}}"
-        if not self._has_folders(location) or not filesystem.exists(self.spark, source):
+            pattern = f"{location}/{outer}{self.folders[-1]}={{{','.join(days)}}}"
+            sources = list(filesystem.matches(self.spark, pattern))
+        if not sources:
             return no_rows(self.spark, self.schema)
 
-        rows = self.spark.read.load(source, self.file_format, self.schema, basePath=location).select(self.columns)
+        rows = self.spark.read.load(sources, self.file_format, self.schema, basePath=location).select(self.columns)
         if days is not None:
             rows = rows.where(F.col(self.folders[-1]).isin(days))
         return with_folder_agency(rows) if "agency_id" in self.folders else rows

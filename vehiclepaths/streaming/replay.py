@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vehiclepaths import workspace
-from vehiclepaths.session import derived_session
+from vehiclepaths.session import derived_session, fixed_partitions
 from vehiclepaths.sources import filesystem
 from vehiclepaths.sources.tables import stream_as
 
@@ -56,12 +56,11 @@ class Replay:
         self.output = f"{folder}/output"
         self.checkpoint = f"{folder}/checkpoint"
 
-        # Streams cannot coalesce partitions, so where none are configured use one per core.
-        fallbacks = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        settings = {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
         if filesystem.uri(spark, folder).startswith("file:"):
             # On a mounted folder, the default manager starts several processes for every rename.
-            fallbacks["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
-        self.spark = derived_session(spark, {name: spark.conf.get(name, value) for name, value in fallbacks.items()})
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
+        self.spark = derived_session(spark, settings)
 
     def run(
         self,
