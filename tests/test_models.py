@@ -155,6 +155,13 @@ def test_timetable_finds_stops_and_regular_departures(spark):
     assert [stop.weekend_times for stop in stops] == [[], [], []]
 
 
+def test_timetable_ends_at_the_stop_where_the_return_run_waits(spark):
+    outward = [trip(day * 86400, [0, 0, *range(1, 20), 19.5], vehicle_id=str(day)) for day in range(3)]
+    back = [trip(day * 86400 + 2000, [20, *range(20, 0, -1)], vehicle_id=str(day), run_id="B") for day in range(3)]
+    stops = timetable.observed_timetable(trips(spark, *outward, *back)).where("run_id = 'A'")
+    assert np.allclose(values(stops, "stop_no", "lng", "lat", "offset_s"), [(1, *street(0), 0), (2, *street(20), 1200)])
+
+
 def test_anomalies_stand_out_for_the_right_reason(spark):
     odd = trip(north=0.05), trip(pace_s=200), trip(steps=[*range(10), *[10] * 15, *range(11, 21)])
     usual = [trip(n * 600, pace_s=58 + n % 5) for n in range(30)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import LOCAL_ZONE, STILL_M
 from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import STREET_GRID
+from vehiclepaths.models.trips import usable_trips
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -15,6 +16,9 @@ from vehiclepaths.workspace import materialize
 MIN_PEERS = 20
 _BAND_HOURS = 3
 
+# A street that this share of a route's trips use is part of the route, if only of a branch.
+_COMMON_SHARE = 0.1
+
 # The least spread assumed for each trait, so that a very regular route does not magnify noise.
 _MIN_SPREAD = {"shape": 0.1, "pace": 0.25, "halts": 0.03}
 # The interquartile range of a normal distribution, in standard deviations.
@@ -39,11 +43,12 @@ def _traits(trips: DataFrame, zone: str) -> DataFrame:
         )
     )
     visits = measured.select("path_id", *ROUTE_KEY, F.explode("cells").alias("cell"))
+    surprise = F.greatest(F.log(_COMMON_SHARE * F.col("count") / F.col("visitors")), F.lit(0.0))
     rarity = (
         visits.groupBy("cell", *ROUTE_KEY)
         .agg(F.count("*").alias("visitors"))
         .join(measured.groupBy(*ROUTE_KEY).count(), list(ROUTE_KEY))
-        .select("cell", *ROUTE_KEY, F.log(F.col("count") / F.col("visitors")).alias("surprise"))
+        .select("cell", *ROUTE_KEY, surprise.alias("surprise"))
     )
     shapes = visits.join(rarity, ["cell", *ROUTE_KEY]).groupBy("path_id").agg(F.avg("surprise").alias("shape"))
     return materialize(measured.drop("cells").join(shapes, "path_id"))
@@ -76,3 +81,9 @@ def anomaly_scores(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .select("path_id", *band, *[z_score(trait).alias(f"{trait}_z") for trait in _MIN_SPREAD])
         .withColumns({"score": F.sqrt(sum(z * z for z in excess.values())), "reason": strongest.trait})
     )
+
+
+def score_paths(paths: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """`anomaly_scores` for a whole archive. Paths too short to judge get the reason `too_short` and no score."""
+    scores = anomaly_scores(usable_trips(paths), zone).drop(*ROUTE_KEY)
+    return paths.select("path_id", *ROUTE_KEY).join(scores, "path_id", "left").fillna({"reason": "too_short"})

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vehiclepaths.analytics import network
 from vehiclepaths.defaults import DAY_S, LOCAL_ZONE, MINUTE_S
-from vehiclepaths.functions import clock, geo
+from vehiclepaths.functions import arrays, clock, geo
+from vehiclepaths.functions.geo import DISTRICT_GRID
 from vehiclepaths.operators.groups import exact_percentiles
 from vehiclepaths.schemas import RUN_KEY
 from vehiclepaths.workspace import materialize
 
-# A stop needs halts of this many trips, and a departure time this many days.
-MIN_TRIPS = 2
-MIN_DAYS = 2
+# A stop must be seen on this many trips and a departure time on this many days, and each must have
+# this share of the evidence that the run's best-known one has.
+MIN_SIGHTINGS = 2
+MIN_SHARE = 0.2
 
 # Departures up to this many minutes off a time count as that departure.
 _SLACK_MINUTES = 3
 _TERMINAL_M = 100
+# A trip's last report may come a whole poll before its last stop.
+_ARRIVAL_M = 500
+
+_TRIP = (*RUN_KEY, "vehicle_id", "departed_ts")
 
 
 def _with_departure(trips: DataFrame) -> DataFrame:
@@ -29,24 +37,42 @@ def _with_departure(trips: DataFrame) -> DataFrame:
     return trips.withColumn("departed_ts", F.get(track, first_away - 1).ts)
 
 
+def _is_well_attested(count: str, peers: Sequence[str]) -> Column:
+    best = F.max(count).over(Window.partitionBy(*peers))
+    return (F.col(count) >= MIN_SIGHTINGS) & (F.col(count) >= MIN_SHARE * best)
+
+
+def _arrivals(departed: DataFrame, stops: DataFrame) -> DataFrame:
+    """The stop nearest to where each trip ends. Vehicles sign off there, so it shows as no halt."""
+    end, stop = F.col("end"), geo.row_place()
+    nearby = stops.withColumn("district", F.explode(geo.surrounding_ids(geo.cell_id(stop, DISTRICT_GRID))))
+    return (
+        departed.select(*_TRIP, arrays.last(F.col("track")).alias("end"))
+        .withColumn("district", geo.cell_id(end, DISTRICT_GRID))
+        .join(nearby, ["district", "agency_id"])
+        .where(geo.is_within(end, stop, _ARRIVAL_M))
+        .groupBy(*_TRIP, "end.ts")
+        .agg(F.min_by("component", geo.distance_m(end, stop)).alias("component"))
+    )
+
+
 def _stop_sequences(departed: DataFrame) -> DataFrame:
-    """The stops at which a run's trips halt, numbered by their usual `offset_s` from departure."""
-    halted = materialize(network.halts(departed, *RUN_KEY, "vehicle_id", "departed_ts"))
-    stop = [*RUN_KEY, "component"]
+    """The stops at which a run's trips halt or end, numbered by their usual `offset_s` from departure."""
+    halts = materialize(network.halts(departed, *_TRIP))
+    at_stops = halts.join(network.stop_cells(halts), ["agency_id", "node"])
+    centers = [F.round(F.avg(axis), 6).alias(axis) for axis in ("lng", "lat")]
+    stops = materialize(at_stops.groupBy("agency_id", "component").agg(*centers))
     calls = (
-        halted.join(network.stop_cells(halted), ["agency_id", "node"])
-        .groupBy(*stop, "vehicle_id", "departed_ts")
-        .agg(
-            F.greatest(F.min("ts") - F.col("departed_ts"), F.lit(0)).alias("offset"),
-            F.avg("lng").alias("lng"),
-            F.avg("lat").alias("lat"),
-        )
+        at_stops.select(*_TRIP, "ts", "component")
+        .unionByName(_arrivals(departed, stops))
+        .groupBy(*_TRIP, "component")
+        .agg(F.greatest(F.min("ts") - F.col("departed_ts"), F.lit(0)).alias("offset"))
     )
-    places = calls.groupBy(stop).agg(*[F.round(F.avg(axis), 6).alias(axis) for axis in ("lng", "lat")])
     return (
-        exact_percentiles(calls, stop, "offset", {"offset_s": 50}, count_as="trip_count")
-        .where(F.col("trip_count") >= MIN_TRIPS)
-        .join(places, stop)
+        exact_percentiles(calls, (*RUN_KEY, "component"), "offset", {"offset_s": 50}, count_as="trip_count")
+        .withColumn("is_stop", _is_well_attested("trip_count", RUN_KEY))
+        .where("is_stop")
+        .join(stops, ["agency_id", "component"])
         .withColumn("stop_no", F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy("offset_s", "lng", "lat")))
     )
 
@@ -68,7 +94,8 @@ def _usual_departures(departed: DataFrame, zone: str) -> DataFrame:
         .withColumn("days", F.size(F.array_distinct(F.flatten(F.collect_list("dates").over(close)))))
         .withColumn("strength", F.struct("days", F.size("dates"), -F.col("minute")))
         .withColumn("is_peak", F.col("strength") == F.max("strength").over(rivals))
-        .where(F.col("is_peak") & (F.col("days") >= MIN_DAYS))
+        .withColumn("is_regular", _is_well_attested("days", service))
+        .where(F.col("is_peak") & F.col("is_regular"))
         .groupBy(*RUN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("minute", "is_weekend"))).alias("departures"))
     )
@@ -80,9 +107,8 @@ def observed_timetable(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     A stop's times are the run's usual departures plus the stop's usual offset. As in printed
     timetables, a trip that passes midnight counts on beyond 24:00.
     """
-    departed = materialize(
-        _with_departure(trips.where(F.col("run_id").isNotNull())).select(*RUN_KEY, "vehicle_id", "departed_ts", "track")
-    ).where(F.col("departed_ts").isNotNull())
+    timed = _with_departure(trips.where(F.col("run_id").isNotNull()))
+    departed = materialize(timed.select(*_TRIP, "track")).where(F.col("departed_ts").isNotNull())
 
     def time_at_stop(departure: Column) -> Column:
         minute = departure.minute + F.round(F.col("offset_s") / MINUTE_S).cast("bigint")

@@ -23,7 +23,7 @@ from vehiclepaths.workspace import materialize, materialize_counted
 EDGES_PER_TASK = 1_000_000
 
 
-def _contract_share(edges: pd.DataFrame) -> pd.DataFrame:
+def _merge_connected(edges: pd.DataFrame) -> pd.DataFrame:
     """Point each node of some edges at the node of lowest rank that those edges connect it to."""
     ends = pd.DataFrame(
         {"rank": np.concatenate([edges.rank_a, edges.rank_b]), "node": np.concatenate([edges.a, edges.b])}
@@ -52,7 +52,7 @@ def _leaders(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
             *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"],
         )
         .groupBy("agency_id", "share")
-        .applyInPandas(_contract_share, f"agency_id string, node {node_type}, rank bigint, leader {node_type}")
+        .applyInPandas(_merge_connected, f"agency_id string, node {node_type}, rank bigint, leader {node_type}")
         .groupBy("agency_id", "node")
         .agg(F.min(F.struct("rank", "leader")).leader.alias("leader"))
     )

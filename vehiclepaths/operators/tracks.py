@@ -64,4 +64,5 @@ def without_copies(fingerprinted: DataFrame, *measures: Column | str) -> DataFra
     fingerprint, so no point enters the shuffle.
     """
     measured = fingerprinted.select("path_id", *CONTENT, *measures)
-    return measured.groupBy(measured.columns[1:]).agg(F.min("path_id").alias("path_id")).drop(*FINGERPRINT)
+    lowest = [F.min(name).alias(name) for name in measured.columns if name not in CONTENT]
+    return measured.groupBy(*CONTENT).agg(*lowest).drop(*FINGERPRINT)

@@ -64,4 +64,4 @@ def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's shape, pace and halts are for its route and time of day."""
-    return anomalies.anomaly_scores(_trips(spark, data_dir))
+    return anomalies.score_paths(load(spark, data_dir, "archived_paths"))

@@ -66,14 +66,15 @@ def watch_for_silence(
         lateness_s=lateness_s,
         one_per_instant=True,
         timeout=GroupStateTimeout.EventTimeTimeout,
-    ).withColumns(
+    )
+    dated = events.withColumns(
         {
             "last_seen_ts": F.timestamp_seconds("seen_s"),
             "returned_ts": F.timestamp_seconds("returned_s"),
             "seen_date": clock.utc_date(F.col("seen_s")),
         }
     )
-    return _event_log(pings.sparkSession, output_dir).stream_writer(events, checkpoint_dir)
+    return _event_log(pings.sparkSession, output_dir).stream_writer(dated, checkpoint_dir)
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

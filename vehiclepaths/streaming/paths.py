@@ -70,7 +70,8 @@ def _as_paths(rows: DataFrame) -> DataFrame:
 def finished_paths(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, lateness_s: int = LATENESS_S) -> DataFrame:
     """The stream of paths that a later ping of their key has finished, from a stream of landed pings.
 
-    Pings at or behind the watermark, which all agencies share, are dropped.
+    Pings at or behind the watermark, which all agencies share, are dropped. The state holds one
+    open path for every key ever seen; `idle_paths` keeps none for keys that have gone quiet.
     """
     rows = ping_rules.with_seconds(pings.where(ping_rules.is_complete() & F.col("event_ts").isNotNull())).select(
         *PATH_KEY,
