@@ -42,6 +42,14 @@ def test_from_feed_through_the_queue_to_a_map(run, tmp_path):
     assert feature_count(tmp_path / f"maps/bus_{DAY}_ALL.geojson") == 2
 
 
+def test_standing_jobs_fill_a_store(run, tmp_path):
+    run("enqueue --input @vehicle_snapshots.parquet --admit bus --output @queue")
+    run("stream-queue --input @queue/messages --store @store --checkpoint @queue-checkpoint --once")
+    run("stream-routes --input @route_snapshots.* --store @store --checkpoint @routes-checkpoint --once")
+    run(f"draw-map --store @store --output @maps --agency bus --date {DAY}")
+    assert feature_count(tmp_path / f"maps/bus_{DAY}_ALL.geojson") == 1
+
+
 def test_from_feed_through_the_stream_to_an_export(run, tmp_path):
     run("land --input @vehicle_snapshots.parquet --admit bus rail --output @landing")
     run("stream-paths --input @landing/pings --output @paths --checkpoint @checkpoint --once")
@@ -54,6 +62,7 @@ def test_from_feed_through_the_stream_to_an_export(run, tmp_path):
 @pytest.mark.parametrize(
     "command",
     [
+        "stream-land --input @vehicle_snapshots.* --admit bus",
         "stream-feed --input @vehicle_snapshots.* --admit bus",
         "stream-message-dedup --input @ping_messages.*",
         "stream-positions --input @pings.* --routes @routes.parquet",

@@ -53,6 +53,13 @@ def test_single_and_batched_requests_agree(spark, stored, agency_id, iso_date, r
     assert values(maps.requested_features(*stored, **request), "vehicle_id") == vehicles
 
 
+def test_answers_in_files_equal_answers_in_values(spark, awkward_dir, tmp_path):
+    tables = [load(spark, awkward_dir, name) for name in ("read_requests", "open_paths", "archived_paths", "routes")]
+    answers = {row[:3]: json.loads(row.geojson) for row in maps.answer_requests(*tables).collect()}
+    listed, files = maps.write_answers(*tables, str(tmp_path)).collect(), files_in(tmp_path)
+    assert {row[:3]: files[row.file_name] for row in listed} == answers
+
+
 def test_feature_lines(stored, tmp_path):
     maps.write_feature_lines(stored[1].where("route_id = '801'"), str(tmp_path))
     (file,) = tmp_path.glob(f"**/agency_id=bus/local_date={DAY}/part-*")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import DAY, T0, arrow_table, item, message, ping, response, table, times, values
 from vehiclepaths.session import derived_session
+from vehiclepaths.sources import feeds
+from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import path_folders
 from vehiclepaths.sources.tables import stream_as
@@ -89,6 +91,18 @@ def test_path_stream_takes_ten_files_per_batch(spark, stream):
     assert times(paths.held_paths(spark, stream.checkpoint)) == [list(range(0, 720, 60))]
 
 
+def test_path_stream_may_start_before_anything_has_landed(spark, stream):
+    query = paths.build_paths(stream.spark, stream.inbox, stream.output, stream.checkpoint).start()
+    try:
+        query.processAllAvailable()
+        items = feeds.vehicle_items(table(spark, "vehicle_snapshots", response(0, item()), response(900, item())))
+        LandingArea(spark, stream.inbox).land(items)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(path_folders(spark, stream.output, "json").read(), "agency_id", "local_date") == [("bus", DAY)]
+
+
 def test_repeat_from_a_finished_path_stays_out_of_the_next(spark, stream):
     stream.land(0, 1000)
     stream.land(0)

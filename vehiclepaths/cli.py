@@ -16,10 +16,11 @@ from vehiclepaths.jobs import chains, history, ingest, maintenance, maps, routes
 from vehiclepaths.plans import named_queries
 from vehiclepaths.session import get_session
 from vehiclepaths.sources.landing import ORIGIN, LandingArea
+from vehiclepaths.sources.messages import stream_messages
 from vehiclepaths.sources.path_store import PathStore, read_paths
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.sources.tables import read_as, stream_as
-from vehiclepaths.streaming import alerts, boards, paths, tracker
+from vehiclepaths.streaming import alerts, boards, paths, standing_jobs, tracker
 from vehiclepaths.streaming import ingest as intake
 from vehiclepaths.streaming.replay import run_available
 
@@ -47,6 +48,10 @@ def _optional(flag: str, meaning: str, **settings) -> Option:
     return flag, {"help": f"{meaning} (default %(default)s)" if "default" in settings else meaning, **settings}
 
 
+def _files_per_batch(default: int = FILES_PER_BATCH) -> Option:
+    return _optional("--files-per-batch", "input files per micro-batch, 0 for all", type=int, default=default)
+
+
 def _lateness(default_s: int = LATENESS_S) -> Option:
     return _optional("--lateness", "seconds by which a ping may trail the newest one", type=int, default=default_s)
 
@@ -71,12 +76,8 @@ TIMEOUT = _optional("--timeout", "seconds of silence that end a path", type=int,
 ZONE = _optional("--zone", "time zone of local dates", default=LOCAL_ZONE)
 LOAD = _required("--load", "number of this load, higher than that of earlier ones", type=int)
 CHECKPOINT = _required("--checkpoint", "folder in which the stream keeps its progress and state")
-STREAM = (
-    OUTPUT,
-    CHECKPOINT,
-    _optional("--files-per-batch", "input files per micro-batch, 0 for all", type=int, default=FILES_PER_BATCH),
-    _optional("--once", "stop when the input that has arrived is done", action="store_true"),
-)
+ONCE = _optional("--once", "stop when the input that has arrived is done", action="store_true")
+STREAM = (OUTPUT, CHECKPOINT, ONCE, _files_per_batch())
 
 
 def _admitted(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -94,6 +95,10 @@ def _arriving(spark: SparkSession, args: Arguments, table: str = "pings") -> Dat
     return stream_as(spark, args.input, table, args.files_per_batch)
 
 
+def _arriving_messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_messages(spark, args.input, args.files_per_batch)
+
+
 def _report_quarantine(spark: SparkSession, folder: str) -> None:
     print(f"In {folder}/quarantine:")
     Quarantine(spark, f"{folder}/quarantine").read().groupBy("source", "problem").count().show(truncate=False)
@@ -215,6 +220,26 @@ def live_maps(spark: SparkSession, args: Arguments) -> None:
     _report_quarantine(spark, args.output)
 
 
+@_command(RESPONSES, *STREAM, *ADMITTED)
+def stream_land(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    """Continuously land vehicle feed items."""
+    snapshots = _arriving(spark, args, "vehicle_snapshots")
+    return standing_jobs.land_responses(snapshots, _admitted(spark, args), args.output, args.checkpoint)
+
+
+@_command(MESSAGES, STORE, CHECKPOINT, ONCE, _files_per_batch(0), TIMEOUT)
+def stream_queue(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    """Continuously work off queued messages against a store."""
+    messages = _arriving_messages(spark, args)
+    return standing_jobs.track_messages(messages, args.store, args.checkpoint, args.timeout)
+
+
+@_command(RESPONSES, STORE, CHECKPOINT, ONCE, _files_per_batch())
+def stream_routes(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    """Continuously refresh a store's route catalogs."""
+    return standing_jobs.refresh_catalogs(_arriving(spark, args, "route_snapshots"), args.store, args.checkpoint)
+
+
 @_command(LANDING, *STREAM, _lateness(), TIMEOUT)
 def stream_paths(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously turn landed pings into finished paths."""
@@ -249,7 +274,7 @@ def stream_feed(spark: SparkSession, args: Arguments) -> DataStreamWriter:
 
 
 @_command(LANDING, *STREAM)
-def stream_landed(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+def stream_to_parquet(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously copy landed pings to Parquet."""
     return intake.convert_landed_pings(spark, args.input, args.output, args.checkpoint, args.files_per_batch)
 
@@ -269,7 +294,7 @@ def stream_ping_dedup(spark: SparkSession, args: Arguments) -> DataStreamWriter:
 @_command(MESSAGES, *STREAM)
 def stream_message_dedup(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously pass on one message per deduplication id."""
-    return intake.drop_repeated_messages(_arriving(spark, args, "ping_messages"), args.output, args.checkpoint)
+    return intake.drop_repeated_messages(_arriving_messages(spark, args), args.output, args.checkpoint)
 
 
 @_command(PINGS, *STREAM, _required("--routes", "Parquet table of routes"))

@@ -23,24 +23,21 @@ def positions(points: Column) -> Column:
     )
 
 
-def position_texts(points: Column) -> Column:
-    """Points as JSON positions. They are joined by hand so that `ts` stays an integer."""
-    return F.transform(points, lambda point: number_array(point.lng, point.lat, point.alt, point.ts))
-
-
-def number_array(*numbers: Column) -> Column:
-    """JSON text of an array whose numbers each keep the spelling of their own type."""
-    return F.concat(F.lit("["), F.concat_ws(",", *numbers), F.lit("]"))
+def position_texts(points: Column, on_ground: bool = False) -> Column:
+    """Each point's numbers, comma-separated. They are joined by hand so that `ts` stays an integer."""
+    return F.transform(
+        points, lambda point: F.concat_ws(",", point.lng, point.lat, F.lit(0.0) if on_ground else point.alt, point.ts)
+    )
 
 
-def line_feature(position_json: Column, properties: Column) -> Column:
-    """A LineString Feature from an array of JSON positions and a struct of properties."""
+def line_feature(texts: Column, properties: Column) -> Column:
+    """A LineString Feature from a non-empty array of `position_texts` and a struct of properties."""
     return F.concat(
         F.lit('{"type":"Feature","properties":'),
         F.to_json(properties),
-        F.lit(',"geometry":{"type":"LineString","coordinates":['),
-        F.array_join(position_json, ","),
-        F.lit("]}}"),
+        F.lit(',"geometry":{"type":"LineString","coordinates":[['),
+        F.concat_ws("],[", texts),
+        F.lit("]]}}"),
     )
 
 

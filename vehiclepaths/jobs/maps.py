@@ -22,13 +22,25 @@ def answer_requests(requests: DataFrame, open_paths: DataFrame, archive: DataFra
     """A FeatureCollection for each distinct (`agency_id`, `iso_date`, `route_id`) request.
 
     No date asks for the agency's open paths, a date for its archived paths of that day on
-    catalogued routes, and a date with a route for that route's day.
+    catalogued routes, and a date with a route for that route's day. Each answer is one value and
+    must fit in memory; `write_answers` has no such limit.
     """
     selections = lookup.map_selections(requests)
     selected = lookup.map_paths(selections, open_paths, archive, routes)
     return features.collect_features(selections, features.map_features(selected))
 
 
+def write_answers(
+    requests: DataFrame, open_paths: DataFrame, archive: DataFrame, routes: DataFrame, output_dir: str
+) -> DataFrame:
+    """`answer_requests` with a file of any size per request. Returns each request with its `file_name`."""
+    selections = lookup.map_selections(requests)
+    answers = features.map_features(lookup.map_paths(selections, open_paths, archive, routes))
+    name = geojson_files.stored_name(*[F.col(f"selection.{part}") for part in ("agency_id", "iso_date", "route_id")])
+    geojson_files.write_collections(selections, answers, name, output_dir)
+    return selections.select("selection.*", name.alias("file_name"))
+
+
 def requested_features(
     open_paths: DataFrame,
     archive: DataFrame,

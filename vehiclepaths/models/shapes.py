@@ -79,5 +79,5 @@ def center_lines(trips: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("station", "position"))).position.alias("positions"),
         )
     )
-    line = F.transform("positions", lambda position: F.to_json(position))
+    line = F.transform("positions", lambda position: F.concat_ws(",", position.cast("array<string>")))
     return lines.withColumn("feature", geojson.line_feature(line, F.struct(*RUN_KEY, "trip_count", "length_m")))

@@ -10,14 +10,11 @@ from vehiclepaths.functions import arrays, geojson, points
 
 
 def drop_zero_points(paths: DataFrame) -> DataFrame:
-    """Remove points with a zero coordinate, count them as `dropped_points`, and level the rest."""
-    stored = F.col("coordinates")
-    kept = F.transform(points.drawable(stored), lambda point: point.withField("alt", F.lit(0.0)))
+    """Remove the points with a zero coordinate, and count them as `dropped_points`."""
+    dropped = (F.size("coordinates") - F.size("_kept")).cast("bigint")
     return (
-        paths.withColumn("_kept", arrays.once(kept))
-        .withColumns(
-            {"dropped_points": (F.size(stored) - F.size("_kept")).cast("bigint"), "coordinates": F.col("_kept")}
-        )
+        paths.withColumn("_kept", arrays.once(points.drawable(F.col("coordinates"))))
+        .withColumns({"dropped_points": dropped, "coordinates": F.col("_kept")})
         .drop("_kept")
     )
 
@@ -36,7 +33,7 @@ def map_features(paths: DataFrame, min_points: int = MIN_DRAWABLE_POINTS) -> Dat
         geojson.run_label().alias("run_id"),
         F.col("local_date").cast("string").alias("local_iso_date"),
     )
-    line = geojson.position_texts(F.col("coordinates"))
+    line = geojson.position_texts(F.col("coordinates"), on_ground=True)
     return drawable_paths(paths, min_points).withColumn("feature", geojson.line_feature(line, properties))
 
 

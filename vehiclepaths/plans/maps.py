@@ -18,6 +18,10 @@ def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.map_selections(load(spark, data_dir, "read_requests"))
 
 
+def _map_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [load(spark, data_dir, table) for table in ("read_requests", "open_paths", "archived_paths", "routes")]
+
+
 def _filed_archive(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     history = path_folders(spark, new_folder(spark, "paths"), file_format)
     history.append(load(spark, data_dir, "archived_paths"))
@@ -89,8 +93,12 @@ def feature_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distinct map request with a FeatureCollection."""
-    tables = ("read_requests", "open_paths", "archived_paths", "routes")
-    return maps.answer_requests(*[load(spark, data_dir, table) for table in tables])
+    return maps.answer_requests(*_map_tables(spark, data_dir))
+
+
+def geojson_query_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every distinct map request with a FeatureCollection file, which may be of any size."""
+    return maps.write_answers(*_map_tables(spark, data_dir), new_folder(spark, "answers"))
 
 
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vehiclepaths.defaults import HOUR_S
 from vehiclepaths.functions import clock
-from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, PATHS
+from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, PATHS
 from vehiclepaths.sources import landing
 from vehiclepaths.sources.folders import no_rows
 from vehiclepaths.sources.messages import MessageTable
-from vehiclepaths.sources.path_store import path_folders
+from vehiclepaths.sources.path_store import PathStore, path_folders
 from vehiclepaths.sources.tables import load
-from vehiclepaths.streaming import alerts, boards, ingest, paths, tracker
+from vehiclepaths.streaming import alerts, boards, ingest, paths, standing_jobs, tracker
 from vehiclepaths.streaming.replay import Replay, time_loads
 
 LATENESS_BLOCK_S = 6 * HOUR_S
@@ -89,6 +89,17 @@ def stream_vehicle_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.tracked_paths(spark, _replay(spark, data_dir, "pings", "event_ts", tracker.track_vehicles)).read()
 
 
+def stream_queue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished and the open paths in a store after the message queue has streamed through it."""
+    messages, replay = load(spark, data_dir, "ping_messages"), Replay(spark, "queue")
+    store = PathStore(spark, replay.output)
+    store.open_paths.initialize(load(spark, data_dir, "open_paths"))
+    loads = messages.withColumn("load", time_loads(messages, "sent_ts"))
+    replay.run_table(loads, "ping_messages", standing_jobs.track_messages)
+    finished = store.archive.read().select(*PATH_COLUMNS, F.lit(False).alias("is_open"))
+    return finished.unionByName(store.open_paths.read().withColumn("is_open", F.lit(True))).drop("latest_ts")
+
+
 def _watermark_s(query: StreamingQuery) -> int | None:
     """The watermark under which a query's first batch ran. Spark reports none as the epoch."""
     return int(datetime.fromisoformat(query.recentProgress[0].eventTime["watermark"]).timestamp()) or None

@@ -14,6 +14,7 @@ from vehiclepaths.functions import clock, json_values
 from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources.feeds import NUMBER_FIELDS, TEXT_FIELDS
 from vehiclepaths.sources.folders import FolderTable, with_folder_agency
+from vehiclepaths.sources.tables import follow
 
 ORIGIN = "_origin"
 ORIGIN_FIELDS = ("fetched_micros", "source_id", "seq")
@@ -73,6 +74,8 @@ def _as_pings(lines: DataFrame) -> DataFrame:
 
 
 class LandingArea:
+    """The landed lines under one folder. They are written as text and read as JSON."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._text = FolderTable(spark, path, f"line string, {_FOLDERS}", file_format="text")
         self._json = FolderTable(spark, path, f"{_LINE_FIELDS}, {_FOLDERS}", file_format="json")
@@ -101,8 +104,6 @@ class LandingArea:
         return _as_pings(self._json.read())
 
     def ping_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        """`pings` as a stream, oldest files first. None takes all waiting files in one batch."""
-        reader = self._json.spark.readStream.schema(self._json.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _as_pings(with_folder_agency(reader.json(self._json.path)))
+        """`pings` as a stream. None takes all waiting files in one batch."""
+        lines = follow(self._json.spark, self._json.path, self._json.schema, files_per_batch, "json")
+        return _as_pings(with_folder_agency(lines))

@@ -11,6 +11,7 @@ from vehiclepaths.defaults import LOCAL_ZONE, MESSAGE_MEMORY_DAYS, MICROS_PER_S,
 from vehiclepaths.functions import arrays, clock, geojson
 from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, MESSAGE_CONTENT
 from vehiclepaths.sources.folders import FolderTable
+from vehiclepaths.sources.tables import follow
 
 # Wide enough for any response number followed by any item position.
 _MESSAGE_ID = "decimal(30,0)"
@@ -47,7 +48,7 @@ def encode(items: DataFrame, zone: str = LOCAL_ZONE, interval_s: int = REFRESH_I
         F.col("agency_id").alias("group_id"),
         F.concat_ws(":", "agency_id", "vehicle_id", clock.bucket(seconds, interval_s)).alias("dedup_id"),
         attributes.alias("message_attributes"),
-        geojson.number_array(F.col("lng"), F.col("lat"), exact_seconds).alias("body"),
+        F.concat(F.lit("["), F.concat_ws(",", "lng", "lat", exact_seconds), F.lit("]")).alias("body"),
     )
 
 
@@ -92,6 +93,11 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def stream_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a folder of messages: a `MessageTable`, or a queue's export with plain bigint ids."""
+    return follow(spark, folder, f"message_id {_MESSAGE_ID}, {MESSAGE_CONTENT}", files_per_batch)
+
+
 def _sent_date() -> Column:
     return clock.utc_date(F.unix_seconds("sent_ts"))
 

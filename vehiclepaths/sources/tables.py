@@ -17,9 +17,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def follow(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None, file_format: str = "parquet"
+) -> DataFrame:
+    """Stream the files that arrive in a folder, oldest first. Without a limit, a batch takes all that wait."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    return reader.load(folder, file_format, schema).select(StructType.fromDDL(schema).names)
+
+
 def stream_as(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder into which Parquet files of an input table arrive."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(StructType.fromDDL(INPUT_TABLES[table]).names)
+    """`follow` a folder with the schema of an input table."""
+    return follow(spark, folder, INPUT_TABLES[table], files_per_batch)

@@ -13,6 +13,7 @@ from vehiclepaths.operators.groups import first_per
 from vehiclepaths.schemas import PING_ARRIVAL, ROUTE_KEY, VEHICLE_KEY
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.folders import FolderTable
+from vehiclepaths.streaming.standing_jobs import for_each_batch
 from vehiclepaths.workspace import cached
 
 WINDOW_S = 600
@@ -35,7 +36,7 @@ def keep_latest_positions(
     The newest of the stored and the new pings wins, so neither their order nor a replay matters.
     """
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame) -> None:
         table = _positions(batch.sparkSession, output_dir)
         stored = table.read().drop("route_name")
         candidates = stored.unionByName(batch.select(stored.columns)).withColumn("age", -F.unix_micros("event_ts"))
@@ -43,7 +44,7 @@ def keep_latest_positions(
         with cached(batch.select("agency_id").distinct()) as agencies:
             table.replace(latest.join(routes, list(ROUTE_KEY), "left"), agencies)
 
-    return ping_rules.locatable(pings).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    return for_each_batch(ping_rules.locatable(pings), checkpoint_dir, upsert)
 
 
 def read_positions(spark: SparkSession, output_dir: str, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
@@ -86,12 +87,11 @@ def count_route_activity(
 ) -> DataStreamWriter:
     """Log the new counts of every window that a batch touches, which lets late pings correct it."""
 
-    def log(batch: DataFrame, _batch_id: int) -> None:
+    def log(batch: DataFrame) -> None:
         dated = batch.withColumn("day", clock.utc_date(F.col("window_ts")))
         _activity_log(batch.sparkSession, output_dir).append(dated)
 
-    updates = route_activity(pings, lateness_s).writeStream.outputMode("update")
-    return updates.foreachBatch(log).option("checkpointLocation", checkpoint_dir)
+    return for_each_batch(route_activity(pings, lateness_s), checkpoint_dir, log).outputMode("update")
 
 
 def read_route_activity(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from vehiclepaths.sources import feeds
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
+from vehiclepaths.streaming.standing_jobs import for_each_batch
 from vehiclepaths.workspace import cached
 
 CONVERTED_PINGS = (
@@ -107,10 +108,10 @@ def drop_repeated_messages(
     the whole table. A redelivery keeps its sending time and is caught however late it comes.
     """
 
-    def pass_on(batch: DataFrame, _batch_id: int) -> None:
+    def pass_on(batch: DataFrame) -> None:
         table = MessageTable(batch.sparkSession, output_dir)
         with cached(first_per(batch, ["dedup_id"], MESSAGE_ARRIVAL)) as firsts:
             passed = table.read() if memory_days is None else table.read_around(firsts, memory_days)
             table.append(firsts.join(passed, "dedup_id", "left_anti"))
 
-    return messages.writeStream.foreachBatch(pass_on).option("checkpointLocation", checkpoint_dir)
+    return for_each_batch(messages, checkpoint_dir, pass_on)

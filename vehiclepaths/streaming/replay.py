@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vehiclepaths import workspace
+from vehiclepaths.defaults import MINUTE_S
+from vehiclepaths.functions import clock
 from vehiclepaths.session import derived_session, fixed_partitions
 from vehiclepaths.sources import filesystem
 from vehiclepaths.sources.tables import stream_as
@@ -36,14 +38,14 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def time_loads(rows: DataFrame, time: str) -> Column:
-    """Number equal spans of `time`, enough of them to keep an average micro-batch of bounded size."""
-    seconds = F.unix_seconds(time)
-    first, last, row_count = rows.agg(F.min(seconds), F.max(seconds), F.count("*")).first()
+    """Number equal spans of `time` in whole minutes, enough of them to keep an average micro-batch of bounded size."""
+    minute = clock.bucket(F.unix_seconds(time), MINUTE_S)
+    first, last, row_count = rows.agg(F.min(minute), F.max(minute), F.count("*")).first()
     if not row_count:
         return F.lit(0)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     loads = max(MIN_LOADS, math.ceil(row_count / (cores * ROWS_PER_CORE)))
-    return F.floor((seconds - first) / math.ceil((last - first + 1) / loads))
+    return F.floor((minute - first) / math.ceil((last - first + 1) / loads))
 
 
 class Replay:
