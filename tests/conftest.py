@@ -6,6 +6,7 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables, write_tables
 from vehiclepaths.session import get_session
+from vehiclepaths.streaming.replay import RENAMING_FILE_MANAGER
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.streaming.checkpointFileManagerClass": RENAMING_FILE_MANAGER,
         "spark.log.level": "ERROR",
         "spark.driver.memory": "6g",
         # Tiny jobs end before the optimizing compiler would pay off.

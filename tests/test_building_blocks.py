@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tests.rows import values
 from vehiclepaths.operators import graphs
 from vehiclepaths.operators.groups import exact_percentiles, first_per, last_per
-from vehiclepaths.operators.joins import salted_join
+from vehiclepaths.operators.joins import join_summary, salted_join
 from vehiclepaths.operators.ordered import number_segments, with_neighbors, with_recent_previous
+from vehiclepaths.session import derived_session
 
 timelines = st.lists(st.lists(st.integers(-30, 90), min_size=1, max_size=25), min_size=5, max_size=12)
 few_examples = settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -87,6 +88,17 @@ def test_salted_join_is_exact_and_spreads_a_hot_key(spark):
     assert len(tasks) > 1
 
 
+def test_hot_key_is_split_when_joined_with_its_own_summary(spark):
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    rows = derived_session(spark, as_if_huge).range(50_000).withColumn("key", F.least("id", F.lit(100)))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    assert joined.toArrow().to_pandas().query("key == 100").task.nunique() > 1
+
+
 def least_costs(edges: list[tuple], source: int) -> dict[int, int]:
     settled, queue = {}, [(0, source)]
     while queue:

@@ -9,6 +9,7 @@ from vehiclepaths.functions import geo
 from vehiclepaths.functions.geo import CELL, STREET_GRID
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.groups import grain
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import AGENCY_DAY, ROUTE_KEY, VEHICLE_KEY
 
 # 2**14 registers keep a sketch near 16 kB at a standard error of 0.8 percent.
@@ -68,7 +69,7 @@ def busy_cells(pings: DataFrame, one_in: int = 200) -> DataFrame:
     )
     totals = cells.groupBy("agency_id").agg(F.sum("ping_estimate").alias("agency_pings"))
     return (
-        cells.join(totals, "agency_id")
+        join_summary(cells, totals, ["agency_id"])
         .where(F.col("ping_estimate") * one_in >= F.col("agency_pings"))
         .select("agency_id", *CELL, "agency_pings", "ping_estimate")
     )

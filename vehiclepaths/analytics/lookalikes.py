@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays, bitsets, geo
 from vehiclepaths.functions.geo import DISTRICT_GRID
-from vehiclepaths.operators.joins import salted_join
+from vehiclepaths.operators.joins import join_summary, salted_join
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -71,7 +71,8 @@ def _delegate_candidates(shapes: DataFrame) -> DataFrame:
         .where(first.route_id != last.route_id)
     )
     foreign = F.when(first.route_id != F.col("route_id"), first["shape"]).otherwise(last["shape"])
-    return members.join(delegates, ["bucket", "agency_id"]).select("shape", foreign.alias("partner")).distinct()
+    offered = join_summary(members, delegates, ("bucket", "agency_id"))
+    return offered.select("shape", foreign.alias("partner")).distinct()
 
 
 def _by_cell(shapes: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def _probes(unmatched: DataFrame, shapes: DataFrame) -> DataFrame:
     that they use none of those.
     """
     of_route = _by_cell(shapes).groupBy(*_AT_CELL, "route_id").agg(F.count("*").alias("own"))
-    usage = of_route.join(of_route.groupBy(_AT_CELL).agg(F.sum("own").alias("all")), _AT_CELL).select(
+    usage = join_summary(of_route, of_route.groupBy(_AT_CELL).agg(F.sum("own").alias("all")), _AT_CELL).select(
         *_AT_CELL, "route_id", (F.col("all") - F.col("own")).alias("foreign")
     )
     rarest_first = F.row_number().over(Window.partitionBy("shape").orderBy("foreign", "cell"))

@@ -13,6 +13,7 @@ from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import CELL, STREET_GRID
 from vehiclepaths.operators import tracks
 from vehiclepaths.operators.groups import sum_where
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -134,7 +135,7 @@ def _lonely_cells(track_cells: DataFrame, min_vehicles: int) -> DataFrame:
         .groupBy(F.col("center").alias("cell"), *ROUTE_KEY)
         .agg((F.min("low") == F.max("high")).alias("is_lonely"))
         .where("is_lonely")
-        .join(judged.where(F.col("vehicles") >= min_vehicles), list(ROUTE_KEY), "left_semi")
+        .transform(join_summary, judged.where(F.col("vehicles") >= min_vehicles), ROUTE_KEY, "left_semi")
     )
 
 

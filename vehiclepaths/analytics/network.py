@@ -9,7 +9,7 @@ from vehiclepaths.functions import bitsets, geo, points
 from vehiclepaths.functions.geo import CELL, CURB_GRID, DISTRICT_GRID, STREET_GRID
 from vehiclepaths.operators import graphs, tracks
 from vehiclepaths.operators.groups import exact_percentiles
-from vehiclepaths.operators.joins import salted_join
+from vehiclepaths.operators.joins import join_summary, salted_join
 from vehiclepaths.schemas import ROUTE_KEY, VEHICLE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -87,7 +87,7 @@ def interlined_groups(paths: DataFrame, edges_per_task: int = graphs.EDGES_PER_T
     duty = [*VEHICLE_KEY, "local_date"]
     served = materialize(paths.select(*duty, "route_id").distinct())
     ties = (
-        served.join(served.groupBy(duty).agg(F.min("route_id").alias("a")), duty)
+        join_summary(served, served.groupBy(duty).agg(F.min("route_id").alias("a")), duty)
         .select("agency_id", "a", F.col("route_id").alias("b"))
         .distinct()
     )
@@ -110,7 +110,7 @@ def interlined_groups(paths: DataFrame, edges_per_task: int = graphs.EDGES_PER_T
         .agg((F.sum("routes") - 1).alias("direct_links"))
     )
     return (
-        members.join(groups, ["agency_id", "component"])
+        join_summary(members, groups, ("agency_id", "component"))
         .join(links, list(ROUTE_KEY))
         .select(*ROUTE_KEY, "group_route_id", "group_size", "direct_links")
     )
@@ -198,7 +198,7 @@ def _ride_links(paths: DataFrame) -> DataFrame:
 def travel_time_reach(paths: DataFrame, region_cells: int = REGION_CELLS) -> DataFrame:
     """The shortest riding time from each agency's hub, its best-linked cell, to every cell it reaches."""
     links = _ride_links(paths)
-    hubs = (
+    hubs = materialize(
         links.groupBy("agency_id", "a")
         .count()
         .groupBy("agency_id")

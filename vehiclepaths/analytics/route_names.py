@@ -9,6 +9,7 @@ from vehiclepaths.defaults import MICROS_PER_S, MIN_DRAWABLE_POINTS
 from vehiclepaths.functions import points
 from vehiclepaths.operators import catalog
 from vehiclepaths.operators.groups import last_per
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.operators.ordered import number_segments, with_neighbors
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.sources import feeds
@@ -71,7 +72,7 @@ def names_at_path_end(paths: DataFrame, snapshots: DataFrame) -> DataFrame:
     names = catalog.listed_routes(versions).select("snapshot_id", "route_id", "route_name", F.lit(True).alias("listed"))
     return (
         ended.join(in_force, ["agency_id", "micros"])
-        .join(names, ["snapshot_id", "route_id"], "left")
+        .transform(join_summary, names, ("snapshot_id", "route_id"), "left")
         .select("path_id", "snapshot_id", F.col("listed").isNotNull().alias("listed"), "route_name")
     )
 

@@ -12,6 +12,7 @@ from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID
 from vehiclepaths.operators import tracks
 from vehiclepaths.operators.groups import exact_percentiles, grain, sum_where
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.operators.ordered import with_neighbors
 from vehiclepaths.schemas import ROUTE_KEY, RUN_KEY, VEHICLE_KEY
 from vehiclepaths.workspace import materialize
@@ -155,7 +156,7 @@ def endpoint_flows(paths: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("path_count"), F.avg("seconds").alias("mean_duration_s"))
     )
     totals = flows.groupBy(*ROUTE_KEY).agg(F.sum("path_count").alias("route_paths"))
-    return flows.join(totals, list(ROUTE_KEY)).select(
+    return join_summary(flows, totals, ROUTE_KEY).select(
         *ROUTE_KEY,
         *ends,
         "path_count",

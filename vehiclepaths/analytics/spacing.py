@@ -82,7 +82,7 @@ def _bunched_sightings(sightings: DataFrame, within_m: float) -> DataFrame:
         return sightings.withColumns(indexes)
 
     cubes = in_boxes(cube_m)
-    crowded = cubes.groupBy(box).count().where(F.col("count") > 1)
+    crowded = materialize(cubes.groupBy(box).count().where(F.col("count") > 1))
     searches = cubes.join(crowded, box, "left_anti")
     for axis in _AXES:
         reach = [F.floor((F.col("space")[axis] + offset) / zone_m) for offset in (-within_m, within_m)]

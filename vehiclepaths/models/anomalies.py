@@ -9,6 +9,7 @@ from vehiclepaths.defaults import LOCAL_ZONE, STILL_M
 from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import STREET_GRID
 from vehiclepaths.models.trips import usable_trips
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -76,8 +77,7 @@ def anomaly_scores(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     excess = {"shape": F.greatest("shape_z", F.lit(0.0)), "pace": F.abs("pace_z"), "halts": F.abs("halts_z")}
     strongest = F.greatest(*[F.struct(z.alias("z"), F.lit(trait).alias("trait")) for trait, z in excess.items()])
     return (
-        traits.join(in_band, band)
-        .join(all_day, route)
+        join_summary(traits, in_band.join(all_day, route), band)
         .select("path_id", *band, *[z_score(trait).alias(f"{trait}_z") for trait in _MIN_SPREAD])
         .withColumns({"score": F.sqrt(sum(z * z for z in excess.values())), "reason": strongest.trait})
     )

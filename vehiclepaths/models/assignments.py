@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
-from vehiclepaths.operators.joins import spread
+from vehiclepaths.operators.joins import join_summary, spread
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -64,7 +64,7 @@ def _classify(
     confidence = F.coalesce(best.likelihood / F.col("all") * best.explained, F.lit(0.0))
     return (
         asked.join(winners, "path_id", "left")
-        .join(commonest, scope, "left")
+        .transform(join_summary, commonest, scope, "left")
         .select(
             "path_id",
             *scope,

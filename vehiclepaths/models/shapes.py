@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import STILL_M
 from vehiclepaths.functions import arrays, geojson, points
 from vehiclepaths.operators.groups import exact_percentiles
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import RUN_KEY
 from vehiclepaths.workspace import materialize
 
@@ -42,7 +43,7 @@ def _whole_trips(trips: DataFrame) -> DataFrame:
     )
     usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, count_as="trips").drop("trips")
     is_whole = F.abs(F.col("length") / F.col("length_m") - 1) <= _LENGTH_TOLERANCE
-    return measured.join(usual, list(RUN_KEY)).where(is_whole)
+    return join_summary(measured, usual, RUN_KEY).where(is_whole)
 
 
 def _stations(whole: DataFrame, segments: int) -> DataFrame:

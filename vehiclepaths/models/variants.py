@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays
-from vehiclepaths.operators.joins import spread
+from vehiclepaths.operators.joins import join_summary, spread
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
 
@@ -22,8 +22,8 @@ MAX_VARIANTS = 6
 # A further cluster must remove this share of the route's whole spread.
 _MIN_GAIN = 0.01
 _AXES = [f"axis_{i}" for i in range(6)]
-# Box edges on every axis, in mean deviations of the route: at most 9**6 boxes.
-_BOX_EDGES = (-8, -2, -1, -0.33, 0.33, 1, 2, 8)
+# Box edges on every axis, in standard deviations of the route: at most 9**6 boxes.
+_BOX_EDGES = (-6, -1.6, -0.8, -0.25, 0.25, 0.8, 1.6, 6)
 _MAX_LLOYD_STEPS = 30
 
 
@@ -68,19 +68,24 @@ def _boxed_profiles(trips: DataFrame) -> DataFrame:
     axes = [(place[name] * 1e6).cast("bigint") for place in places for name in ("lng", "lat")]
     profiles = materialize(trips.select("path_id", *ROUTE_KEY, *[axis.alias(name) for axis, name in zip(axes, _AXES)]))
 
-    def mean(value: Column | str) -> Column:
-        return (F.sum(value) / F.count("*")).cast("bigint")
+    def mean(value: Column) -> Column:
+        return F.sum(value).cast("double") / F.count("*")
 
-    route = list(ROUTE_KEY)
-    means = profiles.groupBy(route).agg(*[mean(axis).alias(f"mean_{axis}") for axis in _AXES])
-    centered = profiles.join(means, route).withColumns({axis: F.col(axis) - F.col(f"mean_{axis}") for axis in _AXES})
-    scales = centered.groupBy(route).agg((mean(sum(map(F.abs, _AXES))) / len(_AXES)).alias("scale"))
+    exact = [F.col(axis).cast("decimal(10,0)") for axis in _AXES]
+    variance = sum(mean(axis * axis) - F.pow(mean(axis), 2) for axis in exact) / len(_AXES)
+    grids = profiles.groupBy(*ROUTE_KEY).agg(
+        *[mean(axis).cast("bigint").alias(f"mean_{name}") for axis, name in zip(exact, _AXES)],
+        F.sqrt(F.abs(variance)).alias("scale"),
+    )
+    centered = join_summary(profiles, grids, ROUTE_KEY).withColumns(
+        {axis: F.col(axis) - F.col(f"mean_{axis}") for axis in _AXES}
+    )
 
     def level(value: Column) -> Column:
         return F.size(F.filter(F.lit(list(map(float, _BOX_EDGES))), lambda edge: edge * F.col("scale") < value))
 
     box = F.aggregate(F.array(*_AXES), F.lit(0), lambda so_far, value: so_far * (len(_BOX_EDGES) + 1) + level(value))
-    return materialize(centered.join(scales, route).select(*profiles.columns, box.alias("box")))
+    return materialize(centered.select(*profiles.columns, box.alias("box")))
 
 
 def cluster_variants(trips: DataFrame) -> DataFrame:

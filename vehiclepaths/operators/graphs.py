@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import bitsets
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.workspace import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
@@ -45,7 +46,7 @@ def _leaders(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     node_type = edges.schema["a"].dataType.simpleString()
     shares = edges.groupBy("agency_id").agg(F.ceil(F.count("*") / edges_per_task).alias("shares"))
     return (
-        edges.join(shares, "agency_id")
+        join_summary(edges, shares, ["agency_id"])
         .select(
             *edges.columns,
             F.pmod(F.xxhash64("a", "b"), F.col("shares")).alias("share"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.session import fixed_partitions
+from vehiclepaths.workspace import materialize
 
 PAIRS_PER_SHARD = 1_000_000
 
@@ -24,6 +25,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which one key may be hot, with a table that was just aggregated by `keys`.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a fresh
+    aggregate needs none. Rebalancing the summary brings that shuffle back.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null equal to null, keeping the left side's key columns."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -46,7 +56,7 @@ def salted_join(
     shards = sides.groupBy(keys).agg(
         F.least(left_rows, F.ceil(left_rows / pairs_per_shard * right_rows)).alias("_shards")
     )
-    hot = shards.where(F.col("_shards") > 1)
+    hot = materialize(shards.where(F.col("_shards") > 1))
     shard_count = F.coalesce("_shards", F.lit(1))
     salted = left.join(hot, keys, "left").select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), shard_count).alias("_shard")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import clock
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, ROUTE_KEY
 
 EXPORT_SELECTION = (*AGENCY_DAY, "vehicle_id", "route_id")
@@ -54,7 +55,8 @@ def _matching(paths: DataFrame, selections: DataFrame, by_date: bool, by_route:
         (F.col("local_date").cast("string") if by_date else nothing).alias("iso_date"),
         (F.col("route_id") if by_route else nothing).alias("route_id"),
     )
-    return paths.select(selection.alias("selection"), *PATH_COLUMNS).join(selections, "selection", "left_semi")
+    labeled = paths.select(selection.alias("selection"), *PATH_COLUMNS)
+    return join_summary(labeled, selections, ["selection"], "left_semi")
 
 
 def live_paths(selections: DataFrame, open_paths: DataFrame) -> DataFrame:
@@ -100,4 +102,4 @@ def export_paths(selections: DataFrame, paths: DataFrame) -> DataFrame:
             for route in (F.col("route_id"), anything)
         ]
     )
-    return paths.withColumn("selection", F.explode(candidates)).join(selections, "selection", "left_semi")
+    return join_summary(paths.withColumn("selection", F.explode(candidates)), selections, ["selection"], "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import MINUTE_S, PATH_TIMEOUT_S
 from vehiclepaths.functions import arrays, clock, points
 from vehiclepaths.operators.groups import last_per
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.operators.paths import join_pieces, segment_by_assignment
 from vehiclepaths.operators.pings import drop_zero_positions
 from vehiclepaths.schemas import MESSAGE_ARRIVAL, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
@@ -46,7 +47,7 @@ def _one_point_paths(pings: DataFrame, per: Sequence[str]) -> DataFrame:
 def with_liveness(open_paths: DataFrame, ticks: DataFrame, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
     """Add `last_now` and `is_alive` as of each agency's tick, null for an agency without one."""
     last_ts = arrays.last(F.col("coordinates")).ts
-    return open_paths.join(ticks, "agency_id", "left").withColumn(
+    return join_summary(open_paths, ticks, ["agency_id"], "left").withColumn(
         "is_alive", points.is_alive(last_ts, F.col("last_now"), timeout_s)
     )
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import versions
 from vehiclepaths.sources.folders import no_rows
@@ -82,7 +83,7 @@ class AgencyTable:
         with versions.publishing(self.spark, self.path) as version:
             folder = versions.folder(self.path, version)
             new_rows = (
-                rows.join(agencies, "agency_id", "left_semi")
+                join_summary(rows, agencies, ["agency_id"], "left_semi")
                 .select(*columns, F.lit(version).alias("version"))
                 .hint("rebalance", "agency_id")
                 .sortWithinPartitions("agency_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import LOCAL_ZONE
 from vehiclepaths.functions import arrays, clock, json_values
-from vehiclepaths.operators.joins import spread
+from vehiclepaths.operators.joins import join_summary, spread
 
 # The fields of a vehicle item, and the columns that they become.
 TEXT_FIELDS = {"id": "vehicle_id", "route_id": "route_id", "run_id": "run_id"}
@@ -36,7 +36,7 @@ def with_admission(snapshots: DataFrame, agencies: DataFrame | None) -> DataFram
     if agencies is None:
         return snapshots.withColumn("admitted", F.lit(True))
     listed = agencies.select("agency_id").distinct().withColumn("admitted", F.lit(True))
-    return snapshots.join(listed, "agency_id", "left").withColumn("admitted", F.col("admitted").isNotNull())
+    return join_summary(snapshots, listed, ["agency_id"], "left").fillna({"admitted": False})
 
 
 def vehicle_responses(snapshots: DataFrame, agencies: DataFrame | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from vehiclepaths.sources.tables import stream_as
 MIN_LOADS = 2
 ROWS_PER_CORE = 2_000_000
 
-_RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+RENAMING_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
@@ -61,7 +61,7 @@ class Replay:
         settings = {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
         if filesystem.uri(spark, folder).startswith("file:"):
             # On a mounted folder, the default manager starts several processes for every rename.
-            settings["spark.sql.streaming.checkpointFileManagerClass"] = _RENAMING_FILE_MANAGER
+            settings["spark.sql.streaming.checkpointFileManagerClass"] = RENAMING_FILE_MANAGER
         self.spark = derived_session(spark, settings)
 
     def run(
