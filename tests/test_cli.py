@@ -5,9 +5,10 @@ import json
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.rows import DAY, item, message, path, ping, response
+from tests.rows import DAY, item, message, path, ping, response, times
 from vehiclepaths.cli import main
 from vehiclepaths.plans import named_queries
+from vehiclepaths.sources.path_store import read_paths
 
 
 @pytest.fixture
@@ -65,6 +66,7 @@ def test_from_feed_through_the_stream_to_an_export(run, tmp_path):
         "stream-land --input @vehicle_snapshots.* --admit bus",
         "stream-feed --input @vehicle_snapshots.* --admit bus",
         "stream-message-dedup --input @ping_messages.*",
+        "stream-timely-pings --input @pings.* --lateness 60",
         "stream-positions --input @pings.* --routes @routes.parquet",
         *[f"stream-{job} --input @pings.*" for job in ("idle-paths", "tracker", "ping-dedup", "activity", "alerts")],
     ],
@@ -74,6 +76,26 @@ def test_stream_commands(run, tmp_path, command):
     assert list(tmp_path.glob("output/**/part-*"))
 
 
+def test_chains_and_rebuilding_from_their_landing_area(run, spark, tmp_path):
+    run("live-maps --input @vehicle_snapshots.parquet --admit bus --output @queued")
+    run("day-maps --input @vehicle_snapshots.parquet --admit bus --output @filed")
+    assert feature_count(tmp_path / "queued/live/bus.geojson") == 1
+    assert feature_count(tmp_path / f"filed/geojson/bus_{DAY}_ALL_ALL.geojson") == 2
+
+    run("backfill --input @filed/pings --output @paths --timeout 900")
+    run("stream-to-parquet --input @filed/pings --output @copy --checkpoint @checkpoint --once")
+    assert times(read_paths(spark, f"{tmp_path}/paths")) == [[0, 60, 120, 900, 960, 1020]]
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == 6
+
+
+def test_loads_leave_obsolete_versions(run, capsys):
+    run("add-load --input @pings.parquet --store @store --load 1")
+    run("insert-late --input @pings.parquet --store @store --load 1")
+    run("list-obsolete --store @store")
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "open_paths/_versions/0000000001-" in folder
+
+
 def test_named_queries(run, spark, tmp_path, capsys):
     run("list-queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame building blocks. They keep no state and write no output."""
+"""DataFrame-to-DataFrame building blocks.
+
+They keep no state and write no output. Those that count keys or cut a lineage run Spark jobs as
+soon as they are called, and use the shared working space.
+"""
