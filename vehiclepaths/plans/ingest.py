@@ -9,6 +9,7 @@ from vehiclepaths.functions import clock
 from vehiclepaths.jobs import ingest, routes
 from vehiclepaths.operators import catalog, pings
 from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, PATH_KEY, ROUTE_KEY, VEHICLE_KEY
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import feeds, messages
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.sources.tables import load
@@ -155,3 +156,18 @@ def route_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store_dir = new_folder(spark, "catalog")
     routes.import_catalog(load(spark, data_dir, "routes"), store_dir)
     return routes.refresh_catalog(load(spark, data_dir, "route_snapshots"), store_dir)
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected responses, items and messages per agency, day and reason, to notice when a feed gets worse."""
+    items = feeds.vehicle_items(*_feed(spark, data_dir))
+    responses = feeds.route_responses(load(spark, data_dir, "route_snapshots"))
+    decoded = messages.decode(load(spark, data_dir, "ping_messages"))
+    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    in_parallel(
+        spark,
+        lambda: quarantine.add_vehicle_items(items),
+        lambda: quarantine.add_route_responses(responses),
+        lambda: quarantine.add_messages(decoded),
+    )
+    return quarantine.report()

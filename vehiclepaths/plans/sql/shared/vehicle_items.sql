@@ -19,7 +19,14 @@ items AS (
         item ->> 'id' AS vehicle_id, item ->> 'route_id' AS route_id, item ->> 'run_id' AS run_id,
         try_cast((item -> 'longitude')::VARCHAR AS DOUBLE) AS lng,
         try_cast((item -> 'latitude')::VARCHAR AS DOUBLE) AS lat,
-        try_cast((item -> 'seconds_since_report')::VARCHAR AS DOUBLE) AS age
+        try_cast((item -> 'seconds_since_report')::VARCHAR AS DOUBLE) AS age,
+        CASE
+            WHEN json_type(item) IS DISTINCT FROM 'OBJECT' THEN 'not_an_object'
+            WHEN age IS NULL THEN 'bad_age'
+            WHEN vehicle_id IS NULL THEN 'no_vehicle'
+            WHEN route_id IS NULL THEN 'no_route'
+            WHEN lng IS NULL OR lat IS NULL THEN 'bad_position'
+        END AS problem
     FROM raw_items
 ),
 usable_items AS (

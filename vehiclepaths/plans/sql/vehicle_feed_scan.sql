@@ -1,10 +1,3 @@
 WITH {{vehicle_items}}
-SELECT snapshot_id, seq, agency_id, vehicle_id, route_id, run_id, lng, lat, age AS seconds_since_report,
-    CASE
-        WHEN json_type(item) IS DISTINCT FROM 'OBJECT' THEN 'not_an_object'
-        WHEN age IS NULL THEN 'bad_age'
-        WHEN vehicle_id IS NULL THEN 'no_vehicle'
-        WHEN route_id IS NULL THEN 'no_route'
-        WHEN lng IS NULL OR lat IS NULL THEN 'bad_position'
-    END AS problem
+SELECT snapshot_id, seq, agency_id, vehicle_id, route_id, run_id, lng, lat, age AS seconds_since_report, problem
 FROM items

@@ -26,6 +26,15 @@ class Quarantine:
         """The rejected inputs. `seq` is an item's position, null for a whole response or message."""
         return FolderTable(self._spark, self._path, f"source string, {_SCHEMA}", ("source", "received_date")).read()
 
+    def report(self) -> DataFrame:
+        """How much was rejected per source, agency, UTC day and reason, and between which times."""
+        rejected = self.read()
+        return rejected.groupBy("source", "agency_id", "received_date", "problem").agg(
+            F.count("*").alias("rejected"),
+            F.min("received_ts").alias("first_seen"),
+            F.max("received_ts").alias("last_seen"),
+        )
+
     def add_vehicle_items(self, items: DataFrame) -> None:
         self._add(items, "vehicle_feed", "snapshot_id", "agency_id", "fetched_ts", F.col("seq"))
 
