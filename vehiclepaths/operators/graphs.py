@@ -24,6 +24,16 @@ from vehiclepaths.workspace import materialize, materialize_counted
 EDGES_PER_TASK = 1_000_000
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0 to `nodes` - 1, the lowest node that the edges (`a`, `b`) connect each one to."""
+    parent = np.arange(nodes)
+    while (parent[a] != parent[b]).any():
+        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
 def _merge_connected(edges: pd.DataFrame) -> pd.DataFrame:
     """Point each node of some edges at the node of lowest rank that those edges connect it to."""
     ends = pd.DataFrame(
@@ -31,12 +41,7 @@ def _merge_connected(edges: pd.DataFrame) -> pd.DataFrame:
     )
     nodes = ends.drop_duplicates("node").sort_values(["rank", "node"], ignore_index=True)
     a, b = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while (parent[a] != parent[b]).any():
-        np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    leaders = nodes.iloc[parent].reset_index(drop=True)
+    leaders = nodes.iloc[lowest_connected(a, b, len(nodes))].reset_index(drop=True)
     return pd.DataFrame(
         {"agency_id": edges.agency_id.iat[0], "node": nodes.node, "rank": leaders["rank"], "leader": leaders.node}
     )
