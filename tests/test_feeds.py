@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import DAY, T0, UTC_MIDNIGHT, item, message, read_rows, response, table, values
+from vehiclepaths.analytics import feed_health
 from vehiclepaths.jobs import ingest, routes
 from vehiclepaths.plans.ingest import land_vehicle_feed
 from vehiclepaths.sources import feeds, filesystem, messages
@@ -48,6 +49,45 @@ def test_repeated_key_takes_its_last_value(spark):
     assert values(parsed, "vehicle_id") == ["42"]
 
 
+def test_repeated_keys_around_nested_values_need_no_session_setting(spark):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    first = json.dumps([item(id="first", extra={"a": [1, {"b": '"]},'}]})])
+    body = f'{{"items": {first}, "page": {{"n": 1, "n": 2, "n": 3}}, "items": {json.dumps([item()])}}}'
+    parsed = feeds.vehicle_items(table(session, "vehicle_snapshots", response(0, body=body)))
+    assert values(parsed, "vehicle_id") == ["42"]
+    assert session.conf.getAll == settings
+
+
+def test_a_body_cannot_extend_or_close_its_envelope(spark, tmp_path):
+    bodies = ['{"error":"busy"},"status":503', '{"items":[]},"x":1', '{},"whole":true}', '{},"x"]', "{},{}", "{}]"]
+    polls = [response(0, body=body) for body in bodies]
+    assert set(values(feeds.vehicle_responses(table(spark, "vehicle_snapshots", *polls)), "problem")) == {"bad_body"}
+    routes.import_catalog(table(spark, "routes", {"agency_id": "bus", "route_id": "801"}), str(tmp_path))
+    assert values(routes.refresh_catalog(table(spark, "route_snapshots", *polls), str(tmp_path)), "route_id") == ["801"]
+
+
+def test_numeric_ids_keep_their_spelling(spark, agencies, tmp_path):
+    ids = sorted(["12.50", "700.0", "1e2", "-0", "7", "1" * 30])
+    items = [json.dumps(item(id="?", note='{"id": 1.0}')).replace('"?"', each) for each in ids]
+    snapshots = table(spark, "vehicle_snapshots", response(0, body='{"items": [%s]}' % ",".join(items)))
+    assert values(feeds.vehicle_items(snapshots), "vehicle_id") == ids
+    landed = values(ingest.land_feed(snapshots, agencies, str(tmp_path)).lines(), "vehicle_id", "line")
+    assert [(vehicle, json.loads(line)["note"]) for vehicle, line in landed] == [(each, '{"id": 1.0}') for each in ids]
+
+
+def test_times_in_milliseconds_are_numbers_like_any_other(spark, agencies, tmp_path):
+    decoded = messages.decode(table(spark, "ping_messages", {**message(0), "body": "[-118.2,34.0,1730529000123]"}))
+    assert decoded.select("problem", F.unix_micros("event_ts")).first() == (None, 1730529000123 * 10**6)
+
+    snapshots = table(spark, "vehicle_snapshots", response(0, item(age=2e12), item(age=1e15), item(age=1e300)))
+    assert values(feed_health.validate_responses(snapshots, agencies), "valid_items") == [3]
+    landing = ingest.land_feed(snapshots, agencies, str(tmp_path))
+    assert values(landing.lines(), "event_ts") == [T0 - 10**15, T0 - 2 * 10**12]
+    assert values(landing.pings().select(F.unix_seconds("event_ts").alias("s")), "s") == [T0 - 2 * 10**12, None]
+    assert values(ingest.enqueue_feed(snapshots, agencies, str(tmp_path)), "seq") == [0]
+
+
 def test_event_time_truncates_the_age_and_prefers_the_header(spark):
     header = response(50)["date_header"]
     snapshots = table(

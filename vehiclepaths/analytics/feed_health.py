@@ -47,7 +47,7 @@ def outages(snapshots: DataFrame, outage_s: int = OUTAGE_S, timeout_s: int = PAT
     """The gaps of more than `outage_s` between an agency's good responses, with the failures in them."""
     good = F.col("problem").isNull()
     instants = materialize(
-        feeds.vehicle_responses(snapshots)
+        feeds.vehicle_responses(snapshots, text_keys=())
         .groupBy("agency_id", "fetched_ts")
         .agg(F.bool_or(good).alias("is_good"), F.count("*").alias("responses"))
     )
@@ -76,7 +76,7 @@ def field_census(snapshots: DataFrame) -> DataFrame:
         lambda entry: F.struct(entry.key.alias("field_name"), json_values.type_name(entry.value).alias("json_type")),
     )
     counts = materialize(
-        feeds.vehicle_responses(snapshots)
+        feeds.vehicle_responses(snapshots, text_keys=())
         .select("agency_id", "fetched_ts", F.explode("items").alias("item"))
         .select("agency_id", "fetched_ts", F.inline(F.concat(fields, whole_item)))
         .groupBy("agency_id", "field_name", "json_type")

@@ -15,8 +15,13 @@ _HTTP_DATE = (
 )
 _ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
 
-# Larger times and ages, in seconds, could overflow a timestamp.
-MAX_SECONDS = 1e12
+# A timestamp is 64 bits of microseconds. A day of that is left for shifting between zones.
+_TIMESTAMP_RANGE_S = 2**63 // MICROS_PER_S - DAY_S
+
+
+def fits_timestamp(seconds: Column) -> Column:
+    """Whether a timestamp can hold these epoch seconds, about 292,000 years either way. False for null."""
+    return seconds.between(-_TIMESTAMP_RANGE_S, _TIMESTAMP_RANGE_S).eqNullSafe(True)
 
 
 def bucket(seconds: Column, width_s: int) -> Column:
@@ -68,14 +73,16 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def report_second(response_s: Column, age_s: Column) -> Column:
-    """Epoch second of a report, its age first truncated toward zero."""
-    return response_s - age_s.cast("bigint")
+    """Epoch second of a report, its age first truncated toward zero. Null if that overflows."""
+    return F.try_subtract(response_s, age_s.try_cast("bigint"))
 
 
 def report_instant(response_ts: Column, age_s: Column) -> Column:
     """Timestamp of a report with the fraction of its age kept, to the microsecond."""
-    return F.timestamp_micros(F.unix_micros(response_ts) - to_micros(age_s))
+    return F.timestamp_micros(F.try_subtract(F.unix_micros(response_ts), to_micros(age_s)))
 
 
 def to_micros(seconds: Column) -> Column:
-    return F.round(seconds * MICROS_PER_S).cast("bigint")
+    """Null on overflow. Whole seconds are scaled as integers, since a double would round large ones."""
+    whole = seconds.try_cast("bigint")
+    return F.try_add(F.try_multiply(whole, F.lit(MICROS_PER_S)), F.round((seconds - whole) * MICROS_PER_S).cast("int"))

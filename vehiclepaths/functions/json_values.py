@@ -2,19 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vehiclepaths.functions.arrays import bind
+
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# A member whose key comes again in the same object. Values between the two may nest this deep.
+_NESTING = 12
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|' * _NESTING + "(?!)" + r")*+[\]}]" * _NESTING
+_TO_NEXT_MEMBER = rf"\s*+:\s*+(?:{_STRING}|{NUMBER}|true|false|null|{_NESTED})\s*+,"
+_OVERRIDDEN = rf"(?<=[{{,])\s*+({_STRING}){_TO_NEXT_MEMBER}(?=(?:\s*+(?!\1){_STRING}{_TO_NEXT_MEMBER})*+\s*+\1)"
+
 
 def parse_object(text: Column, fields: str) -> Column:
     """Read `fields` of a JSON object as a struct; null unless the whole text is one object.
 
-    Spark's parser stops after the first value. Parsing the text inside an envelope exposes
-    anything that trails it.
+    Spark's parser stops after the first value. So the text is parsed as the first element of an
+    array whose second must be the text's own digest, which no text can hold or push aside.
+
+    Spark also refuses repeated keys. Such a text is parsed again with only the last of each, as
+    other JSON readers would take it.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}')))
-    opened = as_type(envelope, f"struct<document:struct<{fields}>,whole:boolean>")
-    return F.get(F.filter(F.array(opened), lambda parsed: parsed.whole), 0).document
+
+    def sealed(whole: Column) -> Column:
+        envelope = F.concat(F.lit("["), whole.text, F.lit(',"'), whole.seal, F.lit('"]'))
+        parsed = F.coalesce(F.try_parse_json(envelope), F.try_parse_json(F.regexp_replace(envelope, _OVERRIDDEN, "")))
+        return bind(
+            parsed,
+            lambda array: F.when(
+                F.try_variant_get(array, "$[1]", "string") == whole.seal,
+                F.try_variant_get(array, "$[0]", f"struct<{fields}>"),
+            ),
+        )
+
+    return bind(bind(text, lambda own: F.struct(own.alias("text"), F.md5(own).alias("seal"))), sealed)
+
+
+def quote_fractions(text: Column, keys: Iterable[str]) -> Column:
+    """Quote the numbers under `keys` that parsing would respell, such as `12.50`, `1e2` and `-0`."""
+    any_key = "|".join(keys)
+    member = rf'([{{,]\s*+"(?:{any_key})"\s*+:\s*+)(?=-0|-?\d++[.eE])({NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '$1"$2"')
 
 
 def as_type(value: Column, data_type: str) -> Column:

@@ -41,7 +41,8 @@ def drop_repeats(pings: DataFrame, arrival: Sequence[str] = PING_ARRIVAL) -> Dat
     Feeds repeat a vehicle's last report until it sends a new one. A report is identified by
     vehicle, route, run and event time, not by position.
     """
-    return first_per(pings.where(is_complete()), ("event_ts", *PATH_KEY), arrival, count_as="copies")
+    timed = pings.where(is_complete() & F.col("event_ts").isNotNull())
+    return first_per(timed, ("event_ts", *PATH_KEY), arrival, count_as="copies")
 
 
 def clean(pings: DataFrame, arrival: Sequence[str] = PING_ARRIVAL) -> DataFrame:

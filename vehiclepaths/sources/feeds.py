@@ -5,6 +5,8 @@ Bad input comes out as a row with a `problem` and its `raw` text, so a job can s
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,9 @@ TEXT_FIELDS = {"id": "vehicle_id", "route_id": "route_id", "run_id": "run_id"}
 NUMBER_FIELDS = {"longitude": "lng", "latitude": "lat", "seconds_since_report": "seconds_since_report"}
 
 
-def _with_document(snapshots: DataFrame, fields: str) -> DataFrame:
-    # Like other JSON readers, take the last of a repeated key instead of refusing the response.
-    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return snapshots.withColumn("document", arrays.once(json_values.parse_object(F.col("body"), fields)))
+def _with_document(snapshots: DataFrame, fields: str, text_keys: Collection[str]) -> DataFrame:
+    body = json_values.quote_fractions(F.col("body"), text_keys) if text_keys else F.col("body")
+    return snapshots.withColumn("document", arrays.once(json_values.parse_object(body, fields)))
 
 
 def _on_all_cores(snapshots: DataFrame) -> DataFrame:
@@ -39,11 +40,14 @@ def with_admission(snapshots: DataFrame, agencies: DataFrame | None) -> DataFram
     return join_summary(snapshots, listed, ["agency_id"], "left").fillna({"admitted": False})
 
 
-def vehicle_responses(snapshots: DataFrame, agencies: DataFrame | None = None) -> DataFrame:
+def vehicle_responses(
+    snapshots: DataFrame, agencies: DataFrame | None = None, text_keys: Collection[str] = tuple(TEXT_FIELDS)
+) -> DataFrame:
     """Add each response's `items`, as variants, and its `problem`.
 
     The problem is `unknown_agency` (only if `agencies` are given), `bad_body` for anything but a
-    JSON object, `no_items` for one without an items array, and otherwise null.
+    JSON object, `no_items` for one without an items array, and otherwise null. Numbers under
+    `text_keys` keep their spelling, as text where a number would lose it.
     """
     checked = with_admission(_on_all_cores(snapshots), agencies)
     items = F.col("document.items")
@@ -52,7 +56,8 @@ def vehicle_responses(snapshots: DataFrame, agencies: DataFrame | None = None) -
         .when(F.col("document").isNull(), "bad_body")
         .when(items.isNull(), "no_items")
     )
-    return _with_document(checked, "items:array<variant>").select(*snapshots.columns, items, problem.alias("problem"))
+    parsed = _with_document(checked, "items:array<variant>", text_keys)
+    return parsed.select(*snapshots.columns, items, problem.alias("problem"))
 
 
 def item_fields(item: Column) -> Column:
@@ -72,9 +77,7 @@ def item_fields(item: Column) -> Column:
 
 def item_problem(fields: Column, needs_ping: bool = True) -> Column:
     """Why an item has no event time or, with `needs_ping`, makes no complete ping; else null."""
-    problem = F.when(fields.isNull(), "not_an_object").when(
-        ~(F.abs(fields.seconds_since_report) < clock.MAX_SECONDS).eqNullSafe(True), "bad_age"
-    )
+    problem = F.when(fields.isNull(), "not_an_object").when(fields.seconds_since_report.isNull(), "bad_age")
     if not needs_ping:
         return problem
     return (
@@ -84,6 +87,15 @@ def item_problem(fields: Column, needs_ping: bool = True) -> Column:
     )
 
 
+def _overflows(age_s: Column, needs_ping: bool) -> Column:
+    """Whether an item's event time is beyond a ping's timestamp or, for a landed line, beyond a bigint."""
+    fetched_s = F.unix_seconds("fetched_ts")
+    by_poller, by_server = (clock.report_second(now, age_s) for now in (fetched_s, F.coalesce("header_s", fetched_s)))
+    if not needs_ping:
+        return by_server.isNull()
+    return ~(clock.fits_timestamp(age_s) & clock.fits_timestamp(by_poller) & clock.fits_timestamp(by_server))
+
+
 def vehicle_items(
     snapshots: DataFrame,
     agencies: DataFrame | None = None,
@@ -104,6 +116,7 @@ def vehicle_items(
             "problem", F.coalesce("problem", F.when(F.col("header_s").isNull(), "bad_header"))
         )
     response = ("snapshot_id", "agency_id", "fetched_ts", "header_s")
+    overflow = F.when(_overflows(F.col("fields.seconds_since_report"), needs_ping), "bad_age")
     return (
         responses.withColumn("raw", F.when(rejected, F.col("body")))
         .select(
@@ -120,7 +133,7 @@ def vehicle_items(
             F.when(~rejected, F.col("seq")).alias("seq"),
             "item",
             "fields.*",
-            F.coalesce("problem", item_problem(F.col("fields"), needs_ping)).alias("problem"),
+            F.coalesce("problem", item_problem(F.col("fields"), needs_ping), overflow).alias("problem"),
             "raw",
         )
         .withColumn("raw", F.when(rejected, F.coalesce("raw", F.to_json("item"))))
@@ -161,7 +174,7 @@ def route_responses(snapshots: DataFrame) -> DataFrame:
     listed = json_values.as_type(items, "array<struct<id:string,display_name:string>>")
     problem = F.when(F.col("document").isNull(), "bad_body").when(F.col("routes").isNull(), "bad_items")
     return (
-        _with_document(snapshots, "items:variant")
+        _with_document(snapshots, "items:variant", ("id", "display_name"))
         .withColumn("routes", arrays.once(F.when(items.isNull(), F.array()).otherwise(listed)))
         .select(
             "snapshot_id",

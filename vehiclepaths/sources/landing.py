@@ -1,7 +1,8 @@
 """The landing area: feed items as JSON lines in folders by agency and response date.
 
 A line is the item as the feed sent it, unknown fields included, plus `event_ts` in epoch seconds
-and `_origin`, which identifies the line and orders lines by arrival.
+and `_origin`, which identifies the line and orders lines by arrival. An id that a number could not
+spell the same way again, such as `12.50`, is landed as text.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def _as_pings(lines: DataFrame) -> DataFrame:
         "run_id",
         json_values.as_number(F.col("longitude")).alias("lng"),
         json_values.as_number(F.col("latitude")).alias("lat"),
-        F.timestamp_seconds("event_ts").alias("event_ts"),
+        F.timestamp_seconds(F.when(clock.fits_timestamp(F.col("event_ts")), F.col("event_ts"))).alias("event_ts"),
         "local_date",
         ORIGIN,
     )

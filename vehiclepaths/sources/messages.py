@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import LOCAL_ZONE, MESSAGE_MEMORY_DAYS, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
-from vehiclepaths.functions import arrays, clock, geojson
+from vehiclepaths.functions import arrays, clock, geojson, json_values
 from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, MESSAGE_CONTENT
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.tables import follow
@@ -18,7 +18,7 @@ _MESSAGE_ID = "decimal(30,0)"
 _POSITIONS_PER_RESPONSE = 10**10
 
 _SPACE = r"[ \t\r\n]*"
-_NUMBER = rf"{_SPACE}-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?{_SPACE}"
+_NUMBER = f"{_SPACE}{json_values.NUMBER}{_SPACE}"
 _THREE_NUMBERS = rf"\A{_SPACE}\[({_NUMBER},{_NUMBER},{_NUMBER})\]{_SPACE}\z"
 
 
@@ -63,7 +63,7 @@ def decode(messages: DataFrame) -> DataFrame:
     lng, lat, seconds = (F.col("_numbers")[i] for i in range(3))
     local_date = clock.parse_iso_date(attributes.local_iso_date)
     problem = (
-        F.when(seconds.isNull() | (F.abs(seconds) >= clock.MAX_SECONDS), "bad_body")
+        F.when(~clock.fits_timestamp(seconds), "bad_body")
         .when(F.concat(*[attributes[name] for name in MESSAGE_ATTRIBUTES]).isNull(), "missing_attribute")
         .when(local_date.isNull(), "bad_date")
     )
