@@ -168,3 +168,14 @@ def test_anomalies_stand_out_for_the_right_reason(spark):
     rows = anomalies.anomaly_scores(trips(spark, *odd, *usual)).orderBy("path_id").collect()
     assert [row.reason for row in rows[:3]] == ["shape", "pace", "halts"]
     assert min(row.score for row in rows[:3]) > 3 > max(row.score for row in rows[3:])
+
+
+def test_every_trip_with_a_step_has_an_anomaly_score(spark):
+    rows = anomalies.score_paths(table(spark, "archived_paths", trip(), trip(steps=[0, 1]), trip(steps=[0])))
+    assert [score is not None for _, score in values(rows, "path_id", "score")] == [True, True, False]
+
+
+def test_short_runs_get_a_line_and_fragments_do_not_shorten_long_ones(spark, tmp_path):
+    rows = [trip(), trip(), *[trip(steps=[n, n + 1]) for n in range(9)], trip(steps=range(4), run_id="shuttle")]
+    lines = write_route_shapes(table(spark, "archived_paths", *rows), str(tmp_path))
+    assert values(lines, "run_id", "trip_count") == [("A", 2), ("shuttle", 1)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.jobs.routes import stored_catalog
 from vehiclepaths.models.shapes import center_lines
-from vehiclepaths.models.trips import usable_trips
+from vehiclepaths.models.trips import moving_trips
 from vehiclepaths.operators import features, lookup
 from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources import geojson_files
@@ -162,7 +162,7 @@ def write_feature_lines(paths: DataFrame, output_dir: str) -> DataFrame:
 
 def write_route_shapes(paths: DataFrame, output_dir: str) -> DataFrame:
     """Learn a center line per route and run, and write them as `<agency>_shapes.geojson`."""
-    lines = materialize(center_lines(usable_trips(paths)))
+    lines = materialize(center_lines(moving_trips(paths)))
     name = geojson_files.stored_name(F.col("agency_id"), F.lit("shapes"))
     geojson_files.write_collections(lines.select("agency_id").distinct(), lines, name, output_dir)
     return lines

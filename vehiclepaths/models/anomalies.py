@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vehiclepaths.defaults import LOCAL_ZONE, STILL_M
 from vehiclepaths.functions import arrays, clock, geo, points
 from vehiclepaths.functions.geo import STREET_GRID
-from vehiclepaths.models.trips import usable_trips
+from vehiclepaths.models.trips import moving_trips
 from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import ROUTE_KEY
 from vehiclepaths.workspace import materialize
@@ -84,6 +84,6 @@ def anomaly_scores(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def score_paths(paths: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """`anomaly_scores` for a whole archive. Paths too short to judge get the reason `too_short` and no score."""
-    scores = anomaly_scores(usable_trips(paths), zone).drop(*ROUTE_KEY)
+    """`anomaly_scores` for a whole archive. Paths without a step get the reason `too_short` and no score."""
+    scores = anomaly_scores(moving_trips(paths), zone).drop(*ROUTE_KEY)
     return paths.select("path_id", *ROUTE_KEY).join(scores, "path_id", "left").fillna({"reason": "too_short"})

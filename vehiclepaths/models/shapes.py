@@ -14,7 +14,8 @@ from vehiclepaths.workspace import materialize
 
 SEGMENTS = 64
 
-# A trip is whole if its length is this close to the median length of its run.
+# A trip is whole if its length is this close to the median length of its run. The median goes by
+# distance driven, so that any number of short fragments cannot outvote the whole trips.
 _LENGTH_TOLERANCE = 0.1
 _LENGTH_STEP_M = 10
 _MEDIAN_ACCURACY = 200
@@ -41,7 +42,7 @@ def _whole_trips(trips: DataFrame) -> DataFrame:
         .withColumn("length", F.ceil(arrays.last(F.col("along")) / _LENGTH_STEP_M) * _LENGTH_STEP_M)
         .where(F.col("length") > 0)
     )
-    usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, count_as="trips").drop("trips")
+    usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, "driven_m", weight="length").drop("driven_m")
     is_whole = F.abs(F.col("length") / F.col("length_m") - 1) <= _LENGTH_TOLERANCE
     return join_summary(measured, usual, RUN_KEY).where(is_whole)
 

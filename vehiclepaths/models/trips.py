@@ -12,10 +12,15 @@ HELD_OUT_DAYS = 4
 
 
 def usable_trips(paths: DataFrame) -> DataFrame:
-    """The paths whose `track` is long enough to learn from."""
+    """The paths whose `track` is long enough to stand for a whole trip in predictions."""
     return tracks.with_track(paths, MIN_TRACK_POINTS)
 
 
+def moving_trips(paths: DataFrame) -> DataFrame:
+    """Every path whose `track` has a step, and so a pace and a direction."""
+    return tracks.with_track(paths, min_points=2)
+
+
 def is_held_out(paths: DataFrame, days: int = HELD_OUT_DAYS) -> Column:
     """Whether a row is filed under one of the archive's latest `days` dates.
 

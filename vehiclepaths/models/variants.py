@@ -24,20 +24,19 @@ _MIN_GAIN = 0.01
 _AXES = [f"axis_{i}" for i in range(6)]
 # Box edges on every axis, in standard deviations of the route: at most 9**6 boxes.
 _BOX_EDGES = (-6, -1.6, -0.8, -0.25, 0.25, 0.8, 1.6, 6)
-_MAX_LLOYD_STEPS = 30
 
 
 def _lloyd(boxes: np.ndarray, weights: np.ndarray, centers: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Refine `centers`. Returns the spread, the centers that kept any box, and each box's center."""
-    nearest = None
-    for _ in range(_MAX_LLOYD_STEPS):
+    """Refine `centers` while the spread falls. Returns it, the centers that kept any box, and each box's center."""
+    spread = np.inf
+    while True:
         choice = ((boxes[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
-        if np.array_equal(choice, nearest):
-            break
         nearest = np.unique(choice, return_inverse=True)[1]
         members = np.eye(nearest.max() + 1)[nearest].T * weights
         centers = members @ boxes / members.sum(axis=1, keepdims=True)
-    return weights @ ((boxes - centers[nearest]) ** 2).sum(axis=1), centers, nearest
+        before, spread = spread, weights @ ((boxes - centers[nearest]) ** 2).sum(axis=1)
+        if spread >= before:
+            return spread, centers, nearest
 
 
 def _cluster_route(summary: pd.DataFrame) -> pd.DataFrame:

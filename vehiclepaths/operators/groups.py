@@ -45,18 +45,23 @@ def sum_where(condition: Column, column: str) -> Column:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count_as: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    count_as: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the smallest `value` that the given percent of rows do not exceed.
 
     Works on a histogram, so its cost follows the number of distinct values and not of rows.
-    Use it for whole seconds or other coarse values.
+    Use it for whole seconds or other coarse values. A row counts `weight` times if that is given.
     """
     group = Window.partitionBy(*keys)
     rising = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     histogram = (
         rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         .withColumns({"_up_to": F.sum("_rows").over(rising), "_all": F.sum("_rows").over(group)})
     )
     return histogram.groupBy(*keys).agg(

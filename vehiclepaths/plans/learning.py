@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.jobs import maps
 from vehiclepaths.models import anomalies, assignments, timetable, travel_times, variants
-from vehiclepaths.models.trips import is_held_out, usable_trips
+from vehiclepaths.models.trips import is_held_out, moving_trips, usable_trips
 from vehiclepaths.sources.tables import load
 from vehiclepaths.workspace import new_folder
 
@@ -59,7 +59,7 @@ def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stops in sequence, with the times at which they are usually served."""
-    return timetable.observed_timetable(_trips(spark, data_dir))
+    return timetable.observed_timetable(moving_trips(load(spark, data_dir, "archived_paths")))
 
 
 def path_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
