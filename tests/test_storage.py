@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import DAY, arrow_table, path, table, times, values
 from vehiclepaths import workspace
@@ -62,6 +63,26 @@ def test_files_of_a_killed_write_are_not_committed_by_the_next(spark, tmp_path):
     assert times(stored.read()) == [[0]]
 
 
+def test_an_append_reads_no_other_agency_and_a_first_claim_reads_nothing(spark, tmp_path):
+    stored = path_folders(spark, str(tmp_path))
+    agencies = ["", "a/b=c", "100%", "{a,b}*", "rail"]
+    stored.append(table(spark, "open_paths", *[path(0, agency_id=agency) for agency in agencies]))
+    # Reading this deliberately corrupted file would fail.
+    next(tmp_path.glob("agency_id=rail/*/part-*")).write_text("made up")
+    again = table(spark, "open_paths", *[path(n, agency_id=agency) for agency in agencies[:-1] for n in (0, 60)])
+    assert times(stored.missing(again, ["agency_id", "latest_ts"])) == [[60]] * 4
+    new = table(spark, "open_paths", path(120, agency_id="rail"))
+    assert times(stored.claim(new, ["latest_ts"], "latest_ts", F.lit(1))) == [[120]]
+
+
+def test_a_spoiled_pointer_is_made_up_for_by_listing(spark, tmp_path):
+    for _ in range(2):
+        with versions.publishing(spark, str(tmp_path)) as newest:
+            pass
+    Path(versions.folder(str(tmp_path), versions.POINTER)).write_text("00000")
+    assert versions.current(spark, str(tmp_path)) == newest
+
+
 def test_table_can_be_replaced_with_nothing(spark, tmp_path):
     stored = path_folders(spark, str(tmp_path))
     stored.replace(table(spark, "open_paths", path(0)))

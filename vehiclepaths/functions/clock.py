@@ -33,6 +33,11 @@ def bucket_start(seconds: Column, width_s: int) -> Column:
     return bucket(seconds, width_s) * width_s
 
 
+def hour_number(instant: Column | str) -> Column:
+    """The hours from the epoch to a timestamp."""
+    return bucket(F.unix_seconds(instant), HOUR_S)
+
+
 def utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(bucket(seconds, DAY_S).cast("int"))
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.session import in_parallel
-from vehiclepaths.sources import versions
+from vehiclepaths.sources import filesystem, versions
 from vehiclepaths.sources.folders import no_rows
 
 _PLACE = "struct<micros:bigint,number:decimal(38,0)>"
@@ -44,6 +45,7 @@ class AgencyTable:
 
     The index says which version holds an agency's rows and how far each input has been applied.
     Rows and index become visible together, so a retry can tell whether its work is already done.
+    A job may publish a small table of its own with them, the *carry-over* for its next run.
     """
 
     spark: SparkSession
@@ -68,17 +70,25 @@ class AgencyTable:
             rows = rows.join(index, ["agency_id", "version"], "left_semi").select(rows.columns)
         return rows.drop("version")
 
+    def carry_over(self) -> DataFrame | None:
+        """The last carry-over that was published, if any."""
+        version = versions.current(self.spark, self.path)
+        folder = version and f"{versions.folder(self.path, version)}/carry_over"
+        return self.spark.read.parquet(folder) if folder and filesystem.exists(self.spark, folder) else None
+
     def unapplied(self, inputs: DataFrame, order: InputOrder) -> DataFrame:
         """The input rows that lie beyond their agency's progress."""
         applied = self.index().select("agency_id", F.col("progress")[order.name].alias("_applied"))
         beyond = F.col("_applied").isNull() | (order.place() > F.col("_applied"))
         return inputs.join(applied, "agency_id", "left").where(beyond).select(inputs.columns)
 
-    def replace(self, rows: DataFrame, agencies: DataFrame) -> None:
+    def replace(self, rows: DataFrame, agencies: DataFrame, carry_over: DataFrame | None = None) -> None:
         """Give each of the distinct `agencies` its share of `rows`, even if that is none.
 
-        `agencies` may carry `progress` (see `InputOrder.reached`). Other agencies stay as they are.
+        `agencies` may carry `progress` (see `InputOrder.reached`). Other agencies stay as they are,
+        and so does the carry-over unless a new one is given.
         """
+        carry_over = self.carry_over() if carry_over is None else carry_over
         columns = no_rows(self.spark, self.schema).columns
         with versions.publishing(self.spark, self.path) as version:
             folder = versions.folder(self.path, version)
@@ -89,11 +99,9 @@ class AgencyTable:
                 .sortWithinPartitions("agency_id")
             )
             new_index = self._updated_index(agencies.withColumn("version", F.lit(version)))
-            in_parallel(
-                self.spark,
-                lambda: new_rows.write.parquet(f"{folder}/rows"),
-                lambda: new_index.write.parquet(f"{folder}/index"),
-            )
+            parts = {"rows": new_rows, "index": new_index, "carry_over": carry_over}
+            writes = [partial(part.write.parquet, f"{folder}/{name}") for name, part in parts.items() if part]
+            in_parallel(self.spark, *writes)
 
     def obsolete_folders(self) -> list[str]:
         """The folders of older versions that hold no agency's current rows."""

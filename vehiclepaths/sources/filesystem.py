@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,38 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(hadoop_path, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file. A reader may meanwhile find it empty or cut short."""
+    files, hadoop_path = _resolve(spark, path)
+    with closing(files.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file, empty if it is missing or cannot be read just now."""
+    files, hadoop_path = _resolve(spark, path)
+    if not files.exists(hadoop_path):
+        return ""
+    try:
+        with closing(files.open(hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+    except Py4JJavaError:
+        return ""
+
+
+def folder_pattern(spark: SparkSession, column: str, value: str | None) -> str:
+    """The pattern that matches just the `column=value` folder as Spark spells it."""
+    utilities = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return utilities.getPartitionPathString(column, value).replace("}", "\\}")
+
+
+def set_modified(spark: SparkSession, pattern: str, millis: int) -> None:
+    """Set the modification time of the files that match a pattern."""
+    files, path = _resolve(spark, pattern)
+    for status in files.globStatus(path) or []:
+        files.setTimes(status.getPath(), millis, -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     files, hadoop_path = _resolve(spark, source)
     if not files.rename(hadoop_path, _resolve(spark, target)[1]):

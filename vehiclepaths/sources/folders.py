@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from vehiclepaths.schemas import AGENCY_DAY
 from vehiclepaths.sources import filesystem, versions
 
+FILES_PER_FOLDER = "spark.vehiclepaths.streamFilesPerFolder"
+
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -60,38 +63,60 @@ class FolderTable:
             outer = "".join(f"{name}=*/" for name in self.folders[:-1])
             pattern = f"{location}/{outer}{self.folders[-1]}={{{','.join(days)}}}"
             sources = list(filesystem.matches(self.spark, pattern))
-        if not sources:
-            return no_rows(self.spark, self.schema)
+        rows = self._load(sources, location)
+        return rows if days is None else rows.where(F.col(self.folders[-1]).isin(days))
 
-        rows = self.spark.read.load(sources, self.file_format, self.schema, basePath=location).select(self.columns)
-        if days is not None:
-            rows = rows.where(F.col(self.folders[-1]).isin(days))
-        return with_folder_agency(rows) if "agency_id" in self.folders else rows
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """What is stored in the folders that `rows` belong in. No other folder is listed or read."""
+        location = self.location()
+        if not filesystem.exists(self.spark, location):
+            return no_rows(self.spark, self.schema)
+        touched = rows.select(*[F.col(name).cast("string") for name in self.folders]).distinct().collect()
+        spell = cache(partial(filesystem.folder_pattern, self.spark))
+        patterns = ["/".join([location, *map(spell, self.folders, values)]) for values in touched]
+        return self._load([pattern for pattern in patterns if filesystem.exists(self.spark, pattern)], location)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, self.location())
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose `key` the table lacks. Only the key columns of their own days are read."""
-        if not self._has_folders(self.location()):
-            return rows
-        days = rows.agg(F.collect_set(F.col(self.folders[-1]).cast("string"))).first()[0]
-        stored = self.read(days).select(F.struct(*key).alias("_stored_key"))
+        """The rows whose `key` the table lacks. Only the key columns of their own folders are read."""
+        stored = self.read_beside(rows).select(F.struct(*key).alias("_stored_key"))
         return rows.join(stored, F.struct(*key) == F.col("_stored_key"), "left_anti")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append so that a retry adds only what the earlier attempt did not get to write."""
         self.append(self.missing(rows, key))
 
+    def claim(self, rows: DataFrame, key: Sequence[str], source: Column | str, period: Column) -> DataFrame:
+        """`missing` for a table that grows every minute, at a cost that does not grow with it.
+
+        Rows come from some `source`, such as a response, which is entered in a ledger before they are
+        appended. Only a source that is in it already can have been written in part, so only then is
+        the table read. The ledger has a folder per `period`, a number that the source decides.
+        """
+        ledger = FolderTable(self.spark, f"{self.path}/_claims", "_source bigint, period bigint", ["period"])
+        entry = {"_source": F.xxhash64(source), "period": period}
+        marked = rows.withColumns(entry)
+        known = ledger.read_beside(marked)
+        ledger.append(marked.select(*entry).distinct())
+        new, offered_before = (marked.join(known, "_source", how) for how in ("left_anti", "left_semi"))
+        return new.union(self.missing(offered_before, key)).select(rows.columns)
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content at once."""
         with versions.publishing(self.spark, self.path) as version:
             self._write(rows, versions.folder(self.path, version))
 
     def stream_writer(self, rows: DataFrame, checkpoint_dir: str) -> DataStreamWriter:
-        """An exactly-once streaming sink. Readers see no files but its own, so never mix writers."""
+        """An exactly-once streaming sink. Readers see no files but its own, so never mix writers.
+
+        A batch adds at most as many files to a folder as the session's `FILES_PER_FOLDER` setting says.
+        """
+        salt = F.pmod(F.xxhash64(*self.columns), F.lit(int(self.spark.conf.get(FILES_PER_FOLDER, "4"))))
         return (
             rows.select(self.columns)
+            .repartition(*self.folders, salt)
             .writeStream.format(self.file_format)
             .partitionBy(*self.folders)
             .options(path=self.path, checkpointLocation=checkpoint_dir)
@@ -101,6 +126,12 @@ class FolderTable:
         """The folders of replaced versions."""
         return [versions.folder(self.path, name) for name in versions.older(self.spark, self.path)]
 
+    def _load(self, sources: list[str], location: str) -> DataFrame:
+        if not sources:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.load(sources, self.file_format, self.schema, basePath=location).select(self.columns)
+        return with_folder_agency(rows) if "agency_id" in self.folders else rows
+
     def _has_folders(self, location: str) -> bool:
         return filesystem.exists(self.spark, f"{location}/{self.folders[0]}=*")
 

@@ -83,7 +83,8 @@ class LandingArea:
 
     def land(self, items: DataFrame) -> None:
         """Append the accepted feed items that have not been landed before."""
-        self._text.append(self._json.missing(lines_from_items(items), [ORIGIN]))
+        hour = clock.hour_number(F.timestamp_micros(f"{ORIGIN}.fetched_micros"))
+        self._text.append(self._json.claim(lines_from_items(items), [ORIGIN], f"{ORIGIN}.source_id", hour))
 
     def lines(self) -> DataFrame:
         """The landed lines as written, each with its response, position, vehicle and time."""

@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vehiclepaths.schemas import ARCHIVED_PATHS, PATH_KEY, PATHS
+from vehiclepaths.schemas import AGENCY_DAY, ARCHIVED_PATHS, PATH_KEY, PATHS
+from vehiclepaths.sources import filesystem
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.folders import FolderTable
 
@@ -16,12 +17,20 @@ from vehiclepaths.sources.folders import FolderTable
 # folders. Parquet statistics then let a reader skip the other routes.
 BY_ROUTE = ("route_id", "latest_ts")
 
+_ARCHIVE_KEY = ("path_id", "agency_id", "vehicle_id")
+_VERSIONS_PER_PERIOD = 60
+
 
 def path_folders(spark: SparkSession, path: str, file_format: str = "parquet") -> FolderTable:
     """Paths in folders by agency and date."""
     return FolderTable(spark, path, PATHS, cluster_by=BY_ROUTE, file_format=file_format)
 
 
+def outcome_folders(spark: SparkSession, path: str, schema: str = PATHS) -> FolderTable:
+    """The path stream's output: JSON lines by `outcome`, which is `finished` or `late`, then agency and date."""
+    return FolderTable(spark, path, f"{schema}, outcome string", ("outcome", *AGENCY_DAY), file_format="json")
+
+
 def read_paths(
     spark: SparkSession, path: str, file_format: str = "parquet", days: Iterable[date] | None = None
 ) -> DataFrame:
@@ -30,7 +39,11 @@ def read_paths(
     Paths stored without a `path_id` get a hash of their content. Histories that call the vehicle
     `id`, as feeds and exported files do, are understood too.
     """
-    stored = FolderTable(spark, path, f"id string, {ARCHIVED_PATHS}", file_format=file_format).read(days)
+    schema = f"id string, {ARCHIVED_PATHS}"
+    if filesystem.exists(spark, f"{path}/outcome=*"):
+        stored = outcome_folders(spark, path, schema).read(days).where(F.col("outcome") == "finished").drop("outcome")
+    else:
+        stored = FolderTable(spark, path, schema, file_format=file_format).read(days)
     return (
         stored.withColumn("vehicle_id", F.coalesce("vehicle_id", "id"))
         .withColumn("path_id", F.coalesce("path_id", F.xxhash64(*PATH_KEY, "coordinates")))
@@ -52,9 +65,9 @@ class PathStore:
 
     def add_to_archive(self, paths: DataFrame) -> None:
         """Append paths that have a `path_id`, except those that are already there."""
-        self.archive.append_missing(paths, ("path_id", "agency_id", "vehicle_id"))
+        self.archive.append_missing(paths, _ARCHIVE_KEY)
 
-    def commit(self, paths: DataFrame, agencies: DataFrame) -> None:
+    def commit(self, paths: DataFrame, agencies: DataFrame, carry_over: DataFrame | None = None) -> None:
         """Archive the finished `paths` of `agencies`, then store their open ones and `progress`.
 
         A stop between the two writes leaves the old open paths in place, so the retry finishes
@@ -68,5 +81,6 @@ class PathStore:
             .join(origins, "agency_id", "left")
             .withColumn("path_id", F.xxhash64("version", "path_no", *PATH_KEY, "coordinates"))
         )
-        self.add_to_archive(finished)
-        self.open_paths.replace(paths.where("is_open"), agencies)
+        period = F.floor(F.substring_index("version", "-", 1).cast("bigint") / _VERSIONS_PER_PERIOD)
+        self.archive.append(self.archive.claim(finished, _ARCHIVE_KEY, F.struct("agency_id", "version"), period))
+        self.open_paths.replace(paths.where("is_open"), agencies, carry_over)

@@ -55,4 +55,6 @@ class Quarantine:
             clock.utc_date(F.unix_seconds(time)).alias("received_date"),
         )
         table = FolderTable(self._spark, f"{self._path}/source={source}", _SCHEMA, ["received_date"])
-        table.append_missing(rejected.distinct(), ("source_id", "seq"))
+        if not rejected.isEmpty():
+            hour = clock.hour_number("received_ts")
+            table.append(table.claim(rejected, ("source_id", "seq"), "source_id", hour).distinct())

@@ -4,6 +4,9 @@ Each replacement goes to a new folder under `<root>/_versions`, and a marker fil
 makes it current. A stopped run leaves an unmarked folder that readers ignore. Nothing is deleted,
 so readers of an older version can finish; expiring old folders is left to a retention policy.
 Each root takes one writer at a time.
+
+Just before the marker, a pointer file is given the names of the new and the replaced version. So the
+current one is found without listing the others, however many there are.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from vehiclepaths.sources import filesystem
 
 MARKER = "_PUBLISHED"
+POINTER = "_NEWEST"
 
 
 def folder(root: str, name: str) -> str:
@@ -25,12 +30,12 @@ def folder(root: str, name: str) -> str:
 
 
 def _newest_first(spark: SparkSession, root: str) -> Iterator[str]:
-    return map(posixpath.basename, filesystem.matches(spark, folder(root, "*")))
+    yield from map(posixpath.basename, filesystem.matches(spark, folder(root, "[0-9]*")))
 
 
 def current(spark: SparkSession, root: str) -> str | None:
     """The name of the newest published version, None if there is none."""
-    names = _newest_first(spark, root)
+    names = chain(filesystem.read_note(spark, folder(root, POINTER)).split(), _newest_first(spark, root))
     return next((name for name in names if filesystem.exists(spark, f"{folder(root, name)}/{MARKER}")), None)
 
 
@@ -52,4 +57,5 @@ def publishing(spark: SparkSession, root: str) -> Iterator[str]:
     yield name
     if current(spark, root) != replaced:
         raise RuntimeError(f"Another job changed {root} during this write; run again")
+    filesystem.write_note(spark, folder(root, POINTER), f"{name} {replaced or ''}")
     filesystem.create_marker(spark, f"{folder(root, name)}/{MARKER}")
