@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, T0, arrow_table, item, message, ping, response, table, times, values
+from tests.awkward_tables import write_tables
+from tests.comparing import assert_same_table, run_sql
+from tests.rows import DAY, T0, UTC_MIDNIGHT, arrow_table, item, message, ping, response, table, times, values
+from vehiclepaths.plans import sql, streams
 from vehiclepaths.session import derived_session
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
-from vehiclepaths.sources.path_store import path_folders
+from vehiclepaths.sources.path_store import path_folders, read_paths
 from vehiclepaths.sources.tables import stream_as
 from vehiclepaths.streaming import alerts, boards, ingest, paths, tracker
 from vehiclepaths.streaming.replay import run_available
@@ -64,21 +69,23 @@ def stream(spark, tmp_path) -> Harness:
 
 
 def test_path_stream_orders_dedups_and_holds_the_last_path(spark, stream):
-    finished = path_folders(spark, stream.output, "json")
+    finished = partial(read_paths, spark, stream.output, "json")
     # The cut line is made up for the test.
     stream.land(200, 100, item(event_ts=T0 + 190, longitude=0, heading="NE"), '{"id": "4')
     stream.build_paths(lateness_s=160)
-    assert finished.read().isEmpty()
+    assert finished().isEmpty()
 
     stream.land(150, 50, 200, 190, 40)
-    stream.build_paths(lateness_s=160)
+    progress = stream.build_paths(lateness_s=160).recentProgress[0]
+    assert progress.observedMetrics["outcomes"].late == 1
+    assert values(paths.late_pings(spark, stream.output), "ts") == [T0 + 40]
     assert times(paths.held_paths(spark, stream.checkpoint)) == [[50, 100, 150, 200]]
 
     stream.land(1401, 800)
     stream.build_paths(lateness_s=160)
     stream.forget_last_commit()
     stream.build_paths(lateness_s=160)
-    assert times(finished.read()) == times(finished.read([DAY])) == [[50, 100, 150, 200, 800]]
+    assert times(finished()) == times(finished([DAY])) == [[50, 100, 150, 200, 800]]
     assert times(paths.held_paths(spark, stream.checkpoint)) == [[1401]]
     state = spark.read.format("statestore").load(stream.checkpoint)
     assert values(state, "value.groupState.remembered") == [[T0 + 1401]]
@@ -100,7 +107,7 @@ def test_path_stream_may_start_before_anything_has_landed(spark, stream):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(path_folders(spark, stream.output, "json").read(), "agency_id", "local_date") == [("bus", DAY)]
+    assert values(read_paths(spark, stream.output, "json"), "agency_id", "local_date") == [("bus", DAY)]
 
 
 def test_repeat_from_a_finished_path_stays_out_of_the_next(spark, stream):
@@ -164,7 +171,7 @@ def test_message_dedup_keeps_the_first_even_if_unreadable(spark, stream):
     first = {**message(0, sent=1), "message_id": 7, "body": "[1, 2"}
     stream.feed(ingest.drop_repeated_messages, message(5, sent=9), first, name="ping_messages")
     stream.forget_last_commit()
-    stream.feed(ingest.drop_repeated_messages, first, message(9, sent=90_000), message(60), name="ping_messages")
+    stream.feed(ingest.drop_repeated_messages, first, message(9, sent=3e6), message(60), name="ping_messages")
     assert values(MessageTable(spark, stream.output).read(), "message_id", "message_attributes.vehicle_id") == [
         (3, "42"),
         (7, "42"),
@@ -203,3 +210,49 @@ def test_late_ping_corrects_written_windows(spark, stream):
     stream.forget_last_commit()
     stream.feed(boards.count_route_activity, ping(299, age=900), ping(299, age=900, vehicle_id="43"))
     assert current() == [(-300, 4, 2), (0, 5, 2), (300, 1, 1)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10, None])
+def test_path_stream_loses_nothing_at_any_batch_size(stream, tmp_path, files_per_batch):
+    """Eleven agencies, one of whose vehicles has a report that was landed under the next day."""
+    start = UTC_MIDNIGHT - 3000
+    pings = [ping(start + seconds, agency_id=f"agency {n}") for n in range(11) for seconds in (0, 60, 900)]
+    pings += [ping(start + 30, age=4000, agency_id="agency 0"), ping(start + 2500, agency_id="agency 0")]
+    data_dir = write_tables(tmp_path, {"pings": pings})
+    for query in (streams.stream_paths, streams.stream_open_paths):
+        expected = run_sql(data_dir, sql.definition(query.__name__))
+        assert_same_table(query(stream.spark, data_dir, files_per_batch), expected)
+
+
+def test_pings_at_and_before_the_epoch_survive(stream, tmp_path):
+    data_dir = write_tables(tmp_path, {"pings": [ping(-T0, age=T0), ping(-T0 - 900, age=T0 + 900), ping(60)]})
+    assert values(streams.stream_late_data(stream.spark, data_dir), "watermark_ts", "late_count") == [(None, 0)]
+    assert values(streams.stream_ping_dedup(stream.spark, data_dir), "ping_id") == [1, 2, 3]
+    assert values(streams.stream_route_activity(stream.spark, data_dir), "ping_count") == [1] * 6
+    assert values(streams.stream_vehicle_tracker(stream.spark, data_dir), "latest_ts") == [-900, 0]
+
+
+def test_tracker_keeps_an_agency_whose_files_come_late(spark, stream):
+    stream.feed(tracker.track_vehicles, ping(9000, agency_id="rail"))
+    stream.feed(tracker.track_vehicles, ping(0), ping(60))
+    assert times(tracker.tracked_paths(spark, stream.output).read()) == [[0, 60]]
+
+
+def test_a_shared_id_is_cut_into_paths_before_it_reaches_its_state(stream, tmp_path):
+    crowd = [ping(n // 9, run_id="AAB"[n % 3]) for n in range(1500)]
+    data_dir = write_tables(tmp_path, {"pings": crowd})
+    expected = run_sql(data_dir, sql.definition("stream_vehicle_tracker"))
+    assert_same_table(streams.stream_vehicle_tracker(stream.spark, data_dir), expected)
+
+    numbers = list(range(1500))
+    columns = {"ts": [n // 9 for n in numbers], "fetched_micros": numbers, "ping_id": numbers}
+    texts = {"agency_id": ["bus"] * 1500, "vehicle_id": ["0000"] * 1500, "assignment": list("AAB" * 500)}
+    (marked,) = tracker._split_off_whole_paths(600, iter([pa.record_batch(columns | texts)]))
+    assert marked["stretch"].null_count == 9
+
+
+def test_files_per_folder_do_not_grow_with_partitions(spark, stream):
+    stream.spark.conf.set("spark.sql.shuffle.partitions", 9)
+    stream.land(*[item(id=str(n), event_ts=T0 + seconds) for n in range(60) for seconds in (0, 900)])
+    stream.build_paths()
+    assert len(read_paths(spark, stream.output, "json").inputFiles()) <= 4

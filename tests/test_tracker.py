@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.rows import T0, message, path, ping, read_rows, table, times, values
 from vehiclepaths.jobs import tracking
 from vehiclepaths.jobs.history import insert_late_pings
 from vehiclepaths.operators import tracker
+from vehiclepaths.sources import versions
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.feeds import accepted
 from vehiclepaths.sources.messages import decode
@@ -133,3 +135,49 @@ def test_equal_paths_of_different_ticks_are_all_archived(spark, store):
     for sent in (900, 960, 1020):
         tracking.track(table(spark, "ping_messages", message(0, sent=sent)), store)
     assert times(store.archive.read()) == [[-5000], [0], [0], [0]]
+
+
+def deliver(spark, store: PathStore, *messages: dict, **options) -> None:
+    tracking.track(table(spark, "ping_messages", *messages), store, **options)
+
+
+def test_a_message_that_is_delivered_late_is_applied_once(spark, store):
+    deliver(spark, store, message(61))
+    for _ in range(2):
+        deliver(spark, store, message(61), message(60, vehicle_id="B"))
+    assert times(store.open_paths.read()) == [[0, 61], [7], [60]]
+
+
+def test_a_sending_time_far_ahead_does_not_block_later_messages(spark, store):
+    deliver(spark, store, message(30, sent=365 * 86400, vehicle_id="B"))
+    deliver(spark, store, message(60), message(120))
+    assert times(store.archive.read()) + times(store.open_paths.read()) == [[-5000], [0], [7], [30], [60, 120]]
+
+
+def test_a_minute_split_over_two_batches_is_one_tick(spark, store):
+    for seconds in (10, 40):
+        deliver(spark, store, message(seconds), more_to_come=True)
+    assert times(store.open_paths.read()) == [[0], [7]]
+    deliver(spark, store, message(10), message(70), more_to_come=True)
+    assert times(store.open_paths.read()) == [[0, 40], [7]]
+    tracking.flush(store)
+    assert times(store.open_paths.read()) == [[0, 40, 70], [7]]
+
+
+def test_deduplication_holds_across_runs_however_far_apart(spark, store):
+    deliver(spark, store, message(60), message(61), dedup=True)
+    deliver(spark, store, message(62, sent=30 * 86400), dedup=True)
+    assert times(store.open_paths.read()) == [[0, 60], [7]]
+
+
+def test_a_tick_leaves_no_scratch_folder_and_lists_no_versions(spark, store, monkeypatch):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, listed, list_versions = set(shared.iterdir()), [], versions._newest_first
+
+    def noting(session, root):
+        listed.append(root)
+        yield from list_versions(session, root)
+
+    monkeypatch.setattr(versions, "_newest_first", noting)
+    deliver(spark, store, message(60))
+    assert set(shared.iterdir()) == before and store.open_paths.path not in listed

@@ -12,9 +12,6 @@ REFRESH_INTERVAL_S = 60
 LATENESS_S = 5
 FILES_PER_BATCH = 10
 
-# How far back a message's deduplication id is looked up.
-MESSAGE_MEMORY_DAYS = 7
-
 LOCAL_ZONE = "America/Los_Angeles"
 
 # How messages and GeoJSON spell a missing run, and file names an unrestricted selection.

@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame
 from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.jobs import history, ingest, maps, tracking
 from vehiclepaths.operators import features
-from vehiclepaths.operators.groups import first_per
-from vehiclepaths.schemas import MESSAGE_ARRIVAL
 from vehiclepaths.sources.landing import ORIGIN
-from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import PathStore
 
 
@@ -37,12 +34,8 @@ def feed_to_live_maps(
     Writes `quarantine`, `messages`, `archive`, `open_paths` and `live` under `output_dir`.
     Returns the paths on the maps.
     """
-    spark = snapshots.sparkSession
-    sent = ingest.enqueue_feed(snapshots, agencies, output_dir)
-    queued = MessageTable(spark, f"{output_dir}/messages").read_around(sent)
-
-    store = PathStore(spark, output_dir)
-    tracking.track(first_per(queued, ("dedup_id", "group_id"), MESSAGE_ARRIVAL), store, timeout_s)
+    store = PathStore(snapshots.sparkSession, output_dir)
+    tracking.track(ingest.enqueue_and_receive(snapshots, agencies, output_dir), store, timeout_s, dedup=True)
 
     open_paths = store.open_paths.read()
     maps.write_live_maps(store.open_paths.index(), open_paths, f"{output_dir}/live")

@@ -58,6 +58,15 @@ def enqueue_feed(
     return encoded
 
 
+def enqueue_and_receive(snapshots: DataFrame, agencies: DataFrame, output_dir: str) -> DataFrame:
+    """`enqueue_feed`, and then read from the message table what was sent while these responses came."""
+    sent = enqueue_feed(snapshots, agencies, output_dir)
+    sent_micros = F.unix_micros("sent_ts")
+    first, last = sent.agg(F.min(sent_micros), F.max(sent_micros)).first()
+    queued = messages.MessageTable(snapshots.sparkSession, f"{output_dir}/messages").read_around(sent, days_back=0)
+    return queued.where(F.col("sent_ts").between(*[F.timestamp_micros(F.lit(end)) for end in (first, last)]))
+
+
 def refile_pings(pings: DataFrame, output_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Store all pings with their local time, in folders by agency and local `service_date`."""
     return folders.publish(ping_rules.with_local_time(pings, zone), output_dir, ("agency_id", "service_date"))

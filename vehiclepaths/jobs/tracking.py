@@ -1,56 +1,108 @@
 """Work off queued ping messages against a path store.
 
-An agency's messages are taken to be delivered in sending order. The store remembers the last one
-applied, so redeliveries and retried runs are skipped.
+The store keeps a *receipt* for every message applied. A redelivery or a retried run is recognized by
+it, and a message without one is applied however late or early it was sent. Receipts are filed by the
+hour of the report, which repeats share too, so a run reads only the hours that its messages are about.
+
+A run publishes its messages together with the open paths, as their carry-over. The next run files
+the receipts from there, so a receipt exists exactly if the message took effect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import PATH_TIMEOUT_S
+from vehiclepaths.defaults import MINUTE_S, PATH_TIMEOUT_S
+from vehiclepaths.functions import clock
 from vehiclepaths.operators import tracker
-from vehiclepaths.schemas import MESSAGE_ARRIVAL
+from vehiclepaths.operators.groups import first_per
+from vehiclepaths.operators.joins import join_summary
+from vehiclepaths.schemas import INPUT_TABLES, MESSAGE_ARRIVAL
 from vehiclepaths.session import in_parallel
-from vehiclepaths.sources.agency_tables import InputOrder
 from vehiclepaths.sources.feeds import accepted
-from vehiclepaths.sources.messages import decode
+from vehiclepaths.sources.folders import FolderTable, no_rows
+from vehiclepaths.sources.messages import MESSAGE_ID, decode
 from vehiclepaths.sources.path_store import PathStore
 from vehiclepaths.sources.quarantine import Quarantine
-from vehiclepaths.workspace import materialize
+from vehiclepaths.workspace import cached
+
+_DELIVERY = ("message_id", "sent_ts", "agency_id")
+_REPORT = ("dedup_id", "agency_id", "hour")
+_RECEIPT = f"message_id {MESSAGE_ID}, sent_ts timestamp, agency_id string, dedup_id string, hour bigint"
+
+
+def _unapplied(arrived: DataFrame, store: PathStore, dedup: bool) -> DataFrame:
+    """The pings that have no receipt, those held back by the last run included; these are still `is_held`."""
+    receipts = FolderTable(arrived.sparkSession, f"{store.path}/receipts", _RECEIPT, ["hour"])
+    pings = arrived.withColumns({"hour": clock.hour_number("event_ts"), "is_held": F.lit(False)})
+    if last_run := store.open_paths.carry_over():
+        receipts.append(last_run.where(~F.col("is_held")))
+        pings = pings.unionByName(last_run.where("is_held"))
+    key = _REPORT if dedup else _DELIVERY
+    return receipts.missing(first_per(pings, key, MESSAGE_ARRIVAL) if dedup else pings, key)
 
-_SENDING_ORDER = InputOrder("messages", *MESSAGE_ARRIVAL)
 
+def _holding_newest_minute(pings: DataFrame) -> DataFrame:
+    """Mark as `is_held` the minute in which each agency's latest arrivals were sent, since more may follow."""
+    minute = clock.bucket(F.unix_seconds("sent_ts"), MINUTE_S)
+    newest = pings.groupBy("agency_id").agg(F.max_by(minute, F.struct(~F.col("is_held"), minute)).alias("newest"))
+    return join_summary(pings, newest, ["agency_id"]).withColumn("is_held", minute == F.col("newest")).drop("newest")
 
-def _apply(messages: DataFrame, store: PathStore, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+
+def _apply(
+    messages: DataFrame,
+    store: PathStore,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    dedup: bool,
+    more_to_come: bool = False,
+) -> DataFrame:
     spark = messages.sparkSession
-    addressed = messages.withColumn("agency_id", F.col("message_attributes.agency_id"))
-    fresh = store.open_paths.unapplied(addressed, _SENDING_ORDER)
-    decoded = materialize(decode(fresh.select(*MESSAGE_ARRIVAL, "group_id", "message_attributes", "body")))
-    pings = accepted(decoded)
-    merged, agencies, _ = in_parallel(
-        spark,
-        lambda: materialize(merge(store.open_paths.read(), pings)),
-        lambda: materialize(_SENDING_ORDER.reached(pings)),
-        lambda: Quarantine(spark, f"{store.path}/quarantine").add_messages(decoded),
-    )
-    store.commit(merged, agencies)
+    content = ("sent_ts", "group_id", "dedup_id", "message_attributes", "body")
+    with ExitStack() as run:
+        decoded = run.enter_context(cached(decode(messages.select(F.col("message_id").cast(MESSAGE_ID), *content))))
+        pings = _unapplied(accepted(decoded), store, dedup)
+        pings = _holding_newest_minute(pings) if more_to_come else pings.withColumn("is_held", F.lit(False))
+        due = run.enter_context(cached(pings)).where(~F.col("is_held"))
+        merged = run.enter_context(cached(merge(store.open_paths.read(), due)))
+        in_parallel(
+            spark,
+            lambda: store.commit(merged, due.select("agency_id").distinct(), carry_over=pings),
+            lambda: Quarantine(spark, f"{store.path}/quarantine").add_messages(decoded),
+        )
     return merged
 
 
-def track(messages: DataFrame, store: PathStore, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
-    """Apply messages as one tick per agency and minute. Returns every stored or started path."""
-    return _apply(messages, store, lambda stored, pings: tracker.run_ticks(stored, pings, timeout_s))
+def track(
+    messages: DataFrame,
+    store: PathStore,
+    timeout_s: int = PATH_TIMEOUT_S,
+    dedup: bool = False,
+    more_to_come: bool = False,
+) -> DataFrame:
+    """Apply messages as one tick per agency and minute. Returns every stored or started path.
+
+    With `dedup`, only the first readable message of each `dedup_id` counts, across runs too. With
+    `more_to_come`, each agency's newest minute waits in the store until a later minute arrives or a
+    run goes without that option, so it makes one tick wherever the input is cut.
+    """
+    return _apply(messages, store, partial(tracker.run_ticks, timeout_s=timeout_s), dedup, more_to_come)
 
 
-def tick(messages: DataFrame, store: PathStore, timeout_s: int = PATH_TIMEOUT_S) -> DataFrame:
+def tick(messages: DataFrame, store: PathStore, timeout_s: int = PATH_TIMEOUT_S, dedup: bool = False) -> DataFrame:
     """Apply all of each agency's messages as a single tick. Returns every path with its outcome."""
 
     def merge(stored: DataFrame, pings: DataFrame) -> DataFrame:
         # One tick finishes at most one path per vehicle.
         return tracker.merge_tick(stored, pings, timeout_s).withColumn("path_no", F.lit(1))
 
-    return _apply(messages, store, merge).drop("path_no")
+    return _apply(messages, store, merge, dedup).drop("path_no")
+
+
+def flush(store: PathStore, timeout_s: int = PATH_TIMEOUT_S) -> None:
+    """Apply the messages that wait in a store, once its input has ended."""
+    track(no_rows(store.open_paths.spark, INPUT_TABLES["ping_messages"]), store, timeout_s)

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from vehiclepaths.defaults import HOUR_S
 from vehiclepaths.functions import clock
-from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, PATHS
-from vehiclepaths.sources import landing
+from vehiclepaths.jobs import tracking
+from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, PATHS, VEHICLE_KEY
 from vehiclepaths.sources.folders import no_rows
-from vehiclepaths.sources.messages import MessageTable
-from vehiclepaths.sources.path_store import PathStore, path_folders
+from vehiclepaths.sources.messages import MessageTable, dedup_id
+from vehiclepaths.sources.path_store import PathStore, path_folders, read_paths
 from vehiclepaths.sources.tables import load
 from vehiclepaths.streaming import alerts, boards, ingest, paths, standing_jobs, tracker
 from vehiclepaths.streaming.replay import Replay, time_loads
+from vehiclepaths.streaming.watermarks import first_watermark_s
 
 LATENESS_BLOCK_S = 6 * HOUR_S
 
@@ -32,18 +32,23 @@ def _replay(spark: SparkSession, data_dir: str, table: str, time: str, job: Call
     return replay.output
 
 
-def _replay_landed(spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter]) -> Replay | None:
-    """Replay the pings by event time, as landed JSON lines. Returns None if there are no pings."""
-    pings, replay = load(spark, data_dir, "pings"), Replay(spark, "landed-pings")
-    lines = pings.select(time_loads(pings, "event_ts").alias("load"), *AGENCY_DAY, landing.ping_line())
-    start = partial(job, replay.spark, replay.inbox, replay.output, replay.checkpoint, files_per_batch=None)
-    return replay if replay.run(lines, start, "text", AGENCY_DAY) else None
+def _replay_landed(
+    spark: SparkSession, data_dir: str, job: Callable[..., DataStreamWriter], files_per_batch: int | None = None
+) -> Replay | None:
+    """Replay the pings as landed JSON lines. Returns None if there are no pings.
 
+    Any batch size gives the same result. A backlog goes fastest with all waiting files in one batch.
+    """
+    replay = Replay(spark, "landed-pings")
+    loads = replay.run_landed(load(spark, data_dir, "pings"), partial(job, files_per_batch=files_per_batch))
+    return replay if loads else None
 
-def _lossless_lateness_s(spark: SparkSession, data_dir: str) -> int:
-    """A lateness under which pings in order of fetching are never late: the spread of their ages."""
-    age_s = F.unix_seconds("fetched_ts") - F.unix_seconds("event_ts")
-    return (load(spark, data_dir, "pings").agg(F.max(age_s) - F.min(age_s)).first()[0] or 0) + 1
+
+def _stored_paths(store: PathStore) -> DataFrame:
+    """All paths of a store whose input has ended, and whether each `is_open`."""
+    tracking.flush(store)
+    finished = store.archive.read().select(*PATH_COLUMNS, F.lit(False).alias("is_open"))
+    return finished.unionByName(store.open_paths.read().withColumn("is_open", F.lit(True)))
 
 
 def _with_first_ts(built: DataFrame) -> DataFrame:
@@ -57,10 +62,10 @@ def ping_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.converted_pings(spark, replay.output).read() if replay else no_rows(spark, ingest.CONVERTED_PINGS)
 
 
-def stream_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_paths(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The paths that the path stream finishes. Each key's last path stays open and is left out."""
-    replay = _replay_landed(spark, data_dir, paths.build_paths)
-    return _with_first_ts(path_folders(spark, replay.output, "json").read() if replay else no_rows(spark, PATHS))
+    replay = _replay_landed(spark, data_dir, paths.build_paths, files_per_batch)
+    return _with_first_ts(read_paths(spark, replay.output, "json") if replay else no_rows(spark, PATHS))
 
 
 def path_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +77,9 @@ def path_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_open_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_paths(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The unfinished paths that the path stream holds when its input ends."""
-    replay = _replay_landed(spark, data_dir, paths.build_paths)
+    replay = _replay_landed(spark, data_dir, paths.build_paths, files_per_batch)
     return _with_first_ts(paths.held_paths(spark, replay.checkpoint) if replay else no_rows(spark, PATHS))
 
 
@@ -96,13 +101,23 @@ def stream_queue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     store.open_paths.initialize(load(spark, data_dir, "open_paths"))
     loads = messages.withColumn("load", time_loads(messages, "sent_ts"))
     replay.run_table(loads, "ping_messages", standing_jobs.track_messages)
-    finished = store.archive.read().select(*PATH_COLUMNS, F.lit(False).alias("is_open"))
-    return finished.unionByName(store.open_paths.read().withColumn("is_open", F.lit(True))).drop("latest_ts")
+    return _stored_paths(store).drop("latest_ts")
 
 
-def _watermark_s(query: StreamingQuery) -> int | None:
-    """The watermark under which a query's first batch ran. Spark reports none as the epoch."""
-    return int(datetime.fromisoformat(query.recentProgress[0].eventTime["watermark"]).timestamp()) or None
+def stream_feed_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle's numbered paths after raw responses have streamed through the queue and the tracker."""
+    job = partial(standing_jobs.enqueue_and_track, agencies=load(spark, data_dir, "agencies"))
+    output = _replay(spark, data_dir, "vehicle_snapshots", "fetched_ts", job)
+    queued = MessageTable(spark, f"{output}/messages").read().withColumnRenamed("group_id", "agency_id")
+    first_sent = queued.groupBy("agency_id", "dedup_id").agg(F.min("sent_ts").alias("opened_ts"))
+    # A vehicle starts at most one path a minute, which bounds this window.
+    path_no = F.row_number().over(Window.partitionBy(*VEHICLE_KEY).orderBy("opened_ts"))
+    return (
+        _stored_paths(PathStore(spark, output))
+        .withColumn("dedup_id", dedup_id(F.col("coordinates")[0].ts))
+        .join(first_sent, ["agency_id", "dedup_id"], "left")
+        .select(*VEHICLE_KEY, path_no.alias("path_no"), "route_id", "run_id", "local_date", "is_open", "coordinates")
+    )
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +127,7 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     # Unless told that a stream has one stateful step, Spark applies each watermark a batch later.
     replay.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", False)
     queries = replay.run_table(pings.withColumn("load", block), "pings", ingest.drop_late_pings)
-    by_batch = pa.table({"batch_ts": list(queries), "watermark_ts": list(map(_watermark_s, queries.values()))})
+    by_batch = pa.table({"batch_ts": list(queries), "watermark_ts": list(map(first_watermark_s, queries.values()))})
     watermarks = spark.createDataFrame(by_batch, "batch_ts bigint, watermark_ts bigint")
     written = ingest.timely_pings(spark, replay.output).read().withColumn("is_written", F.lit(True))
     accepted = F.count_if("is_written")
@@ -128,15 +143,15 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ping_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ping per report, with repeats dropped across batches and restarts."""
-    job = partial(ingest.drop_repeated_pings, lateness_s=_lossless_lateness_s(spark, data_dir))
+    job = partial(ingest.drop_repeated_pings, lateness_s=ingest.lossless_lateness_s(load(spark, data_dir, "pings")))
     survivors = ingest.distinct_pings(spark, _replay(spark, data_dir, "pings", "fetched_ts", job)).read()
     return survivors.select(*PATH_KEY, "event_ts", "ping_id", "lng", "lat", "is_zero")
 
 
 def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first queued message of each deduplication id."""
-    job = partial(ingest.drop_repeated_messages, memory_days=None)
-    passed = MessageTable(spark, _replay(spark, data_dir, "ping_messages", "sent_ts", job)).read()
+    output = _replay(spark, data_dir, "ping_messages", "sent_ts", ingest.drop_repeated_messages)
+    passed = MessageTable(spark, output).read()
     return passed.select("dedup_id", F.col("message_id").cast("bigint"), "sent_ts", "group_id", "body")
 
 
@@ -155,8 +170,8 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pings and vehicles of each route over a sliding ten-minute window."""
-    job = partial(boards.count_route_activity, lateness_s=_lossless_lateness_s(spark, data_dir))
-    return boards.read_route_activity(spark, _replay(spark, data_dir, "pings", "fetched_ts", job))
+    output = _replay(spark, data_dir, "pings", "fetched_ts", boards.count_route_activity)
+    return boards.read_route_activity(spark, output)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

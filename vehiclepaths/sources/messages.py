@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vehiclepaths.defaults import LOCAL_ZONE, MESSAGE_MEMORY_DAYS, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
+from vehiclepaths.defaults import LOCAL_ZONE, MICROS_PER_S, NO_RUN, REFRESH_INTERVAL_S
 from vehiclepaths.functions import arrays, clock, geojson, json_values
 from vehiclepaths.schemas import MESSAGE_ATTRIBUTES, MESSAGE_CONTENT
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.tables import follow
 
 # Wide enough for any response number followed by any item position.
-_MESSAGE_ID = "decimal(30,0)"
+MESSAGE_ID = "decimal(30,0)"
 _POSITIONS_PER_RESPONSE = 10**10
 
 _SPACE = r"[ \t\r\n]*"
@@ -22,6 +22,11 @@ _NUMBER = f"{_SPACE}{json_values.NUMBER}{_SPACE}"
 _THREE_NUMBERS = rf"\A{_SPACE}\[({_NUMBER},{_NUMBER},{_NUMBER})\]{_SPACE}\z"
 
 
+def dedup_id(seconds: Column, interval_s: int = REFRESH_INTERVAL_S) -> Column:
+    """The id that a row's vehicle gives to all its reports of one refresh interval."""
+    return F.concat_ws(":", "agency_id", "vehicle_id", clock.bucket(seconds, interval_s))
+
+
 def encode(items: DataFrame, zone: str = LOCAL_ZONE, interval_s: int = REFRESH_INTERVAL_S) -> DataFrame:
     """One message per accepted feed item.
 
@@ -43,10 +48,10 @@ def encode(items: DataFrame, zone: str = LOCAL_ZONE, interval_s: int = REFRESH_I
         "snapshot_id",
         "seq",
         "event_ts",
-        message_id.cast(_MESSAGE_ID).alias("message_id"),
+        message_id.cast(MESSAGE_ID).alias("message_id"),
         F.col("fetched_ts").alias("sent_ts"),
         F.col("agency_id").alias("group_id"),
-        F.concat_ws(":", "agency_id", "vehicle_id", clock.bucket(seconds, interval_s)).alias("dedup_id"),
+        dedup_id(seconds, interval_s).alias("dedup_id"),
         attributes.alias("message_attributes"),
         F.concat(F.lit("["), F.concat_ws(",", "lng", "lat", exact_seconds), F.lit("]")).alias("body"),
     )
@@ -95,7 +100,14 @@ def decode(messages: DataFrame) -> DataFrame:
 
 def stream_messages(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a folder of messages: a `MessageTable`, or a queue's export with plain bigint ids."""
-    return follow(spark, folder, f"message_id {_MESSAGE_ID}, {MESSAGE_CONTENT}", files_per_batch)
+    return follow(spark, folder, f"message_id {MESSAGE_ID}, {MESSAGE_CONTENT}", files_per_batch)
+
+
+def read_messages(spark: SparkSession, path: str, since: date | None = None) -> DataFrame:
+    """A `MessageTable` or a queue's export, from the UTC day `since` on. Earlier folders are not read."""
+    messages = spark.read.parquet(path)
+    sent_date = F.col("sent_date") if "sent_date" in messages.columns else _sent_date()
+    return messages.where(sent_date >= since) if since else messages
 
 
 def _sent_date() -> Column:
@@ -106,13 +118,13 @@ class MessageTable:
     """Messages in folders by the UTC day on which they were sent."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"message_id {_MESSAGE_ID}, {MESSAGE_CONTENT}, sent_date date"
+        schema = f"message_id {MESSAGE_ID}, {MESSAGE_CONTENT}, sent_date date"
         self._table = FolderTable(spark, path, schema, ("sent_date",), cluster_by=("group_id", "sent_ts"))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def read_around(self, messages: DataFrame, days_back: int = MESSAGE_MEMORY_DAYS) -> DataFrame:
+    def read_around(self, messages: DataFrame, days_back: int) -> DataFrame:
         """Only what was sent on the same days as `messages`, or up to `days_back` days before."""
         sent_on = messages.agg(F.collect_set(_sent_date())).first()[0]
         return self._table.read({day - timedelta(back) for day in sent_on for back in range(days_back + 1)})
@@ -122,8 +134,10 @@ class MessageTable:
 
     def send(self, messages: DataFrame) -> None:
         """Append the messages whose `message_id` has not been sent before."""
-        self._table.append_missing(self._filed(messages), ["message_id"])
+        response = F.struct("group_id", "sent_ts")
+        unsent = self._table.claim(self._filed(messages), ["message_id"], response, clock.hour_number("sent_ts"))
+        self._table.append(unsent)
 
     @staticmethod
     def _filed(messages: DataFrame) -> DataFrame:
-        return messages.withColumns({"message_id": F.col("message_id").cast(_MESSAGE_ID), "sent_date": _sent_date()})
+        return messages.withColumns({"message_id": F.col("message_id").cast(MESSAGE_ID), "sent_date": _sent_date()})

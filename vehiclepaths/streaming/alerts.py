@@ -26,7 +26,7 @@ def _watch_vehicle(silence_s: int, pings: np.ndarray | None, state: GroupState)
     events = []
     if pings is not None:
         for now_s, now_route in zip(pings["seen_s"].tolist(), pings["route_id"]):
-            if seen_s is not None and now_s - seen_s >= silence_s:
+            if seen_s is not None and now_s - seen_s >= (1 if is_raised else silence_s):
                 events.append((seen_s, route_id, now_s))
             if seen_s is None or now_s > seen_s:
                 seen_s, route_id, is_raised = now_s, now_route, False

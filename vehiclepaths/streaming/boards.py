@@ -59,39 +59,40 @@ def _activity_log(spark: SparkSession, output_dir: str) -> FolderTable:
     return FolderTable(spark, output_dir, schema, ["day"], cluster_by=ROUTE_KEY)
 
 
-def route_activity(pings: DataFrame, lateness_s: int = HOUR_S) -> DataFrame:
-    """An update stream of the exact pings and distinct vehicles per route and sliding window.
+def _sightings(spark: SparkSession, output_dir: str) -> FolderTable:
+    """How many pings each batch had of each vehicle in each window. A replayed batch repeats its rows."""
+    schema = "agency_id string, route_id string, window_ts bigint, vehicle_id string, batch bigint, pings bigint"
+    return FolderTable(spark, f"{output_dir}/_sightings", f"{schema}, hour bigint", ["hour"], cluster_by=ROUTE_KEY)
 
-    Streams cannot count distinct values, and a set per window would grow with a route's fleet.
-    Instead every ping adds to one count, and a vehicle's first ping in a window to the other.
-    """
-    newest = clock.bucket_start(F.unix_seconds("event_ts"), SLIDE_S)
-    starts = F.array(*[F.timestamp_seconds(newest - back) for back in range(0, WINDOW_S, SLIDE_S)])
-    windowed = (
-        pings.where(ping_rules.is_assigned())
-        .select(*ROUTE_KEY, "vehicle_id", F.explode(starts).alias("window_start"))
-        .withWatermark("window_start", f"{lateness_s + WINDOW_S} seconds")
-    )
-    newcomers = windowed.dropDuplicates().withColumn("is_newcomer", F.lit(True))
-    return (
-        windowed.withColumn("is_newcomer", F.lit(False))
-        .unionByName(newcomers)
-        .groupBy(*ROUTE_KEY, "window_start")
-        .agg(F.count_if(~F.col("is_newcomer")).alias("ping_count"), F.count_if("is_newcomer").alias("vehicle_count"))
-        .withColumn("window_ts", F.unix_seconds("window_start"))
-    )
 
+def count_route_activity(pings: DataFrame, output_dir: str, checkpoint_dir: str) -> DataStreamWriter:
+    """Log the exact pings and distinct vehicles of every route and sliding window that a batch touches.
 
-def count_route_activity(
-    pings: DataFrame, output_dir: str, checkpoint_dir: str, lateness_s: int = HOUR_S
-) -> DataStreamWriter:
-    """Log the new counts of every window that a batch touches, which lets late pings correct it."""
-
-    def log(batch: DataFrame) -> None:
-        dated = batch.withColumn("day", clock.utc_date(F.col("window_ts")))
-        _activity_log(batch.sparkSession, output_dir).append(dated)
-
-    return for_each_batch(route_activity(pings, lateness_s), checkpoint_dir, log).outputMode("update")
+    A batch adds its sightings to folders by hour, and its windows are counted anew from there. So there
+    is no state to expire and no watermark: a ping corrects its windows however late it comes.
+    """
+    window = [*ROUTE_KEY, "window_ts"]
+    newest = clock.bucket_start(F.unix_seconds("event_ts"), SLIDE_S)
+    starts = F.explode(F.array(*[newest - back for back in range(0, WINDOW_S, SLIDE_S)]))
+
+    def recount(batch: DataFrame, number: int) -> None:
+        sightings = _sightings(batch.sparkSession, output_dir)
+        counted = batch.withColumn("window_ts", starts).groupBy(*window, "vehicle_id").agg(F.count("*").alias("pings"))
+        filing = {"batch": F.lit(number).cast("bigint"), "hour": clock.bucket(F.col("window_ts"), HOUR_S)}
+        with cached(counted.withColumns(filing)) as new:
+            sightings.append(new)
+            counts = (
+                sightings.read_beside(new)
+                .distinct()
+                .groupBy(window)
+                .agg(F.sum("pings").alias("ping_count"), F.count_distinct("vehicle_id").alias("vehicle_count"))
+                .join(new.select(window).distinct(), window, "left_semi")
+                .withColumn("day", clock.utc_date(F.col("window_ts")))
+            )
+            _activity_log(batch.sparkSession, output_dir).append(counts)
+
+    writer = pings.where(ping_rules.is_assigned()).writeStream.foreachBatch(recount)
+    return writer.option("checkpointLocation", checkpoint_dir)
 
 
 def read_route_activity(spark: SparkSession, output_dir: str) -> DataFrame:

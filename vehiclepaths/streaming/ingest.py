@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE, MESSAGE_MEMORY_DAYS
+from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE
 from vehiclepaths.functions import geo
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.groups import first_per
+from vehiclepaths.operators.joins import spread
 from vehiclepaths.schemas import AGENCY_DAY, MESSAGE_ARRIVAL, PATH_KEY, PINGS
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.streaming.standing_jobs import for_each_batch
+from vehiclepaths.streaming.watermarks import CLOCK, with_clock
 from vehiclepaths.workspace import cached
 
 CONVERTED_PINGS = (
@@ -38,9 +44,8 @@ def parse_feed(
     Pings and rejects share one sink under separate folders, so each response is parsed once and
     both are committed together.
     """
-    # A batch is a few dense files. Ranges use all cores, yet keep a small agency in one output file.
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    balanced = snapshots.repartitionByRange(cores, "agency_id", "snapshot_id")
+    # A batch is a few dense files, which would leave most cores idle.
+    balanced = spread(snapshots, "snapshot_id")
     items = feeds.with_event_time(feeds.vehicle_items(balanced, agencies), zone)
     outcome = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantined")
     table = parsed_feed(snapshots.sparkSession, output_dir)
@@ -69,19 +74,35 @@ def distinct_pings(spark: SparkSession, output_dir: str) -> FolderTable:
     return FolderTable(spark, output_dir, f"{PINGS}, is_zero boolean", ("is_zero", "local_date"))
 
 
-def drop_repeated_pings(
-    pings: DataFrame, output_dir: str, checkpoint_dir: str, lateness_s: int = LATENESS_S
-) -> DataStreamWriter:
-    """Pass on one copy of each complete report. Reports are remembered only for `lateness_s`."""
+def _one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams shuffle before they deduplicate. This keeps a report's many copies from meeting in one task."""
+    for batch in batches:
+        numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
+        firsts = numbered.group_by([*PATH_KEY, "event_ts"], use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())
+
+
+def drop_repeated_pings(pings: DataFrame, output_dir: str, checkpoint_dir: str, lateness_s: int) -> DataStreamWriter:
+    """Pass on one copy of each complete report.
+
+    Reports are remembered only for `lateness_s`, and one that trails the newest by that much is
+    dropped. There is no default: `lossless_lateness_s` tells what stored pings would have needed.
+    """
+    thinned = pings.where(ping_rules.is_complete()).mapInArrow(_one_copy_per_batch, pings.schema)
     survivors = (
-        pings.where(ping_rules.is_complete())
-        .withWatermark("event_ts", f"{lateness_s} seconds")
-        .dropDuplicates([*PATH_KEY, "event_ts"])
+        with_clock(thinned, F.unix_seconds("event_ts"), lateness_s)
+        .dropDuplicates([*PATH_KEY, "event_ts", CLOCK])
         .withColumn("is_zero", geo.has_zero(geo.row_place()))
     )
     return distinct_pings(pings.sparkSession, output_dir).stream_writer(survivors, checkpoint_dir)
 
 
+def lossless_lateness_s(pings: DataFrame) -> int:
+    """A lateness under which these pings, in order of fetching, are never late: the spread of their ages."""
+    age_s = F.unix_seconds("fetched_ts") - F.unix_seconds("event_ts")
+    return (pings.agg(F.max(age_s) - F.min(age_s)).first()[0] or 0) + 1
+
+
 def timely_pings(spark: SparkSession, output_dir: str) -> FolderTable:
     """The table that `drop_late_pings` appends to."""
     return FolderTable(spark, output_dir, PINGS, ["local_date"])
@@ -94,18 +115,18 @@ def drop_late_pings(
 
     Only a stateful step enforces a watermark. Deduplicating on the unique id removes nothing else.
     """
-    timely = pings.withWatermark("event_ts", f"{lateness_s} seconds").dropDuplicates(["ping_id", "event_ts"])
+    timely = with_clock(pings, F.unix_seconds("event_ts"), lateness_s).dropDuplicates(["ping_id", CLOCK])
     return timely_pings(pings.sparkSession, output_dir).stream_writer(timely, checkpoint_dir)
 
 
 def drop_repeated_messages(
-    messages: DataFrame, output_dir: str, checkpoint_dir: str, memory_days: int | None = MESSAGE_MEMORY_DAYS
+    messages: DataFrame, output_dir: str, checkpoint_dir: str, memory_days: int | None = None
 ) -> DataStreamWriter:
     """Append the first message of each `dedup_id` to a message table.
 
     The table itself is the memory, so a replayed batch adds nothing and no watermark can drop a
-    message. Ids are looked up `memory_days` back from when a message was sent, or with None in
-    the whole table. A redelivery keeps its sending time and is caught however late it comes.
+    message. Ids are looked up in the whole table or, to read less, only `memory_days` back from when
+    a message was sent. A redelivery keeps its sending time and is caught however late it comes.
     """
 
     def pass_on(batch: DataFrame) -> None:

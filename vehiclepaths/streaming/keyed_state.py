@@ -4,6 +4,9 @@ Streams have no partial aggregation for custom state, so every row of a hot key
 task. Here each input task first packs a key's rows into a single value, dropping repeats where the
 job allows. Packing also spares Spark most of the pandas columns that it builds per key, which cost
 more than the state logic does.
+
+The watermark, which all keys share, only drives timeouts. No row is dropped for trailing it, so a key
+whose files come late loses nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from vehiclepaths.functions import points
+from vehiclepaths.streaming.watermarks import AHEAD_S, CLOCK, with_clock
 
 # A path's points as state functions keep and emit them.
 POINT_FIELDS = ("lng", "lat", "ts")
@@ -45,10 +49,11 @@ def unpack_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def is_due(state: GroupState, deadline_s: int) -> bool:
     """Whether the watermark has reached `deadline_s`. If not, the key times out when it does."""
-    if deadline_s * 1000 <= state.getCurrentWatermarkMs():
+    deadline_ms = (deadline_s + AHEAD_S) * 1000
+    if deadline_ms <= state.getCurrentWatermarkMs():
         return True
     # A timeout fires only once the watermark is past it.
-    state.setTimeoutTimestamp(deadline_s * 1000 - 1)
+    state.setTimeoutTimestamp(deadline_ms - 1)
     return False
 
 
@@ -84,16 +89,10 @@ class _Packing:
                 }
             )
 
-    def unpack(self, frames: Iterator[pd.DataFrame], watermark_ms: int) -> np.ndarray:
-        """One key's rows that are ahead of the watermark, which is 0 until there is one."""
-        parts = []
-        for frame in frames:
-            parts += map(pickle.loads, frame["rows"].values)
-            if len(parts) > 1:
-                rows = np.concatenate(parts)
-                parts = [rows[self._arrangement(rows, np.zeros(len(rows)))]]
-        (rows,) = parts
-        return rows[rows[self.order[0]] * 1000 > watermark_ms] if watermark_ms else rows
+    def unpack(self, frames: Iterator[pd.DataFrame]) -> np.ndarray:
+        """One key's rows from all input tasks, in order."""
+        rows = np.concatenate([pickle.loads(part) for frame in frames for part in frame["rows"].values])
+        return rows[self._arrangement(rows, np.zeros(len(rows)))]
 
 
 def apply_with_state(
@@ -111,26 +110,24 @@ def apply_with_state(
     """Call `update` per text key and micro-batch, and return the key with the rows that it gives.
 
     The first of `order` is the event time in epoch seconds. `update` gets a key's rows in `order` as
-    a structured numpy array, without late ones and, if `one_per_instant`, with only the first of
-    each event time. On a timeout it gets None.
+    a structured numpy array, with only the first of each event time if `one_per_instant`. On a
+    timeout it gets None.
     """
     packing = _Packing(order, one_per_instant)
     output = StructType.fromDDL(f"key string, {output_schema}")
     output_names = pd.Index(output.names)
 
     def per_key(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = None if state.hasTimedOut else packing.unpack(frames, state.getCurrentWatermarkMs())
-        if (arrived is None or len(arrived)) and (emitted := update(arrived, state)):
+        if emitted := update(None if state.hasTimedOut else packing.unpack(frames), state):
             yield pd.DataFrame([key + row for row in emitted], columns=output_names, dtype=object)
 
+    keyed = rows.withColumn("key", F.to_json(F.struct(*keys))).drop(*keys)
+    packed = keyed.mapInArrow(packing.pack, "key string, newest bigint, rows binary")
+    clocked = with_clock(packed, F.col("newest"), lateness_s)
+    # Timeouts need a column that is marked as the event time, and Spark drops rows where that is late.
+    never_late = F.lit(np.iinfo(np.int64).max).alias(CLOCK, metadata=clocked.schema[CLOCK].metadata)
     updated = (
-        rows.withColumn("key", F.to_json(F.struct(*keys)))
-        .drop(*keys)
-        .mapInArrow(packing.pack, "key string, newest bigint, rows binary")
-        .withColumn("newest", F.timestamp_seconds("newest"))
-        .withWatermark("newest", f"{lateness_s} seconds")
-        # A window carries the watermark just as well, and pandas converts it faster than a timestamp.
-        .select("key", F.window("newest", "1 second"), "rows")
+        clocked.select("key", never_late, "rows")
         .groupBy("key")
         .applyInPandasWithState(per_key, output, state_schema, "append", timeout)
     )

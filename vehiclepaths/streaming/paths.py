@@ -20,8 +20,9 @@ from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.operators.paths import collect_points
 from vehiclepaths.schemas import PATH_KEY, PING_ARRIVAL
 from vehiclepaths.sources.landing import ORIGIN, ORIGIN_FIELDS, LandingArea
-from vehiclepaths.sources.path_store import path_folders
+from vehiclepaths.sources.path_store import outcome_folders, path_folders
 from vehiclepaths.streaming.keyed_state import POINT_ARRAYS, apply_with_state, point_arrays, unpack_key, zipped_points
+from vehiclepaths.streaming.watermarks import AHEAD_S, CLOCK, with_clock
 
 MAX_REPORT_AGE_S = 1800
 
@@ -29,20 +30,23 @@ _PATH = f"first_day bigint, {POINT_ARRAYS}"
 
 
 def _extend_path(timeout_s: int, lateness_s: int, pings: np.ndarray, state: GroupState) -> list[tuple]:
-    """Merge a key's new pings into its open path, and return the paths that they finish.
+    """Merge a key's new pings into its open path. Returns the paths that they finish, and the late pings.
 
     Repeats are dropped here because `dropDuplicates` would keep an arbitrary copy, not the first.
     """
     day, lng, lat, ts, remembered = state.get if state.exists else (0, [], [], [], [])
+    late = []
     if remembered:
         pings = pings[~np.isin(pings["ts"], remembered)]
+        is_late = pings["ts"] <= max(remembered) - lateness_s
+        late = [("late", int(ping["day"][0]), *point_arrays(ping)) for ping in pings[is_late, None]]
+        pings = pings[~is_late]
     seen = np.append(np.array(remembered, np.int64), pings["ts"])
-    # Anything older than this will be behind the next batch's watermark.
-    remembered = seen[seen > seen.max() - lateness_s].tolist()
+    remembered = seen[seen > seen.max() - max(lateness_s, 1)].tolist()
     pings = pings[(pings["lng"] != 0) & (pings["lat"] != 0)]
     if not len(pings):
         state.update((day, lng, lat, ts, remembered))
-        return []
+        return late
 
     merged = np.zeros(len(ts) + len(pings), pings.dtype)
     merged[len(ts) :] = pings
@@ -55,11 +59,12 @@ def _extend_path(timeout_s: int, lateness_s: int, pings: np.ndarray, state: Grou
     pieces = np.split(merged, np.flatnonzero(np.diff(reach) > timeout_s) + 1)
     *finished, still_open = ((int(piece["day"][0]), *point_arrays(piece)) for piece in pieces)
     state.update((*still_open, remembered))
-    return finished
+    return late + [("finished", *path) for path in finished]
 
 
-def _as_paths(rows: DataFrame) -> DataFrame:
+def _as_paths(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(
+        *columns,
         *PATH_KEY,
         F.date_from_unix_date(F.col("first_day").cast("int")).alias("local_date"),
         F.array_max("ts").alias("latest_ts"),
@@ -67,11 +72,13 @@ def _as_paths(rows: DataFrame) -> DataFrame:
     )
 
 
-def finished_paths(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, lateness_s: int = LATENESS_S) -> DataFrame:
-    """The stream of paths that a later ping of their key has finished, from a stream of landed pings.
+def path_outcomes(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, lateness_s: int = LATENESS_S) -> DataFrame:
+    """From a stream of landed pings, the paths that a later ping of their key has `finished`.
 
-    Pings at or behind the watermark, which all agencies share, are dropped. The state holds one
-    open path for every key ever seen; `idle_paths` keeps none for keys that have gone quiet.
+    A ping is `late` if an earlier batch had one of its own key that is `lateness_s` or more newer. It
+    can no longer be told from a repeat, and comes out under that `outcome` as a path of one point.
+    How far other vehicles have got plays no part. The state holds one open path for every key ever
+    seen; `idle_paths` keeps none for keys that have gone quiet.
     """
     rows = ping_rules.with_seconds(pings.where(ping_rules.is_complete() & F.col("event_ts").isNotNull())).select(
         *PATH_KEY,
@@ -82,18 +89,18 @@ def finished_paths(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, lateness_s
         "lng",
         "lat",
     )
-    finished = apply_with_state(
+    outcomes = apply_with_state(
         rows,
         PATH_KEY,
         ("ts", *ORIGIN_FIELDS),
         partial(_extend_path, timeout_s, lateness_s),
         state_schema=f"{_PATH}, remembered array<bigint>",
-        output_schema=_PATH,
+        output_schema=f"outcome string, {_PATH}",
         lateness_s=lateness_s,
         one_per_instant=True,
         timeout=GroupStateTimeout.NoTimeout,
     )
-    return _as_paths(finished)
+    return _as_paths(outcomes, "outcome")
 
 
 def build_paths(
@@ -105,9 +112,20 @@ def build_paths(
     lateness_s: int = LATENESS_S,
     timeout_s: int = PATH_TIMEOUT_S,
 ) -> DataStreamWriter:
-    """Follow a landing area and append finished paths as JSON lines, by agency and date."""
-    paths = finished_paths(LandingArea(spark, input_dir).ping_stream(files_per_batch), timeout_s, lateness_s)
-    return path_folders(spark, output_dir, "json").stream_writer(paths, checkpoint_dir)
+    """Follow a landing area and append finished paths as JSON lines, by agency and date.
+
+    `read_paths` reads them, and `late_pings` what was set aside in the same commit. Each batch's
+    progress report counts both under `outcomes`.
+    """
+    outcomes = path_outcomes(LandingArea(spark, input_dir).ping_stream(files_per_batch), timeout_s, lateness_s)
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("finished", "late")]
+    return outcome_folders(spark, output_dir).stream_writer(outcomes.observe("outcomes", *counts), checkpoint_dir)
+
+
+def late_pings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The pings that came too late for a `build_paths` stream. A backfill puts them in their paths."""
+    late = outcome_folders(spark, output_dir).read().where(F.col("outcome") == "late")
+    return late.select(*PATH_KEY, "local_date", F.inline("coordinates")).drop("alt")
 
 
 def held_paths(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
@@ -123,13 +141,13 @@ def idle_paths(pings: DataFrame, timeout_s: int = PATH_TIMEOUT_S, max_age_s: int
     trail the newest event by less than twice that, so that watermark drops none of them.
     """
     age_s = F.unix_seconds("fetched_ts") - F.unix_seconds("event_ts")
-    timely = (
-        pings.where(ping_rules.is_complete() & (F.abs(age_s) < max_age_s))
-        .select(*PATH_KEY, "event_ts", *PING_ARRIVAL, "lng", "lat", "local_date")
-        .withWatermark("event_ts", f"{2 * max_age_s} seconds")
+    timely = pings.where(ping_rules.is_complete() & (F.abs(age_s) < max_age_s))
+    clocked = with_clock(timely, F.unix_seconds("event_ts"), 2 * max_age_s).select(
+        *PATH_KEY, F.col(CLOCK).alias("event_ts"), *PING_ARRIVAL, "lng", "lat", "local_date"
     )
     return (
-        ping_rules.with_seconds(ping_rules.clean(timely))
+        ping_rules.clean(clocked)
+        .withColumn("ts", F.unix_seconds("event_ts") - AHEAD_S)
         .groupBy(*PATH_KEY, F.session_window("event_ts", f"{timeout_s} seconds"))
         .agg(
             F.min_by("local_date", "ts").alias("local_date"),

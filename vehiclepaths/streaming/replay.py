@@ -7,6 +7,8 @@ as the allowed lateness would have done to real traffic.
 from __future__ import annotations
 
 import math
+import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vehiclepaths import workspace
-from vehiclepaths.defaults import MINUTE_S
-from vehiclepaths.functions import clock
+from vehiclepaths.operators.ordered import number_segments
+from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, PING_ARRIVAL
 from vehiclepaths.session import derived_session, fixed_partitions
-from vehiclepaths.sources import filesystem
+from vehiclepaths.sources import filesystem, landing
 from vehiclepaths.sources.tables import stream_as
 
 # Even a small table is cut once, so that a replay always carries state over a restart.
@@ -37,15 +39,15 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def time_loads(rows: DataFrame, time: str) -> Column:
-    """Number equal spans of `time` in whole minutes, enough of them to keep an average micro-batch of bounded size."""
-    minute = clock.bucket(F.unix_seconds(time), MINUTE_S)
-    first, last, row_count = rows.agg(F.min(minute), F.max(minute), F.count("*")).first()
+def time_loads(rows: DataFrame, column: str) -> Column:
+    """Number equal spans of a timestamp `column`, enough of them to keep an average micro-batch of bounded size."""
+    second = F.unix_seconds(column)
+    first, last, row_count = rows.agg(F.min(second), F.max(second), F.count("*")).first()
     if not row_count:
         return F.lit(0)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     loads = max(MIN_LOADS, math.ceil(row_count / (cores * ROWS_PER_CORE)))
-    return F.floor((minute - first) / math.ceil((last - first + 1) / loads))
+    return F.floor((second - first) / math.ceil((last - first + 1) / loads))
 
 
 class Replay:
@@ -64,19 +66,15 @@ class Replay:
             settings["spark.sql.streaming.checkpointFileManagerClass"] = RENAMING_FILE_MANAGER
         self.spark = derived_session(spark, settings)
 
-    def run(
-        self,
-        rows: DataFrame,
-        job: Callable[[], DataStreamWriter],
-        file_format: str = "parquet",
-        folders: Sequence[str] = (),
-    ) -> dict[int, StreamingQuery]:
-        """Move `rows` into the inbox by rising `load` column, and run `job` on each load as one batch.
-
-        The job is stopped in between, so it never sees half a load. Returns each load's query.
-        """
+    def _write_loads(self, rows: DataFrame, file_format: str = "parquet", folders: Sequence[str] = ()) -> None:
         filed = rows.hint("rebalance", "load", *folders) if folders else rows
         filed.write.save(self._waiting, file_format, partitionBy=["load", *folders])
+
+    def _deliver(self, job: Callable[[], DataStreamWriter]) -> dict[int, StreamingQuery]:
+        """Move the loads into the inbox in rising order, and run `job` on each. Returns each load's query.
+
+        The job is stopped in between, so it never sees half a load.
+        """
         waiting = filesystem.matches(self.spark, f"{self._waiting}/load=*")
         loads = sorted(int(path.rsplit("=", 1)[1]) for path in waiting)
         filesystem.make_folder(self.spark, self.inbox)
@@ -90,6 +88,34 @@ class Replay:
         return queries
 
     def run_table(self, rows: DataFrame, table: str, job: Callable[..., DataStreamWriter]) -> dict[int, StreamingQuery]:
-        """`run` for rows of an input table and a job that takes their stream and its two folders."""
+        """Replay an input table by its `load` column, through a job that takes the stream and its two folders."""
+        self._write_loads(rows)
         folders = {"output_dir": self.output, "checkpoint_dir": self.checkpoint}
-        return self.run(rows, lambda: job(stream_as(self.spark, self.inbox, table), **folders))
+        return self._deliver(lambda: job(stream_as(self.spark, self.inbox, table), **folders))
+
+    def run_landed(self, pings: DataFrame, job: Callable[..., DataStreamWriter]) -> dict[int, StreamingQuery]:
+        """Replay pings as landed JSON lines, through a job that takes the session and the three folders.
+
+        Files are dated so that each key's pings come in event order however few files a batch takes.
+        A late report lies in a later day's folder than the pings after it, so these wait for a
+        further `segment_no`, another round through the days.
+        """
+        rounds = number_segments(
+            pings.withColumn("load", time_loads(pings, "event_ts")),
+            ("load", *PATH_KEY),
+            order=("event_ts", *PING_ARRIVAL),
+            time=F.unix_seconds("event_ts"),
+            value=F.col("local_date"),
+            breaks=lambda earlier, later: later < earlier,
+        )
+        folders = ("segment_no", *AGENCY_DAY)
+        self._write_loads(rounds.select("load", *folders, landing.ping_line()), "text", folders)
+
+        def step(load: object = "*", segment_no: object = "*", day: str = "*") -> str:
+            return f"{self._waiting}/load={load}/segment_no={segment_no}/agency_id=*/local_date={day}"
+
+        written = (re.findall("=([^/]*)", path)[-4:] for path in filesystem.matches(self.spark, step()))
+        steps = sorted({(int(load), int(segment_no), day) for load, segment_no, _, day in written})
+        for second, place in enumerate(steps, int(time.time()) - len(steps)):
+            filesystem.set_modified(self.spark, f"{step(*place)}/part-*", second * 1000)
+        return self._deliver(lambda: job(self.spark, self.inbox, self.output, self.checkpoint))

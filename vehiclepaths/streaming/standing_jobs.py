@@ -25,21 +25,44 @@ def land_responses(snapshots: DataFrame, agencies: DataFrame, output_dir: str, c
     return for_each_batch(snapshots, checkpoint_dir, lambda batch: ingest.land_feed(batch, agencies, output_dir))
 
 
+def enqueue_responses(
+    snapshots: DataFrame, agencies: DataFrame, output_dir: str, checkpoint_dir: str
+) -> DataStreamWriter:
+    """`ingest.enqueue_feed` on a stream of vehicle responses."""
+    return for_each_batch(snapshots, checkpoint_dir, lambda batch: ingest.enqueue_feed(batch, agencies, output_dir))
+
+
 def track_messages(
-    messages: DataFrame, output_dir: str, checkpoint_dir: str, timeout_s: int = PATH_TIMEOUT_S
+    messages: DataFrame, output_dir: str, checkpoint_dir: str, timeout_s: int = PATH_TIMEOUT_S, dedup: bool = False
 ) -> DataStreamWriter:
     """`tracking.track` on a stream of messages, with the path store at `output_dir`.
 
-    An agency's messages must arrive in sending order, since older ones are taken for redeliveries.
-    A minute whose messages fall into two batches counts as two ticks.
+    Each agency's newest minute is applied when a later one arrives, or by `tracking.flush`.
     """
 
     def track(batch: DataFrame) -> None:
-        tracking.track(batch, PathStore(batch.sparkSession, output_dir), timeout_s)
+        tracking.track(batch, PathStore(batch.sparkSession, output_dir), timeout_s, dedup, more_to_come=True)
 
     return for_each_batch(messages, checkpoint_dir, track)
 
 
+def enqueue_and_track(
+    snapshots: DataFrame,
+    agencies: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    timeout_s: int = PATH_TIMEOUT_S,
+    dedup: bool = True,
+) -> DataStreamWriter:
+    """`enqueue_responses` and `track_messages` as one stream, with messages and store under `output_dir`."""
+
+    def pass_through(batch: DataFrame) -> None:
+        queued = ingest.enqueue_and_receive(batch, agencies, output_dir)
+        tracking.track(queued, PathStore(batch.sparkSession, output_dir), timeout_s, dedup, more_to_come=True)
+
+    return for_each_batch(snapshots, checkpoint_dir, pass_through)
+
+
 def refresh_catalogs(snapshots: DataFrame, output_dir: str, checkpoint_dir: str) -> DataStreamWriter:
     """`routes.refresh_catalog` on a stream of route responses, with the store at `output_dir`."""
     return for_each_batch(snapshots, checkpoint_dir, lambda batch: routes.refresh_catalog(batch, output_dir))

@@ -1,17 +1,25 @@
-"""Track one open path per vehicle continuously, under the assignment rule."""
+"""Track one open path per vehicle continuously, under the assignment rule.
+
+A placeholder id that a whole fleet shares changes its assignment with almost every ping. So a batch
+is first cut into blocks of time, and the paths that begin and end inside a block are finished right
+there. Only each block's first and last path go on to the task that holds the vehicle's state.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vehiclepaths.defaults import LATENESS_S, LOCAL_ZONE, PATH_TIMEOUT_S
-from vehiclepaths.functions import arrays, clock
+from vehiclepaths.functions import clock
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.schemas import PATHS, VEHICLE_KEY
 from vehiclepaths.sources.folders import FolderTable
@@ -25,11 +33,42 @@ from vehiclepaths.streaming.keyed_state import (
 )
 
 _PATH = f"first_ping_id bigint, assignment string, {POINT_ARRAYS}"
+_ORDER = ("ts", "fetched_micros", "ping_id")
+
+BLOCK_S = 60
+# Fewer pings than this are not worth a call of their own.
+MIN_SPLIT_OFF = 200
+PINGS_PER_BATCH = 100_000
+
+
+def _split_off_whole_paths(timeout_s: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name as a `stretch` the pings between the first and the last path break of a vehicle's block.
+
+    Streams cannot sort, so each task does that for its share of the micro-batch.
+    """
+    if not (share := list(batches)):
+        return
+    pings = pa.Table.from_batches(share).sort_by([(name, "ascending") for name in (*VEHICLE_KEY, *_ORDER)])
+
+    def differs(*names: str) -> np.ndarray:
+        return np.any([pc.not_equal(pings[name][1:], pings[name][:-1]).to_numpy() for name in names], axis=0)
+
+    ts = pings["ts"].to_numpy()
+    new_block = differs(*VEHICLE_KEY) | (np.diff(ts // BLOCK_S) != 0)
+    breaks = np.flatnonzero((differs("assignment") | (np.diff(ts) >= timeout_s)) & ~new_block)
+    _, firsts, counts = np.unique(np.cumsum(new_block)[breaks], return_index=True, return_counts=True)
+    spans = np.column_stack([breaks[firsts], breaks[firsts + counts - 1]]) + 1
+    stretch, follows_stretch = np.full(len(ts), None), np.zeros(len(ts), bool)
+    for start, end in spans[spans[:, 1] - spans[:, 0] >= MIN_SPLIT_OFF]:
+        stretch[start:end], follows_stretch[end] = str(ts[start]), True
+    names = pa.array(stretch, pa.string())
+    added = {"stretch": names, "is_whole": names.is_valid(), "follows_stretch": follows_stretch}
+    yield from pa.table({**dict(zip(pings.column_names, pings.columns)), **added}).to_batches(PINGS_PER_BATCH)
 
 
 def _cut_into_paths(pings: np.ndarray, timeout_s: int) -> list[tuple]:
     assignment = pings["assignment"]
-    breaks = (assignment[1:] != assignment[:-1]) | (np.diff(pings["ts"]) >= timeout_s)
+    breaks = (assignment[1:] != assignment[:-1]) | (np.diff(pings["ts"]) >= timeout_s) | pings["follows_stretch"][1:]
     pieces = np.split(pings, np.flatnonzero(breaks) + 1)
     return [(int(piece["ping_id"][0]), piece["assignment"][0], *point_arrays(piece)) for piece in pieces]
 
@@ -38,13 +77,15 @@ def _linked(stored: tuple, new: tuple, timeout_s: int) -> list[tuple]:
     """The open path and the batch's first path, as one if the second continues the first."""
     first_ping_id, assignment, lng, lat, ts = stored
     _, new_assignment, new_lng, new_lat, new_ts = new
-    if assignment != new_assignment or new_ts[0] - ts[-1] >= timeout_s:
+    if assignment != new_assignment or abs(new_ts[0] - ts[-1]) >= timeout_s:
         return [stored, new]
     return [(first_ping_id, assignment, lng + new_lng, lat + new_lat, ts + new_ts)]
 
 
 def _track_vehicle(timeout_s: int, pings: np.ndarray | None, state: GroupState) -> list[tuple]:
     paths = [] if pings is None else _cut_into_paths(pings, timeout_s)
+    if pings is not None and pings["is_whole"][0]:
+        return paths
     if state.exists:
         paths[:1] = _linked(state.get, paths[0], timeout_s) if paths else [state.get]
     *_, newest_times = paths[-1]
@@ -61,6 +102,7 @@ def finished_paths(
     """The stream of paths ended by a change of route or run, or by silence.
 
     The watermark is the clock, so a silent vehicle is finished and forgotten without its next ping.
+    A ping that comes out of order is not dropped: it extends the open path or starts another.
     """
     usable = ping_rules.drop_zero_positions(pings.where(ping_rules.is_complete()), "both")
     rows = ping_rules.with_seconds(usable).select(
@@ -70,10 +112,15 @@ def finished_paths(
         F.to_json(F.struct("route_id", "run_id")).alias("assignment"),
         *POINT_FIELDS,
     )
+    by_block = rows.repartition(*VEHICLE_KEY, clock.bucket(F.col("ts"), BLOCK_S))
+    marked = by_block.mapInArrow(
+        partial(_split_off_whole_paths, timeout_s),
+        f"{rows.schema.toNullable().toDDL()}, stretch string, is_whole boolean, follows_stretch boolean",
+    )
     finished = apply_with_state(
-        rows,
-        VEHICLE_KEY,
-        ("ts", "fetched_micros", "ping_id"),
+        marked,
+        (*VEHICLE_KEY, "stretch"),
+        _ORDER,
         partial(_track_vehicle, timeout_s),
         state_schema=_PATH,
         output_schema=_PATH,
@@ -86,7 +133,7 @@ def finished_paths(
         *VEHICLE_KEY,
         "assignment.*",
         clock.local_date(F.col("ts")[0], zone).alias("local_date"),
-        arrays.last(F.col("ts")).alias("latest_ts"),
+        F.array_max("ts").alias("latest_ts"),
         zipped_points().alias("coordinates"),
     )
 
