@@ -8,6 +8,7 @@ date line and near the pole.
 from __future__ import annotations
 
 import json
+import math
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -199,6 +200,22 @@ class _Maker:
             rows.append(dict(agency_id=self.pick(["bus", "0042", ""]), fetched_ts=fetched, body=body))
         return self.numbered(rows, "snapshot_id")
 
+    def viewport_requests(self, paths: list[dict]) -> list[dict]:
+        """Views around stored points, whose bounds lie on the point, near it, far off, reversed or missing."""
+        rows = []
+        for path in self.random.choices(paths, k=200):
+            point = self.pick(path["coordinates"])
+            row = {"agency_id": self.pick([path["agency_id"]] * 9 + ["BUS"])}
+            for axis in ("lng", "lat"):
+                below, above = self.random.choices([0, 0, 0.001, 0.01, 0.05, 400, math.inf, -1e-4], k=2)
+                row.update({f"min_{axis}": point[axis] - below, f"max_{axis}": point[axis] + above})
+            before, after = self.random.choices([0, 0.5, 1, 300, 4000, 90_000, 1e9, -0.5], k=2)
+            row.update(from_ts=_instant(point["ts"] - before), to_ts=_instant(point["ts"] + after))
+            if self.chance(0.1):
+                row.update([self.pick([(self.pick(list(row)), None), ("max_lat", math.nan), ("min_lng", math.nan)])])
+            rows.append(row)
+        return self.numbered(rows, "viewport_id")
+
     def tables(self) -> dict[str, list[dict]]:
         pings = self.pings()
         open_paths = self.open_paths(pings)
@@ -221,7 +238,7 @@ class _Maker:
             )
             for _ in range(120)
         ]
-        return {
+        tables = {
             "agencies": [{"agency_id": agency} for agency in ADMITTED],
             "pings": pings,
             "open_paths": open_paths,
@@ -238,6 +255,7 @@ class _Maker:
             "read_requests": self.numbered(read_requests, "request_id"),
             "export_requests": self.numbered(export_requests, "export_id"),
         }
+        return {**tables, "viewport_requests": self.viewport_requests(tables["archived_paths"])}
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

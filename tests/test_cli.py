@@ -34,7 +34,7 @@ def feature_count(file) -> int:
 def test_from_feed_through_the_queue_to_a_map(run, tmp_path):
     run("init-store --store @store --archived-paths @archived_paths.parquet --routes @routes.parquet")
     run("enqueue --input @vehicle_snapshots.parquet --agencies @agencies.parquet --output @queue")
-    run("track --input @queue/messages --store @store")
+    run(f"track --input @queue/messages --store @store --since {DAY} --dedup")
     run("refresh-routes --input @route_snapshots.parquet --store @store")
     run("compact --input @store/archive --output @store/archive")
     run("draw-map --store @store --output @maps --agency bus")
@@ -51,6 +51,15 @@ def test_standing_jobs_fill_a_store(run, tmp_path):
     assert feature_count(tmp_path / f"maps/bus_{DAY}_ALL.geojson") == 1
 
 
+def test_one_stream_from_feed_to_store_draws_the_map_of_the_batch_chain(run, tmp_path):
+    run("stream-to-store --input @vehicle_snapshots.* --admit bus --store @store --checkpoint @at --once --dedup")
+    run("flush --store @store")
+    run("draw-map --store @store --output @maps --agency bus")
+    run("live-maps --input @vehicle_snapshots.parquet --admit bus --output @chain")
+    assert (tmp_path / "maps/bus.geojson").read_text() == (tmp_path / "chain/live/bus.geojson").read_text()
+    assert feature_count(tmp_path / "maps/bus.geojson") == 1
+
+
 def test_from_feed_through_the_stream_to_an_export(run, tmp_path):
     run("land --input @vehicle_snapshots.parquet --admit bus rail --output @landing")
     run("stream-paths --input @landing/pings --output @paths --checkpoint @checkpoint --once")
@@ -66,9 +75,11 @@ def test_from_feed_through_the_stream_to_an_export(run, tmp_path):
         "stream-land --input @vehicle_snapshots.* --admit bus",
         "stream-feed --input @vehicle_snapshots.* --admit bus",
         "stream-message-dedup --input @ping_messages.*",
+        "stream-enqueue --input @vehicle_snapshots.* --admit bus",
+        "stream-ping-dedup --input @pings.* --lateness 60",
         "stream-timely-pings --input @pings.* --lateness 60",
         "stream-positions --input @pings.* --routes @routes.parquet",
-        *[f"stream-{job} --input @pings.*" for job in ("idle-paths", "tracker", "ping-dedup", "activity", "alerts")],
+        *[f"stream-{job} --input @pings.*" for job in ("idle-paths", "tracker", "activity", "alerts")],
     ],
 )
 def test_stream_commands(run, tmp_path, command):

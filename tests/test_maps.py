@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
+from datetime import timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.rows import DAY, T0, item, path, point, response, table, times, values
-from vehiclepaths.jobs import chains, history, maps
+from tests.rows import DAY, T0, at, item, path, point, response, table, times, values
+from tests.test_storage import physical_plan
+from vehiclepaths.jobs import chains, history, maintenance, maps
+from vehiclepaths.jobs.viewports import ViewportIndex
+from vehiclepaths.operators import lookup
 from vehiclepaths.session import derived_session
 from vehiclepaths.sources import geojson_files
 from vehiclepaths.sources.messages import MessageTable
-from vehiclepaths.sources.path_store import PathStore
+from vehiclepaths.sources.path_store import PathStore, path_folders, read_paths
 from vehiclepaths.sources.tables import load
 
 EMPTY = {"type": "FeatureCollection", "features": []}
@@ -94,8 +100,7 @@ def test_orders_that_look_alike_get_their_own_files(spark, tmp_path):
 def test_export_result_describes_the_files(spark, awkward_dir, tmp_path):
     orders, paths = load(spark, awkward_dir, "export_requests"), load(spark, awkward_dir, "archived_paths")
     described = maps.export(orders, paths, str(tmp_path))
-    name = geojson_files.stored_name(*map(F.col, described.columns[:4]))
-    assert values(described.withColumn("name", name), "name", "feature_count", "point_count") == sorted(
+    assert values(described, "disk_name", "feature_count", "point_count") == sorted(
         (file, len(content["features"]), sum(len(each["geometry"]["coordinates"]) for each in content["features"]))
         for file, content in files_in(tmp_path).items()
     )
@@ -104,12 +109,56 @@ def test_export_result_describes_the_files(spark, awkward_dir, tmp_path):
 def test_large_file_is_spliced_from_several_tasks(spark, tmp_path, monkeypatch):
     session = derived_session(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     features = session.range(20_000, numPartitions=6).select(F.to_json(F.struct("id")).alias("feature"))
-    monkeypatch.setattr(geojson_files.workspace, "new_folder", lambda *_: str(tmp_path / "pieces"))
+    monkeypatch.setattr(geojson_files.workspace, "new_folder", lambda _, label: str(tmp_path / label))
     geojson_files.write_collections(session.range(1), features, F.lit("all.geojson"), str(tmp_path / "maps"))
-    assert len(list((tmp_path / "pieces").iterdir())) > 1
+    assert len(list((tmp_path / "geojson-pieces").iterdir())) > 1
     assert sorted(each["id"] for each in files_in(tmp_path / "maps")["all.geojson"]["features"]) == list(range(20_000))
 
 
+def test_request_tables_scan_only_their_folders_and_only_once(spark, stored, tmp_path):
+    archive = path_folders(spark, f"{tmp_path}/archive")
+    others = path(1, agency_id="rail"), path(2, local_date=DAY + timedelta(1))
+    archive.append(table(spark, "open_paths", path(0), *others))
+    reads = [{"agency_id": "bus", "iso_date": str(DAY), "route_id": route} for route in (None, "801")]
+    orders = lookup.export_selections(table(spark, "export_requests", {"agency_id": "bus", "local_date": DAY}))
+    answers = maps.answer_requests(table(spark, "read_requests", *reads), stored[0], archive.read(), stored[2])
+    for rows in (answers, lookup.export_paths(orders, archive.read())):
+        (folder_filters,) = re.findall("PartitionFilters: .*", physical_plan(rows))
+        assert "= bus" in folder_filters and f"= {DAY}" in folder_filters
+
+
+def test_import_merges_overlapping_files_of_any_layout_and_adds_nothing_twice(spark, stored, tmp_path):
+    files, store = tmp_path / "saved maps", PathStore(spark, str(tmp_path))
+    rows = path(60, 0, 120, run_id=None), path(5, agency_id=""), path(9, vehicle_id="9")
+    paths = table(spark, "archived_paths", *rows)
+    maps.export_days(paths, str(files))
+    answer = [json.loads(row.feature) for row in maps.requested_features(paths, *stored[1:], "bus").collect()]
+    (files / "pretty.json").write_text(json.dumps({**EMPTY, "features": answer * 2}, indent=1))
+    store.add_to_archive(paths.where("path_id = 3"))
+    for _ in range(2):
+        found = maintenance.import_geojson(spark, str(files), store.archive.path)
+        assert times(read_paths(spark, store.archive.path)) == [[5], [9], [60, 0, 120]]
+    assert values(found, "latest_ts", "run_id", "feature_count", "file_count")[-1] == (T0 + 120, None, 3, 2)
+
+
+@pytest.mark.parametrize("ending, message", [("", "Not a FeatureCollection"), ("]}", "is no path")])
+def test_import_refuses_cut_files_and_foreign_features(spark, tmp_path, ending, message):
+    # The broken file is made up for the test.
+    (tmp_path / "a.geojson").write_text('{"type":"FeatureCollection","features":[\n{"type":"Feature"}\n' + ending)
+    with pytest.raises(SparkRuntimeException, match=message):
+        maintenance.import_geojson(spark, str(tmp_path), f"{tmp_path}/archive")
+
+
+def test_one_view_includes_its_edges_and_start_and_reads_only_its_folders(spark, tmp_path):
+    index = ViewportIndex(spark, str(tmp_path))
+    crossing = path(point(0, lng=-118.26), point(60, lng=-118.24))
+    index.build(table(spark, "archived_paths", path(0, 60, 3600, 3660), crossing, path(60, agency_id="rail")))
+    found = index.view("bus", (-118.25, 34.05, -118.25, 34.05), at(60), at(3660))
+    assert values(found, "path_id", "point_count", "first_ts", "last_ts") == [(1, 2, T0 + 60, T0 + 3600)]
+    assert re.search(r"PartitionFilters: .*= bus.*day#\d+L >= ", physical_plan(found))
+    assert index.view("bus", (1, 0, -1, 90), at(0), at(9000)).isEmpty()
+
+
 @pytest.fixture
 def feed(spark):
     polls = [response(seconds, item(age=age)) for seconds, age in [(0, 0), (60, 60), (900, 0), (960, 0), (1020, 0)]]

@@ -17,10 +17,6 @@ HEAT_ZOOMS = (8, 10, 12, 14, 16)
 INDEX_ZOOM = 14
 
 
-def _is_on_map(place: Column) -> Column:
-    return F.abs(place.lat) <= geo.MAX_TILE_LAT
-
-
 def hourly_slices(paths: DataFrame) -> DataFrame:
     """Tracks cut at clock hours. Each slice also holds the next point, so that the lines join up."""
     hours = arrays.split_runs(F.col("track"), lambda a, b: clock.bucket(a.ts, HOUR_S) == clock.bucket(b.ts, HOUR_S))
@@ -76,7 +72,7 @@ def density_tiles(pings: DataFrame, zooms: Sequence[int] = HEAT_ZOOMS) -> DataFr
     tile = geo.tile(geo.row_place(), deepest)
     visits = (
         ping_rules.reports(pings, ("route_id", "lng", "lat"))
-        .where(_is_on_map(geo.row_place()))
+        .where(geo.is_on_map(geo.row_place()))
         .groupBy(tile.tile_x.alias("x"), tile.tile_y.alias("y"), *VEHICLE_KEY, "route_id")
         .agg(F.count("*").alias("reports"))
     )
@@ -98,7 +94,7 @@ def density_tiles(pings: DataFrame, zooms: Sequence[int] = HEAT_ZOOMS) -> DataFr
 def tile_visits(paths: DataFrame, zoom: int = INDEX_ZOOM) -> DataFrame:
     """One row per stay of a path in a map tile, with the times of entering and leaving."""
     tiled = F.transform(
-        F.filter("track", _is_on_map), lambda point: F.struct(point.ts.alias("ts"), geo.tile(point, zoom).alias("tile"))
+        F.filter("track", geo.is_on_map), lambda point: F.struct(point.ts.alias("ts"), geo.tile(point, zoom).alias("tile"))
     )
     visit = F.col("visit")
     return (

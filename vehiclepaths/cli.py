@@ -5,18 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vehiclepaths.defaults import FILES_PER_BATCH, HOUR_S, LATENESS_S, LOCAL_ZONE, PATH_TIMEOUT_S
-from vehiclepaths.jobs import chains, history, ingest, maintenance, maps, routes, tracking
+from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE, PATH_TIMEOUT_S
+from vehiclepaths.jobs import chains, history, ingest, maintenance, maps, routes, tracking, viewports
 from vehiclepaths.plans import named_queries
 from vehiclepaths.session import get_session
 from vehiclepaths.sources.landing import ORIGIN, LandingArea
-from vehiclepaths.sources.messages import stream_messages
+from vehiclepaths.sources.messages import read_messages, stream_messages
 from vehiclepaths.sources.path_store import PathStore, read_paths
 from vehiclepaths.sources.quarantine import Quarantine
 from vehiclepaths.sources.tables import read_as, stream_as
@@ -52,10 +52,6 @@ def _files_per_batch(default: int = FILES_PER_BATCH) -> Option:
     return _optional("--files-per-batch", "input files per micro-batch, 0 for all", type=int, default=default)
 
 
-def _lateness(default_s: int = LATENESS_S) -> Option:
-    return _optional("--lateness", "seconds by which a ping may trail the newest one", type=int, default=default_s)
-
-
 RESPONSES = _required("--input", "Parquet table of raw feed responses")
 PINGS = _required("--input", "Parquet table of pings")
 LANDING = _required("--input", "folder of landed JSON lines")
@@ -73,6 +69,8 @@ AGENCY = _required("--agency", "agency id")
 ROUTE = _optional("--route", "route id")
 FORMAT = _optional("--format", "file format of the paths", choices=("parquet", "json"), default="parquet")
 TIMEOUT = _optional("--timeout", "seconds of silence that end a path", type=int, default=PATH_TIMEOUT_S)
+LATENESS = _optional("--lateness", "seconds by which a ping may trail a newer one", type=int, default=LATENESS_S)
+DEDUP = _optional("--dedup", "apply only the first message of each deduplication id", action="store_true")
 ZONE = _optional("--zone", "time zone of local dates", default=LOCAL_ZONE)
 LOAD = _required("--load", "number of this load, higher than that of earlier ones", type=int)
 CHECKPOINT = _required("--checkpoint", "folder in which the stream keeps its progress and state")
@@ -135,14 +133,27 @@ def init_store(spark: SparkSession, args: Arguments) -> None:
         routes.import_catalog(read_as(spark, args.routes, "routes"), args.store)
 
 
-@_command(MESSAGES, STORE, TIMEOUT, _optional("--one-tick", "apply all messages as one tick", action="store_true"))
+@_command(
+    MESSAGES,
+    STORE,
+    TIMEOUT,
+    DEDUP,
+    _optional("--since", "first UTC day of messages to read", type=date.fromisoformat),
+    _optional("--one-tick", "apply all messages as one tick", action="store_true"),
+)
 def track(spark: SparkSession, args: Arguments) -> None:
     """Work off queued messages: extend open paths and archive finished ones."""
     apply = tracking.tick if args.one_tick else tracking.track
-    apply(spark.read.parquet(args.input), PathStore(spark, args.store), args.timeout)
+    apply(read_messages(spark, args.input, args.since), PathStore(spark, args.store), args.timeout, args.dedup)
     _report_quarantine(spark, args.store)
 
 
+@_command(STORE, TIMEOUT)
+def flush(spark: SparkSession, args: Arguments) -> None:
+    """Apply the last minute of messages that a stopped queue stream still holds back."""
+    tracking.flush(PathStore(spark, args.store), args.timeout)
+
+
 @_command(RESPONSES, STORE, ONE_AGENCY)
 def refresh_routes(spark: SparkSession, args: Arguments) -> None:
     """Replace route catalogs with those of the newest readable responses."""
@@ -197,7 +208,35 @@ def export(spark: SparkSession, args: Arguments) -> None:
     """Export the stored paths of an agency and day, as they are, to a GeoJSON file."""
     stored = read_paths(spark, args.input, args.format, [args.date])
     written = maps.export_selection(stored, args.output, args.agency, str(args.date), args.vehicle, args.route)
-    written.select("file_name", "feature_count", "point_count").show(truncate=False)
+    written.select("disk_name", "feature_count", "point_count").show(truncate=False)
+
+
+@_command(
+    _required("--input", "folder of GeoJSON files"),
+    _required("--archive", "Parquet paths in folders by agency and date, such as a store's archive"),
+    _optional("--skip-foreign", "pass over Features that are no paths, instead of failing", action="store_true"),
+)
+def import_maps(spark: SparkSession, args: Arguments) -> None:
+    """Add the paths of saved GeoJSON files to an archive, unless it has them."""
+    maintenance.import_geojson(spark, args.input, args.archive, args.skip_foreign)
+
+
+@_command(PATH_FOLDERS, FORMAT, OUTPUT)
+def index_views(spark: SparkSession, args: Arguments) -> None:
+    """Index an archive by map tile and hour, for find-in-view."""
+    viewports.ViewportIndex(spark, args.output).build(read_paths(spark, args.input, args.format))
+
+
+@_command(
+    _required("--index", "folder written by index-views"),
+    AGENCY,
+    _required("--box", "west, south, east and north, in degrees", type=float, nargs=4),
+    _required("--during", "start and end, as ISO times with an offset", type=datetime.fromisoformat, nargs=2),
+    _required("--output", "new folder for the trips as Parquet"),
+)
+def find_in_view(spark: SparkSession, args: Arguments) -> None:
+    """List the trips that were inside a bounding box during a time range."""
+    viewports.ViewportIndex(spark, args.index).view(args.agency, args.box, *args.during).write.parquet(args.output)
 
 
 @_command(PATH_FOLDERS, FORMAT, OUTPUT)
@@ -227,11 +266,25 @@ def stream_land(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     return standing_jobs.land_responses(snapshots, _admitted(spark, args), args.output, args.checkpoint)
 
 
-@_command(MESSAGES, STORE, CHECKPOINT, ONCE, _files_per_batch(0), TIMEOUT)
+@_command(RESPONSES, *STREAM, *ADMITTED)
+def stream_enqueue(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    """Continuously append vehicle feed items to a message table."""
+    snapshots = _arriving(spark, args, "vehicle_snapshots")
+    return standing_jobs.enqueue_responses(snapshots, _admitted(spark, args), args.output, args.checkpoint)
+
+
+@_command(RESPONSES, STORE, CHECKPOINT, ONCE, _files_per_batch(), *ADMITTED, TIMEOUT, DEDUP)
+def stream_to_store(spark: SparkSession, args: Arguments) -> DataStreamWriter:
+    """Continuously enqueue vehicle feed items and work them off against a store."""
+    feed = _arriving(spark, args, "vehicle_snapshots"), _admitted(spark, args)
+    return standing_jobs.enqueue_and_track(*feed, args.store, args.checkpoint, args.timeout, args.dedup)
+
+
+@_command(MESSAGES, STORE, CHECKPOINT, ONCE, _files_per_batch(0), TIMEOUT, DEDUP)
 def stream_queue(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously work off queued messages against a store."""
     messages = _arriving_messages(spark, args)
-    return standing_jobs.track_messages(messages, args.store, args.checkpoint, args.timeout)
+    return standing_jobs.track_messages(messages, args.store, args.checkpoint, args.timeout, args.dedup)
 
 
 @_command(RESPONSES, STORE, CHECKPOINT, ONCE, _files_per_batch())
@@ -240,7 +293,7 @@ def stream_routes(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     return standing_jobs.refresh_catalogs(_arriving(spark, args, "route_snapshots"), args.store, args.checkpoint)
 
 
-@_command(LANDING, *STREAM, _lateness(), TIMEOUT)
+@_command(LANDING, *STREAM, LATENESS, TIMEOUT)
 def stream_paths(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously turn landed pings into finished paths."""
     folders = args.input, args.output, args.checkpoint
@@ -260,7 +313,7 @@ def stream_idle_paths(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     return paths.flush_idle_paths(_arriving(spark, args), args.output, args.checkpoint, args.timeout)
 
 
-@_command(PINGS, *STREAM, _lateness(), TIMEOUT)
+@_command(PINGS, *STREAM, LATENESS, TIMEOUT)
 def stream_tracker(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously track one open path per vehicle."""
     return tracker.track_vehicles(_arriving(spark, args), args.output, args.checkpoint, args.lateness, args.timeout)
@@ -279,22 +332,23 @@ def stream_to_parquet(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     return intake.convert_landed_pings(spark, args.input, args.output, args.checkpoint, args.files_per_batch)
 
 
-@_command(PINGS, *STREAM, _lateness())
+@_command(PINGS, *STREAM, LATENESS)
 def stream_timely_pings(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously drop late pings."""
     return intake.drop_late_pings(_arriving(spark, args), args.output, args.checkpoint, args.lateness)
 
 
-@_command(PINGS, *STREAM, _lateness())
+@_command(PINGS, *STREAM, _required("--lateness", "seconds to remember a report; later ones are dropped", type=int))
 def stream_ping_dedup(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously drop repeated reports."""
     return intake.drop_repeated_pings(_arriving(spark, args), args.output, args.checkpoint, args.lateness)
 
 
-@_command(MESSAGES, *STREAM)
+@_command(MESSAGES, *STREAM, _optional("--memory-days", "look ids up only so many days back", type=int))
 def stream_message_dedup(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously pass on one message per deduplication id."""
-    return intake.drop_repeated_messages(_arriving_messages(spark, args), args.output, args.checkpoint)
+    messages = _arriving_messages(spark, args)
+    return intake.drop_repeated_messages(messages, args.output, args.checkpoint, args.memory_days)
 
 
 @_command(PINGS, *STREAM, _required("--routes", "Parquet table of routes"))
@@ -304,13 +358,13 @@ def stream_positions(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     return boards.keep_latest_positions(_arriving(spark, args), names, args.output, args.checkpoint)
 
 
-@_command(PINGS, *STREAM, _lateness(HOUR_S))
+@_command(PINGS, *STREAM)
 def stream_activity(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously count each route's vehicles over a sliding window."""
-    return boards.count_route_activity(_arriving(spark, args), args.output, args.checkpoint, args.lateness)
+    return boards.count_route_activity(_arriving(spark, args), args.output, args.checkpoint)
 
 
-@_command(PINGS, *STREAM, _lateness(), TIMEOUT)
+@_command(PINGS, *STREAM, LATENESS, TIMEOUT)
 def stream_alerts(spark: SparkSession, args: Arguments) -> DataStreamWriter:
     """Continuously raise and close alerts for vehicles that are missing from their feed."""
     return alerts.watch_for_silence(_arriving(spark, args), args.output, args.checkpoint, args.lateness, args.timeout)

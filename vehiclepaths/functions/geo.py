@@ -49,6 +49,11 @@ def is_plausible(place: Column) -> Column:
     return ~has_zero(place) & ~is_out_of_range(place)
 
 
+def is_on_map(place: Column) -> Column:
+    """Web Mercator tiles cover the place."""
+    return F.abs(place.lat) <= MAX_TILE_LAT
+
+
 def distance_m(a: Column, b: Column) -> Column:
     """Great-circle distance by the haversine formula."""
     north = F.sin(F.radians(b.lat - a.lat) / 2)

@@ -1,4 +1,4 @@
-"""Rewrite the archive and build the indexes and summaries that spare later queries a full scan."""
+"""Rewrite or restore the archive, and build the indexes and summaries that spare later queries a full scan."""
 
 from __future__ import annotations
 
@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.analytics import archive, estimates, map_layers
-from vehiclepaths.sources import folders
+from vehiclepaths.functions import geojson
+from vehiclepaths.operators import tracks
+from vehiclepaths.schemas import AGENCY_DAY, ARCHIVED_PATHS, PATH_COLUMNS, PATH_KEY
+from vehiclepaths.sources import folders, geojson_reader
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.path_store import BY_ROUTE
+from vehiclepaths.workspace import materialize
 
 # A folder of the tile index covers 64 by 64 tiles, about one metropolitan area.
 _REGION_BITS = 6
@@ -28,6 +32,24 @@ def file_by_route_day(paths: DataFrame, output_dir: str) -> DataFrame:
     return archive.route_day_buckets(folders.publish(paths, output_dir, cluster_by=BY_ROUTE))
 
 
+def import_geojson(spark: SparkSession, input_dir: str, archive_dir: str, skip_foreign: bool = False) -> DataFrame:
+    """Add the paths of saved GeoJSON files to an archive, except those that it has under any id.
+
+    Equal Features are one path. Returns each with its `feature_count` and its `file_count`.
+    """
+    found = materialize(
+        geojson_reader.read_paths(spark, input_dir, skip_foreign)
+        .groupBy(*PATH_COLUMNS)
+        .agg(F.count("*").alias("feature_count"), F.count_distinct("file").alias("file_count"))
+    )
+    stored = FolderTable(spark, archive_dir, ARCHIVED_PATHS, cluster_by=BY_ROUTE)
+    content = F.struct(*AGENCY_DAY, "vehicle_id", "route_id", geojson.run_label(), *tracks.FINGERPRINT)
+    known = tracks.with_fingerprint(stored.read_beside(found)).select(content.alias("known"))
+    new = tracks.with_fingerprint(found).join(known, content == F.col("known"), "left_anti")
+    stored.append(new.withColumn("path_id", F.xxhash64(content)))
+    return found.select(*PATH_KEY, "local_date", "latest_ts", "feature_count", "file_count", "coordinates")
+
+
 def _tile_index(spark: SparkSession, index_dir: str) -> FolderTable:
     schema = (
         "path_id bigint, enter_ts bigint, exit_ts bigint, tile_x int, tile_y int, point_count bigint, "

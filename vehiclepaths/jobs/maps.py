@@ -83,33 +83,30 @@ def _export_parts() -> list[Column]:
 
 def _write_exports(selections: DataFrame, selected: DataFrame, output_dir: str) -> DataFrame:
     name = geojson_files.stored_name(*_export_parts())
-    geojson_files.write_collections(selections, features.export_features(selected), name, output_dir)
-
     times = F.col("coordinates.ts")
-    counts = {
-        "feature_count": F.count("*"),
-        "point_count": F.sum(F.size(times)),
-        "vehicle_count": F.count_distinct("vehicle_id"),
-    }
-    contents = selected.groupBy("selection").agg(
-        *[count.alias(column) for column, count in counts.items()],
-        F.min(F.array_min(times)).alias("min_ts"),
-        F.max(F.array_max(times)).alias("max_ts"),
-    )
-    return selections.join(contents, "selection", "left").select(
-        "selection.*",
-        geojson_files.file_name(*_export_parts()).alias("file_name"),
-        *[F.coalesce(column, F.lit(0)).alias(column) for column in counts],
-        "min_ts",
-        "max_ts",
+    measures = {"points": F.size(times), "first_ts": F.array_min(times), "last_ts": F.array_max(times)}
+    files = geojson_files.write_collections(
+        selections,
+        features.export_features(selected).withColumns(measures),
+        name,
+        output_dir,
+        measures=["vehicle_id", *measures],
+        totals=[
+            F.coalesce(F.sum("points"), F.lit(0)).alias("point_count"),
+            F.count_distinct("vehicle_id").alias("vehicle_count"),
+            F.min("first_ts").alias("min_ts"),
+            F.max("last_ts").alias("max_ts"),
+        ],
     )
+    names = {"file_name": geojson_files.file_name(*_export_parts()), "disk_name": name}
+    return selections.withColumns(names).join(files, "disk_name").select("selection.*", "file_name", *files.columns)
 
 
 def export(requests: DataFrame, paths: DataFrame, output_dir: str) -> DataFrame:
     """Write a GeoJSON file per distinct (`agency_id`, `local_date`, `vehicle_id`, `route_id`) order.
 
     A null vehicle or route means all. Paths are exported as stored. Returns a row per file that
-    describes its content.
+    describes its content, with the `file_name` that it is known by and its safe `disk_name`.
     """
     selections = lookup.export_selections(requests)
     return _write_exports(selections, lookup.export_paths(selections, paths), output_dir)

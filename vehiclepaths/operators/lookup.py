@@ -1,19 +1,26 @@
 """Select stored paths, for one request or for a whole table of them.
 
-The single-request forms are plain column filters, so they prune folders and row groups.
+The single-request forms are plain column filters, so they prune folders and row groups. A table of
+requests prunes folders by the agencies and days that it names, and is matched in a single scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import clock
 from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, ROUTE_KEY
+from vehiclepaths.session import in_parallel
 
 EXPORT_SELECTION = (*AGENCY_DAY, "vehicle_id", "route_id")
 
+# A longer list is not worth sending to every task. The join alone then decides, with the same result.
+MAX_LISTED_VALUES = 10_000
+
 
 def search(
     paths: DataFrame,
@@ -48,39 +55,48 @@ def map_selections(requests: DataFrame) -> DataFrame:
     return requests.select(selection.alias("selection")).distinct()
 
 
-def _matching(paths: DataFrame, selections: DataFrame, by_date: bool, by_route: bool) -> DataFrame:
-    nothing = F.lit(None).cast("string")
-    selection = F.struct(
-        "agency_id",
-        (F.col("local_date").cast("string") if by_date else nothing).alias("iso_date"),
-        (F.col("route_id") if by_route else nothing).alias("route_id"),
-    )
+def narrowed(rows: DataFrame, wanted: DataFrame, columns: tuple[str, ...] = AGENCY_DAY) -> DataFrame:
+    """Keep the rows whose `columns` each have a value that occurs in `wanted`, by filters that prune folders."""
+
+    def listed(column: str) -> Column:
+        found = wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)
+        return F.col(column).isin([value for (value,) in found]) if len(found) <= MAX_LISTED_VALUES else F.lit(True)
+
+    return reduce(DataFrame.where, in_parallel(rows.sparkSession, *[partial(listed, name) for name in columns]), rows)
+
+
+def _of_wanted_days(paths: DataFrame, wanted: DataFrame, form: Column) -> DataFrame:
+    """The paths of the agency-days in `wanted`, once for each `form` of request made for their day."""
+    forms = wanted.groupBy(*AGENCY_DAY).agg(F.collect_set(form).alias("form"))
+    return join_summary(narrowed(paths, wanted), forms, AGENCY_DAY).withColumn("form", F.explode("form"))
+
+
+def _matching(paths: DataFrame, selections: DataFrame, iso_date: Column, route_id: Column) -> DataFrame:
+    selection = F.struct("agency_id", iso_date.cast("string").alias("iso_date"), route_id.alias("route_id"))
     labeled = paths.select(selection.alias("selection"), *PATH_COLUMNS)
     return join_summary(labeled, selections, ["selection"], "left_semi")
 
 
 def live_paths(selections: DataFrame, open_paths: DataFrame) -> DataFrame:
     """Open paths of the selections without a date, as last stored, expired or not."""
-    return _matching(open_paths, selections, by_date=False, by_route=False)
-
-
-def day_paths(selections: DataFrame, archive: DataFrame, routes: DataFrame) -> DataFrame:
-    """Archived paths of the selections with a date alone. Uncatalogued routes stay hidden."""
-    return on_catalogued_routes(_matching(archive, selections, by_date=True, by_route=False), routes)
+    nothing = F.lit(None).cast("string")
+    return _matching(open_paths, selections, nothing, nothing)
 
 
-def route_day_paths(selections: DataFrame, archive: DataFrame) -> DataFrame:
-    """Archived paths of the selections with a date and a route, catalogued or not."""
-    return _matching(archive, selections, by_date=True, by_route=True)
+def dated_paths(selections: DataFrame, archive: DataFrame, routes: DataFrame) -> DataFrame:
+    """Archived paths of the selections with a date. Uncatalogued routes show only if asked for by name."""
+    day = clock.parse_iso_date(F.col("selection.iso_date")).alias("local_date")
+    wanted = selections.select("selection.*", day).where(F.col("local_date").isNotNull())
+    by_route = F.col("form")
+    catalogued = routes.select(*ROUTE_KEY).distinct().withColumn("is_catalogued", F.lit(True))
+    candidates = join_summary(_of_wanted_days(archive, wanted, F.isnotnull("route_id")), catalogued, ROUTE_KEY, "left")
+    shown = candidates.where(by_route | F.col("is_catalogued"))
+    return _matching(shown, selections, F.col("local_date"), F.when(by_route, F.col("route_id")))
 
 
 def map_paths(selections: DataFrame, open_paths: DataFrame, archive: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per map `selection` and path that it selects."""
-    return (
-        live_paths(selections, open_paths)
-        .unionByName(day_paths(selections, archive, routes))
-        .unionByName(route_day_paths(selections, archive))
-    )
+    return live_paths(selections, open_paths).unionByName(dated_paths(selections, archive, routes))
 
 
 def export_selections(requests: DataFrame) -> DataFrame:
@@ -91,15 +107,11 @@ def export_selections(requests: DataFrame) -> DataFrame:
 def export_paths(selections: DataFrame, paths: DataFrame) -> DataFrame:
     """One row per export `selection` and path that it selects.
 
-    Each path lists the four selections that could ask for it. That makes the match an equality
-    join instead of a test of every order of an agency's day against every path of that day.
+    Each path spells out the selection that would ask for it, in each form that its day has orders of.
+    That makes the match an equality join instead of a test of every order against every path of a day.
     """
-    anything = F.lit(None).cast("string")
-    candidates = F.array(
-        *[
-            F.struct(*AGENCY_DAY, vehicle.alias("vehicle_id"), route.alias("route_id"))
-            for vehicle in (F.col("vehicle_id"), anything)
-            for route in (F.col("route_id"), anything)
-        ]
-    )
-    return join_summary(paths.withColumn("selection", F.explode(candidates)), selections, ["selection"], "left_semi")
+    parts = ("vehicle_id", "route_id")
+    form = F.struct(*[F.isnotnull(part).alias(part) for part in parts])
+    selection = F.struct(*AGENCY_DAY, *[F.when(F.col("form")[part], F.col(part)).alias(part) for part in parts])
+    candidates = _of_wanted_days(paths, selections.select("selection.*"), form).withColumn("selection", selection)
+    return join_summary(candidates.drop("form"), selections, ["selection"], "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import geojson
-from vehiclepaths.jobs import chains, maps
+from vehiclepaths.jobs import chains, maps, viewports
 from vehiclepaths.operators import features, lookup, paths
 from vehiclepaths.schemas import AGENCY_DAY, PATH_COLUMNS, PATH_KEY, VEHICLE_KEY
 from vehiclepaths.sources.path_store import path_folders, read_paths
@@ -49,13 +49,15 @@ def active_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def paths_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived paths on catalogued routes of every requested agency-day."""
     archive, routes = load(spark, data_dir, "archived_paths"), load(spark, data_dir, "routes")
-    return lookup.day_paths(_requested(spark, data_dir), archive, routes).select(*PATH_COLUMNS)
+    whole_days = _requested(spark, data_dir).where(F.col("selection.route_id").isNull())
+    return lookup.dated_paths(whole_days, archive, routes).select(*PATH_COLUMNS)
 
 
 def paths_by_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived paths of every requested route-day."""
-    archive = load(spark, data_dir, "archived_paths")
-    return lookup.route_day_paths(_requested(spark, data_dir), archive).select(*PATH_COLUMNS)
+    archive, routes = load(spark, data_dir, "archived_paths"), load(spark, data_dir, "routes")
+    route_days = _requested(spark, data_dir).where(F.col("selection.route_id").isNotNull())
+    return lookup.dated_paths(route_days, archive, routes).select(*PATH_COLUMNS)
 
 
 def paths_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,13 @@ def paths_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.export_paths(selections, load(spark, data_dir, "archived_paths")).select("selection.*", "path_id")
 
 
+def paths_in_viewport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the archive by tile and hour, and find the trips inside each requested map view."""
+    index = viewports.ViewportIndex(spark, new_folder(spark, "viewport-index"))
+    index.build(load(spark, data_dir, "archived_paths"))
+    return index.views(load(spark, data_dir, "viewport_requests"))
+
+
 def path_coordinate_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived path's map positions, without the points that have a zero coordinate."""
     cleaned = features.drop_zero_points(load(spark, data_dir, "archived_paths"))
@@ -85,10 +94,10 @@ def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive as one uncleaned FeatureCollection per vehicle, route and day."""
-    selection = F.struct(*lookup.EXPORT_SELECTION)
-    selected = load(spark, data_dir, "archived_paths").withColumn("selection", selection)
-    return features.collect_features(selected.select("selection").distinct(), features.export_features(selected))
+    """One uncleaned FeatureCollection per distinct export order, empty if no path matches."""
+    selections = lookup.export_selections(load(spark, data_dir, "export_requests"))
+    selected = lookup.export_paths(selections, load(spark, data_dir, "archived_paths"))
+    return features.collect_features(selections, features.export_features(selected))
 
 
 def geojson_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- Leaves out `disk_name`, whose spelling is free.
 WITH {{exported_paths}}
 SELECT agency_id, local_date, vehicle_id, route_id,
     concat_ws('_', agency_id, local_date, coalesce(vehicle_id, 'ALL'), coalesce(route_id, 'ALL'))

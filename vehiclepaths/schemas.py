@@ -47,4 +47,8 @@ INPUT_TABLES = {
     "export_requests": (
         "export_id bigint, agency_id string, local_date date, vehicle_id string, route_id string"
     ),
+    "viewport_requests": (
+        "viewport_id bigint, agency_id string, min_lng double, min_lat double, max_lng double, max_lat double, "
+        "from_ts timestamp, to_ts timestamp"
+    ),
 }

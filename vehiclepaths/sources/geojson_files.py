@@ -3,16 +3,17 @@
 Spark's own writers cannot name a file. Here tasks first write the features as *pieces*, with a
 large selection split over many tasks. Each file is then spliced from its pieces as a plain byte
 copy in constant memory, and renamed into place so that readers never see half of it.
+
+Each Feature stands on a line of its own, so a file of any size can be read back by many tasks.
 """
 
 from __future__ import annotations
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -28,6 +29,7 @@ from vehiclepaths.sources import filesystem
 
 EXTENSION = ".geojson"
 _LONGEST_NAME = 200
+_SEPARATOR = b",\n"
 
 
 def file_name(*parts: Column) -> Column:
@@ -39,8 +41,9 @@ def file_name(*parts: Column) -> Column:
 def stored_name(*parts: Column) -> Column:
     """`file_name` made safe and unique on disk by percent-encoding.
 
-    That covers slashes and other unsafe characters, underscores inside an id, and an id that
-    itself reads ALL. A name that is too long for file systems is cut and ends in its hash.
+    That covers slashes and other unsafe characters, underscores inside an id, an id that itself reads
+    ALL, and a first character that would hide the file. A name that is too long for file systems is
+    cut and ends in its hash.
     """
 
     def escape(part: Column) -> Column:
@@ -53,51 +56,57 @@ def stored_name(*parts: Column) -> Column:
         hashed = F.concat(F.left(name, F.lit(_LONGEST_NAME // 2)), F.lit("~"), F.sha2(name, 256), F.lit(EXTENSION))
         return F.when(F.length(name) > _LONGEST_NAME, hashed).otherwise(name)
 
-    return arrays.bind(file_name(*map(escape, parts)), shorten)
+    return arrays.bind(F.regexp_replace(file_name(*map(escape, parts)), r"\A(?=[_.])", "~"), shorten)
 
 
 def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def _write_pieces(pieces_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write a task's (name, feature) rows, sorted by name, as one comma-separated piece per name."""
+    """Write each batch's features, sorted by `disk_name`, as a piece per name. Each row then names its `piece`."""
     files, folder = _open_folder(pieces_uri)
-    for name, rows in groupby(_rows(batches), itemgetter(0)):
-        piece = uuid.uuid4().hex
-        with files.open_output_stream(f"{folder}/{piece}", buffer_size=1 << 20) as sink:
-            for position, (_, feature) in enumerate(rows):
-                sink.write(b"," + feature if position else feature)
-        yield pa.record_batch({"name": [name], "piece": [piece]})
+    for batch in batches:
+        pieces = []
+        for _, own in groupby(batch["disk_name"].to_pylist()):
+            piece, count = uuid.uuid4().hex, len(list(own))
+            with files.open_output_stream(f"{folder}/{piece}") as sink:
+                sink.write(_SEPARATOR.join(batch["feature"].slice(len(pieces), count).to_pylist()))
+            pieces += [piece] * count
+        yield batch.drop_columns("feature").append_column("piece", pa.array(pieces, pa.string()))
 
 
 def _splice_files(pieces_uri: str, output_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each (name, pieces) row into a finished file. A repeated attempt does no harm."""
+    """Turn each row's `pieces` into a finished file, and pass the row on. A repeated attempt does no harm."""
     sources, pieces_folder = _open_folder(pieces_uri)
     files, folder = _open_folder(output_uri)
-    for name, pieces in _rows(batches):
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
-        with files.open_output_stream(unfinished) as sink:
-            sink.write(COLLECTION_OPENING.encode())
-            for position, piece in enumerate(pieces):
-                sink.write(b"," if position else b"")
-                with sources.open_input_stream(f"{pieces_folder}/{piece}") as source:
-                    shutil.copyfileobj(source, sink)
-            sink.write(COLLECTION_CLOSING.encode())
-        files.move(unfinished, f"{folder}/{name}")
-        yield pa.record_batch({"name": [name]})
-
-
-def write_collections(selections: DataFrame, features: DataFrame, name: Column, output_dir: str) -> int:
-    """Write a file for every row of `selections`, empty ones too, and return how many.
+    for batch in batches:
+        for name, pieces in zip(batch["disk_name"].to_pylist(), batch["pieces"].to_pylist()):
+            unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
+            with files.open_output_stream(unfinished) as sink:
+                sink.write(COLLECTION_OPENING.encode())
+                for position, piece in enumerate(pieces):
+                    sink.write(_SEPARATOR if position else b"\n")
+                    with sources.open_input_stream(f"{pieces_folder}/{piece}") as source:
+                        shutil.copyfileobj(source, sink)
+                sink.write(f"\n{COLLECTION_CLOSING}\n".encode())
+            files.move(unfinished, f"{folder}/{name}")
+        yield batch
+
+
+def write_collections(
+    selections: DataFrame,
+    features: DataFrame,
+    name: Column,
+    output_dir: str,
+    measures: Sequence[Column | str] = (),
+    totals: Sequence[Column] = (),
+) -> DataFrame:
+    """Write a file for every row of `selections`, empty ones too, and describe what was written.
 
     `name`, usually a `stored_name`, is evaluated on both tables and sends each `feature` to its
-    file. An earlier file of the same name is overwritten.
+    file. An earlier file of the same name is overwritten. Returns each file's `disk_name`, its
+    `feature_count`, and the aggregates `totals` over the `measures` of its features.
     """
     spark = selections.sparkSession
     pieces_dir = workspace.new_folder(spark, "geojson-pieces")
@@ -105,16 +114,16 @@ def write_collections(selections: DataFrame, features: DataFrame, name: Column,
         filesystem.make_folder(spark, folder)
     pieces_uri, output_uri = filesystem.uri(spark, pieces_dir), filesystem.uri(spark, output_dir)
 
-    pieces = (
-        features.select(name.alias("name"), F.col("feature").cast("binary"))
-        .hint("rebalance", "name")
-        .sortWithinPartitions("name", "feature")
-        .mapInArrow(partial(_write_pieces, pieces_uri), "name string, piece string")
-    )
-    return (
-        spread(pieces.unionByName(selections.select(name.alias("name")), allowMissingColumns=True), "name")
-        .groupBy("name")
-        .agg(F.collect_list("piece"))
-        .mapInArrow(partial(_splice_files, pieces_uri, output_uri), "name string")
-        .count()
+    named = features.select(name.alias("disk_name"), F.col("feature").cast("binary"), *measures)
+    entry = named.drop("feature").schema.toNullable().add("piece", "string")
+    written = (
+        named.hint("rebalance", "disk_name")
+        .sortWithinPartitions("disk_name", "feature")
+        .mapInArrow(partial(_write_pieces, pieces_uri), entry)
+        .unionByName(selections.select(name.alias("disk_name")), allowMissingColumns=True)
+        .groupBy("disk_name")
+        .agg(F.collect_set("piece").alias("pieces"), F.count("piece").alias("feature_count"), *totals)
     )
+    splice = partial(_splice_files, pieces_uri, output_uri)
+    spliced = spread(written, "pieces", "disk_name").mapInArrow(splice, written.schema.toNullable())
+    return workspace.materialize(spliced.drop("pieces"))
