@@ -10,9 +10,9 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from tests.rows import path, point, read_rows, table, track_of, values
+from tests.rows import path, ping, point, read_rows, table, times, track_of, values
 from vehiclepaths.jobs.maps import write_route_shapes
-from vehiclepaths.models import anomalies, assignments, timetable, travel_times, variants
+from vehiclepaths.models import anomalies, assignments, shared_ids, streets, timetable, travel_times, variants
 from vehiclepaths.models.trips import usable_trips
 from vehiclepaths.plans import learning
 from vehiclepaths.sources.tables import load
@@ -179,3 +179,33 @@ def test_short_runs_get_a_line_and_fragments_do_not_shorten_long_ones(spark, tmp
     rows = [trip(), trip(), *[trip(steps=[n, n + 1]) for n in range(9)], trip(steps=range(4), run_id="shuttle")]
     lines = write_route_shapes(table(spark, "archived_paths", *rows), str(tmp_path))
     assert values(lines, "run_id", "trip_count") == [("A", 2), ("shuttle", 1)]
+
+
+def test_matched_trips_go_around_the_corner_that_their_reports_cut(spark):
+    rows = [trip(steps=np.arange(phase, 20)) for phase in np.arange(0, 1, 0.05)]
+    rows += [trip(steps=[9.5, 10.5], pace_s=601), trip(steps=[9.5, 10.5], agency_id="alone")]
+    *matched, silent, alone = streets.match_to_streets(table(spark, "archived_paths", *rows)).sort("path_id").collect()
+    true_line = np.array([street(step) for step in np.linspace(0, 20, 2001)])
+
+    def worst_offset_m(points) -> float:
+        places = np.array([(each["lng"], each["lat"]) for each in points])
+        middles = (places[1:] + places[:-1]) / 2
+        return max(111195 * np.linalg.norm(true_line - place, axis=1).min() for place in [*places, *middles])
+
+    assert worst_offset_m(rows[10]["coordinates"]) > 100 > 40 > max(worst_offset_m(row.coordinates) for row in matched)
+    for stored, row in zip(rows, matched):
+        instants = [each.ts for each in row.coordinates]
+        assert instants == sorted(instants) and {each["ts"] for each in stored["coordinates"]} <= set(instants)
+    assert silent.added_points == alone.added_points == 0
+
+
+def test_vehicles_under_one_id_get_a_path_each_even_where_they_cross(spark):
+    """They report across the turn of an hour. One signs on late and one misses two polls."""
+    fleet = {5: (range(20), 1), 25: ([*range(8), *range(10, 20)], -1), 26: (range(6, 20), 0.3)}
+    pings, expected = [ping(60 * poll) for poll in range(9)], []
+    for age, (polls, pace) in fleet.items():
+        expected.append([3000 + 60 * poll - age for poll in polls])
+        for poll, seconds in zip(polls, expected[-1]):
+            lng, lat = street(10 + (poll - 10) * pace + 4 * (age == 26))
+            pings += [ping(seconds, age, vehicle_id="0000", lng=lng, lat=lat)] * 2
+    assert times(shared_ids.untangled_paths(table(spark, "pings", *pings))) == sorted(expected)

@@ -23,7 +23,7 @@ def _segment_distance(point: np.ndarray, start: np.ndarray, end: np.ndarray) ->
     return np.abs(point - start - np.clip(along, 0, 1) * direction)
 
 
-def _kept_points(plane: np.ndarray, offsets: np.ndarray, tolerance_m: float) -> np.ndarray:
+def kept_points(plane: np.ndarray, offsets: np.ndarray, tolerance_m: float) -> np.ndarray:
     """Simplify many lines at once, one level of the recursion per pass. Line i starts at `offsets[i]`."""
     kept = np.zeros(len(plane), bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
@@ -50,7 +50,7 @@ def _simplify_batches(tolerance_m: float, batches: Iterator[pa.RecordBatch]) ->
         lng, lat = points.field("lng").to_numpy(), points.field("lat").to_numpy()
         east_scale = np.repeat(np.cos(np.radians(lat[offsets[:-1]])), sizes)
 
-        kept = _kept_points(METERS_PER_DEGREE * (lng * east_scale + 1j * lat), offsets, tolerance_m)
+        kept = kept_points(METERS_PER_DEGREE * (lng * east_scale + 1j * lat), offsets, tolerance_m)
         kept_offsets = np.concatenate([[0], np.cumsum(kept)])[offsets]
         yield pa.record_batch(
             {

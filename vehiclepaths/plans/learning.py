@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vehiclepaths.jobs import maps
-from vehiclepaths.models import anomalies, assignments, timetable, travel_times, variants
+from vehiclepaths.models import anomalies, assignments, shared_ids, streets, timetable, travel_times, variants
 from vehiclepaths.models.trips import is_held_out, moving_trips, usable_trips
 from vehiclepaths.sources.tables import load
 from vehiclepaths.workspace import new_folder
@@ -65,3 +65,13 @@ def observed_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def path_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's shape, pace and halts are for its route and time of day."""
     return anomalies.score_paths(load(spark, data_dir, "archived_paths"))
+
+
+def path_map_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip snapped to its agency's streets, with the turns between its reports filled in."""
+    return streets.match_to_streets(load(spark, data_dir, "archived_paths"))
+
+
+def shared_id_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A path per physical vehicle for the ids under which several report."""
+    return shared_ids.untangled_paths(load(spark, data_dir, "pings"))
