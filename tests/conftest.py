@@ -38,4 +38,5 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return f"{folder}/sf0.01"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, run_sql
@@ -13,23 +15,47 @@ from vehiclepaths.operators import ordered
 from vehiclepaths.plans import named_queries, sql
 from vehiclepaths.sources.tables import load
 from vehiclepaths.streaming import replay
+from vehiclepaths.workspace import materialize
 
 pytestmark = pytest.mark.whole_tables
 
 QUERIES = named_queries()
 DEFINED = sql.defined_queries()
 
-# Columns with more than one right value. The tests of landing and of the streams check them.
-FREE_COLUMNS = {"land_vehicle_feed": ["line"], "stream_ping_dedup": ["ping_id", "lng", "lat", "is_zero"]}
+# Columns with more than one right value. The tests of maps, landing and streams check them.
+FREE_COLUMNS = {
+    "geojson_export": ["disk_name"],
+    "land_vehicle_feed": ["line"],
+    "stream_ping_dedup": ["ping_id", "lng", "lat", "is_zero"],
+}
 
 # Plan nodes that would not survive a large input.
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [node for node in FORBIDDEN_NODES if node in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes(spark):
+    """Inspect every plan that a query writes on its way, and not only the one that it returns."""
+    frame = type(spark.range(0))
+    write = frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
+        yield
+
+
+def test_the_guard_sees_written_plans(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def check(spark, data_dir: str, name: str) -> None:
     result = QUERIES[name](spark.newSession(), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in FORBIDDEN_NODES if node in plan]
+    assert_scalable(result)
     if name in DEFINED:
         assert_same_table(result.drop(*FREE_COLUMNS.get(name, [])), run_sql(data_dir, sql.definition(name)))
     else:
@@ -37,20 +63,22 @@ def check(spark, data_dir: str, name: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
+def checks(request, spark, guarded_writes):
     """Start all selected cases at once. Each is too small to keep more than a core or two busy."""
     cases = [test.callspec.params for test in request.session.items if test.originalname == "test_query"]
     pool = ThreadPoolExecutor(5)
     yield {
         (case["tables"], case["name"]): pool.submit(check, spark, request.getfixturevalue(case["tables"]), case["name"])
         for case in cases
+        if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(checks, name, tables):
+def test_query(request, checks, name, tables):
+    request.getfixturevalue(tables)
     checks[tables, name].result()
 
 
@@ -62,8 +90,8 @@ def check_all(spark, data_dir: str, names: list[str]) -> None:
 def test_streams_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(replay, "MIN_LOADS", 30)
     names = [name for name in QUERIES if name.startswith("stream_")]
-    # The queue tracker takes longest, so it goes first.
-    check_all(spark, awkward_dir, sorted(names, key=lambda name: name != "stream_queue_tracker"))
+    longest_first = ["stream_feed_to_archive", "stream_queue_tracker", *names]
+    check_all(spark, awkward_dir, list(dict.fromkeys(longest_first)))
 
 
 def test_results_stay_the_same_when_keys_count_as_hot(spark, awkward_dir, monkeypatch):
