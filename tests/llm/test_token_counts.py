@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Iterator
 
@@ -39,6 +40,15 @@ def test_shared_scores_find_the_best_of_all_cuts(pieces, words):
     assert counts.tolist() == [count_by_trying_every_cut(word, pieces) for word in words]
 
 
+def test_long_branches_count_the_same_one_by_one_as_level_by_level(monkeypatch):
+    vocabulary = token_counts.unigram_vocabulary({"a": -2.0, "b": -2.0, "ab": -4.0, "bab": -5.0, "éa": -3.0})
+    chance = random.Random(0)
+    words = pa.array(["abab" + "".join(chance.choices("aabbé😀", k=length)) for length in (0, 5, 3000, 4000)])
+    one_by_one = token_counts.terminal_counts(words, vocabulary)
+    monkeypatch.setattr(token_counts, "FEW_BRANCHES", 0)
+    assert token_counts.terminal_counts(words, vocabulary).tolist() == one_by_one.tolist()
+
+
 def test_odd_rows_count_as_in_a_unigram_tokenizer(odd_docs, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(token_counts, "COUNTED_AT_ONCE", 1000)
     pieces = token_counts.read_pieces(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ SPACE_MARK = "▁"
 # How much less likely, as a logarithm, a raw byte is than the rarest piece.
 BYTE_PENALTY = 10.0
 COUNTED_AT_ONCE = 8 << 20
+# Once only so few branches of the trie go on, each for so many characters, they are followed one by one.
+FEW_BRANCHES, LONG_BRANCH = 16, 1000
 
 # An edge of a trie is one number: its parent node, then its code point in this many bits.
 CODE_BITS = 21
@@ -73,6 +76,20 @@ def read_pieces(path: str) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(scores, 1)}
 
 
+def _follow_chain(codes: list[int], matches: list[tuple[int, float, int]], vocabulary: Vocabulary) -> int:
+    """The same recurrence along one branch that nothing shares, where arrays would only add overhead."""
+    children = dict(zip(vocabulary.edges.tolist(), vocabulary.children.tolist()))
+    piece_scores = vocabulary.scores.tolist()
+    for code in codes:
+        matches = [(children.get(at << CODE_BITS | code, NO_NODE), *rest) for at, *rest in matches if at != NO_NODE]
+        cuts = [(score + piece_scores[at], count + 1) for at, score, count in matches]
+        if cuts[-1][0] == -math.inf:
+            (_, score, count), raw_bytes = matches[-1], len(chr(code).encode())
+            cuts[-1] = score + raw_bytes * vocabulary.byte_score, count + raw_bytes
+        matches.append((0, *max(cuts, key=itemgetter(0))))
+    return matches[-1][2]
+
+
 def terminal_counts(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """The number of tokens in the likeliest cut of each pre-token. A tie goes to the longer last piece.
 
@@ -87,7 +104,7 @@ def terminal_counts(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     ends = lengths.cumsum()
     cursor, node = (ends - lengths)[unfinished], np.zeros(len(unfinished), np.int64)
     matched, scores, counts = np.zeros((1, 1), np.int64), np.zeros((1, 1)), np.zeros((1, 1), np.int64)
-    while len(unfinished):
+    while len(unfinished) > FEW_BRANCHES or (ends[unfinished] - cursor < LONG_BRANCH).any():
         edges, node = np.unique(node << CODE_BITS | codes[cursor], return_inverse=True)
         parent, code = edges >> CODE_BITS, edges & (1 << CODE_BITS) - 1
         matched, scores, counts = matched[parent], scores[parent], counts[parent]
@@ -109,6 +126,10 @@ def terminal_counts(pre_tokens: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
         more = cursor + 1 < ends[unfinished]
         result[unfinished[~more]] = counts[node[~more], -1]
         unfinished, cursor, node = unfinished[more], cursor[more] + 1, node[more]
+
+    for own, start, row in zip(unfinished, cursor, node):
+        matches = list(zip(matched[row].tolist(), scores[row].tolist(), counts[row].tolist()))
+        result[own] = _follow_chain(codes[start : ends[own]].tolist(), matches, vocabulary)
     return result
 
 
