@@ -25,6 +25,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return any(matches(spark, pattern))
 
 
+def is_small_file(spark: SparkSession, path: str, max_bytes: int) -> bool:
+    """Whether an existing path is one file, not a folder, of at most `max_bytes`."""
+    files, hadoop_path = _resolve(spark, path)
+    status = files.getFileStatus(hadoop_path)
+    return status.isFile() and status.getLen() <= max_bytes
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, which names the same place on every machine."""
     files, hadoop_path = _resolve(spark, path)
