@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pandas as pd
@@ -100,3 +102,22 @@ def test_every_vector_gets_a_class(spark, sample_dir):
     rows = queries.embedding_classes(spark, sample_dir).toArrow().to_pandas()
     assert sorted(rows.vec_id) == sorted(pd.read_parquet(f"{sample_dir}/embeddings.parquet").vec_id)
     assert (rows.kept == (rows.vec_id == rows.component_id)).all()
+
+
+@pytest.mark.usefixtures("tokenizer_dir")
+@pytest.mark.parametrize("docs", ["odd_docs", "no_docs"])
+def test_odd_and_empty_tables_give_a_row_per_document(request, spark, tmp_path, docs):
+    docs = request.getfixturevalue(docs)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 2) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def ids(query) -> Counter:
+        result = query(spark, str(tmp_path))
+        firsts = result.where("start = 0") if query is queries.packed_pieces else result
+        return Counter(firsts.toArrow()["doc_id"].to_pylist())
+
+    per_document = [queries.source_mix, queries.simhash_classes, queries.secret_findings, queries.document_shards]
+    per_document += [queries.unigram_token_counts, queries.packed_pieces, queries.quality_verdicts]
+    with ThreadPoolExecutor(4) as pool:
+        for found in pool.map(ids, [*per_document, queries.quality_scores]):
+            assert found == Counter(row.doc_id for row in docs.select("doc_id").collect())

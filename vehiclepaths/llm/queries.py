@@ -20,6 +20,7 @@ from vehiclepaths.llm import (
 from vehiclepaths.llm.text import word_count
 from vehiclepaths.llm.tokenizing import load_encoder, vocabulary_file
 from vehiclepaths.operators.joins import null_safe_join
+from vehiclepaths.sources import filesystem
 from vehiclepaths.workspace import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -28,10 +29,15 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 GOOD_SCORE = 0.7
 FOLDS, HELD_OUT_FOLD = 4, 2
+ROW_GROUP_BYTES = 128 << 20
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """Read a table. A lone small file is one row group, which one task would get, so it is dealt to all cores."""
+    path = f"{data_dir}/{table}.parquet"
+    rows = spark.read.parquet(path)
+    is_small = filesystem.is_small_file(spark, path, ROW_GROUP_BYTES)
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small else rows
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
