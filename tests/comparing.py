@@ -20,17 +20,21 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def _sort_key(value) -> str:
+def _sort_key(value, digits: int) -> str:
     """Text that orders rows alike on both sides although their floats differ in the last digits."""
     if isinstance(value, float):
-        return f"{value + 0.0:.4g}"
+        return f"{value + 0.0:.{digits}g}"
     if isinstance(value, dict):
-        return _sort_key(sorted(value.values(), key=lambda field: isinstance(field, float)))
+        return _sort_key(sorted(value.values(), key=lambda field: isinstance(field, float)), digits)
     if isinstance(value, list):
-        return f"[{','.join(map(_sort_key, value))}]"
+        return f"[{','.join(_sort_key(each, digits) for each in value)}]"
     return repr(value) if isinstance(value, str) else str(value)
 
 
+def _in_order(table: pa.Table) -> list[dict]:
+    return sorted(table.to_pylist(), key=lambda row: (_sort_key(row, 4), _sort_key(row, 9)))
+
+
 def _same(actual, expected) -> bool:
     if actual == expected:
         return True
@@ -44,8 +48,8 @@ def _same(actual, expected) -> bool:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Computed floats may differ in the last digits."""
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    actual_rows = sorted(actual.toArrow().to_pylist(), key=_sort_key)
-    expected_rows = sorted(expected.to_pylist(), key=_sort_key)
+    actual_rows = _in_order(actual.toArrow())
+    expected_rows = _in_order(expected)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert _same(actual_row, expected_row), f"got {actual_row}\nexpected {expected_row}"
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, expected {len(expected_rows)}"

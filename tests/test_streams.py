@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import write_tables
 from tests.comparing import assert_same_table, run_sql
 from tests.rows import DAY, T0, UTC_MIDNIGHT, arrow_table, item, message, ping, response, table, times, values
-from vehiclepaths.plans import sql, streams
+from vehiclepaths.functions import geojson
+from vehiclepaths.operators import features
+from vehiclepaths.plans import maps, sql, streams
 from vehiclepaths.session import derived_session
 from vehiclepaths.sources import feeds
 from vehiclepaths.sources.landing import LandingArea
@@ -256,3 +258,10 @@ def test_files_per_folder_do_not_grow_with_partitions(spark, stream):
     stream.land(*[item(id=str(n), event_ts=T0 + seconds) for n in range(60) for seconds in (0, 900)])
     stream.build_paths()
     assert len(read_paths(spark, stream.output, "json").inputFiles()) <= 4
+
+
+def test_the_streamed_queue_leaves_the_open_paths_of_the_batch_chain(spark, awkward_dir):
+    still_open = features.drawable_paths(streams.stream_feed_to_archive(spark, awkward_dir).where("is_open"))
+    streamed = still_open.withColumn("positions", geojson.positions(F.col("coordinates")))
+    columns = ("agency_id", "vehicle_id", "route_id", "positions")
+    assert values(streamed, *columns) == values(maps.feed_to_live_map(spark, awkward_dir), *columns) != []

@@ -98,9 +98,9 @@ class Replay:
 
         Files are dated so that each key's pings come in event order however few files a batch takes.
         A late report lies in a later day's folder than the pings after it, so these wait for a
-        further `segment_no`, another round through the days.
+        further `segment_no`, another pass through the days.
         """
-        rounds = number_segments(
+        passes = number_segments(
             pings.withColumn("load", time_loads(pings, "event_ts")),
             ("load", *PATH_KEY),
             order=("event_ts", *PING_ARRIVAL),
@@ -109,7 +109,7 @@ class Replay:
             breaks=lambda earlier, later: later < earlier,
         )
         folders = ("segment_no", *AGENCY_DAY)
-        self._write_loads(rounds.select("load", *folders, landing.ping_line()), "text", folders)
+        self._write_loads(passes.select("load", *folders, landing.ping_line()), "text", folders)
 
         def step(load: object = "*", segment_no: object = "*", day: str = "*") -> str:
             return f"{self._waiting}/load={load}/segment_no={segment_no}/agency_id=*/local_date={day}"
