@@ -94,7 +94,8 @@ def density_tiles(pings: DataFrame, zooms: Sequence[int] = HEAT_ZOOMS) -> DataFr
 def tile_visits(paths: DataFrame, zoom: int = INDEX_ZOOM) -> DataFrame:
     """One row per stay of a path in a map tile, with the times of entering and leaving."""
     tiled = F.transform(
-        F.filter("track", geo.is_on_map), lambda point: F.struct(point.ts.alias("ts"), geo.tile(point, zoom).alias("tile"))
+        F.filter("track", geo.is_on_map),
+        lambda point: F.struct(point.ts.alias("ts"), geo.tile(point, zoom).alias("tile")),
     )
     visit = F.col("visit")
     return (

@@ -42,9 +42,9 @@ def _whole_trips(trips: DataFrame) -> DataFrame:
         .withColumn("length", F.ceil(arrays.last(F.col("along")) / _LENGTH_STEP_M) * _LENGTH_STEP_M)
         .where(F.col("length") > 0)
     )
-    usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, "driven_m", weight="length").drop("driven_m")
+    usual = exact_percentiles(measured, RUN_KEY, "length", {"length_m": 50}, "driven_m", weight="length")
     is_whole = F.abs(F.col("length") / F.col("length_m") - 1) <= _LENGTH_TOLERANCE
-    return join_summary(measured, usual, RUN_KEY).where(is_whole)
+    return join_summary(measured, usual.drop("driven_m"), RUN_KEY).where(is_whole)
 
 
 def _stations(whole: DataFrame, segments: int) -> DataFrame:
