@@ -73,7 +73,7 @@ def test_rules_can_be_replaced(spark):
 def test_rules_run_in_the_jvm_without_a_shuffle(spark, no_docs):
     judged = quality_rules.judge(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")).where("kept")
     plan = judged._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array") == 1
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("zip_with") == 1
     assert quality_rules.judge(no_docs).collect() == []
 
 
@@ -86,7 +86,8 @@ def test_trees_learn_a_boundary_that_no_single_threshold_draws():
     def leaf(tree: int, row: np.ndarray, node: int = 0) -> float:
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        is_above = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if is_above else 1))
 
     margins = np.array([forest.prior + sum(leaf(tree, row) for tree in range(boosting.TREES)) for row in values[:20]])
     assert forest.probabilities(values[:20]) == pytest.approx(1 / (1 + np.exp(-margins)))

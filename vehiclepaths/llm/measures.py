@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vehiclepaths.functions.arrays import bind
+from vehiclepaths.functions.arrays import bind, without_first
 from vehiclepaths.llm.text import WORD, or_empty, words
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
+PLACE_BITS = 32
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -35,15 +36,30 @@ RATIOS = {
 }
 
 
+def _suspect_windows(tokens: Column) -> Column:
+    """The places of the windows that share half of their hash with another, found by sorting numbers."""
+
+    def key(word: Column, place: Column) -> Column:
+        window = F.xxhash64(word, *[tokens[place + k] for k in range(1, WINDOW_WORDS)])
+        return F.shiftleft(window, PLACE_BITS).bitwiseOR(place)
+
+    def if_alike(one: Column, other: Column) -> Column:
+        return F.when(F.shiftright(one.bitwiseXOR(other), PLACE_BITS) == 0, F.array(one, other)).otherwise(F.array())
+
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - WINDOW_WORDS + 1, F.lit(0)))
+    alike = bind(F.sort_array(F.transform(firsts, key)), lambda keys: F.zip_with(keys, without_first(keys), if_alike))
+    return F.transform(F.array_distinct(F.flatten(alike)), lambda own: own.bitwiseAND(2**PLACE_BITS - 1).cast("int"))
+
+
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window that occurs twice or more.
+    """How many words lie in a window that occurs twice or more, exactly and in n log n steps.
 
-    Each window is written out with its place after it. Sorting then brings equal windows together,
-    in n log n steps and without trusting a hash.
+    Each suspect window is written out with its place after it. Sorting brings equal ones together.
     """
     within = range(WINDOW_WORDS)
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - WINDOW_WORDS + 1, F.lit(0)))
-    placed = F.transform(firsts, lambda _, i: F.concat_ws(" ", *[tokens[i + k] for k in within], i.cast("string")))
+    placed = F.transform(
+        _suspect_windows(tokens), lambda i: F.concat_ws(" ", *[tokens[i + k] for k in within], i.cast("string"))
+    )
 
     def with_twin(entries: Column) -> Column:
         return bind(

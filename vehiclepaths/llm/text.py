@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
+# A word is a run of anything but ASCII white space, which is what `\s` in the JVM and `bytes.split` cut at.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -20,7 +20,7 @@ def or_empty(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(or_empty(text), r"\s"), "")
 
 
 def word_count(text: Column) -> Column:
