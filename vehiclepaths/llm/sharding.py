@@ -22,8 +22,8 @@ from vehiclepaths.workspace import materialize, materialize_counted
 
 MAX_BYTES = 32 << 20
 BITS_PER_PASS = 12
-# A directory of up to 2^21 slots, about 150 MB, is broadcast. A larger one is joined by a shuffle.
-BROADCAST_BITS = 21
+# A directory of up to this many entries, about 80 bytes each, is broadcast. A larger one is joined by a shuffle.
+BROADCAST_ENTRIES = 3_000_000
 
 
 def text_bytes() -> Column:
@@ -82,7 +82,7 @@ def _directory(buckets: DataFrame, bits: int) -> DataFrame:
         .groupBy("slot")
         .agg(F.collect_list("bucket").alias("buckets"))
     )
-    return F.broadcast(directory) if bits <= BROADCAST_BITS else directory
+    return F.broadcast(directory) if 2**bits + buckets.count() <= BROADCAST_ENTRIES else directory
 
 
 def _overflow_pages(rows: DataFrame, max_bytes: int) -> DataFrame:
