@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.awkward_tables import write_tables
-from tests.rows import DAY, item, message, path, ping, response, times
+from tests.rows import DAY, item, message, path, ping, response, times, values
 from vehiclepaths.cli import main
 from vehiclepaths.plans import named_queries
 from vehiclepaths.sources.path_store import read_paths
@@ -99,6 +99,15 @@ def test_chains_and_rebuilding_from_their_landing_area(run, spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/copy").count() == 6
 
 
+def test_from_saved_maps_to_an_archive_and_a_view_of_it(run, spark, tmp_path):
+    run("init-store --store @store --archived-paths @archived_paths.parquet")
+    run(f"export --input @store/archive --output @maps --agency bus --date {DAY}")
+    run("import-maps --input @maps --archive @restored")
+    run("index-views --input @restored --output @index")
+    run(f"find-in-view --index @index --agency bus --box -119 34 -118 35 --during {DAY}T00Z {DAY}T23Z --output @view")
+    assert values(spark.read.parquet(f"{tmp_path}/view"), "vehicle_id", "point_count") == [("42", 3)]
+
+
 def test_loads_leave_obsolete_versions(run, capsys):
     run("add-load --input @pings.parquet --store @store --load 1")
     run("insert-late --input @pings.parquet --store @store --load 1")
