@@ -59,7 +59,8 @@ def test_an_ambiguous_template_fails_the_job(spark):
 def test_odd_rows_have_a_defined_order_and_long_conversations_several_parts(spark):
     long_text = prose(1, 50_000)
     rows = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None)]
-    rows += [(1, 9, "assistant", long_text), (1, 5, "assistant", "é"), (1, 6, "assistant", None), (None, 0, "tool", "")]
+    rows += [(1, 9, "assistant", long_text), (1, 5, "assistant", "é"), (1, 6, "assistant", None)]
+    rows += [(None, 0, "tool", "")]
     records = chat.format_conversations(with_clashing_columns(table(spark, TURNS, rows)), turns_per_record=4)
     assert {tuple(row[:2]) for row in records.collect()} == {(1, 0), (1, 1), (1, 2), (None, 0)}
 

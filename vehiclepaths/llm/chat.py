@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.functions.arrays import bind, once
 from vehiclepaths.llm.text import or_empty
+from vehiclepaths.operators.joins import null_safe_join
+from vehiclepaths.workspace import materialize
 
 TURNS_PER_RECORD = 256
 ESCAPE = "&"
@@ -189,26 +191,31 @@ def read_back(records: DataFrame, template: Template = INSTRUCTION_TEMPLATE) ->
 def audit(records: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its records say and of what they train on.
 
-    `turns_sha256` covers role, line feed, text and line feed of each turn. A digest cannot be put
-    together from parts, so this, unlike formatting, needs a conversation to fit in one value.
+    `turns_sha256` covers role, line feed, text and line feed of each turn. A conversation of one record
+    is digested where it lies. A digest cannot be put together from parts, so the text of a longer one
+    is gathered and, unlike in formatting, must fit in one value.
     """
-    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    part = F.struct("part", F.concat_ws("", transcript).alias("transcript"), "loss_text")
-    loss_text = F.concat_ws("", "parts.loss_text")
+    continued = materialize(records.where(F.col("part") > 0).select("conv_id", F.lit(True).alias("is_long")).distinct())
+    said = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+
+    def digest_unless_long(text: Column) -> Column:
+        return F.when(F.col("is_long"), text).otherwise(F.sha2(text, 256))
+
+    def digest_if_long(name: str) -> Column:
+        joined = F.concat_ws("", F.col("parts")[name])
+        return F.when(F.col("is_long"), F.sha2(joined, 256)).otherwise(joined)
+
+    texts = {"transcript": F.concat_ws("", said), "loss_text": F.col("loss_text")}
+    part = F.struct("part", *[digest_unless_long(text).alias(name) for name, text in texts.items()])
     return (
-        read_back(records, template)
-        .groupBy("conv_id")
+        null_safe_join(read_back(records, template), continued, ["conv_id"], "left")
+        .groupBy("conv_id", "is_long")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss_text")).alias("loss_chars"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
             F.sort_array(F.collect_list(part)).alias("parts"),
         )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.concat_ws("", "parts.transcript"), 256).alias("turns_sha256"),
-            F.length(loss_text).cast("bigint").alias("loss_chars"),
-            F.sha2(loss_text, 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+        .withColumns({"turns_sha256": digest_if_long("transcript"), "loss_sha256": digest_if_long("loss_text")})
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
     )
