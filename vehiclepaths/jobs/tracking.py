@@ -67,7 +67,8 @@ def _apply(
         decoded = run.enter_context(cached(decode(messages.select(F.col("message_id").cast(MESSAGE_ID), *content))))
         pings = _unapplied(accepted(decoded), store, dedup)
         pings = _holding_newest_minute(pings) if more_to_come else pings.withColumn("is_held", F.lit(False))
-        due = run.enter_context(cached(pings)).where(~F.col("is_held"))
+        pings = run.enter_context(cached(pings))
+        due = pings.where(~F.col("is_held"))
         merged = run.enter_context(cached(merge(store.open_paths.read(), due)))
         in_parallel(
             spark,

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from vehiclepaths.schemas import AGENCY_DAY
+from vehiclepaths.session import in_parallel
 from vehiclepaths.sources import filesystem, versions
 
 FILES_PER_FOLDER = "spark.vehiclepaths.streamFilesPerFolder"
@@ -99,9 +100,13 @@ class FolderTable:
         entry = {"_source": F.xxhash64(source), "period": period}
         marked = rows.withColumns(entry)
         known = ledger.read_beside(marked)
-        ledger.append(marked.select(*entry).distinct())
         new, offered_before = (marked.join(known, "_source", how) for how in ("left_anti", "left_semi"))
-        return new.union(self.missing(offered_before, key)).select(rows.columns)
+        unwritten, _ = in_parallel(
+            self.spark,
+            lambda: self.missing(offered_before, key),
+            lambda: ledger.append(marked.select(*entry).distinct()),
+        )
+        return new.union(unwritten).select(rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may be computed from the table itself, its whole content at once."""

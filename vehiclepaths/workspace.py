@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from vehiclepaths.session import fixed_partitions
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -50,7 +52,11 @@ def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while several outputs are written from them. Lost blocks are recomputed."""
+    """Keep rows cached while several outputs are written from them. Lost blocks are recomputed.
+
+    Adaptive execution leaves a cached plan's partitions alone, so Spark's default of 200 is merged here.
+    """
+    rows = rows.coalesce(max(fixed_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism))
     rows.persist()
     try:
         yield rows
