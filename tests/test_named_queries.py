@@ -89,9 +89,10 @@ def check_all(spark, data_dir: str, names: list[str]) -> None:
 
 def test_streams_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(replay, "MIN_LOADS", 30)
-    names = [name for name in QUERIES if name.startswith("stream_")]
-    longest_first = ["stream_feed_to_archive", "stream_queue_tracker", *names]
-    check_all(spark, awkward_dir, list(dict.fromkeys(longest_first)))
+    # The chain from feed to archive has such a test of its own.
+    names = [name for name in QUERIES if name.startswith("stream_") and name != "stream_feed_to_archive"]
+    # The queue tracker takes longest, so it goes first.
+    check_all(spark, awkward_dir, sorted(names, key=lambda name: name != "stream_queue_tracker"))
 
 
 def test_results_stay_the_same_when_keys_count_as_hot(spark, awkward_dir, monkeypatch):

@@ -24,7 +24,7 @@ from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import path_folders, read_paths
 from vehiclepaths.sources.tables import stream_as
-from vehiclepaths.streaming import alerts, boards, ingest, paths, tracker
+from vehiclepaths.streaming import alerts, boards, ingest, paths, replay, tracker
 from vehiclepaths.streaming.replay import run_available
 
 
@@ -260,7 +260,8 @@ def test_files_per_folder_do_not_grow_with_partitions(spark, stream):
     assert len(read_paths(spark, stream.output, "json").inputFiles()) <= 4
 
 
-def test_the_streamed_queue_leaves_the_open_paths_of_the_batch_chain(spark, awkward_dir):
+def test_the_streamed_queue_leaves_the_open_paths_of_the_batch_chain(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(replay, "MIN_LOADS", 5)
     still_open = features.drawable_paths(streams.stream_feed_to_archive(spark, awkward_dir).where("is_open"))
     streamed = still_open.withColumn("positions", geojson.positions(F.col("coordinates")))
     columns = ("agency_id", "vehicle_id", "route_id", "positions")

@@ -11,7 +11,6 @@ the receipts from there, so a receipt exists exactly if the message took effect.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -62,20 +61,24 @@ def _apply(
     more_to_come: bool = False,
 ) -> DataFrame:
     spark = messages.sparkSession
-    content = ("sent_ts", "group_id", "dedup_id", "message_attributes", "body")
-    with ExitStack() as run:
-        decoded = run.enter_context(cached(decode(messages.select(F.col("message_id").cast(MESSAGE_ID), *content))))
-        pings = _unapplied(accepted(decoded), store, dedup)
+
+    def update_store(arrived: DataFrame) -> DataFrame:
+        pings = _unapplied(arrived, store, dedup)
         pings = _holding_newest_minute(pings) if more_to_come else pings.withColumn("is_held", F.lit(False))
-        pings = run.enter_context(cached(pings))
-        due = pings.where(~F.col("is_held"))
-        merged = run.enter_context(cached(merge(store.open_paths.read(), due)))
-        in_parallel(
+        with store.open_paths.drafting(carry_over=pings) as (draft, pings):
+            due = pings.where(~F.col("is_held"))
+            merged = merge(store.open_paths.read(), due)
+            store.commit(merged, due.select("agency_id").distinct(), draft)
+        return merged
+
+    content = ("sent_ts", "group_id", "dedup_id", "message_attributes", "body")
+    with cached(decode(messages.select(F.col("message_id").cast(MESSAGE_ID), *content))) as decoded:
+        paths, _ = in_parallel(
             spark,
-            lambda: store.commit(merged, due.select("agency_id").distinct(), carry_over=pings),
+            lambda: update_store(accepted(decoded)),
             lambda: Quarantine(spark, f"{store.path}/quarantine").add_messages(decoded),
         )
-    return merged
+    return paths
 
 
 def track(

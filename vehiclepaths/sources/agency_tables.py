@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,26 +83,40 @@ class AgencyTable:
         beyond = F.col("_applied").isNull() | (order.place() > F.col("_applied"))
         return inputs.join(applied, "agency_id", "left").where(beyond).select(inputs.columns)
 
-    def replace(self, rows: DataFrame, agencies: DataFrame, carry_over: DataFrame | None = None) -> None:
-        """Give each of the distinct `agencies` its share of `rows`, even if that is none.
+    @contextmanager
+    def drafting(self, carry_over: DataFrame | None) -> Iterator[tuple[str, DataFrame | None]]:
+        """Begin the next version with its carry-over, and yield its name and the carry-over as stored.
 
-        `agencies` may carry `progress` (see `InputOrder.reached`). Other agencies stay as they are,
-        and so does the carry-over unless a new one is given.
+        The block must `replace` rows in that version, which is published when it ends without an error.
         """
-        carry_over = self.carry_over() if carry_over is None else carry_over
-        columns = no_rows(self.spark, self.schema).columns
         with versions.publishing(self.spark, self.path) as version:
-            folder = versions.folder(self.path, version)
-            new_rows = (
-                join_summary(rows, agencies, ["agency_id"], "left_semi")
-                .select(*columns, F.lit(version).alias("version"))
-                .hint("rebalance", "agency_id")
-                .sortWithinPartitions("agency_id")
-            )
-            new_index = self._updated_index(agencies.withColumn("version", F.lit(version)))
-            parts = {"rows": new_rows, "index": new_index, "carry_over": carry_over}
-            writes = [partial(part.write.parquet, f"{folder}/{name}") for name, part in parts.items() if part]
-            in_parallel(self.spark, *writes)
+            folder = f"{versions.folder(self.path, version)}/carry_over"
+            if carry_over:
+                carry_over.write.parquet(folder)
+            yield version, carry_over and self.spark.read.schema(carry_over.schema).parquet(folder)
+
+    def replace(self, rows: DataFrame, agencies: DataFrame, draft: str | None = None) -> None:
+        """Give each of the distinct `agencies` its share of `rows`, even if that is none.
+
+        `agencies` may carry `progress` (see `InputOrder.reached`). Other agencies stay as they are.
+        Without a `draft` from `drafting`, this publishes a version that keeps the last carry-over.
+        """
+        if draft is None:
+            with self.drafting(self.carry_over()) as (version, _):
+                return self.replace(rows, agencies, version)
+        folder = versions.folder(self.path, draft)
+        new_rows = (
+            join_summary(rows, agencies, ["agency_id"], "left_semi")
+            .select(*no_rows(self.spark, self.schema).columns, F.lit(draft).alias("version"))
+            .hint("rebalance", "agency_id")
+            .sortWithinPartitions("agency_id")
+        )
+        new_index = self._updated_index(agencies.withColumn("version", F.lit(draft)))
+        in_parallel(
+            self.spark,
+            lambda: new_rows.write.parquet(f"{folder}/rows"),
+            lambda: new_index.write.parquet(f"{folder}/index"),
+        )
 
     def obsolete_folders(self) -> list[str]:
         """The folders of older versions that hold no agency's current rows."""

@@ -12,6 +12,7 @@ from vehiclepaths.schemas import AGENCY_DAY, ARCHIVED_PATHS, PATH_KEY, PATHS
 from vehiclepaths.sources import filesystem
 from vehiclepaths.sources.agency_tables import AgencyTable
 from vehiclepaths.sources.folders import FolderTable
+from vehiclepaths.workspace import cached
 
 # Route ids are free text and numerous, so they order the rows of a day's files instead of naming
 # folders. Parquet statistics then let a reader skip the other routes.
@@ -67,7 +68,7 @@ class PathStore:
         """Append paths that have a `path_id`, except those that are already there."""
         self.archive.append_missing(paths, _ARCHIVE_KEY)
 
-    def commit(self, paths: DataFrame, agencies: DataFrame, carry_over: DataFrame | None = None) -> None:
+    def commit(self, paths: DataFrame, agencies: DataFrame, draft: str | None = None) -> None:
         """Archive the finished `paths` of `agencies`, then store their open ones and `progress`.
 
         A stop between the two writes leaves the old open paths in place, so the retry finishes
@@ -75,12 +76,9 @@ class PathStore:
         from and from their `path_no`, which lets the archive recognize them.
         """
         origins = self.open_paths.index().select("agency_id", "version")
-        finished = (
-            paths.where(~F.col("is_open"))
-            .join(agencies, "agency_id", "left_semi")
-            .join(origins, "agency_id", "left")
-            .withColumn("path_id", F.xxhash64("version", "path_no", *PATH_KEY, "coordinates"))
-        )
         period = F.floor(F.substring_index("version", "-", 1).cast("bigint") / _VERSIONS_PER_PERIOD)
-        self.archive.append(self.archive.claim(finished, _ARCHIVE_KEY, F.struct("agency_id", "version"), period))
-        self.open_paths.replace(paths.where("is_open"), agencies, carry_over)
+        with cached(paths.join(agencies, "agency_id", "left_semi").join(origins, "agency_id", "left")) as changed:
+            path_id = F.xxhash64("version", "path_no", *PATH_KEY, "coordinates")
+            finished = changed.where(~F.col("is_open")).withColumn("path_id", path_id)
+            self.archive.append(self.archive.claim(finished, _ARCHIVE_KEY, F.struct("agency_id", "version"), period))
+            self.open_paths.replace(changed.where("is_open"), agencies, draft)
