@@ -139,7 +139,7 @@ def format_conversations(
 
     A null role or text is empty, and rows without a `conv_id` are one conversation. Rows without a
     turn number come first. Equal numbers are ordered by role, then by rendered text, and repeated
-    rows are all kept. Other columns are ignored.
+    rows are all kept. No text is ever cut. Other columns are ignored, and no rows give no records.
     """
     role, text = F.col("role"), F.col("text")
     rendered = turns.select("conv_id", "turn", or_empty(role).alias("role"), or_empty(text).alias("text")).select(

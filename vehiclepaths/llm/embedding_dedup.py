@@ -174,7 +174,8 @@ def near_duplicate_classes(
 
     A row links with nothing if that value is null, or its vector is null, empty, zero, or has a
     null, NaN or infinite component. Vectors of different lengths never link. Repeated rows count as
-    separate vectors. A row without an id links but does not name its class. Other columns are ignored.
+    separate vectors. A row without an id links but does not name its class. Other columns are ignored,
+    and no rows give no rows.
     """
     family = family or hash_family(min_cosine)
     group = F.col(within) if within else F.lit(0)

@@ -30,7 +30,8 @@ def _matrix(features: pa.Array) -> np.ndarray:
 def describe(docs: DataFrame) -> DataFrame:
     """One row per input row, written to the shared folder: `doc_id` and the values of `FEATURES`.
 
-    All are 0 for a null or empty text. Other columns are ignored.
+    All are 0 for a null or empty text, and a long one is measured whole. Other columns are ignored,
+    and no rows give no rows.
     """
     values = bind(measure(F.col("text")), lambda found: F.array(*[found[name].cast("double") for name in FEATURES]))
     return materialize(docs.select("doc_id", values.alias("features")))

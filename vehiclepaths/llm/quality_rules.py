@@ -51,7 +51,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: tuple[str,
 
     A null or empty text measures 0 throughout, and so is too short. There is no upper limit on
     length. A measure exactly on a threshold passes. Rows are judged each on its own, whether ids
-    are null or repeated. Other columns are ignored.
+    are null or repeated. Other columns are ignored, and no rows give no rows.
     """
     return (
         docs.select("doc_id", once(measure(F.col("text"), stop_words)).alias("measures"))

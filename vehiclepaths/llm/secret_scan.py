@@ -71,7 +71,7 @@ def scan(docs: DataFrame, chains: Chains, min_evidence: float = MIN_EVIDENCE) ->
 
     Places are in code points, ends exclusive. Spans are ordered by start, then by kind as in the
     table above. A null or empty text has none. Rows are scanned whole and each on its own, whether
-    ids are null or repeated. Other columns are ignored.
+    ids are null or repeated. Other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")

@@ -104,7 +104,7 @@ def assign_shards(
     The `size` of a shard's rows, `text_bytes` unless given, adds up to at most `max_bytes`. Only a
     row that is larger by itself exceeds that, alone in its shard. Null keys hash like any value, and a
     null size is 0. Rows equal in all `keys` stay together, unless they would not fit: then they fill
-    overflow pages, which have two numbers appended to the bucket's name.
+    overflow pages, which have two numbers appended to the bucket's name. No rows make no shards.
     """
     position = random_position(seed, *keys).alias("hash")
     size = text_bytes() if size is None else F.coalesce(size, F.lit(0)).cast("bigint")

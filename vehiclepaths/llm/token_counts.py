@@ -147,7 +147,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row: `doc_id`, `n_pre_tokens` and `n_tokens`.
 
     A null or empty text has neither. Texts and pre-tokens of any length are counted whole. Rows
-    are counted each on its own, whether ids are null or repeated. Other columns are ignored.
+    are counted each on its own, whether ids are null or repeated. Other columns are ignored, and no
+    rows give no rows.
     """
 
     @F.arrow_udf("n_pre_tokens bigint, n_tokens bigint")
