@@ -90,6 +90,8 @@ def drop_near_duplicates(
     equal ids. Of rows equal in both id and text, any one stays.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    # Stored fields come back nullable. With the same type here, the join reuses the shuffle before it.
+    identity = identity.cast(docs.select(identity).schema[0].dataType.toNullable())
     rows = docs.select(identity.alias("id"), fingerprint(F.col("text"), shingle_words).alias("node"))
     kept = _classes(rows, max_distance, shard_points).where(F.col("id") == F.col("component_id")).select("id")
     distinct = docs.select(identity.alias("id"), F.struct("*").alias("document")).dropDuplicates(["id"])
