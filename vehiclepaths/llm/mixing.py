@@ -34,6 +34,8 @@ BLOCK_SIZE = 1 << 15
 SHARD_BLOCKS = 128
 MAX_SOURCES = 100_000
 SHARDS_PER_TASK = 256
+# Each shard is a partition. Beyond this many, they are dealt to the partitions in turn.
+MAX_PARTITIONS = 200_000
 # numpy draws from urns of fewer items than this.
 MAX_BLOCKS = 10**9
 
@@ -79,11 +81,10 @@ def split_quotas(
         waiting += [(middle, end, before + left, own - left), (first, middle, before, left)]
 
 
-def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
+def _dealt_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
     """The `shard` of every `block` of every source's quota."""
     if quotas.sum() >= MAX_BLOCKS:
         raise ValueError(f"The mix has {quotas.sum()} blocks; choose a larger block_size")
-    shards = math.ceil(quotas.sum() / shard_blocks)
     random = np.random.default_rng(seed)
     shifts, guesses = random.integers(np.maximum(quotas, 1), size=(2, len(quotas)))
     strides = np.array([next(n for n in count(guess) if math.gcd(n, q) == 1) for guess, q in zip(guesses, quotas)])
@@ -187,6 +188,7 @@ def mix(
     cutoffs = [cut.get(number, 0) for number in range(len(names))]
     blocks = [own // block_size + 1 for own in sizes]
     quotas = np.array([e * n + math.ceil(Fraction(c, _width(n))) for e, n, c in zip(epochs, blocks, cutoffs)], np.int64)
+    shards = math.ceil(quotas.sum() / shard_blocks)
 
     rows = docs.select(source, position, F.struct("*").alias("document"))
     times_taken = F.col("epochs") + (F.col("position") < F.col("cutoff")).cast("int")
@@ -194,8 +196,8 @@ def mix(
         _with_source_values(rows, names, epochs=epochs, cutoff=cutoffs, blocks=blocks, width=list(map(_width, blocks)))
         .withColumn("epoch", F.explode(F.when(times_taken > 0, F.sequence(F.lit(0), times_taken - 1))))
         .withColumn("block", F.expr("epoch * blocks + position div width"))
-        .join(_dealt_blocks(docs.sparkSession, quotas, shard_blocks, seed), ["number", "block"])
-        .repartition("shard")
+        .join(_dealt_blocks(docs.sparkSession, quotas, shards, seed), ["number", "block"])
+        .repartitionById(min(max(shards, 1), MAX_PARTITIONS), F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.xxhash64("position", "epoch", "number"))
         .select("shard", "epoch", "document")
     )
