@@ -48,6 +48,8 @@ def _tokenize(docs: DataFrame, encode: Encoder, end_id: int) -> DataFrame:
                 }
             )
             so_far += len(ids)
+            # Arrow would keep the encoder's scratch memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     id_type = docs.select("doc_id").dtypes[0][1]
     rows = docs.select("doc_id", or_empty(F.col("text")), F.spark_partition_id()).toDF("doc_id", "text", "partition")
