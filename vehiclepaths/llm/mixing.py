@@ -164,7 +164,8 @@ def mix(
 
     Null is a source of its own, and comes last. A null text has size 0, and a source of size 0 is
     not drawn. Rows equal in the `identity` columns all count, and are taken or left as one
-    document. More than `MAX_SOURCES` sources are refused.
+    document. A long text is never cut, other columns pass through, and no rows give an empty mix.
+    More than `MAX_SOURCES` sources are refused.
     """
     source, position = F.col("source").cast("string"), random_position(seed, *identity).alias("position")
     size = word_count(F.col("text")) if size is None else F.coalesce(size, F.lit(0)).cast("bigint")

@@ -73,7 +73,8 @@ def pack(docs: DataFrame, encode: Encoder, end_id: int, sequence_tokens: int = S
     `offset` in the sequence `sequence_id`; both count from 0 without gaps. Every id is in one piece.
 
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs.
-    Every row is packed, also if its `doc_id` is null or repeated. Other columns are ignored.
+    Every row is packed, also if its `doc_id` is null or repeated. Other columns are ignored, and no
+    rows give no pieces.
     """
     tokenized = materialize(_tokenize(docs, encode, end_id))
     sequences = F.expr(f"sequence(begin div {sequence_tokens}, (begin + doc_tokens - 1) div {sequence_tokens})")

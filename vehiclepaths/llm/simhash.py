@@ -68,7 +68,8 @@ def near_duplicate_classes(
     Documents are linked when their fingerprints differ in at most `max_distance` bits, and a class is
     whatever links connect. Null and empty texts have the fingerprint 0 and link like any other.
     Rows that share an id are classed each by its own text. A row without an id joins its class but
-    does not name it, so a class of only such rows has a null id. Other columns are ignored.
+    does not name it, so a class of only such rows has a null id. Long texts are hashed whole. Other
+    columns are ignored, and no rows give no rows.
     """
     node = fingerprint(F.col("text"), shingle_words).alias("node")
     rows = materialize(docs.select(F.col("doc_id").alias("id"), node))
