@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import classes_by_brute_force, table, unordered, with_clashing_columns
 from vehiclepaths.llm import embedding_dedup
@@ -19,7 +20,8 @@ def classes(vectors, **options) -> list[tuple]:
     return unordered(embedding_dedup.near_duplicate_classes(vectors, within="label", **options).collect())
 
 
-def test_links_match_brute_force_around_the_threshold_and_in_a_crowd(spark):
+@pytest.mark.parametrize("block_vectors", [16, embedding_dedup.BLOCK_VECTORS])
+def test_links_match_brute_force_around_the_threshold_and_in_a_crowd(spark, block_vectors):
     random = np.random.default_rng(1)
     centers = unit(random.normal(size=(100, 32)))[np.append(np.arange(400) % 100, np.zeros(200, int))]
     vectors = ((centers + random.normal(size=centers.shape) * 0.025) * random.uniform(1, 9, (600, 1))).astype("f4")
@@ -31,7 +33,7 @@ def test_links_match_brute_force_around_the_threshold_and_in_a_crowd(spark):
 
     rows = table(spark, VECTORS, zip(ids, vectors.tolist(), labels.tolist()))
     family = embedding_dedup.hash_family(0.98, recall=1 - 1e-7)
-    assert classes(rows, family=family, block_vectors=16) == unordered(expected)
+    assert classes(rows, family=family, block_vectors=block_vectors) == unordered(expected)
 
 
 def test_tables_reach_the_recall_asked_for_and_part_strangers():

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vehiclepaths.llm.components import with_smallest_reachable
@@ -35,6 +35,8 @@ STEP_RATIO = 8
 BLOCK_VECTORS = 512
 BLOCKS_PER_SHARE = 4
 HASHED_AT_ONCE = 2048
+# How many vectors of a full block the sample that finds crowded buckets holds, on average.
+SAMPLED_PER_BLOCK = 8
 
 TILE = ("bucket", "low", "high")
 
@@ -85,8 +87,8 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _tiles(distinct: DataFrame, family: HashFamily, block_vectors: int) -> DataFrame:
-    """Each vector once for every tile that it is in, with the `share` of tiles that one call checks."""
+def _members(distinct: DataFrame, family: HashFamily) -> DataFrame:
+    """The `bucket` of each `node` in each `table`."""
 
     @F.arrow_udf("array<bigint>")
     def quantize(vectors: pa.Array) -> pa.Array:
@@ -96,16 +98,38 @@ def _tiles(distinct: DataFrame, family: HashFamily, block_vectors: int) -> DataF
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * family.tables, cells.ravel())
 
     space = F.xxhash64("group", F.size("vector")).alias("space")
-    members = distinct.select("node", space, F.posexplode_outer(quantize("vector")).alias("table", "cell")).select(
+    return distinct.select("node", space, F.posexplode_outer(quantize("vector")).alias("table", "cell")).select(
         "node", "table", F.xxhash64("space", "table", "cell").alias("bucket")
     )
-    blocks = F.ceil(F.col("count") / block_vectors)
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    load = crowded.agg(F.sum(F.col("count") * blocks)).first()[0] or 1
+
+
+def _accompanied(distinct: DataFrame, family: HashFamily, block_vectors: int) -> DataFrame:
+    """All `_members` that are not alone in their bucket, with the number of `blocks` that it is cut into.
+
+    The keys are shuffled once, to be counted in a window. Buckets of two blocks or more are found in
+    a sample beforehand, and their members stay spread over all tasks. The sample decides only how
+    buckets are cut, never which vectors are compared.
+    """
+    stride = math.ceil(block_vectors / SAMPLED_PER_BLOCK)
+    sample = distinct.where(F.pmod(F.xxhash64(F.lit("sample"), "node"), F.lit(stride)) == 0)
+    sampled = _members(sample, family).groupBy("bucket").count().where(F.col("count") >= 2 * SAMPLED_PER_BLOCK)
+    crowded = materialize(sampled.select("bucket", (F.col("count") * stride).alias("estimate")))
+    members = _members(distinct, family).join(crowded, "bucket", "left")
+    bucket = Window.partitionBy("bucket", F.when(F.isnotnull("estimate"), F.col("node")))
+    return (
+        members.withColumn("size", F.coalesce("estimate", F.count("*").over(bucket)))
+        .where(F.col("size") > 1)
+        .select("node", "table", "bucket", F.ceil(F.col("size") / block_vectors).alias("blocks"))
+    )
+
+
+def _tiles(distinct: DataFrame, family: HashFamily, block_vectors: int) -> DataFrame:
+    """Each vector once for every tile that it is in, with the `share` of tiles that one call checks."""
+    members, blocks = materialize(_accompanied(distinct, family, block_vectors)), F.col("blocks")
+    load = members.agg(F.sum(blocks)).first()[0] or 1
     shares = math.ceil(load / (BLOCKS_PER_SHARE * block_vectors))
     return (
-        members.join(crowded, "bucket")
-        .join(distinct.select("node", "vector", "copies"), "node")
+        members.join(distinct.select("node", "vector", "copies"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
