@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.rows import values
-from vehiclepaths.operators import graphs
+from vehiclepaths.operators import graphs, ordered
 from vehiclepaths.operators.groups import exact_percentiles, first_per, last_per
 from vehiclepaths.operators.joins import join_summary, salted_join
 from vehiclepaths.operators.ordered import number_segments, with_neighbors, with_recent_previous
@@ -125,10 +125,23 @@ def test_hop_counts_over_several_words(spark):
     links = {(n, chance.randrange(140)) for n in range(140) for _ in range(2)} | {(140, 141)}
     edges = [(a, b, 1) for link in links for a, b in (link, link[::-1])]
     expected = [(a, b, hops) for a in range(142) for b, hops in least_costs(edges, a).items() if a != b]
-    found = graphs.hop_counts(frame(spark, "a b cost", edges).withColumn("agency_id", F.lit("bus")))
+    found = graphs.hop_counts(frame(spark, "a b", sorted(links)).withColumn("agency_id", F.lit("bus")))
     assert values(found, "source", "node", "hops") == sorted(expected)
 
 
+def test_a_hop_writes_only_the_nodes_that_it_newly_reaches(spark, monkeypatch):
+    written, materialize_counted = [], graphs.materialize_counted
+
+    def recording(*arguments):
+        rows, size = materialize_counted(*arguments)
+        written.append(rows.count())
+        return rows, size
+
+    monkeypatch.setattr(graphs, "materialize_counted", recording)
+    graphs.hop_counts(frame(spark, "agency_id a b", [("bus", n, n + 1) for n in range(3)]))
+    assert written == [4, 4, 2, 0]
+
+
 @pytest.mark.parametrize("region_size", [20, 1000])
 def test_shortest_costs_across_regions(spark, region_size):
     chance = random.Random(5)
@@ -138,3 +151,17 @@ def test_shortest_costs_across_regions(spark, region_size):
     found = graphs.shortest_costs(network, frame(spark, "agency_id region node", [("bus", 0, 5)]))
     assert dict(values(found, "node", "total")) == least_costs(edges, 5)
     assert found.count() > 40
+
+
+def test_hot_keys_are_found_and_sized_in_one_scan(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 5)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(20).withColumn("key", F.lit("hot")).mapInArrow(counting, "id bigint, key string")
+    ordered.with_neighbors(rows, ["key"], ["id"], F.col("id"), F.col("id"))
+    assert scanned.value == 20

@@ -172,8 +172,7 @@ def transfer_hops(paths: DataFrame) -> DataFrame:
     footprints = _footprints(paths)
     numbers, names = _numbered_routes(footprints), {"route_id": "route_{}", "route_no": "{}"}
     meeting = _join_both_ends(_shared_cells(footprints), numbers, "route_id", names)
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    hops = graphs.hop_counts(meeting.select("agency_id", F.inline(both_ways)))
+    hops = graphs.hop_counts(meeting)
     return (
         _join_both_ends(hops.withColumnsRenamed({"source": "a", "node": "b"}), numbers, "route_no", names)
         .where(F.col("route_a") < F.col("route_b"))

@@ -92,35 +92,32 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
-    """The fewest `hops` from every `source` to every other `node` over the directed edges (`a`, `b`).
+    """The fewest `hops` from every `source` to every other `node` over the undirected edges (`a`, `b`).
 
     Nodes are numbered densely from 0. One breadth-first search runs for all sources at once with
     64 of them to a word (Then et al., 2014), so a pass joins edges with words and not with pairs.
+    An edge leads at most one level back, so a pass reads the last two levels and writes only the next.
     """
-    edges = materialize(edges.select("agency_id", "a", "b"))
+    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    edges = materialize(edges.select("agency_id", F.inline(both_ways)).withColumnRenamed("a", "node"))
     key = ["agency_id", "node", "word"]
-    nodes = edges.select("agency_id", F.col("a").alias("node")).distinct()
-    own_bit = bitsets.bit(F.col("node"))
-    state = nodes.withColumns({"word": bitsets.word(F.col("node")), "seen": own_bit, "fresh": own_bit})
-    levels = []
+    own = {"word": bitsets.word(F.col("node")), "sources": bitsets.bit(F.col("node"))}
+    levels = [edges.select("agency_id", "node").distinct().withColumns(own)]
+    unseen = F.bit_or("sources").bitwiseAND(F.bitwise_not(F.bit_or("seen")))
     for hops in count(1):
         offered = (
-            state.where(F.col("fresh") != 0)
-            .join(edges.withColumnRenamed("a", "node"), ["agency_id", "node"])
-            .select("agency_id", F.col("b").alias("node"), "word", F.lit(0).alias("seen"), "fresh")
-        )
-        seen, reached = F.bit_or("seen"), F.bit_or("fresh")
-        merged = (
-            state.unionByName(offered)
-            .groupBy(key)
-            .agg(seen.bitwiseOR(reached).alias("seen"), reached.bitwiseAND(F.bitwise_not(seen)).alias("fresh"))
+            levels[-1]
+            .join(edges, ["agency_id", "node"])
+            .select("agency_id", F.col("b").alias("node"), "word", "sources", F.lit(0).alias("seen"))
         )
-        state, frontier = materialize_counted(merged, F.col("fresh") != 0)
-        levels.append(state.where(F.col("fresh") != 0).select(*key, "fresh", F.lit(hops).alias("hops")))
-        if not frontier:
+        recent = [level.select(*key, "sources", F.col("sources").alias("seen")) for level in levels[-2:]]
+        reached = reduce(DataFrame.union, recent, offered).groupBy(key).agg(unseen.alias("sources"))
+        level, size = materialize_counted(reached.where(F.col("sources") != 0))
+        levels.append(level.withColumn("hops", F.lit(hops)))
+        if not size:
             break
-    sources = F.explode(bitsets.members(F.col("word"), F.col("fresh")))
-    return reduce(DataFrame.union, levels).select("agency_id", sources.alias("source"), "node", "hops")
+    source = F.explode(bitsets.members(F.col("word"), F.col("sources")))
+    return reduce(DataFrame.union, levels[1:]).select("agency_id", source.alias("source"), "node", "hops")
 
 
 def _relax_region(known: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vehiclepaths.defaults import HOUR_S
 from vehiclepaths.operators.joins import null_safe_join
-from vehiclepaths.workspace import materialize
+from vehiclepaths.workspace import cached, materialize
 
 ROWS_PER_WINDOW = 250_000
 
@@ -51,16 +51,17 @@ def _by_key_size(
 ) -> DataFrame:
     """Compute the `added` columns over whole small keys, and over hot keys cut by `_block`."""
     output = [*rows.columns, *added]
-    if rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
-        return for_small_keys(_partitioned(rows, keys)).select(output)
-
-    widths = materialize(
+    hot_keys = (
         rows.groupBy(*keys, F.floor(time / HOUR_S))
         .count()
         .groupBy(*keys)
         .agg(F.sum("count").alias("_rows"), F.ceil(HOUR_S * ROWS_PER_WINDOW / F.max("count")).alias("_width_s"))
         .where(F.col("_rows") > ROWS_PER_WINDOW)
     )
+    with cached(hot_keys) as counted:
+        if counted.isEmpty():
+            return for_small_keys(_partitioned(rows, keys)).select(output)
+        widths = materialize(counted)
     # Structs are equal even where fields are null, so blocks can be joined on this one column.
     block = F.struct(*keys, F.floor(time / F.col("_width_s")).alias("block_no"))
     hot = _partitioned(null_safe_join(rows, widths, keys).withColumn("_block", block), ["_block"])
