@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import string
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, table, unordered
-from vehiclepaths.llm import markov, secret_scan
+from vehiclepaths.llm import markov, queries, secret_scan
 
 KEY = "q7Zr2XkP9vLm4TbW8sYd1Hc6"
 
@@ -41,6 +42,16 @@ def test_patterns_at_their_limits(spark, chains):
     assert spans_of(spark, chains, list(cases), min_evidence=np.inf) == list(cases.values())
 
 
+def test_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    text = f'😀 Token = "{"0" * 16}", password: too-short, api_key=AKIA{"X" * 14}'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    (found,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    base = ["assign:2:27", "hex:11:27", "assign:51:77", "access:59:77"]
+    assert [span for span in found.spans.split(",") if not span.startswith("random")] == base
+    assert (found.n_assign, found.n_access, found.n_hex) == (2, 1, 1)
+    assert found.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
 def test_chains_add_keys_that_no_pattern_knows(spark, chains):
     texts = [f"é Bearer {KEY}== and", "AbstractConnectionFactoryBuilder max_retry_interval_seconds 2024-11-04-report"]
     assert spans_of(spark, chains, texts) == [[("random", f"{KEY}==")], []]

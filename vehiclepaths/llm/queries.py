@@ -71,7 +71,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
 
     docs = load(spark, data_dir, "documents")
-    return secret_scan.scan(docs, markov.train(markov.labelled_samples(docs))).select(
+    return secret_scan.scan(docs, markov.train(markov.labelled_samples(docs)), with_names=True).select(
         "doc_id",
         *[F.size(listed(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(F.concat_ws(",", listed(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -44,9 +44,9 @@ class Span(NamedTuple):
     end: int
 
 
-def _find(text: str, chains: Chains, min_evidence: float) -> list[Span]:
+def _find(text: str, chains: Chains, min_evidence: float, with_names: bool = False) -> list[Span]:
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= min_length
@@ -66,17 +66,19 @@ def _cover(text: str, spans: list[Span], placeholder: str) -> str:
     return "".join([*parts, text[done:]])
 
 
-def scan(docs: DataFrame, chains: Chains, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
+def scan(docs: DataFrame, chains: Chains, min_evidence: float = MIN_EVIDENCE, with_names: bool = False) -> DataFrame:
     """One row per input row: `doc_id` and its `spans` (`kind`, `start`, `end`).
 
     Places are in code points, ends exclusive. Spans are ordered by start, then by kind as in the
     table above. A null or empty text has none. Rows are scanned whole and each on its own, whether
     ids are null or repeated. Other columns are ignored, and no rows give no rows.
+
+    If `with_names`, an `assign` span is the whole match, from the name such as `token` to the value's end.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
     def find_secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([_find(text.as_py(), chains, min_evidence) for text in texts], SPANS)
+        return pa.array([_find(text.as_py(), chains, min_evidence, with_names) for text in texts], SPANS)
 
     return docs.select("doc_id", find_secrets(or_empty(F.col("text"))).alias("spans"))
 
