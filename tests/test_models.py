@@ -199,6 +199,28 @@ def test_matched_trips_go_around_the_corner_that_their_reports_cut(spark):
     assert silent.added_points == alone.added_points == 0
 
 
+@pytest.mark.parametrize("knot_count", [2, 25, 300])
+def test_street_search_needs_few_hops_to_find_the_cheapest_ways(monkeypatch, knot_count):
+    monkeypatch.setattr(streets, "COSTS_PER_BATCH", 7 * knot_count)
+    chance = np.random.default_rng(0)
+    x, y = np.divmod(np.sort(chance.choice(900, knot_count, replace=False)), 30)
+    plane = 40 * (x + chance.random(knot_count) + 1j * (y + chance.random(knot_count)))
+    assert len(streets._useful_hops(x, y, plane)[0]) < 3 * knot_count
+
+    squared = np.abs(plane[:, None] - plane) ** 2
+    least = np.where(np.maximum(abs(x[:, None] - x), abs(y[:, None] - y)) <= streets.HOP, squared, np.inf)
+    for via in range(knot_count):
+        least = np.minimum(least, least[:, [via]] + least[via])
+    sources = chance.permutation(knot_count)
+    targets = np.roll(sources, 1)
+    found = np.zeros(knot_count)
+    for rows, ways, offsets in streets._Streets(x, y, plane).cheapest_ways(sources, targets, squared[sources, targets]):
+        for row, way in zip(rows, np.split(ways, offsets[1:-1])):
+            assert (way[0], way[-1]) == (sources[row], targets[row])
+            found[row] = squared[way[:-1], way[1:]].sum()
+    assert found == pytest.approx(np.minimum(least, squared)[sources, targets])
+
+
 def test_vehicles_under_one_id_get_a_path_each_even_where_they_cross(spark):
     """They report across the turn of an hour. One signs on late and one misses two polls."""
     fleet = {5: (range(20), 1), 25: ([*range(8), *range(10, 20)], -1), 26: (range(6, 20), 0.3)}

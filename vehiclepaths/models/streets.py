@@ -6,18 +6,16 @@ Each report is snapped to its knot, and each step is routed over the knots in be
 square of its length, so a route follows the dotted street around a corner instead of leaping across.
 
 A step is routed once however many trips take it. A task holds the knots of one square of the grid and
-of its margin, which bounds it whatever the traffic.
+of its margin, which bounds it whatever the traffic, and searches from many of them at once.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Iterator
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from vehiclepaths.analytics.simplify import TOLERANCE_M, kept_points
 from vehiclepaths.defaults import PATH_TIMEOUT_S
 from vehiclepaths.functions import geo
 from vehiclepaths.operators import tracks
+from vehiclepaths.operators.graphs import lowest_connected
 from vehiclepaths.operators.joins import join_summary, spread
 from vehiclepaths.operators.paths import join_pieces
 from vehiclepaths.schemas import PATH_KEY
@@ -38,8 +37,15 @@ HOP = 5
 LONGEST_STEP = 48
 # A route more than this much longer than the straight line is some other street.
 MAX_DETOUR = 2.0
-
-_SQUARE = ("agency_id", "square")
+# Searches that run side by side share a table of this many costs, one for each search and knot.
+COSTS_PER_BATCH = 2_000_000
+
+# In square meters, and far more than rounding can change the cost of a way.
+_CLEAR_SAVING = 1e-3
+_NEAREST_FIRST = np.array(sorted(product(range(-HOP, HOP + 1), repeat=2), key=lambda shift: np.hypot(*shift))[1:])
+# Spark sorts fastest with the most distinctive key first.
+_SQUARE = ("square", "agency_id")
+_KNOT = ("knot", "agency_id")
 _TURNS = "array<struct<lng:double,lat:double,share:double>>"
 
 
@@ -47,51 +53,133 @@ def _square(x: Column, y: Column) -> Column:
     return geo.pack_cell(F.floor(x / SQUARE), F.floor(y / SQUARE))
 
 
-def _cheapest_ways(source: int, leaps: dict[int, float], hops: Callable[[int], list]) -> dict[int, int]:
-    """Dijkstra's search, as the knot before each one reached. A target may also be reached in one leap."""
-    before, waiting = {}, set(leaps)
-    queue = sorted([(0.0, source, source), *((cost, target, source) for target, cost in leaps.items())])
-    best = {knot: cost for cost, knot, _ in queue}
-    while waiting:
-        so_far, knot, previous = heapq.heappop(queue)
-        if knot not in before:
-            before[knot] = previous
-            waiting.discard(knot)
-            for neighbor, cost in hops(knot):
-                if so_far + cost < best.get(neighbor, math.inf):
-                    best[neighbor] = so_far + cost
-                    heapq.heappush(queue, (so_far + cost, neighbor, knot))
-    return before
-
-
-def _route_steps(steps: pd.DataFrame, knots: pd.DataFrame) -> pd.DataFrame:
+def _useful_hops(x: np.ndarray, y: np.ndarray, plane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each hop that is not dearer than two hops by a third knot. No cheapest way takes another."""
+
+    def cost(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return np.abs(plane[end] - plane[start]) ** 2
+
+    side = np.ptp(y) + 2 * HOP + 1
+    cell, shifts = (x - x.min() + HOP) * side + (y - y.min() + HOP), _NEAREST_FIRST @ [side, 1]
+    knot_in = np.full(cell.max() + shifts.max() + 1, -1)
+    knot_in[cell] = np.arange(len(cell))
+    near = knot_in[cell[:, None] + shifts[shifts > 0]]
+    a, b = np.nonzero(near >= 0)[0], near[near >= 0]
+    for shift in shifts:
+        third = knot_in[cell + shift][a]
+        if len(tried := np.flatnonzero(third >= 0)):
+            start, via, end = a[tried], third[tried], b[tried]
+            reaches = np.maximum(np.abs(x[end] - x[via]), np.abs(y[end] - y[via])) <= HOP
+            beaten = tried[reaches & (cost(start, via) + cost(via, end) < cost(start, end) - _CLEAR_SAVING)]
+            a, b = np.delete(a, beaten), np.delete(b, beaten)
+    return a, b
+
+
+class _Streets:
+    """One square's knots, with a row of `neighbors` and `costs` for each. Spare places cost infinitely much."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, plane: np.ndarray):
+        a, b = _useful_hops(x, y, plane)
+        self.size = len(plane)
+        self.component = lowest_connected(a, b, self.size)
+        start, end = np.divmod(np.sort(np.append(a * self.size + b, b * self.size + a)), self.size)
+        place = np.arange(len(start)) - np.searchsorted(start, start)
+        self.degree = np.bincount(start, minlength=self.size)
+        self.neighbors = np.zeros((self.size, place.max(initial=0) + 1), int)
+        self.costs = np.full(self.neighbors.shape, np.inf)
+        self.neighbors[start, place], self.costs[start, place] = end, np.abs(plane[end] - plane[start]) ** 2
+
+    def cheapest_ways(self, sources: np.ndarray, targets: np.ndarray, leaps: np.ndarray) -> Iterator[tuple]:
+        """Batches of steps: their rows, the knots of their ways end to end, and the offset of each way.
+
+        Each target of a source may also be reached in one leap. A source has a search for each
+        component that holds targets, so one that no hop leads to does not keep the others going.
+        """
+        search = np.unique(sources * self.size + self.component[targets], return_inverse=True)[1]
+        batch, search = np.divmod(search, max(1, COSTS_PER_BATCH // self.size))
+        order = np.lexsort([search, batch])
+        for start, end in pairwise(np.append(0, np.bincount(batch).cumsum())):
+            rows = order[start:end]
+            steps = search[rows], sources[rows], targets[rows]
+            yield rows, *self._walk_back(*steps, *self._search(*steps, leaps[rows]))
+
+    def _search(self, search: np.ndarray, sources: np.ndarray, targets: np.ndarray, leaps: np.ndarray) -> tuple:
+        """The least cost of each knot and the knot before it, both at `search * size + knot`.
+
+        Knots that got cheaper offer their hops, until no offer is below the search's dearest target.
+        """
+        firsts = np.flatnonzero(np.diff(search, prepend=-1))
+        best, before = np.full(len(firsts) * self.size, np.inf), np.empty(len(firsts) * self.size, np.int32)
+        goals = search * self.size + targets
+        origins = np.unique((search * self.size + sources)[self.component[sources] == self.component[targets]])
+        best[goals], before[goals], best[origins] = leaps, sources, 0
+        improved = np.append(origins, goals)
+        while len(improved):
+            table = improved // self.size * self.size
+            knot = improved - table
+            degree = self.degree[knot]
+            row = np.repeat(np.arange(len(knot)), degree)
+            hop = np.arange(len(row)) + (knot * self.costs.shape[1] + degree - degree.cumsum())[row]
+            offer, reached = best[improved][row] + self.costs.take(hop), table[row] + self.neighbors.take(hop)
+            cheaper = np.flatnonzero(offer < best[reached])
+            offer, previous, reached = offer[cheaper], knot[row[cheaper]], reached[cheaper]
+            np.minimum.at(best, reached, offer)
+            won = np.flatnonzero(offer == best[reached])
+            before[reached[won]] = previous[won]
+            dearest = np.maximum.reduceat(best[goals], firsts)[reached // self.size]
+            improved = reached.compress((before[reached] == previous) & (offer < dearest))
+        return best, before
+
+    def _walk_back(
+        self, search: np.ndarray, sources: np.ndarray, targets: np.ndarray, best: np.ndarray, before: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of equally cheap ways into a knot, the one from the cheapest and then lowest neighbor is taken."""
+        step, knot = np.arange(len(targets)), targets
+        trail, lengths = [(step, knot)], np.ones(len(targets), int)
+        while len(step):
+            table, near = search[step] * self.size, self.neighbors.take(knot, axis=0)
+            here, there, found = best[table + knot, None], best[table[:, None] + near], before[table + knot]
+            there[(there + self.costs.take(knot, axis=0) != here) | (there == here)] = np.inf
+            first = np.arange(len(step)), there.argmin(axis=1)
+            knot = np.where((found == sources[step]) | np.isinf(there[first]), found, near[first])
+            trail.append((step, knot))
+            lengths[step] += 1
+            under_way = knot != sources[step]
+            step, knot = step[under_way], knot[under_way]
+        offsets = np.append(0, lengths.cumsum())
+        ways = np.empty(offsets[-1], int)
+        for back, (step, knot) in enumerate(trail, 1):
+            ways[offsets[step + 1] - back] = knot
+        return ways, offsets
+
+
+def _route_steps(steps: pa.Table, knots: pa.Table) -> pa.Table:
     """The `turns` of each step that has any, with the `share` of the way at which each lies."""
-    knots = knots.sort_values("knot", ignore_index=True)
-    x, y, lng, lat = (knots[name].to_numpy() for name in (*geo.CELL, "lng", "lat"))
+    steps, fields = steps.drop_columns("square").combine_chunks(), ("lng", "lat", "share")
+    if not len(steps):
+        return steps.append_column("turns", pa.array([], pa.list_(pa.struct(dict.fromkeys(fields, pa.float64())))))
+    knots = knots.sort_by("knot")
+    ids, x, y, lng, lat = (knots[name].to_numpy() for name in ("knot", *geo.CELL, "lng", "lat"))
     plane = geo.METERS_PER_DEGREE * (lng * np.cos(np.radians(lat[0])) + 1j * lat)
-
-    @cache
-    def hops(knot: int) -> list[tuple[int, float]]:
-        near = np.arange(*np.searchsorted(x, [x[knot] - HOP, x[knot] + HOP + 1]))
-        near = near[np.abs(y[near] - y[knot]) <= HOP]
-        return list(zip(near.tolist(), (np.abs(plane[near] - plane[knot]) ** 2).tolist()))
-
-    found = []
-    sources, targets = (np.searchsorted(knots.knot, steps[name]) for name in ("knot", "next_knot"))
-    for source, rows in steps.groupby(sources).indices.items():
-        leaps = {int(target): abs(plane[target] - plane[source]) ** 2 for target in targets[rows]}
-        before = _cheapest_ways(int(source), leaps, hops)
-        for row in rows:
-            way = [targets[row]]
-            while way[0] != source:
-                way.insert(0, before[way[0]])
-            corners = np.array(way)[kept_points(plane[way], np.array([0, len(way)]), TOLERANCE_M)]
-            along = np.abs(np.diff(plane[corners])).cumsum()
-            if len(corners) > 2 and along[-1] <= MAX_DETOUR * math.sqrt(leaps[way[-1]]):
-                turns = zip(lng[corners[1:-1]], lat[corners[1:-1]], along / along[-1])
-                found.append((row, [dict(zip(("lng", "lat", "share"), turn)) for turn in turns]))
-    routed = steps.iloc[[row for row, _ in found]].drop(columns="square")
-    return routed.assign(turns=pd.Series([turns for _, turns in found], routed.index, object))
+    sources, targets = (np.searchsorted(ids, steps[name].to_numpy()) for name in ("knot", "next_knot"))
+    straight = plane[targets] - plane[sources]
+    leaps = np.hypot(straight.real, straight.imag) ** 2
+
+    routed = []
+    for rows, ways, offsets in _Streets(x, y, plane).cheapest_ways(sources, targets, leaps):
+        kept = kept_points(plane[ways], offsets, TOLERANCE_M)
+        counts = np.add.reduceat(kept, offsets[:-1])
+        # A row of corners per way, filled up with its last.
+        places = np.minimum(np.arange(counts.max()), counts[:, None] - 1)
+        corners = ways[kept][(counts.cumsum() - counts)[:, None] + places]
+        along = np.abs(np.diff(plane[corners])).cumsum(axis=1)
+        has_turns = (counts > 2) & (along[:, -1] <= MAX_DETOUR * np.sqrt(leaps[rows]))
+        way, leg = np.nonzero(has_turns[:, None] & (places[:, 1:] < counts[:, None] - 1))
+        turn = corners[way, leg + 1]
+        turns = pa.StructArray.from_arrays([lng[turn], lat[turn], along[way, leg] / along[way, -1]], fields)
+        starts = pa.array(np.append(0, (counts[has_turns] - 2).cumsum()), pa.int32())
+        routed.append(steps.take(rows[has_turns]).append_column("turns", pa.ListArray.from_arrays(starts, turns)))
+    return pa.concat_tables(routed)
 
 
 def _turns(steps: DataFrame, knots: DataFrame) -> DataFrame:
@@ -104,7 +192,7 @@ def _turns(steps: DataFrame, knots: DataFrame) -> DataFrame:
         spread(distinct.withColumn("square", _square(x, y)), *_SQUARE)
         .groupBy(*_SQUARE)
         .cogroup(spread(knots.select("*", x, y, squares.alias("square")), *_SQUARE).groupBy(*_SQUARE))
-        .applyInPandas(_route_steps, f"agency_id string, knot bigint, next_knot bigint, turns {_TURNS}")
+        .applyInArrow(_route_steps, f"agency_id string, knot bigint, next_knot bigint, turns {_TURNS}")
     )
 
 
@@ -132,10 +220,12 @@ def match_to_streets(paths: DataFrame) -> DataFrame:
         return F.struct(place.lng.alias("lng"), place.lat.alias("lat"), "start.alt", ts.alias("ts"))
 
     places = F.concat(F.array(F.struct("lng", "lat", F.lit(0.0).alias("share"))), F.coalesce("turns", F.array()))
-    snapped = steps.join(knots, ["agency_id", "knot"])
+    snapped = steps.join(knots, list(_KNOT))
     return (
-        join_summary(snapped, _turns(steps, knots), ["agency_id", "knot", "next_knot"], "left")
+        join_summary(snapped, _turns(steps, knots), [*_KNOT, "next_knot"], "left")
         .select(*identity, "start.ts", F.transform(places, timed).alias("coordinates"))
+        # A path's points lie all over the partitions, so combining them before the shuffle would only cost a sort.
+        .repartition(*identity)
         .groupBy(*identity)
         .agg(F.sum(F.size("coordinates") - 1).alias("added_points"), join_pieces("ts").alias("coordinates"))
     )
