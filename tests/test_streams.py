@@ -24,7 +24,7 @@ from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
 from vehiclepaths.sources.path_store import path_folders, read_paths
 from vehiclepaths.sources.tables import stream_as
-from vehiclepaths.streaming import alerts, boards, ingest, paths, replay, tracker
+from vehiclepaths.streaming import alerts, boards, ingest, keyed_state, paths, replay, tracker
 from vehiclepaths.streaming.replay import run_available
 
 
@@ -266,3 +266,17 @@ def test_the_streamed_queue_leaves_the_open_paths_of_the_batch_chain(spark, awkw
     streamed = still_open.withColumn("positions", geojson.positions(F.col("coordinates")))
     columns = ("agency_id", "vehicle_id", "route_id", "positions")
     assert values(streamed, *columns) == values(maps.feed_to_live_map(spark, awkward_dir), *columns) != []
+
+
+def test_replays_hand_python_small_batches_and_still_combine_a_key(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [len(batch)]}) for batch in batches)
+
+    def rows(session):
+        return session.range(5000, numPartitions=1).selectExpr("'bus' AS key", "id AS ts")
+
+    replayed = rows(replay.Replay(spark, "sizes").spark)
+    assert values(replayed.mapInArrow(sizes, "size bigint"), "size") == [1000] * 5
+    assert values(rows(spark).mapInArrow(sizes, "size bigint"), "size") == [5000]
+    packing = keyed_state._Packing(["ts"], one_per_instant=True)
+    assert replayed.mapInArrow(packing.pack, "key string, newest bigint, rows binary").count() == 1

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vehiclepaths.defaults import FILES_PER_BATCH, LATENESS_S, LOCAL_ZONE, PATH_TIMEOUT_S
 from vehiclepaths.jobs import chains, history, ingest, maintenance, maps, routes, tracking, viewports
 from vehiclepaths.plans import named_queries
-from vehiclepaths.session import get_session
+from vehiclepaths.session import get_session, stream_session
 from vehiclepaths.sources.landing import ORIGIN, LandingArea
 from vehiclepaths.sources.messages import read_messages, stream_messages
 from vehiclepaths.sources.path_store import PathStore, read_paths
@@ -402,7 +402,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name:26}{inspect.getdoc(function)}")
         return
-    stream = args.run(SparkSession.getActiveSession() or get_session(), args)
+    spark, is_stream = SparkSession.getActiveSession() or get_session(), "once" in args
+    stream = args.run(stream_session(spark) if is_stream else spark, args)
     if stream is not None and args.once:
         run_available(stream)
     elif stream is not None:

@@ -21,6 +21,12 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These bound what a stream's task holds at once, however large the micro-batch.
+STREAM_SETTINGS = {
+    # A record of a state function is a whole path, and Python keeps two data frames for it until its batch is sent.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session tuned for these jobs. Without `master`, spark-submit decides."""
@@ -52,3 +58,9 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     for name, value in {**inherited, **settings}.items():
         session.conf.set(name, value)
     return session
+
+
+def stream_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A `derived_session` to run streams in, with those `STREAM_SETTINGS` that `spark` leaves open."""
+    tuned = {name: spark.conf.get(name, value) for name, value in STREAM_SETTINGS.items()}
+    return derived_session(spark, {**tuned, **(settings or {})})

@@ -20,6 +20,7 @@ from vehiclepaths.sources import feeds
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.sources.landing import LandingArea
 from vehiclepaths.sources.messages import MessageTable
+from vehiclepaths.streaming.keyed_state import gathered
 from vehiclepaths.streaming.standing_jobs import for_each_batch
 from vehiclepaths.streaming.watermarks import CLOCK, with_clock
 from vehiclepaths.workspace import cached
@@ -76,7 +77,7 @@ def distinct_pings(spark: SparkSession, output_dir: str) -> FolderTable:
 
 def _one_copy_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streams shuffle before they deduplicate. This keeps a report's many copies from meeting in one task."""
-    for batch in batches:
+    for batch in gathered(batches):
         numbered = pa.table(batch).append_column("row", [np.arange(len(batch))])
         firsts = numbered.group_by([*PATH_KEY, "event_ts"], use_threads=False).aggregate([("row", "min")])
         yield batch.take(firsts["row_min"].to_numpy())

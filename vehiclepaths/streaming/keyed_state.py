@@ -30,6 +30,8 @@ from vehiclepaths.streaming.watermarks import AHEAD_S, CLOCK, with_clock
 POINT_FIELDS = ("lng", "lat", "ts")
 POINT_ARRAYS = "lng array<double>, lat array<double>, ts array<bigint>"
 
+COMBINED_ROWS = 10_000
+
 
 def point_arrays(pings: np.ndarray) -> tuple[list, ...]:
     """The `POINT_ARRAYS` of some pings."""
@@ -57,6 +59,19 @@ def is_due(state: GroupState, deadline_s: int) -> bool:
     return False
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches until they have `COMBINED_ROWS`, so that a key's rows meet whatever the batch size."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= COMBINED_ROWS:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting, rows = [], 0
+    if rows:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])
 
@@ -74,7 +89,7 @@ class _Packing:
         return places
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches):
             coded, values = batch["key"].dictionary_encode(), batch.drop_columns("key")
             rows = np.asarray(np.rec.fromarrays(list(map(np.asarray, values.columns)), names=values.column_names))
             places = self._arrangement(rows, coded.indices.to_numpy())

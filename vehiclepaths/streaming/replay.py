@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from vehiclepaths import workspace
 from vehiclepaths.operators.ordered import number_segments
 from vehiclepaths.schemas import AGENCY_DAY, PATH_KEY, PING_ARRIVAL
-from vehiclepaths.session import derived_session, fixed_partitions
+from vehiclepaths.session import fixed_partitions, stream_session
 from vehiclepaths.sources import filesystem, landing
 from vehiclepaths.sources.tables import stream_as
 
@@ -64,7 +64,7 @@ class Replay:
         if filesystem.uri(spark, folder).startswith("file:"):
             # On a mounted folder, the default manager starts several processes for every rename.
             settings["spark.sql.streaming.checkpointFileManagerClass"] = RENAMING_FILE_MANAGER
-        self.spark = derived_session(spark, settings)
+        self.spark = stream_session(spark, settings)
 
     def _write_loads(self, rows: DataFrame, file_format: str = "parquet", folders: Sequence[str] = ()) -> None:
         filed = rows.hint("rebalance", "load", *folders) if folders else rows
