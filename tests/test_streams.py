@@ -280,3 +280,18 @@ def test_replays_hand_python_small_batches_and_still_combine_a_key(spark):
     assert values(rows(spark).mapInArrow(sizes, "size bigint"), "size") == [5000]
     packing = keyed_state._Packing(["ts"], one_per_instant=True)
     assert replayed.mapInArrow(packing.pack, "key string, newest bigint, rows binary").count() == 1
+
+
+def test_tracker_sorts_only_a_small_part_of_a_batch_at_once(spark, stream, monkeypatch):
+    split_off = tracker._split_off_whole_paths
+
+    def if_small(timeout_s, batches):
+        held = list(batches)
+        if sum(map(len, held)) > 100:
+            raise MemoryError
+        return split_off(timeout_s, iter(held))
+
+    monkeypatch.setattr(tracker, "_split_off_whole_paths", if_small)
+    fleet = [ping(seconds, vehicle_id=str(n)) for n in range(200) for seconds in (0, 60, 900)]
+    stream.feed(tracker.track_vehicles, *fleet)
+    assert times(tracker.tracked_paths(spark, stream.output).read()) == [[0, 60]] * 200

@@ -22,6 +22,7 @@ from vehiclepaths.defaults import LATENESS_S, LOCAL_ZONE, PATH_TIMEOUT_S
 from vehiclepaths.functions import clock
 from vehiclepaths.operators import pings as ping_rules
 from vehiclepaths.schemas import PATHS, VEHICLE_KEY
+from vehiclepaths.session import fixed_partitions
 from vehiclepaths.sources.folders import FolderTable
 from vehiclepaths.streaming.keyed_state import (
     POINT_ARRAYS,
@@ -39,12 +40,13 @@ BLOCK_S = 60
 # Fewer pings than this are not worth a call of their own.
 MIN_SPLIT_OFF = 200
 PINGS_PER_BATCH = 100_000
+GROUPS_PER_TASK = 32
 
 
 def _split_off_whole_paths(timeout_s: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name as a `stretch` the pings between the first and the last path break of a vehicle's block.
 
-    Streams cannot sort, so each task does that for its share of the micro-batch.
+    Streams cannot sort, so that is done here, for a group of whole blocks.
     """
     if not (share := list(batches)):
         return
@@ -66,6 +68,21 @@ def _split_off_whole_paths(timeout_s: int, batches: Iterator[pa.RecordBatch]) ->
     yield from pa.table({**dict(zip(pings.column_names, pings.columns)), **added}).to_batches(PINGS_PER_BATCH)
 
 
+def _with_stretches(rows: DataFrame, timeout_s: int) -> DataFrame:
+    """`_split_off_whole_paths` of small groups. The rest of a task's pings wait in Spark, which can spill them."""
+
+    def mark(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_split_off_whole_paths(timeout_s, iter(group.to_batches())))
+
+    block = F.xxhash64(*VEHICLE_KEY, clock.bucket(F.col("ts"), BLOCK_S))
+    groups = rows.groupBy(
+        F.pmod(block, F.lit(fixed_partitions(rows.sparkSession))) * GROUPS_PER_TASK
+        + F.pmod(F.xxhash64(*VEHICLE_KEY), F.lit(GROUPS_PER_TASK))
+    )
+    added = "stretch string, is_whole boolean, follows_stretch boolean"
+    return groups.applyInArrow(mark, f"{rows.schema.toNullable().toDDL()}, {added}")
+
+
 def _cut_into_paths(pings: np.ndarray, timeout_s: int) -> list[tuple]:
     assignment = pings["assignment"]
     breaks = (assignment[1:] != assignment[:-1]) | (np.diff(pings["ts"]) >= timeout_s) | pings["follows_stretch"][1:]
@@ -112,13 +129,8 @@ def finished_paths(
         F.to_json(F.struct("route_id", "run_id")).alias("assignment"),
         *POINT_FIELDS,
     )
-    by_block = rows.repartition(*VEHICLE_KEY, clock.bucket(F.col("ts"), BLOCK_S))
-    marked = by_block.mapInArrow(
-        partial(_split_off_whole_paths, timeout_s),
-        f"{rows.schema.toNullable().toDDL()}, stretch string, is_whole boolean, follows_stretch boolean",
-    )
     finished = apply_with_state(
-        marked,
+        _with_stretches(rows, timeout_s),
         (*VEHICLE_KEY, "stretch"),
         _ORDER,
         partial(_track_vehicle, timeout_s),
