@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from functools import partial
 from itertools import count
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -295,3 +297,28 @@ def test_tracker_sorts_only_a_small_part_of_a_batch_at_once(spark, stream, monke
     fleet = [ping(seconds, vehicle_id=str(n)) for n in range(200) for seconds in (0, 60, 900)]
     stream.feed(tracker.track_vehicles, *fleet)
     assert times(tracker.tracked_paths(spark, stream.output).read()) == [[0, 60]] * 200
+
+
+def test_states_of_keys_without_output_do_not_pile_up_in_python(spark, stream):
+    def count_frames(rows, state):
+        state.update((0,))
+        return [] if rows["ts"][0] % 100 else [(sum(type(each) is pd.DataFrame for each in gc.get_objects()),)]
+
+    def job(pings, output_dir, checkpoint_dir):
+        counts = keyed_state.apply_with_state(
+            pings.selectExpr("vehicle_id", "bigint(vehicle_id) AS ts"),
+            ["vehicle_id"],
+            ["ts"],
+            count_frames,
+            state_schema="unused bigint",
+            output_schema="frames bigint",
+            lateness_s=5,
+            one_per_instant=True,
+            timeout="NoTimeout",
+        )
+        return counts.writeStream.options(path=output_dir, checkpointLocation=checkpoint_dir)
+
+    stream.spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    stream.feed(job, *[ping(0, vehicle_id=str(n)) for n in range(600)])
+    held = values(spark.read.parquet(stream.output), "frames")
+    assert len(held) == 6 and max(held) < 50

@@ -131,10 +131,14 @@ def apply_with_state(
     packing = _Packing(order, one_per_instant)
     output = StructType.fromDDL(f"key string, {output_schema}")
     output_names = pd.Index(output.names)
+    # New states leave Python only with a full batch of output, so a key with nothing to say adds a blank row.
+    blank = pd.DataFrame([[None] * len(output)], columns=output_names, dtype=object)
 
     def per_key(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if emitted := update(None if state.hasTimedOut else packing.unpack(frames), state):
             yield pd.DataFrame([key + row for row in emitted], columns=output_names, dtype=object)
+        else:
+            yield blank
 
     keyed = rows.withColumn("key", F.to_json(F.struct(*keys))).drop(*keys)
     packed = keyed.mapInArrow(packing.pack, "key string, newest bigint, rows binary")
@@ -146,4 +150,4 @@ def apply_with_state(
         .groupBy("key")
         .applyInPandasWithState(per_key, output, state_schema, "append", timeout)
     )
-    return unpack_key(updated, keys)
+    return unpack_key(updated.where(F.col("key").isNotNull()), keys)
