@@ -125,6 +125,17 @@ def test_classifiers_tell_direction_and_admit_ignorance(spark):
     assert (runs[1], runs[4]) == (None, "B")
 
 
+@pytest.mark.parametrize("trips_per_shard, matches_per_pass", [(1, 1000), (100, 30)])
+def test_routes_are_scored_alike_in_small_shards_and_passes(spark, monkeypatch, trips_per_shard, matches_per_pass):
+    monkeypatch.setattr(assignments, "TRIPS_PER_SHARD", trips_per_shard)
+    monkeypatch.setattr(assignments, "MATCHES_PER_PASS", matches_per_pass)
+    training = trips(spark, trip(), trip(route_id="twin"), trip(north=0.1, route_id="802"))
+    asked = trips(spark, trip(north=1.0), trip(), trip(north=0.1), trip(north=0.1, steps=range(-9, 1)), trip(north=2.0))
+    found = assignments.predict_routes(training, asked).orderBy("path_id").collect()
+    assert [row.predicted_route_id for row in found] == ["twin", "twin", "802", "802", "twin"]
+    assert [row.confidence for row in found] == pytest.approx([0, 0.5, 1, 0.1, 0])
+
+
 def test_center_line_follows_the_street_despite_bad_trips(spark, tmp_path):
     noise = random.Random(1)
     phases = [noise.uniform(0.2, 0.8) for _ in range(15)]

@@ -2,25 +2,103 @@
 
 A trip is a set of *tokens* such as the cells that it touched. Weights are stored only for the
 tokens that a label was seen with, so a trip is scored only against labels that share its streets.
+
+Pairs of a trip and such a label multiply as a network gets denser, so they are never stored or shuffled.
+Trips are dealt into shards, each shard is joined with the weights of its own tokens, and a task scores
+a few trips at a time and keeps only their winners.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vehiclepaths.functions import arrays, geo, points
 from vehiclepaths.functions.geo import DISTRICT_GRID, STREET_GRID
-from vehiclepaths.operators.joins import join_summary, spread
+from vehiclepaths.operators.joins import join_summary
 from vehiclepaths.schemas import ROUTE_KEY
-from vehiclepaths.workspace import materialize
+from vehiclepaths.session import fixed_partitions
+from vehiclepaths.workspace import materialize, materialize_counted
+
+TRIPS_PER_SHARD = 10_000
+MATCHES_PER_PASS = 100_000
 
 # The likelihood given to a token that a label was never seen with.
 _UNSEEN = 1e-3
 
 
+def _score_shard(tokens: pa.Table, weights: pa.Table) -> pa.Table:
+    """The best `label` of each trip that has a known token, and the likelihoods of `all` its candidates."""
+    tokens, weights = tokens.sort_by([("path_id", "ascending"), ("size", "ascending")]), weights.sort_by("token")
+    names = weights["label"].unique().sort(null_placement="at_start")
+    label = pc.index_in(weights["label"], names).to_numpy()
+    known, weight, prior = (weights[name].to_numpy() for name in ("token", "weight", "prior"))
+    low, high = (np.searchsorted(known, tokens["token"].to_numpy(), side) for side in ("left", "right"))
+    matches, path_id, size = high - low, tokens["path_id"].to_numpy(), tokens["size"].to_numpy()
+    starts_trip = (np.diff(path_id, prepend=0) != 0) | (np.diff(size, prepend=0) != 0)
+    trip, earlier = starts_trip.cumsum(), matches.cumsum() - matches
+
+    def winners(start: int, end: int) -> pa.Table:
+        row = np.repeat(np.arange(start, end), matches[start:end])
+        match = low[row] + np.arange(len(row)) + earlier[row[:1]] - earlier[row]
+        pair = trip[row] * len(names) + label[match]
+        order = np.argsort(pair)
+        firsts = np.flatnonzero(np.diff(pair[order], prepend=-1))
+        evidence, shared = np.add.reduceat(weight[match[order]], firsts) / 1e6, np.diff(firsts, append=len(pair))
+        row, match = row[order[firsts]], match[order[firsts]]
+        score, likelihood = evidence + prior[match], np.exp(evidence / size[row])
+        is_first = np.diff(trip[row], prepend=0) != 0
+        fields = np.flatnonzero(is_first)
+        is_top = score == np.maximum.reduceat(score, fields)[is_first.cumsum() - 1]
+        # Of labels that tie, the greatest wins.
+        best = np.maximum.reduceat(is_top * np.arange(len(row)), fields)
+        return pa.table(
+            {
+                "path_id": path_id[row[best]],
+                "score": score[best],
+                "label": names.take(label[match[best]]),
+                "likelihood": likelihood[best],
+                "explained": shared[best] / size[row[best]],
+                "all": np.add.reduceat(likelihood, fields),
+            }
+        )
+
+    starts = np.flatnonzero(starts_trip)
+    cuts = starts[np.diff(earlier[starts] // MATCHES_PER_PASS, prepend=0) != 0]
+    return pa.concat_tables(winners(start, end) for start, end in pairwise([0, *cuts, len(tokens)]))
+
+
+def _winners(asked: DataFrame, trip_count: int, weights: DataFrame, scope: list[str]) -> DataFrame:
+    """The `best` label of each `path_id` that shares a token with any, and the likelihood of `all` together."""
+    shard = [*scope, "shard"]
+    shards = asked.groupBy(scope).agg(F.ceil(F.count("*") / TRIPS_PER_SHARD).alias("shards"))
+    tokens = materialize(
+        join_summary(asked.where(F.col("path_id").isNotNull()), shards, scope).select(
+            *scope,
+            F.pmod(F.xxhash64("path_id"), F.col("shards")).alias("shard"),
+            "path_id",
+            F.size("tokens").alias("size"),
+            F.explode("tokens").alias("token"),
+        )
+    )
+    needed = weights.join(tokens.select("token", *shard).distinct(), ["token", *scope])
+    tasks = max(fixed_partitions(asked.sparkSession), math.ceil(trip_count / TRIPS_PER_SHARD))
+    left, right = (rows.toDF(*rows.columns).repartition(tasks, *shard).groupBy(shard) for rows in (tokens, needed))
+    scored = left.cogroup(right).applyInArrow(
+        _score_shard, "path_id bigint, score double, label string, likelihood double, explained double, all double"
+    )
+    return scored.groupBy("path_id").agg(
+        F.max(F.struct("score", "label", "likelihood", "explained")).alias("best"), F.sum("all").alias("all")
+    )
+
+
 def _classify(
     training: DataFrame, trips: DataFrame, tokens: Column, scope: Sequence[str], label: str, output: str
 ) -> DataFrame:
@@ -32,44 +110,28 @@ def _classify(
     scope = list(scope)
     examples = materialize(training.select(*scope, F.col(label).alias(output), tokens.alias("tokens")))
     labels = examples.groupBy(*scope, output).agg(F.count("*").alias("trips"), F.sum(F.size("tokens")).alias("all"))
+    # Whole numbers add up alike in any order, so reruns break ties alike.
+    weight = (F.log1p(F.col("count") / F.col("all") / _UNSEEN) * 1e6).cast("bigint")
     weights = materialize(
         examples.select(*scope, output, F.explode("tokens").alias("token"))
         .groupBy("token", *scope, output)
         .count()
         .join(labels, [*scope, output])
-        .select("token", *scope, output, "trips", F.log1p(F.col("count") / F.col("all") / _UNSEEN).alias("weight"))
+        .select("token", *scope, F.col(output).alias("label"), weight.alias("weight"), F.log("trips").alias("prior"))
     )
     commonest = labels.groupBy(scope).agg(F.max(F.struct("trips", output))[output].alias("commonest"))
 
-    asked = materialize(trips.select("path_id", *scope, label, tokens.alias("tokens")))
-    # Whole numbers add up alike in any order, so reruns break ties alike.
-    evidence = F.sum((F.col("weight") * 1e6).cast("bigint")) / 1e6
-    winners = (
-        spread(asked, "path_id")
-        .select("path_id", *scope, F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-        .join(weights, ["token", *scope])
-        .groupBy("path_id", "size", output, "trips")
-        .agg(
-            (evidence + F.log("trips")).alias("score"),
-            F.exp(evidence / F.col("size")).alias("likelihood"),
-            (F.count("*") / F.col("size")).alias("explained"),
-        )
-        .groupBy("path_id")
-        .agg(
-            F.max(F.struct("score", output, "likelihood", "explained")).alias("best"),
-            F.sum("likelihood").alias("all"),
-        )
-    )
+    asked, trip_count = materialize_counted(trips.select("path_id", *scope, label, tokens.alias("tokens")))
     best = F.col("best")
     confidence = F.coalesce(best.likelihood / F.col("all") * best.explained, F.lit(0.0))
     return (
-        asked.join(winners, "path_id", "left")
+        asked.join(_winners(asked, trip_count, weights, scope), "path_id", "left")
         .transform(join_summary, commonest, scope, "left")
         .select(
             "path_id",
             *scope,
             label,
-            F.coalesce(best[output], "commonest").alias(output),
+            F.coalesce(best.label, "commonest").alias(output),
             F.when(F.col("commonest").isNotNull(), confidence).alias("confidence"),
         )
     )
