@@ -322,3 +322,20 @@ def test_states_of_keys_without_output_do_not_pile_up_in_python(spark, stream):
     stream.feed(job, *[ping(0, vehicle_id=str(n)) for n in range(600)])
     held = values(spark.read.parquet(stream.output), "frames")
     assert len(held) == 6 and max(held) < 50
+
+
+def test_replayed_pings_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    sessions, write_loads = [], replay.Replay._write_loads
+
+    def noting_sessions(self, rows):
+        sessions.extend([rows.sparkSession, self.spark])
+        write_loads(self, rows)
+
+    def sorts(session) -> bool:
+        session.read.parquet(f"{tmp_path}/filed").createOrReplaceTempView("filed")
+        return "Sort" in session.sql("EXPLAIN INSERT INTO filed SELECT id, int(id % 2) FROM range(9)").first().plan
+
+    monkeypatch.setattr(replay.Replay, "_write_loads", noting_sessions)
+    assert streams.stream_ping_dedup(spark, write_tables(tmp_path, {"pings": [ping(0), ping(0)]})).count() == 1
+    spark.range(1).withColumn("folder", F.lit(0)).write.parquet(f"{tmp_path}/filed", partitionBy="folder")
+    assert list(map(sorts, [spark.newSession(), *sessions])) == [True, False, False]

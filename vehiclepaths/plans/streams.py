@@ -27,7 +27,8 @@ LATENESS_BLOCK_S = 6 * HOUR_S
 
 def _replay(spark: SparkSession, data_dir: str, table: str, time: str, job: Callable[..., DataStreamWriter]) -> str:
     """Replay a table in order of `time` through a job, and return the job's output folder."""
-    rows, replay = load(spark, data_dir, table), Replay(spark, table)
+    replay = Replay(spark, table)
+    rows = load(replay.spark, data_dir, table)
     replay.run_table(rows.withColumn("load", time_loads(rows, time)), table, job)
     return replay.output
 
@@ -96,8 +97,8 @@ def stream_vehicle_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_queue_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished and the open paths in a store after the message queue has streamed through it."""
-    messages, replay = load(spark, data_dir, "ping_messages"), Replay(spark, "queue")
-    store = PathStore(spark, replay.output)
+    replay = Replay(spark, "queue")
+    messages, store = load(replay.spark, data_dir, "ping_messages"), PathStore(spark, replay.output)
     store.open_paths.initialize(load(spark, data_dir, "open_paths"))
     loads = messages.withColumn("load", time_loads(messages, "sent_ts"))
     replay.run_table(loads, "ping_messages", standing_jobs.track_messages)
@@ -126,7 +127,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     block = clock.bucket_start(F.unix_seconds("fetched_ts"), LATENESS_BLOCK_S)
     # Unless told that a stream has one stateful step, Spark applies each watermark a batch later.
     replay.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", False)
-    queries = replay.run_table(pings.withColumn("load", block), "pings", ingest.drop_late_pings)
+    loads = load(replay.spark, data_dir, "pings").withColumn("load", block)
+    queries = replay.run_table(loads, "pings", ingest.drop_late_pings)
     by_batch = pa.table({"batch_ts": list(queries), "watermark_ts": list(map(first_watermark_s, queries.values()))})
     watermarks = spark.createDataFrame(by_batch, "batch_ts bigint, watermark_ts bigint")
     written = ingest.timely_pings(spark, replay.output).read().withColumn("is_written", F.lit(True))

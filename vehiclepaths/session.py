@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
 STREAM_SETTINGS = {
     # A record of a state function is a whole path, and Python keeps two data frames for it until its batch is sent.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    # With a file open per folder, a task need not gather and sort its rows before it writes them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -88,7 +88,10 @@ class Replay:
         return queries
 
     def run_table(self, rows: DataFrame, table: str, job: Callable[..., DataStreamWriter]) -> dict[int, StreamingQuery]:
-        """Replay an input table by its `load` column, through a job that takes the stream and its two folders."""
+        """Replay an input table by its `load` column, through a job that takes the stream and its two folders.
+
+        Rows that were read with the replay's own session are cut into loads without being sorted.
+        """
         self._write_loads(rows)
         folders = {"output_dir": self.output, "checkpoint_dir": self.checkpoint}
         return self._deliver(lambda: job(stream_as(self.spark, self.inbox, table), **folders))
