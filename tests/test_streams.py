@@ -339,3 +339,11 @@ def test_replayed_pings_are_written_without_a_sort(spark, tmp_path, monkeypatch)
     assert streams.stream_ping_dedup(spark, write_tables(tmp_path, {"pings": [ping(0), ping(0)]})).count() == 1
     spark.range(1).withColumn("folder", F.lit(0)).write.parquet(f"{tmp_path}/filed", partitionBy="folder")
     assert list(map(sorts, [spark.newSession(), *sessions])) == [True, False, False]
+
+
+def test_replayed_json_lines_take_a_fraction_of_their_length_on_disk(spark):
+    landed = replay.Replay(spark, "landed")
+    landed.run_landed(table(spark, "pings", *map(ping, range(500))), ingest.convert_landed_pings)
+    stored = spark.read.format("binaryFile").load(landed.inbox).agg(F.sum("length")).first()[0]
+    assert 3 * stored < spark.read.text(landed.inbox).agg(F.sum(F.length("value"))).first()[0]
+    assert ingest.converted_pings(spark, landed.output).read().count() == 500

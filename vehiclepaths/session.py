@@ -27,6 +27,8 @@ STREAM_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # With a file open per folder, a task need not gather and sort its rows before it writes them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Compressed files hold many rows to the byte, and small shares of them keep the cores evenly busy.
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 

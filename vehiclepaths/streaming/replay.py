@@ -68,7 +68,8 @@ class Replay:
 
     def _write_loads(self, rows: DataFrame, file_format: str = "parquet", folders: Sequence[str] = ()) -> None:
         filed = rows.hint("rebalance", "load", *folders) if folders else rows
-        filed.write.save(self._waiting, file_format, partitionBy=["load", *folders])
+        # JSON lines repeat every field name, and uncompressed they outweigh all else that a replay writes.
+        filed.write.save(self._waiting, file_format, partitionBy=["load", *folders], compression="snappy")
 
     def _deliver(self, job: Callable[[], DataStreamWriter]) -> dict[int, StreamingQuery]:
         """Move the loads into the inbox in rising order, and run `job` on each. Returns each load's query.
